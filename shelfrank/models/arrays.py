@@ -1,0 +1,62 @@
+"""Moving numbers between Arrow batches and NumPy, and summing the partial results of tasks."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+PARTIAL = "partial BINARY"
+FAN_IN = 64
+
+
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of a list column, end to end."""
+    return np.asarray(pc.list_flatten(lists))
+
+
+def lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list, 0 for null."""
+    return np.asarray(pc.list_value_length(lists).fill_null(0))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as the rows of a double matrix."""
+    return flat(vectors).astype(np.float64).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """For groups of these sizes laid end to end, each element's 0-based place in its group."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def as_partial(values: np.ndarray) -> pa.RecordBatch:
+    """A task's array of doubles as one row for :func:`sum_partials`."""
+    return pa.record_batch({"partial": [values.astype(np.float64).tobytes()]})
+
+
+def sum_partials(partials: DataFrame, count: int) -> np.ndarray | int:
+    """Add up about ``count`` arrays in a tree of stages; no task receives more than a few dozen.
+
+    Without any array the sum is the number 0.
+    """
+    while count > FAN_IN:
+        count = math.ceil(count / FAN_IN)
+        partials = partials.repartition(count).mapInArrow(_add_partials, PARTIAL)
+    return sum(np.frombuffer(row[0]) for row in partials.collect())
+
+
+def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrays = [np.frombuffer(value.as_buffer()) for batch in batches for value in batch[0]]
+    if arrays:
+        yield as_partial(sum(arrays))

@@ -1,0 +1,113 @@
+"""The serving store: everything that answering requests needs, saved under one folder."""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfrank.models.trees import Ranker, score_candidates
+from shelfrank.operators.features import RANKER_FEATURES
+from shelfrank.operators.popularity import leading_ids
+from shelfrank.operators.serving import MAX_TOP_K, personal_lists
+from shelfrank.operators.skew import lookup
+from shelfrank.session import side_by_side
+from shelfrank.sources import files
+from shelfrank.sources.schemas import CANDIDATES
+from shelfrank.sources.tables import empty_table, stage_table
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ServingStore:
+    """Any artifact may be absent. Serving then degrades step by step instead of failing."""
+
+    spark: SparkSession
+    candidates: DataFrame | None = None
+    ranker_nodes: DataFrame | None = None
+    popular_items: DataFrame | None = None
+    user_factors: DataFrame | None = None
+    item_factors: DataFrame | None = None
+
+    def save(self, folder: str) -> ServingStore:
+        """Replace the store in ``folder`` by this one, and return it as loaded from there.
+
+        The manifest is emptied first and filled last, so old and new artifacts never load together.
+        """
+        tables = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
+        tables = {name: rows for name, rows in tables.items() if rows is not None}
+        files.write_json(self.spark, f"{folder}/manifest.json", {})
+        writes = (partial(stage_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+        side_by_side(self.spark, *writes)
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        files.write_json(self.spark, f"{folder}/manifest.json", schemas)
+        return self.load(self.spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ServingStore:
+        """The artifacts in ``folder``, with the types that they were saved with."""
+        tables = {}
+        for name, schema in (files.read_json(spark, f"{folder}/manifest.json") or {}).items():
+            if files.exists(spark, f"{folder}/{name}"):
+                reader = spark.read.schema(StructType.fromJson(schema))
+                tables[name] = reader.parquet(f"{folder}/{name}")
+        return cls(spark, **tables)
+
+    def ranker(self) -> Ranker | None:
+        """The stored ranker, or ``None`` with a warning if it is missing or can't be read."""
+        if self.ranker_nodes is None:
+            logger.warning("The store has no ranker; candidates keep their retrieval order.")
+            return None
+        try:
+            return Ranker.from_table(self.ranker_nodes, RANKER_FEATURES)
+        except (ValueError, PySparkException, Py4JJavaError) as error:
+            logger.warning("The ranker is unreadable; candidates keep their order. %.200s", error)
+            return None
+
+    def fallback_ids(self, default_items: Sequence[int] = ()) -> list[int]:
+        """The popularity list, or ``default_items`` if that is missing or empty."""
+        stored = [] if self.popular_items is None else leading_ids(self.popular_items, MAX_TOP_K)
+        if not stored:
+            logger.warning("The store has no popular items; the default list is the fallback.")
+        return stored or list(default_items)
+
+    def personal_lists(self, users: DataFrame | None = None) -> DataFrame:
+        """The re-ranked list of everyone with candidates, or only of those among ``users``."""
+        if self.candidates is None:
+            logger.warning("The store has no candidates; every user gets the fallback.")
+            return personal_lists(score_candidates(empty_table(self.spark, CANDIDATES), None))
+        rows = self.candidates
+        if users is not None:
+            rows = lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+        return personal_lists(score_candidates(rows, self.ranker()))
+
+    def health(self) -> DataFrame:
+        """One row on what is loaded. Scoring every candidate shows that the parts fit together."""
+
+        def size(rows: DataFrame | None):
+            return F.lit(0).cast("long") if rows is None else rows.select(F.count("*")).scalar()
+
+        ranker, candidates = self.ranker(), self.candidates
+        trees = len(ranker.trees) if ranker else 0
+        if candidates is None:
+            ranker, candidates = None, empty_table(self.spark, CANDIDATES)
+        return score_candidates(candidates, ranker).agg(
+            F.lit(trees > 0).alias("ranker_loaded"),
+            F.lit(trees).cast("long").alias("ranker_trees"),
+            F.count("*").alias("candidate_rows"),
+            F.count_distinct("user_id").alias("users_in_candidate_store"),
+            F.count_distinct("item_id").alias("items_in_catalog"),
+            size(self.popular_items).alias("popular_count"),
+            size(self.user_factors).alias("user_vectors"),
+            size(self.item_factors).alias("item_vectors"),
+            F.max("pred_score").alias("max_score"),
+        )

@@ -1,0 +1,91 @@
+"""Top-k lists and ranks that never sort a whole table, or a whole hot group, in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.functions.numeric import constant
+from shelfrank.operators.skew import hot_keys, lookup
+from shelfrank.session import shuffle_partitions
+from shelfrank.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id keeps the row's number in its low 33 bits, the partition's above.
+_ROW_BITS = 33
+
+
+def best_first(score: str, tie: str = "item_id") -> Order:
+    """Descending score with nulls last, ties by ascending id: the order of every list."""
+    return [F.desc(score), tie]
+
+
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark cuts every group to ``k`` rows in each map task, before the shuffle. It only does so for
+    small ``k``, so longer lists are first cut within salted parts of the group.
+    """
+    spark = rows.sparkSession
+    kept = F.col(rank) <= k
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = _numbered(rows, [*keys, salt], order, rank).where(kept).drop(rank)
+    return _numbered(rows, keys, order, rank).where(kept)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_k(rows, keys, order, 1, "_first").drop("_first")
+
+
+def top_n(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of the whole table, with ``rank`` from 1 as the leading column."""
+    # A sorted limit yields one partition in that order, so its row ids are consecutive from 0.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(n).select(place.alias(rank), "*")
+
+
+def with_position(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 0 in a total ``order``; also returns how many there are.
+
+    Rows are sorted by range and numbered within their partition. Storing them pins that layout,
+    after which one count per partition gives the offsets.
+    """
+    stored = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(name, F.monotonically_increasing_id())
+    )
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
+    position = constant(starts, "ARRAY<BIGINT>")[partition] + F.col(name) % (1 << _ROW_BITS)
+    return stored.withColumn(name, position), starts[-1]
+
+
+def rank_within(rows: DataFrame, key: str, order: Order, rank: str = "rank") -> DataFrame:
+    """Number every row of each group from 1, for groups of any size with a non-null ``key``.
+
+    Ordinary groups use a window. Hot groups are spread over range partitions instead.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return _numbered(rows, [key], order, rank).withColumn(rank, F.col(rank).cast("long"))
+    is_hot = F.col(key).isin(hot)
+    spread, _ = with_position(rows.where(is_hot), [key, *order], "_position")
+    starts = spread.groupBy(key).agg(F.min("_position").alias("_start"))
+    ranked = lookup(spread, starts, key).select(
+        *rows.columns, F.expr("_position - _start + 1").alias(rank)
+    )
+    return _numbered(rows.where(~is_hot), [key], order, rank).unionByName(ranked)
+
+
+def _numbered(rows: DataFrame, keys: Order, order: Order, rank: str) -> DataFrame:
+    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

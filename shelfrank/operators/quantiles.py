@@ -1,0 +1,145 @@
+"""Exact order statistics by narrowing histograms.
+
+Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here a pass counts
+values in a bounded number of ordered cells, and the next pass looks only inside the cells that hold
+a wanted position. Only counts are shuffled, and a cell is sorted once it is known to be small.
+The input is scanned two or three times, so pass a stored table rather than a costly plan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.operators.skew import lookup
+from shelfrank.sources.scratch import materialize
+
+CELLS = 4096
+SORTABLE_ROWS = 200_000
+# For jobs that settle for a one-pass sketch: its rank error is at most the row count over this.
+SKETCH_ACCURACY = 10_000
+
+_CELL_SUMMARY = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+
+
+def order_statistic(
+    rows: DataFrame,
+    column: str,
+    position_of: Callable[[int], int],
+    sortable_rows: int = SORTABLE_ROWS,
+) -> int | None:
+    """Of ``n`` non-null integers, the one at 0-based sorted position ``position_of(n)``, if any."""
+    values = rows.select(F.col(column).alias("value")).dropna()
+    cells = _histogram(values, _magnitude_cell(CELLS))
+    total = sum(cell.size for cell in cells)
+    position = position_of(total)
+    if not 0 <= position < total:
+        return None
+    while True:
+        for cell in cells:
+            if position < cell.size:
+                break
+            position -= cell.size
+        if cell.low == cell.high:
+            return cell.low
+        inside = values.where(F.col("value").between(cell.low, cell.high))
+        if cell.size <= sortable_rows:
+            return inside.orderBy("value").offset(position).first().value
+        cells = _histogram(inside, F.expr(f"value div {(cell.high - cell.low) // CELLS + 1}"))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    shares: Sequence[float],
+    sortable_rows: int = SORTABLE_ROWS,
+) -> DataFrame:
+    """Quantiles of ``column`` per group, interpolated at 0-based position ``(n - 1) * share``.
+
+    Returns the keys, which must not be null, and the array ``quantiles`` in the order of
+    ``shares``. Null values are ignored, and a group without values has no row.
+    """
+    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna()
+    values = values.withColumn("coarse", _magnitude_cell(128))
+    targets = materialize(_first_targets(values, keys, shares))
+    finer = F.expr(f"floor((value - low) / (high - low) * {CELLS})")
+    while not targets.where(f"low < high AND size > {sortable_rows}").isEmpty():
+        targets = materialize(_narrowed(values, targets, keys, finer))
+    neighbours = (
+        _narrowed(values, targets, keys, F.col("value"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(target, low AS value, fraction))) AS found"))
+    )
+    interpolated = f"""
+        transform(sequence(0, {2 * len(shares) - 2}, 2),
+                  i -> found[i].value + (found[i + 1].value - found[i].value) * found[i].fraction)
+    """
+    return neighbours.select(*keys, F.expr(interpolated).alias("quantiles"))
+
+
+def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
+    """Exact quantiles of a whole column, or ``None`` if it has no values."""
+    found = exact_quantiles(rows.withColumn("whole", F.lit(0)), ["whole"], column, shares).collect()
+    return found[0].quantiles if found else None
+
+
+def _magnitude_cell(resolution: int) -> Column:
+    """Ordered cells of equal relative width: their number is bounded whatever the value range."""
+    return F.expr(f"bigint(signum(value) * ceil(log1p(abs(double(value))) * {resolution}))")
+
+
+def _histogram(values: DataFrame, cell: Column) -> list:
+    summary = values.groupBy(cell).agg(*map(F.expr, _CELL_SUMMARY))
+    return sorted(summary.collect(), key=lambda row: row.low)
+
+
+def _first_targets(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per group, the two positions around each quantile, each with the cell that holds it.
+
+    Positions are decimals, so a quantile that falls on a row is exactly that row's value.
+    """
+    group = Window.partitionBy(*keys)
+    decimals = ", ".join(f"{share:.12f}BD" for share in shares for _ in ("below", "above"))
+    return (
+        values.groupBy(*keys, "coarse")
+        .agg(*map(F.expr, _CELL_SUMMARY))
+        .withColumns(
+            {
+                "before": F.sum("size").over(group.orderBy("coarse")) - F.col("size"),
+                "last": F.sum("size").over(group) - 1,
+            }
+        )
+        .selectExpr("*", f"posexplode(array({decimals})) AS (target, share)")
+        .selectExpr(
+            *keys,
+            "coarse",
+            "target",
+            "double(last * share % 1) AS fraction",
+            "least(bigint(last * share) + target % 2, last) - before AS position",
+            "size",
+            "low",
+            "high",
+        )
+        .where("position >= 0 AND position < size")
+    )
+
+
+def _narrowed(
+    values: DataFrame, targets: DataFrame, keys: Sequence[str], cell: Column
+) -> DataFrame:
+    """Split the range of each unsettled target into cells and keep the one with its position."""
+    ordered = Window.partitionBy(*keys, "target").orderBy("low")
+    before = F.sum("size").over(ordered) - F.col("size")
+    narrowed = (
+        lookup(values, targets.where("low < high"), [*keys, "coarse"], "inner")
+        .where("value BETWEEN low AND high")
+        .groupBy(*keys, "coarse", "target", "fraction", "position", cell.alias("cell"))
+        .agg(*map(F.expr, _CELL_SUMMARY))
+        .withColumn("position", F.col("position") - before)
+        .where("position >= 0 AND position < size")
+        .drop("cell")
+    )
+    return targets.where("low = high").unionByName(narrowed)

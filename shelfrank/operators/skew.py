@@ -1,0 +1,38 @@
+"""Tools for keys that hold a large share of a table, such as a crawler or a bestseller."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.session import shuffle_partitions
+
+MIN_HOT_ROWS = 5_000
+PROBE_FRACTION = 0.02
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def hot_keys(rows: DataFrame, key: str, parts: int | None = None) -> list:
+    """The values of ``key`` that hold more than one of ``parts`` equal shares of the rows.
+
+    There are fewer than ``parts`` of them; by default that is the number of shuffle partitions.
+    Shares are estimated from a narrow random probe. The answer only chooses how a key's rows are
+    processed, never which rows are, so an estimate is enough.
+    """
+    parts = parts or shuffle_partitions(rows.sparkSession)
+    probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0)
+    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).limit(parts + 1).collect())
+    limit = max(counts.pop(None, 0) / parts, MIN_HOT_ROWS * PROBE_FRACTION)
+    return sorted(value for value, count in counts.items() if count > limit)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
+
+    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the hot
+    partitions of ``rows``, but it refuses to when the join shares its partitioning with an
+    aggregation just before or after it, which is the usual case for a feature table. A coalesce
+    that merges nothing hides that partitioning from the planner and so keeps the split possible.
+    """
+    joined = rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)

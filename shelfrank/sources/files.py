@@ -1,0 +1,79 @@
+"""Small file operations through Hadoop's file system API, so any URI that Spark reads will do."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which may be a glob pattern, names anything."""
+    file_system, location = resolve(spark, path)
+    return bool(file_system.globStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file rather than a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def signature(spark: SparkSession, pattern: str) -> list[list[int]]:
+    """Size and modification time of whatever matches, to notice that an input was replaced."""
+    file_system, location = resolve(spark, pattern)
+    return [
+        [file_system.getContentSummary(status.getPath()).getLength(), status.getModificationTime()]
+        for status in file_system.globStatus(location) or ()
+    ]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file such as a report or a status record."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON file."""
+    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """Read a small JSON file; ``None`` if it is missing or its writer was stopped midway."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except ValueError:
+        return None

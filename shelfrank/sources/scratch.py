@@ -1,0 +1,55 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A table written there cuts the lineage and outlives any executor. It is Parquet rather than an RDD
+checkpoint, so later steps still prune columns, push filters down and know its real size.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/shelfrank-{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
+    return LoopState().advance(rows)
+
+
+class LoopState:
+    """The stored state of an iterative job. Storing the next state frees the previous one."""
+
+    def __init__(self) -> None:
+        self._own_folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the previous state, and return the copy."""
+        spark = rows.sparkSession
+        path = new_folder(spark, "scratch")
+        rows.write.parquet(path)
+        file_system, folder = files.resolve(spark, path)
+        file_system.deleteOnExit(folder)
+        if self._own_folder is not None:
+            file_system.delete(self._own_folder, True)
+        self._own_folder = folder
+        return spark.read.schema(rows.schema).parquet(path)
