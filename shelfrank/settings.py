@@ -148,5 +148,6 @@ def parse_config(text: str) -> BuildConfig:
         _require(name in _SECTIONS, f"Unknown configuration section {name!r}.")
         unknown = set(values or ()) - {option.name for option in fields(_SECTIONS[name])}
         _require(not unknown, f"Unknown keys in section {name!r}: {sorted(unknown)}.")
-        sections[name] = _SECTIONS[name](**(values or {}))
+        options = {k: tuple(v) if isinstance(v, list) else v for k, v in (values or {}).items()}
+        sections[name] = _SECTIONS[name](**options)
     return BuildConfig(**sections)

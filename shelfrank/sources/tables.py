@@ -9,6 +9,8 @@ from shelfrank.sources import files
 from shelfrank.sources.schemas import INPUT_TABLES
 
 SMALL_BYTES_PER_SLOT = 8 << 20
+# CSV options for RFC 4180, where a quote is escaped by doubling and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,6 +62,6 @@ def write_report(summary: DataFrame, path: str, file_format: str = "csv") -> Dat
     """
     if file_format not in ("csv", "json"):
         raise ValueError(f"Reports are written as csv or json, not {file_format!r}.")
-    options = {"header": "true", "escape": '"'} if file_format == "csv" else {}
+    options = {"header": "true", **QUOTING} if file_format == "csv" else {}
     summary.repartition(1).write.save(path, file_format, "overwrite", **options)
     return summary.sparkSession.read.load(path, file_format, summary.schema, **options)

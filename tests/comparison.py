@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue()
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = {f.name: pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
