@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 
 NO_CATEGORY = -1
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _MAX_DIGITS = 15
+_PLAIN = rf"\A[0-9]{{1,{_MAX_DIGITS}}}\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def parse_category(text: Column) -> Column:
+def parse_category(text: str) -> Column:
     """A decimal number below 10^15, cut toward zero; anything else is :data:`NO_CATEGORY`.
 
-    The cut is made on the digits. Going through a double would turn ``2.99999999999999999`` into 3.
+    The cut is made on the digits, since a double would turn ``2.99999999999999999`` into 3. Nearly
+    all values are plain integers, which skip that work.
     """
-    number = F.trim(text)
-    mantissa = F.regexp_extract(number, r"[0-9.]+", 0)
-    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.+)", 1).try_cast("double"), F.lit(0.0))
-    digits = F.regexp_replace(mantissa, r"\A[0.]+|\.", "")
-    decimals = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
-    whole_digits = F.length(digits) - decimals + exponent
-    sign = F.when(number.startswith("-"), -1).otherwise(1)
-    value = F.when((digits == "") | (whole_digits <= 0), 0).when(
-        whole_digits <= _MAX_DIGITS,
-        sign * F.rpad(digits, whole_digits.try_cast("int"), F.lit("0")).try_cast("long"),
+    number = f"trim({text})"
+    mantissa = f"regexp_extract({number}, '[0-9.]+', 0)"
+    digits = f"trim(LEADING '0' FROM replace({mantissa}, '.'))"
+    decimals = f"length(split_part({mantissa}, '.', 2))"
+    exponent = f"coalesce(try_cast(split_part(lower({number}), 'e', 2) AS DOUBLE), 0)"
+    whole_digits = f"length({digits}) - {decimals} + {exponent}"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN bigint({text})
+                 WHEN ({number} RLIKE r'{_DECIMAL}') IS NOT TRUE THEN {NO_CATEGORY}
+                 WHEN {digits} = '' OR {whole_digits} <= 0 THEN 0
+                 WHEN {whole_digits} > {_MAX_DIGITS} THEN {NO_CATEGORY}
+                 ELSE bigint(rpad({digits}, int({whole_digits}), '0'))
+                      * if({number} LIKE '-%', -1, 1)
+            END"""
     )
-    return F.coalesce(F.when(number.rlike(_DECIMAL), value), F.lit(NO_CATEGORY)).cast("long")
 
 
 def placeholder_category(item_id: Column) -> Column:

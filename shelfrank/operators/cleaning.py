@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import EVENT_WEIGHTS, event_weight
@@ -71,13 +72,18 @@ def active_events(events: DataFrame, min_events: int, max_events: int) -> DataFr
         is_hot = F.col("user_id").isin(hot)
         survivors = filter_user_activity(dedup_events(events.where(is_hot)), min_events, max_events)
         events = events.where(~is_hot).unionByName(survivors)
-    user = Window.partitionBy("user_id")
+    user = "PARTITION BY user_id"
+    history = f"{user} ORDER BY timestamp_ms, item_id, seq"
+    same_as_before = (f"{name} <=> lag({name}) OVER ({history})" for name in EVENT_KEY[1:])
     return (
-        dedup_events(events.repartition("user_id"))
-        .withColumns(
-            {"activity": F.count("*").over(user), "first_seen_ms": F.min("timestamp_ms").over(user)}
+        events.selectExpr("*", f"{' AND '.join(same_as_before)} AS is_repeat")
+        .where("NOT is_repeat")
+        .selectExpr(
+            *events.columns,
+            f"min(timestamp_ms) OVER ({user}) AS first_seen_ms",
+            f"count(*) OVER ({user}) AS activity",
         )
-        .where(F.col("activity").between(min_events, max_events))
+        .where(f"activity BETWEEN {min_events} AND {max_events}")
         .drop("activity")
     )
 
@@ -95,22 +101,22 @@ class TimeSplit:
     cutoff_ms: int | None
     weights: Mapping[str, float]
 
-    @property
+    @cached_property
     def is_train(self) -> Column:
         """Whether an active event lies before the cutoff."""
         return F.col("timestamp_ms") < F.lit(self.cutoff_ms)
 
-    @property
+    @cached_property
     def is_warm(self) -> Column:
         """Whether an active event's user has train events; only those users can be evaluated."""
         return F.col("first_seen_ms") < F.lit(self.cutoff_ms)
 
-    @property
+    @cached_property
     def train(self) -> DataFrame:
         """The events before the cutoff."""
         return weight_events(self.active.where(self.is_train), self.weights)
 
-    @property
+    @cached_property
     def test(self) -> DataFrame:
         """The later events of users with train events. Items unseen in training stay."""
         return weight_events(self.active.where(~self.is_train & self.is_warm), self.weights)

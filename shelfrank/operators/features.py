@@ -58,7 +58,7 @@ def item_categories(properties: DataFrame, order_by: str = "seq") -> DataFrame:
     rows = properties.where("property = 'categoryid' AND itemid IS NOT NULL")
     return first_per_key(rows, ["itemid"], [order_by]).select(
         F.col("itemid").alias("item_id"),
-        parse_category(F.col("property_value")).alias("category_id"),
+        parse_category("property_value").alias("category_id"),
     )
 
 
@@ -85,9 +85,8 @@ def ranking_dataset(
     candidates: DataFrame, train: DataFrame, test: DataFrame, properties: DataFrame | None = None
 ) -> DataFrame:
     """Candidates with labels from ``test`` and features from ``train`` alone, so nothing leaks."""
-    pairs = candidates.select("user_id", "item_id", "retrieval_score")
-    labeled = label_candidates(pairs, relevant_pairs(test)).drop("relevance")
-    return attach_features(labeled, train, properties)
+    labeled = label_candidates(candidates, relevant_pairs(test))
+    return attach_features(labeled.select(*candidates.columns, "label"), train, properties)
 
 
 def item_profiles(dataset: DataFrame) -> DataFrame:

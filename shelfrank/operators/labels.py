@@ -78,6 +78,5 @@ def split_name(is_validation: Column) -> Column:
 
 
 def _among_lowest(users: DataFrame, value: Column, share: Fraction) -> Column:
-    values = users.select(value.alias("value"))
-    last = order_statistic(values, "value", lambda count: int(count * share) - 1)
+    last = order_statistic(users, value, lambda count: int(count * share) - 1)
     return F.lit(False) if last is None else value <= last

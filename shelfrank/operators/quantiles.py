@@ -9,8 +9,9 @@ The input is scanned two or three times, so pass a stored table rather than a co
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import lookup
@@ -26,28 +27,29 @@ _CELL_SUMMARY = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
 
 def order_statistic(
     rows: DataFrame,
-    column: str,
+    column: Column | str,
     position_of: Callable[[int], int],
     sortable_rows: int = SORTABLE_ROWS,
 ) -> int | None:
     """Of ``n`` non-null integers, the one at 0-based sorted position ``position_of(n)``, if any."""
-    values = rows.select(F.col(column).alias("value")).dropna()
-    cells = _histogram(values, _magnitude_cell(CELLS))
-    total = sum(cell.size for cell in cells)
-    position = position_of(total)
-    if not 0 <= position < total:
-        return None
+    values = rows.select(column).toDF("value").dropna()
+    cell, position = _magnitude_cell(CELLS), None
     while True:
-        for cell in cells:
-            if position < cell.size:
-                break
-            position -= cell.size
-        if cell.low == cell.high:
-            return cell.low
-        inside = values.where(F.col("value").between(cell.low, cell.high))
-        if cell.size <= sortable_rows:
-            return inside.orderBy("value").offset(position).first().value
-        cells = _histogram(inside, F.expr(f"value div {(cell.high - cell.low) // CELLS + 1}"))
+        cells = values.groupBy(cell).agg(*map(F.expr, _CELL_SUMMARY)).toArrow().sort_by("low")
+        sizes = cells["size"].to_numpy()
+        if position is None:
+            position = position_of(int(sizes.sum()))
+        if not 0 <= position < sizes.sum():
+            return None
+        holder = sizes.cumsum().searchsorted(position, "right")
+        position -= int(sizes[:holder].sum())
+        low, high = cells["low"][holder].as_py(), cells["high"][holder].as_py()
+        if low == high:
+            return low
+        values = values.where(f"value BETWEEN {low} AND {high}")
+        if sizes[holder] <= sortable_rows:
+            return values.orderBy("value").offset(position).first().value
+        cell = F.expr(f"value div {(high - low) // CELLS + 1}")
 
 
 def exact_quantiles(
@@ -60,24 +62,43 @@ def exact_quantiles(
     """Quantiles of ``column`` per group, interpolated at 0-based position ``(n - 1) * share``.
 
     Returns the keys, which must not be null, and the array ``quantiles`` in the order of
-    ``shares``. Null values are ignored, and a group without values has no row.
+    ``shares``. Null values are ignored, and a group without values has no row. Positions are
+    worked out in integers, so a quantile that falls on a row is exactly that row's value.
     """
-    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna()
+    fractions = [Fraction(share).limit_denominator(100_000) for share in shares]
+    places = [f"last * {share.numerator} div {share.denominator}" for share in fractions]
+    is_wanted = " OR ".join(f"{place} BETWEEN before - 1 AND before + size - 1" for place in places)
+    group = f"PARTITION BY {', '.join(keys)}"
+
+    values = rows.selectExpr(*keys, f"double({column}) AS value").dropna()
     values = values.withColumn("coarse", _magnitude_cell(128))
-    targets = materialize(_first_targets(values, keys, shares))
-    finer = F.expr(f"floor((value - low) / (high - low) * {CELLS})")
-    while not targets.where(f"low < high AND size > {sortable_rows}").isEmpty():
-        targets = materialize(_narrowed(values, targets, keys, finer))
-    neighbours = (
-        _narrowed(values, targets, keys, F.col("value"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(target, low AS value, fraction))) AS found"))
+    cells = materialize(
+        values.groupBy(*keys, "coarse")
+        .agg(*map(F.expr, _CELL_SUMMARY))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({group} ORDER BY coarse) - size AS before",
+            f"sum(size) OVER ({group}) - 1 AS last",
+        )
+        .where(is_wanted)
+    )
+    while not cells.where(f"low < high AND size > {sortable_rows}").isEmpty():
+        finer = f"floor((value - low) / (high - low) * {CELLS})"
+        cells = materialize(_subdivided(cells, values, keys, finer).where(is_wanted))
+
+    targets = ", ".join(
+        f"struct({place} AS place, last * {s.numerator} % {s.denominator} / {s.denominator} AS rest)"
+        for place, s in zip(places, fractions)
+    )
+    below, above = (f"array_max(filter(found, it -> it.before <= at.place + {i}).low)" for i in "01")
+    interpolated = f"{below} + if(at.rest = 0, 0, ({above} - {below}) * at.rest)"
+    return (
+        _subdivided(cells, values, keys, "value")
+        .where(is_wanted)
+        .groupBy(*keys, "last")
+        .agg(F.expr("collect_list(struct(before, low)) AS found"))
+        .selectExpr(*keys, f"transform(array({targets}), at -> {interpolated}) AS quantiles")
     )
-    interpolated = f"""
-        transform(sequence(0, {2 * len(shares) - 2}, 2),
-                  i -> found[i].value + (found[i + 1].value - found[i].value) * found[i].fraction)
-    """
-    return neighbours.select(*keys, F.expr(interpolated).alias("quantiles"))
 
 
 def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
@@ -88,58 +109,19 @@ def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) ->
 
 def _magnitude_cell(resolution: int) -> Column:
     """Ordered cells of equal relative width: their number is bounded whatever the value range."""
-    return F.expr(f"bigint(signum(value) * ceil(log1p(abs(double(value))) * {resolution}))")
-
-
-def _histogram(values: DataFrame, cell: Column) -> list:
-    summary = values.groupBy(cell).agg(*map(F.expr, _CELL_SUMMARY))
-    return sorted(summary.collect(), key=lambda row: row.low)
+    magnitude = "ln(abs(double(value)) + 1e-9) + 21"
+    return F.expr(f"bigint(signum(value) * ceil(({magnitude}) * {resolution}))")
 
 
-def _first_targets(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group, the two positions around each quantile, each with the cell that holds it.
-
-    Positions are decimals, so a quantile that falls on a row is exactly that row's value.
-    """
-    group = Window.partitionBy(*keys)
-    decimals = ", ".join(f"{share:.12f}BD" for share in shares for _ in ("below", "above"))
-    return (
-        values.groupBy(*keys, "coarse")
-        .agg(*map(F.expr, _CELL_SUMMARY))
-        .withColumns(
-            {
-                "before": F.sum("size").over(group.orderBy("coarse")) - F.col("size"),
-                "last": F.sum("size").over(group) - 1,
-            }
-        )
-        .selectExpr("*", f"posexplode(array({decimals})) AS (target, share)")
-        .selectExpr(
-            *keys,
-            "coarse",
-            "target",
-            "double(last * share % 1) AS fraction",
-            "least(bigint(last * share) + target % 2, last) - before AS position",
-            "size",
-            "low",
-            "high",
-        )
-        .where("position >= 0 AND position < size")
-    )
-
-
-def _narrowed(
-    values: DataFrame, targets: DataFrame, keys: Sequence[str], cell: Column
-) -> DataFrame:
-    """Split the range of each unsettled target into cells and keep the one with its position."""
-    ordered = Window.partitionBy(*keys, "target").orderBy("low")
-    before = F.sum("size").over(ordered) - F.col("size")
-    narrowed = (
-        lookup(values, targets.where("low < high"), [*keys, "coarse"], "inner")
+def _subdivided(cells: DataFrame, values: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Split the cells with several values by the SQL ``part``, and count the rows before each."""
+    parent = [*keys, "coarse", "last", "before"]
+    earlier = f"sum(size) OVER (PARTITION BY {', '.join(parent)} ORDER BY low) - size"
+    parts = (
+        lookup(values, cells.where("low < high"), [*keys, "coarse"], "inner")
         .where("value BETWEEN low AND high")
-        .groupBy(*keys, "coarse", "target", "fraction", "position", cell.alias("cell"))
+        .groupBy(*parent, F.expr(f"{part} AS part"))
         .agg(*map(F.expr, _CELL_SUMMARY))
-        .withColumn("position", F.col("position") - before)
-        .where("position >= 0 AND position < size")
-        .drop("cell")
+        .selectExpr(*parent[:-1], f"before + {earlier} AS before", "size", "low", "high")
     )
-    return targets.where("low = high").unionByName(narrowed)
+    return cells.where("low = high").unionByName(parts)

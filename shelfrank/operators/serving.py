@@ -53,19 +53,19 @@ def personal_lists(scored: DataFrame) -> DataFrame:
     )
 
 
-def fallback_list(item_ids: Sequence[int]) -> Column:
+def fallback_list(item_ids: Sequence[int], length: Column | int) -> Column:
     """The list for users without candidates. It has no model scores, so it shows ``1 / rank``."""
 
     def entry(item_id: Column, index: Column) -> Column:
         score = round_half_even(1 / (index + 1), SCORE_DECIMALS)
         return _entry(index + 1, item_id, score, F.lit(NO_CATEGORY).cast("long"))
 
-    return F.transform(constant(list(item_ids), "ARRAY<BIGINT>"), entry)
+    return F.transform(F.slice(constant(list(item_ids), "ARRAY<BIGINT>"), 1, length), entry)
 
 
 def cold_start_recommendations(users: DataFrame, item_ids: Sequence[int]) -> DataFrame:
     """The fallback list as rows for each of ``users``."""
-    rows = users.select("user_id", F.inline(fallback_list(item_ids)))
+    rows = users.select("user_id", F.inline(fallback_list(item_ids, len(item_ids))))
     return rows.drop("category_is_placeholder")
 
 
@@ -90,12 +90,12 @@ def recommend(
     """
     if always_cold is not None:
         lists = lists.where(~always_cold)
-    is_cold = F.col("personal").isNull()
-    full_list = F.coalesce("personal", fallback_list(fallback_ids))
+    is_cold, length = F.col("personal").isNull(), F.col("top_k")
+    shown = F.coalesce(F.slice("personal", 1, length), fallback_list(fallback_ids, length))
     return lookup(requests, lists, "user_id").select(
         "request_id",
         "user_id",
-        F.slice(full_list, 1, F.col("top_k")).alias("recommendations"),
+        shown.alias("recommendations"),
         is_cold.alias("fallback_used"),
         is_cold.alias("is_cold_start"),
     )

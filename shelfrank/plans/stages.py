@@ -82,7 +82,7 @@ def build_ranking_dataset(
     out: Outputs,
 ) -> DataFrame:
     """Store and return the ranker's table, and report its size and label balance."""
-    rows = ranking_dataset(candidates, train, test, properties)
+    rows = ranking_dataset(candidates.drop("rank"), train, test, properties)
     dataset = stage_table(rows, f"{out.tables}/ranking_dataset")
     _log("Dataset", write_report(labels.dataset_stats(dataset), f"{out.reports}/dataset_stats"))
     return dataset

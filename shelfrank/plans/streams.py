@@ -1,12 +1,12 @@
 """Jobs that run a stream until it has caught up with its input, and return the stored table.
 
 Called again with the same ``output_dir``, a job resumes and processes only the files that are new.
+A micro-batch takes ``batch_files`` of them, oldest first, or by default all that have arrived.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.operators import serving
 from shelfrank.operators.cleaning import normalize_events
@@ -18,36 +18,49 @@ from shelfrank.streaming.runner import read_stream
 
 
 def stream_ingest_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Validate, weight and deduplicate the click log into a growing clean table."""
-    job = events.ingest_events(_events(spark, data_dir), _folder(spark, output_dir, "ingest"))
-    return job.catch_up().drop("timestamp_ms", "transactionid")
+    log = normalize_events(read_stream(spark, data_dir, "shop_events", batch_files))
+    clean = events.ingest_events(log, _folder(spark, output_dir, "ingest")).catch_up()
+    return clean.drop("timestamp_ms", "transactionid")
 
 
 def stream_item_counters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep each item's popularity and conversion counters current in a feature table."""
-    folder = _folder(spark, output_dir, "counters")
-    return events.item_counters(_events(spark, data_dir), folder).catch_up()
+    log = normalize_events(read_stream(spark, data_dir, "shop_events", batch_files))
+    return events.item_counters(log, _folder(spark, output_dir, "counters")).catch_up()
 
 
 def stream_session_signals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep every user's 15-minute session signals current."""
-    folder = _folder(spark, output_dir, "sessions")
-    return sessions.session_signals(_events(spark, data_dir), folder).catch_up()
+    log = normalize_events(read_stream(spark, data_dir, "shop_events", batch_files))
+    return sessions.session_signals(log, _folder(spark, output_dir, "sessions")).catch_up()
 
 
 def stream_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Answer each streamed request once, from precomputed lists or the popular items."""
     store = Shop(spark, data_dir).store
     job = requests.recommendations(
-        read_stream(spark, data_dir, "recommend_requests"),
+        read_stream(spark, data_dir, "recommend_requests", batch_files),
         materialize(store.personal_lists()),
         store.fallback_ids(),
         _folder(spark, output_dir, "recommendations"),
@@ -55,15 +68,22 @@ def stream_recommendations(
     return serving.response_rows(job.catch_up()).select(*serving.BRIEF_RESPONSE)
 
 
-def stream_guardrails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch each arm's latency and errors in five-minute windows for breaches of the abort limits."""
-    impressions = read_stream(spark, data_dir, "impressions")
-    folder = _folder(spark, output_dir, "guardrails")
-    return monitoring.guardrail_windows(impressions, folder).catch_up()
+def stream_guardrails(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
+) -> DataFrame:
+    """Watch each arm's latency and errors in five-minute windows against the abort limits."""
+    live = read_stream(spark, data_dir, "impressions", batch_files)
+    return monitoring.guardrail_windows(live, _folder(spark, output_dir, "guardrails")).catch_up()
 
 
 def stream_score_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Compare each day's served scores in the experiment with those served outside it."""
 
@@ -73,25 +93,24 @@ def stream_score_drift(
 
     folder = _folder(spark, output_dir, "score_drift")
     baseline = monitoring.fixed_baseline(spark, folder, outside_the_experiment)
-    live = read_stream(spark, data_dir, "impressions").where(F.col("arm").isNotNull())
+    live = read_stream(spark, data_dir, "impressions", batch_files).where("arm IS NOT NULL")
     return monitoring.score_drift(live, baseline, folder).catch_up()
 
 
 def stream_attribute_actions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Match clicks, cart adds and purchases to the recommendation that they came from."""
     job = attribution.attributed_actions(
-        read_stream(spark, data_dir, "impressions"),
-        read_stream(spark, data_dir, "impression_actions"),
+        read_stream(spark, data_dir, "impressions", batch_files),
+        read_stream(spark, data_dir, "impression_actions", batch_files),
         _folder(spark, output_dir, "attribution"),
     )
     return job.catch_up()
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_events(read_stream(spark, data_dir, "shop_events"))
-
-
 def _folder(spark: SparkSession, output_dir: str | None, stream: str) -> str:
     return f"{outputs_for(spark, output_dir).tables}/stream_{stream}"

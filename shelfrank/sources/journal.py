@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,16 +14,20 @@ from shelfrank.operators.ordering import first_per_key
 from shelfrank.sources import files
 from shelfrank.sources.tables import empty_table
 
+# The first and the last millisecond of interest within each period.
+Spans = dict[int, tuple[int, int]]
+
 # Implausible times share the first and the last period, which bounds the number of folders.
 _LAST_MS = 100 * 365 * DAY_MS
+_MAX_PUSHED_SPANS = 32
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Rows in folders ``period=P/batch=N``, where the period follows from the SQL ``time_ms``.
+    """Rows in folders ``period=P/batch=N``, sorted by the SQL time ``time_ms``.
 
     All rows with one key must have the same time. Repeats are then found by reading only the keys
-    of the periods that a batch touches, so nothing like an ever-growing state store is needed. A
+    of the times that a batch touches, so nothing like an ever-growing state store is needed. A
     batch is compared with earlier batches only and replaces its own folders, so running it again
     after a stop at any point neither loses nor doubles a row.
     """
@@ -37,42 +41,57 @@ class Journal:
 
     def append(self, rows: DataFrame, batch_id: int, first_by: str | None = None) -> DataFrame:
         """Store the rows with new keys and return them; ``first_by`` decides among unequal ones."""
-        new = first_per_key(rows, self.keys, [first_by]) if first_by else rows.distinct()
+        keys = list(self.keys)
+        new = first_per_key(rows, keys, [first_by]) if first_by else rows.distinct()
         if batch_id > 0:
-            known = self.read(self.periods_of(rows), before=batch_id)
-            new = new.join(known, list(self.keys), "left_anti")
+            # Looking the batch up in the stored keys, not the reverse, spares shuffling those.
+            stored = self.read(self.spans_of(rows), before=batch_id)
+            repeats = stored.join(rows.select(keys).distinct(), keys, "left_semi")
+            new = new.join(repeats, keys, "left_anti")
         (
-            new.withColumns({"period": self._period(self.time_ms), "batch": F.lit(batch_id)})
+            new.withColumn("journal_ms", F.expr(self.time_ms))
+            .withColumns({"period": self._period(), "batch": F.lit(batch_id)})
             .hint("rebalance", "period")
+            .sortWithinPartitions("period", "batch", "journal_ms")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
         )
         return self._scan(files.matching(self.spark, f"{self.path}/period=*/batch={batch_id}"))
 
-    def read(self, periods: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows, optionally only of some periods and of the batches before one."""
-        folders = self._folders(periods)
-        return self._scan([path for path in folders if before is None or folders[path] < before])
-
-    def periods_of(self, rows: DataFrame, *times_ms: str) -> list[int]:
-        """The periods that hold the rows' own time, or else any of the given SQL times."""
-        periods = F.array(*map(self._period, times_ms or [self.time_ms]))
-        return [period for (period,) in rows.select(F.explode(periods)).distinct().collect()]
+    def read(self, spans: Spans | None = None, before: float = math.inf) -> DataFrame:
+        """The rows of the batches before one: all of them, or at least those within ``spans``."""
+        periods = "*" if spans is None else "{" + ",".join(map(str, spans)) + "}"
+        folders = [path for path, batch in self._batches(periods).items() if batch < before]
+        if not spans or len(spans) > _MAX_PUSHED_SPANS:
+            return self._scan(folders)
+        ranges = (f"journal_ms BETWEEN {first} AND {last}" for first, last in spans.values())
+        return self._scan(folders, " OR ".join(ranges))
+
+    def spans_of(self, rows: DataFrame, earlier_ms: int = 0, later_ms: int = 0) -> Spans:
+        """The times of some rows, each widened to both sides by less than a period in all."""
+        found = (
+            rows.selectExpr(
+                f"{self.time_ms} - {earlier_ms} AS first", f"{self.time_ms} + {later_ms} AS last"
+            )
+            .selectExpr("*", "explode(array(first, last)) AS journal_ms")
+            .groupBy(self._period())
+            .agg(F.min("first"), F.max("last"))
+        )
+        return {period: (first, last) for period, first, last in found.collect()}
 
     def next_batch_id(self) -> int:
         """A number after all stored batches, for a writer that has no checkpoint to count them."""
-        return max(self._folders(None).values(), default=-1) + 1
+        return max(self._batches("*").values(), default=0) + 1
 
-    def _period(self, time_ms: str) -> Column:
-        return F.expr(f"least(greatest({time_ms}, 0), {_LAST_MS}) div {self.period_days * DAY_MS}")
+    def _period(self) -> Column:
+        return F.expr(f"least(greatest(journal_ms, 0), {_LAST_MS}) div {self.period_days * DAY_MS}")
 
-    def _folders(self, periods: Collection[int] | None) -> dict[str, int]:
-        wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
-        paths = files.matching(self.spark, f"{self.path}/period={wanted}/batch=*")
-        return {path: int(re.search(r"\d+$", path)[0]) for path in paths}
+    def _batches(self, periods: str) -> dict[str, int]:
+        paths = files.matching(self.spark, f"{self.path}/period={periods}/batch=*")
+        return {path: int(path.rpartition("=")[2]) for path in paths}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        empty = empty_table(self.spark, self.schema)
+    def _scan(self, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:
-            return empty
-        return self.spark.read.schema(self.schema).parquet(*folders).select(empty.columns)
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, journal_ms BIGINT")
+        return reader.parquet(*folders).where(condition).drop("journal_ms")

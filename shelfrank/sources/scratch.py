@@ -33,23 +33,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
-    return LoopState().advance(rows)
+    return LoopState(rows.sparkSession).advance(rows)
 
 
 class LoopState:
     """The stored state of an iterative job. Storing the next state frees the previous one."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._own_folder = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from the previous state, and return the copy."""
-        spark = rows.sparkSession
-        path = new_folder(spark, "scratch")
+        path = new_folder(self._spark, "scratch")
         rows.write.parquet(path)
-        file_system, folder = files.resolve(spark, path)
+        file_system, folder = files.resolve(self._spark, path)
         file_system.deleteOnExit(folder)
         if self._own_folder is not None:
             file_system.delete(self._own_folder, True)
         self._own_folder = folder
-        return spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.times import MINUTE_MS
 from shelfrank.operators.experiments import ATTRIBUTION_MINUTES, attribute_actions
 from shelfrank.session import side_by_side
-from shelfrank.sources.journal import Journal
+from shelfrank.sources.journal import Journal, Spans
 from shelfrank.sources.schemas import IMPRESSION_ACTIONS
 from shelfrank.sources.tables import read_optional, stage_table
 from shelfrank.streaming.runner import StreamJob
@@ -26,11 +26,13 @@ def attributed_actions(
     """Append every match once, in the batch in which the later of its two rows arrives.
 
     Rows may be arbitrarily late, so a stream-stream join could never let go of its state. Both logs
-    are kept in journals instead, and a batch reads only the periods that its own rows can reach.
+    are kept in journals instead, and a batch reads only the times that its own rows can reach.
     """
     spark, reach = impressions.sparkSession, minutes * MINUTE_MS
-    shown = Journal(spark, f"{folder}/impressions", _SHOWN, ["impression_id"], "unix_millis(shown_at)")
-    acted = Journal(spark, f"{folder}/actions", IMPRESSION_ACTIONS, ["action_id"], "unix_millis(acted_at)")
+    shown = Journal(spark, f"{folder}/lists", _SHOWN, ["impression_id"], "unix_millis(shown_at)")
+    acted = Journal(
+        spark, f"{folder}/actions", IMPRESSION_ACTIONS, ["action_id"], "unix_millis(acted_at)"
+    )
     lists = impressions.where("size(recommendations) > 0").selectExpr(
         "struct(impression_id, shown_at, user_id, arm, recommendations.item_id AS items) AS shown"
     )
@@ -38,12 +40,14 @@ def attributed_actions(
     both = lists.unionByName(usable.select(F.struct("*").alias("acted")), allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        def record(journal: Journal, side: str, offset_ms: int) -> tuple[DataFrame, list[int]]:
+        def record(journal: Journal, side: str, **widened: int) -> tuple[DataFrame, Spans]:
             new = journal.append(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), batch_id)
-            return new, journal.periods_of(new, journal.time_ms, f"{journal.time_ms} + {offset_ms}")
+            return new, journal.spans_of(new, **widened)
 
         (new_lists, later), (new_actions, earlier) = side_by_side(
-            spark, lambda: record(shown, "shown", reach), lambda: record(acted, "acted", -reach)
+            spark,
+            lambda: record(shown, "shown", later_ms=reach),
+            lambda: record(acted, "acted", earlier_ms=reach),
         )
         matches = attribute_actions(shown.read(earlier), new_actions, minutes).union(
             attribute_actions(new_lists, acted.read(later, before=batch_id), minutes)

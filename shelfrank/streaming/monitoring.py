@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import stability
-from shelfrank.functions.times import utc_date
+from shelfrank.functions.times import MINUTE_MS, utc_date
 from shelfrank.operators import guardrails
 from shelfrank.operators.drift import HISTOGRAM, Baseline
 from shelfrank.operators.skew import lookup
@@ -31,15 +31,18 @@ def guardrail_windows(impressions: DataFrame, folder: str) -> StreamJob:
     An exact quantile can't be updated from a summary, so the windows that a batch touches, and only
     those, are worked out again from the journal.
     """
-    requests = impressions.where("arm IS NOT NULL").select("impression_id", *guardrails.HEALTH_COLUMNS)
+    window_ms = guardrails.WINDOW_MINUTES * MINUTE_MS
+    in_experiment = impressions.where("arm IS NOT NULL")
+    requests = in_experiment.select("impression_id", *guardrails.HEALTH_COLUMNS)
     journal, keys = _journal(requests, folder), ["arm", "window_start"]
     windows = KeyedTable(impressions.sparkSession, f"{folder}/windows", _WINDOWS, keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new = journal.append(batch, batch_id)
         touched = new.select("arm", guardrails.window_start()).distinct()
-        nearby = journal.read(journal.periods_of(new)).select("*", guardrails.window_start())
-        windows.upsert(guardrails.window_health(lookup(nearby, touched, keys, "left_semi")), batch_id)
+        nearby = journal.read(journal.spans_of(new, window_ms, window_ms))
+        affected = lookup(nearby.select("*", guardrails.window_start()), touched, keys, "left_semi")
+        windows.upsert(guardrails.window_health(affected), batch_id)
 
     return StreamJob(requests, folder, store, windows.read)
 

@@ -40,7 +40,7 @@ def recommendations(
         stage_table(answer(journal.append(batch, batch_id)), f"{folder}/responses/batch={batch_id}")
 
     def responses() -> DataFrame:
-        schema = answer(journal.read(periods=[])).schema
+        schema = answer(journal.read(before=0)).schema
         return read_optional(spark, f"{folder}/responses", schema.toDDL()).drop("batch")
 
     return StreamJob(serving.validate_requests(requests), folder, store, responses)

@@ -14,7 +14,7 @@ from shelfrank.sources.tables import table_path
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first; by default all new ones per batch."""
     path = table_path(data_dir, name)
@@ -22,8 +22,8 @@ def read_stream(
         # A file source takes a folder or a pattern, so a lone file is named by a one-choice pattern.
         path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     return reader.parquet(path)
 
 

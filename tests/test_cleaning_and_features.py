@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.functions.catalog import parse_category
 from shelfrank.operators import cleaning, features, labels, popularity, support
@@ -111,7 +110,7 @@ def test_categories_are_cut_on_their_digits(spark):
     cases |= {"999999999999999.99": 999_999_999_999_999, "0" * 999 + "8": 8, "1e-99999999999": 0}
     cases |= dict.fromkeys(["1e15", "1e99999999999", "n5", "5d", "NaN", "", "4\n", "e3", None], -1)
     texts = spark.createDataFrame([(text,) for text in cases], "text STRING")
-    assert dict(texts.select("text", parse_category(F.col("text"))).collect()) == cases
+    assert dict(texts.select("text", parse_category("text")).collect()) == cases
 
 
 def test_rates_round_halves_to_even(spark):

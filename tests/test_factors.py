@@ -61,13 +61,14 @@ def pairs(spark, weights):
     return spark.createDataFrame([(u - 5, i * BIG, weights[u, i].item()) for u, i in known], PAIRS)
 
 
-@pytest.mark.parametrize("layout", ["one block", "relayed", "stored", "hot"])
+@pytest.mark.parametrize("layout", ["one block", "relayed", "relayed hot", "stored hot"])
 def test_every_layout_matches_the_dense_solver(spark, monkeypatch, weights, pairs, layout):
     if layout != "one block":
         monkeypatch.setattr(factors, "MAX_BLOCK_LINKS", 25)
-    if layout == "stored":
+    if "stored" in layout:
+        monkeypatch.setattr(factors, "FAN_IN", 2)
         monkeypatch.setattr(factors, "MAX_RELAY_BLOCKS", 1)
-    if layout == "hot":
+    if "hot" in layout:
         hot = {"user_id": [-5, 3], "item_id": [0]}
         monkeypatch.setattr(factors, "hot_keys", lambda rows, key, parts: hot[key])
     start = np.random.default_rng(1).integers(-8, 8, (30, 8)) / 8
