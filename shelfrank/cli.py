@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfrank list | run | build | answer``."""
+"""The command line: ``python -m shelfrank list | run | build | ingest | answer``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from shelfrank.models.store import ServingStore
+import yaml
+
 from shelfrank.plans.build import STAGES, run_build
+from shelfrank.plans.ingest import store_event_lines, store_item_properties
 from shelfrank.plans.jobs import all_jobs
 from shelfrank.plans.responses import answer_requests
+from shelfrank.plans.serving_store import ServingStore
 from shelfrank.session import build_session
 from shelfrank.settings import Outputs, parse_config
+from shelfrank.sources.event_csv import read_event_lines
 from shelfrank.sources.schemas import RECOMMEND_REQUESTS
 from shelfrank.sources.tables import stage_table
 
@@ -42,11 +46,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the result and whatever else the job stores")
+    run.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "YAML"), help="a job option"
+    )
 
     build = command("build", _build)
     build.add_argument("--config", required=True, type=Path, help="YAML file")
     build.add_argument("--stage", choices=STAGES, help="run this stage alone")
 
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("kind", choices=("events", "properties"), help="what the files hold")
+    ingest.add_argument("--csv", required=True, help="a file, a folder or a glob pattern")
+    ingest.add_argument("--output", required=True, help="folder for the typed tables")
+
     answer = command("answer", _answer)
     answer.add_argument("--store", required=True, help="folder of a published serving store")
     answer.add_argument("--requests", required=True, help="Parquet table of requests")
@@ -66,8 +78,12 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of input tables and show the first rows of its result."""
     job = all_jobs()[arguments.job]
-    stores_more = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output} if stores_more else {}
+    options = {name: yaml.safe_load(value) for name, value in arguments.set}
+    known = list(inspect.signature(job).parameters)[2:]
+    if not options.keys() <= set(known):
+        raise SystemExit(f"{arguments.job} takes these options: {', '.join(known) or 'none'}.")
+    if "output_dir" in known:
+        options.setdefault("output_dir", arguments.output)
     result = job(build_session(arguments.master), arguments.data, **options)
     if arguments.output:
         result = stage_table(result, f"{arguments.output}/results/{arguments.job}")
@@ -80,9 +96,21 @@ def _build(arguments: argparse.Namespace) -> None:
     run_build(build_session(arguments.master), config, arguments.stage).show(truncate=False)
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Load delivered CSV files into typed tables; bad event lines go to a quarantine table."""
+    spark = build_session(arguments.master)
+    if arguments.kind == "properties":
+        print(f"{store_item_properties(spark, arguments.csv, arguments.output).count()} rows")
+    else:
+        lines = read_event_lines(spark, arguments.csv)
+        accepted, quarantined = store_event_lines(lines, Outputs.under(arguments.output))
+        print(f"{accepted.count()} events, {quarantined.count()} quarantined lines")
+
+
 def _answer(arguments: argparse.Namespace) -> None:
     """Answer a table of requests from a serving store, as JSON."""
     spark = build_session(arguments.master)
     requests = spark.read.schema(RECOMMEND_REQUESTS).parquet(arguments.requests)
     store = ServingStore.load(spark, arguments.store)
-    answer_requests(requests, store, Outputs.under(arguments.output), arguments.default_items).show()
+    out = Outputs.under(arguments.output)
+    answer_requests(requests, store, out, arguments.default_items).show()

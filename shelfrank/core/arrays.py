@@ -45,15 +45,12 @@ def as_partial(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"partial": [values.astype(np.float64).tobytes()]})
 
 
-def sum_partials(partials: DataFrame, count: int) -> np.ndarray | int:
-    """Add up about ``count`` arrays in a tree of stages; no task receives more than a few dozen.
-
-    Without any array the sum is the number 0.
-    """
+def sum_partials(partials: DataFrame, count: int, length: int) -> np.ndarray:
+    """Add up about ``count`` arrays in a tree of stages; no task receives more than a few dozen."""
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
         partials = partials.repartition(count).mapInArrow(_add_partials, PARTIAL)
-    return sum(np.frombuffer(row[0]) for row in partials.collect())
+    return sum((np.frombuffer(part) for (part,) in partials.collect()), np.zeros(length))
 
 
 def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

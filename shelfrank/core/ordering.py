@@ -8,10 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import hot_keys, lookup
 from shelfrank.functions.numeric import constant
-from shelfrank.operators.skew import hot_keys, lookup
 from shelfrank.session import shuffle_partitions
-from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 

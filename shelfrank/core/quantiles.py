@@ -14,14 +14,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import lookup
-from shelfrank.sources.scratch import materialize
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import lookup
 
 CELLS = 4096
 SORTABLE_ROWS = 200_000
 # For jobs that settle for a one-pass sketch: its rank error is at most the row count over this.
 SKETCH_ACCURACY = 10_000
 
+_SMALLEST_SCALE = 1e-9
 _CELL_SUMMARY = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
 
 
@@ -86,18 +87,12 @@ def exact_quantiles(
         finer = f"floor((value - low) / (high - low) * {CELLS})"
         cells = materialize(_subdivided(cells, values, keys, finer).where(is_wanted))
 
-    targets = ", ".join(
-        f"struct({place} AS place, last * {s.numerator} % {s.denominator} / {s.denominator} AS rest)"
-        for place, s in zip(places, fractions)
-    )
-    below, above = (f"array_max(filter(found, it -> it.before <= at.place + {i}).low)" for i in "01")
-    interpolated = f"{below} + if(at.rest = 0, 0, ({above} - {below}) * at.rest)"
     return (
         _subdivided(cells, values, keys, "value")
         .where(is_wanted)
         .groupBy(*keys, "last")
-        .agg(F.expr("collect_list(struct(before, low)) AS found"))
-        .selectExpr(*keys, f"transform(array({targets}), at -> {interpolated}) AS quantiles")
+        .agg(F.expr("collect_list(struct(before, low AS value)) AS found"))
+        .select(*keys, _interpolated(fractions).alias("quantiles"))
     )
 
 
@@ -109,7 +104,7 @@ def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) ->
 
 def _magnitude_cell(resolution: int) -> Column:
     """Ordered cells of equal relative width: their number is bounded whatever the value range."""
-    magnitude = "ln(abs(double(value)) + 1e-9) + 21"
+    magnitude = f"ln(abs(double(value)) + {_SMALLEST_SCALE}) - ln({_SMALLEST_SCALE})"
     return F.expr(f"bigint(signum(value) * ceil(({magnitude}) * {resolution}))")
 
 
@@ -125,3 +120,18 @@ def _subdivided(cells: DataFrame, values: DataFrame, keys: Sequence[str], part:
         .selectExpr(*parent[:-1], f"before + {earlier} AS before", "size", "low", "high")
     )
     return cells.where("low = high").unionByName(parts)
+
+
+def _interpolated(shares: Sequence[Fraction]) -> Column:
+    """The quantiles from the values ``found`` around them and the number of rows before each."""
+
+    def value_at(place: str) -> str:
+        return f"array_max(filter(found, one -> one.before <= {place}).value)"
+
+    targets = ", ".join(
+        f"struct(last * {top} div {bottom} AS place, last * {top} % {bottom} / {bottom} AS rest)"
+        for top, bottom in map(Fraction.as_integer_ratio, shares)
+    )
+    below, above = value_at("target.place"), value_at("target.place + 1")
+    between = f"{below} + if(target.rest = 0, 0, ({above} - {below}) * target.rest)"
+    return F.expr(f"transform(array({targets}), target -> {between})")

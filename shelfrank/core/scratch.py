@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources import files
+from shelfrank.core import files
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def sparsity(events: str, users: str, items: str) -> Column:
     return F.expr(f"1 - try_divide({events}, double({users}) * {items})")
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as a single literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

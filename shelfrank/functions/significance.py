@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,17 @@ def chi_square_tail(statistic: str) -> Column:
     return F.expr(f"if({statistic} < 9, 1 - {density} * {z} * {series}, {density} / {fraction})")
 
 
+def units_needed(rate: str, lift: float, alpha: float, power: float) -> Column:
+    """Units per arm for a two-sided test to find a relative ``lift`` in a conversion ``rate``."""
+    z_alpha, z_power = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
+    before = F.col(rate)
+    after, pooled = before * (1 + lift), before * (1 + lift / 2)
+    if_equal = F.sqrt(2 * pooled * (1 - pooled))
+    if_lifted = F.sqrt(before * (1 - before) + after * (1 - after))
+    root = F.try_divide(z_alpha * if_equal + z_power * if_lifted, after - before)
+    return F.when(after <= 1, F.ceil(root * root))
+
+
 def t_statistic(a: str, b: str) -> Column:
     """Student's statistic with pooled variance, for the mean of ``b`` minus that of ``a``."""
     pooled = f"try_divide({a}.squares + {b}.squares, {a}.units + {b}.units - 2)"

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models.arrays import as_matrix, lengths, places
-from shelfrank.models.trees import Ranker, Tree, leaf_values
-from shelfrank.operators.ordering import top_k
-from shelfrank.operators.quantiles import exact_quantiles
-from shelfrank.operators.skew import lookup
+from shelfrank.core.arrays import as_matrix, lengths, places
+from shelfrank.core.ordering import top_k
+from shelfrank.core.quantiles import exact_quantiles
+from shelfrank.core.skew import lookup
+from shelfrank.functions.numeric import as_doubles
+from shelfrank.models.trees import Tree, leaf_values, over_features
 from shelfrank.settings import RankingSettings
 
 MAX_LIST_ROWS = 1024
@@ -28,8 +29,7 @@ _ROWS_AT_ONCE = 65_536
 
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
     """Each feature's split points: its distinct quantiles, and one that only nulls lie beyond."""
-    as_doubles = ", ".join(f"double({name})" for name in features)
-    values = rows.selectExpr(f"posexplode(array({as_doubles})) AS (feature, value)")
+    values = rows.select(F.posexplode(as_doubles(features)).alias("feature", "value"))
     shares = [edge / (bins - 1) for edge in range(1, bins - 1)]
     found = dict(exact_quantiles(values, ["feature"], "value", shares).collect())
     return [np.unique([*found.get(i, ()), sys.float_info.max]) for i in range(len(features))]
@@ -54,14 +54,26 @@ def pack_lists(
         buffers = [None, pa.py_buffer(codes)]
         return pa.Array.from_buffers(pa.binary(len(edges)), len(codes), buffers).cast(pa.binary())
 
-    depth = settings.objective_depth
-    best = f"flatten(transform(tiers, tier -> array_repeat(tier.label, int(least(tier.count, {depth})))))"
-    gains = f"transform({best}, (label, i) -> (power(2, label) - 1) / log2(i + 2))"
-    ideal = ", ".join(
-        f"aggregate(slice({gains}, 1, {k}), 0D, (total, gain) -> total + gain)"
-        for k in (*settings.tracked_depths, depth)
+    groups = _groups(rows, (*settings.tracked_depths, settings.objective_depth), max_rows)
+    return (
+        lookup(rows, groups, "user_id", "inner")
+        .withColumn("bins", over_features(features, binned, "BINARY"))
+        .groupBy("user_id", F.expr("pmod(xxhash64(row_id), slices) AS slice"))
+        .agg(
+            *(F.first(name).alias(name) for name in ("slices", "is_validation", "ideal")),
+            F.lit(0).alias("borrowed"),
+            F.expr("sort_array(collect_list(struct(row_id, label, 0D AS score, bins))) AS entries"),
+        )
     )
-    groups = (
+
+
+def _groups(rows: DataFrame, depths: Sequence[int], max_rows: int) -> DataFrame:
+    """Each useful user's number of slices and ideal DCGs, from their count of each label."""
+    repeated = f"tier -> array_repeat(tier.label, int(least(tier.count, {max(depths)})))"
+    best_labels = f"slice(flatten(transform(tiers, {repeated})), 1, {max(depths)})"
+    gains = f"transform({best_labels}, (label, i) -> (power(2, label) - 1) / log2(i + 2))"
+    ideal = ", ".join(f"aggregate(slice(gains, 1, {k}), 0D, (sum, g) -> sum + g)" for k in depths)
+    return (
         rows.groupBy("user_id", "is_validation", "label")
         .count()
         .groupBy("user_id", "is_validation")
@@ -70,18 +82,9 @@ def pack_lists(
             F.expr(f"ceil(sum(count) / {max_rows}) AS slices"),
         )
         .where("if(is_validation, tiers[0].label > 0, size(tiers) > 1)")
+        .withColumn("gains", F.expr(gains))
         .selectExpr("user_id", "slices", f"array({ideal}) AS ideal")
     )
-    return (
-        lookup(rows, groups, "user_id", "inner")
-        .withColumn("bins", Ranker(features).over_features(binned, "BINARY"))
-        .groupBy("user_id", F.expr("pmod(xxhash64(row_id), slices) AS slice"))
-        .agg(
-            *(F.first(name).alias(name) for name in ("slices", "is_validation", "ideal")),
-            F.lit(0).alias("borrowed"),
-            F.expr("sort_array(collect_list(struct(row_id, label, 0D AS score, bins))) AS entries"),
-        )
-    )
 
 
 class ListBatch:
@@ -120,9 +123,8 @@ def with_scores(lists: DataFrame, trees: Sequence[Tree]) -> DataFrame:
         for batch in batches:
             for piece in ListBatch.split(batch, trees):
                 row_ids, labels, _, bins = piece.entries.flatten()
-                entries = pa.StructArray.from_arrays(
-                    [row_ids, labels, pa.array(piece.scores), bins], fields=piece.entries.type.fields
-                )
+                columns = [row_ids, labels, pa.array(piece.scores), bins]
+                entries = pa.StructArray.from_arrays(columns, fields=list(piece.entries.type))
                 packed = pa.ListArray.from_arrays(np.append(0, np.cumsum(piece.sizes)), entries)
                 yield piece.lists.drop_columns("entries").append_column("entries", packed)
 

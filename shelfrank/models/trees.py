@@ -1,4 +1,8 @@
-"""A ranker made of regression trees: its node table, and scoring candidates with it."""
+"""A ranker made of regression trees: its node table, and scoring candidates with it.
+
+Trees are walked in NumPy, an Arrow batch at a time. As nested SQL ``CASE`` expressions, a ranker of
+thousands of nodes would be slow to plan and too large for the JVM to compile as one method.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models.arrays import as_lists
+from shelfrank.core.arrays import as_lists
 from shelfrank.sources.schemas import RANKER_NODES
 
 LEAF = -1
@@ -54,6 +58,17 @@ def leaf_values(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return np.array([node.value for node in tree]).take(reached_nodes(tree, columns))
 
 
+def over_features(
+    features: Sequence[str], compute: Callable[[np.ndarray], pa.Array], data_type: str
+) -> Column:
+    """A column computed batch by batch from the feature matrix; nothing else leaves the JVM."""
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return compute(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+
+    return F.arrow_udf(on_batch, data_type)(*(F.expr(f"double({name})") for name in features))
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Trees in boosting order, whose nodes refer to ``features`` by position."""
@@ -103,15 +118,6 @@ class Ranker:
                 )
         return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], RANKER_NODES)
 
-    def over_features(self, compute: Callable[[np.ndarray], pa.Array], data_type: str) -> Column:
-        """A column computed batch by batch from the feature matrix; nothing else leaves the JVM."""
-
-        def on_batch(*columns: pa.Array) -> pa.Array:
-            return compute(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
-
-        inputs = (F.expr(f"double({name})") for name in self.features)
-        return F.arrow_udf(on_batch, data_type)(*inputs)
-
     def score(self) -> Column:
         """The sum of the reached leaves: a raw score that is only meaningful within one list."""
 
@@ -119,7 +125,7 @@ class Ranker:
             values = (leaf_values(tree, columns) for tree in self.trees)
             return pa.array(sum(values, np.zeros(columns.shape[1])))
 
-        return self.over_features(total, "DOUBLE")
+        return over_features(self.features, total, "DOUBLE")
 
     def staged_scores(self) -> Column:
         """The score after the first tree, after the first two, and so on."""
@@ -127,11 +133,11 @@ class Ranker:
         def running(columns: np.ndarray) -> pa.Array:
             return as_lists(np.cumsum([leaf_values(tree, columns) for tree in self.trees], 0).T)
 
-        return self.over_features(running, "ARRAY<DOUBLE>")
+        return over_features(self.features, running, "ARRAY<DOUBLE>")
 
 
 def score_candidates(dataset: DataFrame, ranker: Ranker | None) -> DataFrame:
-    """Add ``pred_score``. Without a ranker, or with one that has no trees, retrieval order stands."""
+    """Add ``pred_score``. Without a ranker, or without trees, the retrieval order stands."""
     usable = ranker is not None and ranker.trees
     return dataset.withColumn("pred_score", ranker.score() if usable else F.col("retrieval_score"))
 

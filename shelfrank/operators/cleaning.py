@@ -9,13 +9,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import first_per_key
+from shelfrank.core.quantiles import order_statistic
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import hot_keys, lookup
 from shelfrank.functions.events import EVENT_WEIGHTS, event_weight
 from shelfrank.functions.times import instant
-from shelfrank.operators.ordering import first_per_key
-from shelfrank.operators.quantiles import order_statistic
-from shelfrank.operators.skew import hot_keys, lookup
 from shelfrank.settings import CleaningSettings
-from shelfrank.sources.scratch import materialize
 
 EVENT_KEY = ("user_id", "timestamp_ms", "item_id")
 CLEAN_EVENTS = (

@@ -1,16 +1,16 @@
-"""An A/B test of two recommenders: who gets which, how each performs, and whether that is chance."""
+"""An A/B test of two recommenders: who gets which, how each does, and whether by chance."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import lookup
 from shelfrank.functions import significance
 from shelfrank.functions.events import CART, PURCHASE
 from shelfrank.operators.deliveries import once
 from shelfrank.operators.profiling import user_activity
-from shelfrank.operators.skew import lookup
-from shelfrank.sources.scratch import materialize
 
 CONTROL = "control"
 TREATMENT = "treatment"
@@ -24,6 +24,8 @@ ABORT_LIFT = -0.05
 ABORT_P_VALUE = 0.01
 # The largest acceptable relative fall in long-tail exposure.
 TAIL_CHANGE_LIMIT = -0.10
+# The largest acceptable rise in the share of sessions that bounce.
+BOUNCE_RISE_LIMIT = 0.005
 # How long after a list was shown an action can still be credited to it.
 ATTRIBUTION_MINUTES = 15
 
@@ -74,14 +76,13 @@ def attribute_actions(
     lists: DataFrame, actions: DataFrame, minutes: int = ATTRIBUTION_MINUTES
 ) -> DataFrame:
     """The actions on one of the ``items`` of their impression, taken soon after it was shown."""
+    kept = ("action_id", "impression_id", "user_id", "arm", "item_id", "action_type")
     return (
         lookup(actions, lists, "impression_id", "inner")
         .where(f"acted_at BETWEEN shown_at AND shown_at + INTERVAL {minutes} MINUTES")
         .withColumn("list_position", F.expr("int(array_position(items, item_id))"))
         .where("list_position > 0")
-        .select(
-            "action_id", "impression_id", "user_id", "arm", "item_id", "action_type", "list_position"
-        )
+        .select(*kept, "list_position")
     )
 
 
@@ -115,7 +116,7 @@ def experiment_metrics(outcomes: DataFrame) -> DataFrame:
 def experiment_significance(outcomes: DataFrame) -> DataFrame:
     """Test each kind of action for a difference between the arms, with the user as the unit.
 
-    Chi-square compares the shares of users who act at all, Student's t their actions per impression.
+    Chi-square compares the shares of users who act, and Student's t their actions per impression.
     """
     units = (
         outcomes.where(F.col("user_id").isNotNull() & F.col("arm").isin(CONTROL, TREATMENT))
@@ -150,6 +151,52 @@ def experiment_significance(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def session_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each arm's sessions, those with a cart add, and those that bounced.
+
+    A session bounces if it ends after one list, without a click, a cart add or a purchase.
+    """
+    return (
+        outcomes.where("session_id IS NOT NULL")
+        .groupBy("arm", "session_id")
+        .agg(
+            F.expr("sum(carts) > 0 AS converted"),
+            F.expr("count(*) = 1 AND sum(clicks + carts + purchases) = 0 AS bounced"),
+        )
+        .groupBy("arm")
+        .agg(
+            F.count("*").alias("session_count"),
+            F.count_if("converted").alias("cart_sessions"),
+            F.count_if("bounced").alias("bounced_sessions"),
+        )
+    )
+
+
+def experiment_power(
+    sessions: DataFrame, lift: float = 0.08, alpha: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Whether each arm has the sessions to detect a ``lift`` in the control's cart conversion."""
+    rate = F.expr("cart_sessions / session_count")
+    needed = significance.units_needed("control_rate", lift, alpha, power)
+    return (
+        sessions.select("arm", "session_count", _of_control(sessions, rate).alias("control_rate"))
+        .withColumn("sessions_needed", needed)
+        .withColumn("is_powered", F.expr("(session_count >= sessions_needed) IS TRUE"))
+    )
+
+
+def bounce_guardrail(sessions: DataFrame) -> DataFrame:
+    """Each arm's bounce rate, and whether it lies too far above that of the control."""
+    rate = F.expr("bounced_sessions / session_count")
+    return sessions.select(
+        "arm",
+        "session_count",
+        "bounced_sessions",
+        rate.alias("bounce_rate"),
+        (rate - _of_control(sessions, rate)).alias("bounce_rise"),
+    ).withColumn("bounce_breach", F.expr(f"(bounce_rise > {BOUNCE_RISE_LIMIT}D) IS TRUE"))
+
+
 def catalog_coverage(impressions: DataFrame, catalog: DataFrame) -> DataFrame:
     """How much of the ``catalog`` of head and tail items each arm shows, compared with control."""
     lists = once(
@@ -171,7 +218,7 @@ def catalog_coverage(impressions: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     catalog_size = catalog.select(F.count("*")).scalar()
-    control_share = per_arm.where(F.col("arm") == CONTROL).select("tail_share").scalar()
+    control_share = _of_control(per_arm, F.col("tail_share"))
     return per_arm.select(
         "arm",
         "entry_count",
@@ -180,3 +227,7 @@ def catalog_coverage(impressions: DataFrame, catalog: DataFrame) -> DataFrame:
         "tail_share",
         (F.try_divide("tail_share", control_share) - 1).alias("tail_change"),
     ).withColumn("tail_breach", F.expr(f"(tail_change < {TAIL_CHANGE_LIMIT}D) IS TRUE"))
+
+
+def _of_control(per_arm: DataFrame, value: Column) -> Column:
+    return per_arm.where(F.col("arm") == CONTROL).select(value).scalar()

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import first_per_key
+from shelfrank.core.skew import lookup
 from shelfrank.functions.catalog import NO_CATEGORY, parse_category
 from shelfrank.functions.events import funnel_counts, per_view
 from shelfrank.functions.numeric import round_half_even
 from shelfrank.functions.times import DAY_MS
 from shelfrank.operators.labels import label_candidates, relevant_pairs
-from shelfrank.operators.ordering import first_per_key
-from shelfrank.operators.skew import lookup
 
 USER_FEATURES = (
     "user_total_events",

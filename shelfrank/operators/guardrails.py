@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import with_position
+from shelfrank.core.quantiles import SKETCH_ACCURACY, exact_quantiles
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.times import slot_number, slot_start, utc_date
 from shelfrank.operators.deliveries import once
 from shelfrank.operators.experiments import TREATMENT
-from shelfrank.operators.ordering import with_position
-from shelfrank.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
-from shelfrank.sources.scratch import materialize
 
 # Daily service targets.
 P95_TARGET_MS = 20
@@ -125,7 +125,7 @@ def _health(requests: DataFrame, keys: list[str], quantiles: Mapping[str, float]
 
 
 def _runs(slots: DataFrame, minutes: int, min_length: int, totals: Sequence[Column]) -> DataFrame:
-    """Sum up each long enough run of consecutive slots; within one, slot minus position is equal."""
+    """Sum up each long enough run of consecutive slots, which share slot minus position."""
     numbered, _ = with_position(slots, ["slot"], "position")
     return (
         numbered.groupBy(F.expr("slot - position AS run"))

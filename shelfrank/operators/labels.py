@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.quantiles import order_statistic
-from shelfrank.operators.skew import lookup
+from shelfrank.core.quantiles import order_statistic
+from shelfrank.core.skew import lookup
 
 
 def relevant_pairs(test: DataFrame) -> DataFrame:

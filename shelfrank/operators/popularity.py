@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import best_first, top_k, top_n, with_position
 from shelfrank.functions.events import event_weight
 from shelfrank.functions.times import utc_date
-from shelfrank.operators.ordering import best_first, top_k, top_n, with_position
 
 # The most train events that a user of the cold and of the moderate activity band has.
 ACTIVITY_BANDS = (3, 15)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import best_first, rank_within, top_k
+from shelfrank.core.skew import lookup
 from shelfrank.functions.catalog import NO_CATEGORY, placeholder_category
 from shelfrank.functions.numeric import constant, round_half_even
-from shelfrank.operators.ordering import best_first, rank_within, top_k
-from shelfrank.operators.skew import lookup
 
 DEFAULT_TOP_K = 10
 MAX_TOP_K = 100

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import lookup
 from shelfrank.functions.events import funnel_counts
 from shelfrank.functions.numeric import floor_div
 from shelfrank.functions.times import MINUTE_MS
 from shelfrank.operators.deliveries import once
-from shelfrank.operators.skew import lookup
-from shelfrank.sources.scratch import materialize
 
 SESSION_MINUTES = 15
 # Added to the views of a session so that the cart ratio is always defined.
@@ -51,6 +51,12 @@ def session_signals(events: DataFrame, minutes: int = SESSION_MINUTES) -> DataFr
     )
 
 
+def attach_session_signals(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each row's user's signals as of the end of ``events``; zeros for users without any."""
+    signals = session_signals(events)
+    return lookup(rows, signals, "user_id").fillna(0.0, signals.columns[1:])
+
+
 def session_signals_at(
     requests: DataFrame, events: DataFrame, minutes: int = SESSION_MINUTES
 ) -> DataFrame:

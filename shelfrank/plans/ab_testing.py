@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import experiments
 from shelfrank.operators.popularity import head_items
 from shelfrank.plans.shop import Shop
@@ -26,6 +27,18 @@ def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_significance(_outcomes(Shop(spark, data_dir)))
 
 
+def experiment_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each arm has enough sessions yet to detect an 8% lift in cart conversion."""
+    sessions = experiments.session_outcomes(_outcomes(Shop(spark, data_dir)))
+    return experiments.experiment_power(materialize(sessions))
+
+
+def bounce_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag an arm whose bounce rate lies more than half a point above that of the control."""
+    sessions = experiments.session_outcomes(_outcomes(Shop(spark, data_dir)))
+    return experiments.bounce_guardrail(materialize(sessions))
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalog each arm shows, and flag a fall in long-tail exposure."""
     shop = Shop(spark, data_dir)

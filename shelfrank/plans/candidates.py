@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.models.factors import fit_factors
 from shelfrank.operators import approximate_retrieval, encoding, popularity, retrieval, sampling
 from shelfrank.plans import stages
 from shelfrank.plans.preparation import min_support_filter
 from shelfrank.plans.shop import Shop, outputs_for
 from shelfrank.settings import RetrievalSettings
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import stage_table, write_report
 
 POOL_SIZE = 50
@@ -39,7 +39,9 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.interaction_matrix(Shop(spark, data_dir).split.train)
 
 
-def fit_factor_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_factor_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save 64 latent factors for every train user and item."""
     interactions = encoding.interaction_weights(Shop(spark, data_dir).split.train)
     model, _ = fit_factors(interactions, RetrievalSettings())

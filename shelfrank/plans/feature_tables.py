@@ -61,7 +61,7 @@ def user_purchase_profile(
 def item_engagement_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each item's cart and conversion rates from the earlier period of the uncleaned log."""
+    """Publish each item's cart and conversion rates from the uncleaned log's earlier period."""
     out = outputs_for(spark, output_dir)
     rates = features.item_engagement_rates(_earlier_period(Shop(spark, data_dir).events, out))
     return stage_table(rates, f"{out.tables}/item_engagement_rates")
@@ -105,6 +105,12 @@ def session_signals_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_signals_at(shop.table("recommend_requests"), shop.events)
 
 
+def session_ranking_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the ranker's table by each user's last train session, as a sign of intent."""
+    shop = Shop(spark, data_dir)
+    return sessions.attach_session_signals(shop.dataset, shop.split.train)
+
+
 def _earlier_period(events: DataFrame, out: Outputs) -> DataFrame:
     """The events before the time cutoff; the cutoff and both periods' sizes are reported."""
     cutoff = time_cutoff(events, CleaningSettings().train_share)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core import files
+from shelfrank.core.scratch import materialize
 from shelfrank.plans.shop import Shop, outputs_for
 from shelfrank.settings import Outputs
-from shelfrank.sources import files
 from shelfrank.sources.event_csv import FIELDS, KEY_FIELDS, parse_event_lines
 from shelfrank.sources.journal import Journal
 from shelfrank.sources.property_csv import read_item_properties
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import stage_table
 
 _MERGED_LOG = (
@@ -19,7 +19,9 @@ _MERGED_LOG = (
 )
 
 
-def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_event_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered click log lines into a typed table, and quarantine bad ones with a reason."""
     lines = Shop(spark, data_dir).table("event_lines")
     accepted, quarantined = store_event_lines(lines, outputs_for(spark, output_dir))
@@ -40,11 +42,12 @@ def merge_event_deliveries(
     started = f"{log.path}/_STARTED"
     if not files.exists(spark, started):
         complete = shop.table("shop_events").dropna(subset=KEY_FIELDS)
-        log.append(complete.selectExpr(*FIELDS, "'log' AS origin", "seq AS source_id"), 0, "source_id")
+        logged = complete.selectExpr(*FIELDS, "'log' AS origin", "seq AS source_id")
+        log.append(logged, batch_id=0, first_by="source_id")
         files.write_text(spark, started, "")
     accepted, _ = store_event_lines(shop.table("event_lines"), out)
     delivered = accepted.selectExpr(*FIELDS, "'delivery' AS origin", "line_id AS source_id")
-    log.append(delivered, log.next_batch_id(), "source_id")
+    log.append(delivered, log.next_batch_id(), first_by="source_id")
     return log.read()
 
 

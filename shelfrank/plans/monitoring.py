@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import drift, guardrails
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.plans import stages
 from shelfrank.plans.shop import Shop, outputs_for
-from shelfrank.sources.scratch import materialize
 
 
-def score_drift_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_drift_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check whether the stored ranker's scores shift between earlier and later test users."""
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
     return stages.score_drift_check(shop.scored, shop.split.test, out, drift.BUCKETS)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import diagnostics, evaluation, popularity
 from shelfrank.plans import stages
 from shelfrank.plans.shop import Shop, outputs_for
 from shelfrank.settings import EvaluationSettings
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import write_report
 
 
@@ -27,8 +27,8 @@ def retrieval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the quality and head exposure of each user's top ten in retrieval order."""
     shop = Shop(spark, data_dir)
-    head = popularity.head_items(shop.split.train)
-    return evaluation.user_metrics(shop.table("candidate_pool"), "retrieval_score", shop.truth, head)
+    pool, head = shop.table("candidate_pool"), popularity.head_items(shop.split.train)
+    return evaluation.user_metrics(pool, "retrieval_score", shop.truth, head)
 
 
 def scored_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sum up the relevant items that the stored ranker buried, and report what drives its scores."""
+    """Sum up the relevant items that the stored ranker buried, and what drives its scores."""
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
     dataset = materialize(shop.dataset)
     return stages.error_analysis_report(dataset, shop.ranker, out, EvaluationSettings().top_k)

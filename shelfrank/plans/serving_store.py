@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
@@ -10,17 +9,17 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.core import files
+from shelfrank.core.skew import lookup
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.operators.popularity import leading_ids
 from shelfrank.operators.serving import MAX_TOP_K, personal_lists
-from shelfrank.operators.skew import lookup
 from shelfrank.session import side_by_side
-from shelfrank.sources import files
 from shelfrank.sources.schemas import CANDIDATES
 from shelfrank.sources.tables import empty_table, stage_table
 
@@ -93,7 +92,7 @@ class ServingStore:
     def health(self) -> DataFrame:
         """One row on what is loaded. Scoring every candidate shows that the parts fit together."""
 
-        def size(rows: DataFrame | None):
+        def size(rows: DataFrame | None) -> Column:
             return F.lit(0).cast("long") if rows is None else rows.select(F.count("*")).scalar()
 
         ranker, candidates = self.ranker(), self.candidates

@@ -6,15 +6,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.models.store import ServingStore
+from shelfrank.core.scratch import new_folder
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators.cleaning import TimeSplit, chronological_split, normalize_events
 from shelfrank.operators.features import RANKER_FEATURES, ranking_dataset
 from shelfrank.operators.labels import relevant_pairs
 from shelfrank.operators.popularity import popular_items
+from shelfrank.plans.serving_store import ServingStore
 from shelfrank.settings import CleaningSettings, Outputs
 from shelfrank.sources.schemas import ITEM_PROPERTIES
-from shelfrank.sources.scratch import new_folder
 from shelfrank.sources.tables import read_optional, read_table, table_path
 
 
@@ -24,7 +24,7 @@ def outputs_for(spark: SparkSession, output_dir: str | None) -> Outputs:
 
 
 class Shop:
-    """Tables are built on first use, so a job pays only for those it needs and cleans the log once."""
+    """Tables are built on first use: a job pays only for those it needs, and cleans once."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark

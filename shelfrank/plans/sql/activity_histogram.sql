@@ -1,7 +1,8 @@
 -- uses: user_activity
 WITH placed AS (
     SELECT min(event_count) OVER () AS low, max(event_count) OVER () AS high,
-           if(low = high, 1, least(floor(50 * ln(event_count / low) / ln(high / low)) + 1, 50)) AS bin
+           if(low = high, 1, least(floor(50 * ln(event_count / low) / ln(high / low)) + 1, 50))
+               AS bin
     FROM user_activity
 ), bins AS (
     SELECT unnest(range(1, 51))::INT AS bin, low, high FROM (SELECT DISTINCT low, high FROM placed)

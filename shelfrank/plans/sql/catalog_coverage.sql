@@ -9,6 +9,7 @@ WITH entries AS (
     FROM entries LEFT JOIN head_items USING (item_id)
     GROUP BY arm
 )
-SELECT *, tail_share / nullif(max(tail_share) FILTER (arm = 'control') OVER (), 0) - 1 AS tail_change,
+SELECT *,
+       tail_share / nullif(max(tail_share) FILTER (arm = 'control') OVER (), 0) - 1 AS tail_change,
        coalesce(tail_change < -0.10, false) AS tail_breach
 FROM arms

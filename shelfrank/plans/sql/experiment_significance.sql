@@ -16,8 +16,8 @@ WITH kinds AS (
            1 / nullif(count(a), 0) + 1 / nullif(count(b), 0) AS scale,
            (var_pop(a) * count(a) + var_pop(b) * count(b)) / nullif(count(a) + count(b) - 2, 0)
                AS pooled_variance,
-           pow(treatment_rate - control_rate, 2) / nullif(pooled_rate * (1 - pooled_rate) * scale, 0)
-               AS chi_square,
+           pow(treatment_rate - control_rate, 2)
+               / nullif(pooled_rate * (1 - pooled_rate) * scale, 0) AS chi_square,
            (avg(b) - avg(a)) / nullif(sqrt(pooled_variance * scale), 0) AS t_statistic
     FROM kinds LEFT JOIN units USING (kind)
     GROUP BY kind
@@ -28,5 +28,6 @@ WITH kinds AS (
 )
 SELECT action_type, control_users, treatment_users, control_rate, treatment_rate, lift, chi_square,
        p_value, t_statistic,
-       coalesce(action_type = 'addtocart' AND lift < -0.05 AND p_value < 0.01, false) AS should_abort
+       coalesce(action_type = 'addtocart' AND lift < -0.05 AND p_value < 0.01, false)
+           AS should_abort
 FROM tested

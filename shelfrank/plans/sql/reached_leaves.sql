@@ -12,4 +12,6 @@ WITH RECURSIVE inputs AS (
     JOIN ranker_features USING (feature)
     JOIN inputs USING (user_id, item_id)
 )
-SELECT user_id, item_id, tree_id, leaf_value FROM walk JOIN ranker_nodes USING (node_id) WHERE is_leaf
+SELECT user_id, item_id, tree_id, leaf_value
+FROM walk JOIN ranker_nodes USING (node_id)
+WHERE is_leaf

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT user_id, row_number() OVER list AS rank,
-           sum((relevance > 0)::INT) OVER list AS hits_so_far, relevance > 0 AND rank <= 10 AS is_hit
+           sum((relevance > 0)::INT) OVER list AS hits_so_far,
+           relevance > 0 AND rank <= 10 AS is_hit
     FROM graded_candidates
     WINDOW list AS (PARTITION BY user_id ORDER BY als_score DESC NULLS LAST, candidate_id)
 )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core import files
+from shelfrank.core.scratch import materialize
 from shelfrank.models.factors import FactorModel, fit_factors
 from shelfrank.models.lambdamart import TrainedRanker, fit_ranker
 from shelfrank.models.trees import Ranker, score_candidates
@@ -25,8 +27,6 @@ from shelfrank.settings import (
     RankingSettings,
     RetrievalSettings,
 )
-from shelfrank.sources import files
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import stage_table, write_report
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,10 @@ def clean_and_split(events: DataFrame, out: Outputs, settings: CleaningSettings)
 
 
 def train_factors(
-    interactions: DataFrame, index_of, out: Outputs, settings: RetrievalSettings
+    interactions: DataFrame,
+    index_of: Callable[[str], DataFrame],
+    out: Outputs,
+    settings: RetrievalSettings,
 ) -> FactorModel:
     """Fit and save the factor model, and beside it the id maps that ``index_of(kind)`` gives."""
 
@@ -92,7 +95,8 @@ def save_ranker(spark: SparkSession, trained: TrainedRanker, out: Outputs) -> Ra
     """Store the node table and the validation history; returns the ranker as it loads again."""
     nodes = stage_table(trained.ranker.to_table(spark), f"{out.models}/ranker_nodes")
     features = trained.ranker.features
-    write_report(diagnostics.feature_importance(nodes, features), f"{out.reports}/feature_importance")
+    importance = diagnostics.feature_importance(nodes, features)
+    write_report(importance, f"{out.reports}/feature_importance")
     history = {"kept_trees": len(trained.ranker.trees), "validation_ndcg": trained.history}
     files.write_json(spark, f"{out.reports}/training_history.json", history)
     return Ranker.from_table(nodes, features)

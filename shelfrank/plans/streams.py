@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import serving
 from shelfrank.operators.cleaning import normalize_events
 from shelfrank.operators.drift import Baseline, served_scores
 from shelfrank.plans.shop import Shop, outputs_for
-from shelfrank.sources.scratch import materialize
 from shelfrank.streaming import attribution, events, monitoring, requests, sessions
 from shelfrank.streaming.runner import read_stream
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,6 +59,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Tasks of ``fewest`` to ``most`` rows each, as near as that allows to filling the cluster."""
+    return max(min(task_slots(spark), rows // fewest), math.ceil(rows / most), 1)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

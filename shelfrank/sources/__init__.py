@@ -1 +1 @@
-"""Reading and writing: table schemas, CSV deliveries, stored tables and scratch space."""
+"""Reading and writing: table schemas, CSV deliveries, stage outputs and stream tables."""

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core import files
+from shelfrank.core.ordering import first_per_key
 from shelfrank.functions.times import DAY_MS
-from shelfrank.operators.ordering import first_per_key
-from shelfrank.sources import files
 from shelfrank.sources.tables import empty_table
 
 # The first and the last millisecond of interest within each period.

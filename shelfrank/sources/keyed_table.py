@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import first_per_key
-from shelfrank.sources import files
+from shelfrank.core import files
+from shelfrank.core.ordering import first_per_key
 from shelfrank.sources.tables import empty_table
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core import files
 from shelfrank.session import task_slots
-from shelfrank.sources import files
 from shelfrank.sources.schemas import INPUT_TABLES
 
 SMALL_BYTES_PER_SLOT = 8 << 20

@@ -8,12 +8,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core import files
+from shelfrank.core.skew import lookup
 from shelfrank.functions import stability
 from shelfrank.functions.times import MINUTE_MS, utc_date
 from shelfrank.operators import guardrails
 from shelfrank.operators.drift import HISTOGRAM, Baseline
-from shelfrank.operators.skew import lookup
-from shelfrank.sources import files
 from shelfrank.sources.journal import Journal
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.streaming.runner import StreamJob
@@ -65,7 +65,8 @@ def score_drift(impressions: DataFrame, baseline: Baseline, folder: str) -> Stre
 
     def store(batch: DataFrame, batch_id: int) -> None:
         scores = journal.append(batch, batch_id).select(
-            utc_date(F.unix_millis("shown_at")).alias("shown_date"), F.explode("scores").alias("score")
+            utc_date(F.unix_millis("shown_at")).alias("shown_date"),
+            F.explode("scores").alias("score"),
         )
         added = baseline.histograms(scores.dropna(), "shown_date").withColumn("is_new", F.lit(True))
         totals = (

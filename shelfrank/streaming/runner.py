@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.sources import files
+from shelfrank.core import files
 from shelfrank.sources.schemas import INPUT_TABLES
 from shelfrank.sources.tables import table_path
 
@@ -19,7 +19,7 @@ def read_stream(
     """An input table as a stream of its files, oldest first; by default all new ones per batch."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
-        # A file source takes a folder or a pattern, so a lone file is named by a one-choice pattern.
+        # A file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_files:

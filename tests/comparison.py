@@ -55,6 +55,9 @@ def executed_plan(rows: DataFrame) -> str:
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    types = {f.name: pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
+    types = {
+        field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
+        for field in table.schema
+    }
     exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
     return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in exact_first])

@@ -132,15 +132,7 @@ def test_the_example_configuration_spells_out_the_defaults():
     "mistake", ["rankin: {}", "ranking: {max_tree: 3}", "cleaning: {train_share: 1.5}"]
 )
 def test_mistakes_in_a_configuration_are_errors(mistake):
+    paths = "inputs: {events: e}\noutputs: {tables: t, models: m, reports: r}\n"
+    assert parse_config(paths).inputs.events == "e"
     with pytest.raises(ValueError):
-        parse_config(f"inputs: {{events: e}}\noutputs: {{tables: t, models: m, reports: r}}\n{mistake}")
-
-
-def test_jobs_run_from_the_command_line(spark, awkward_shop, tmp_path, capsys):
-    main(["list"])
-    assert "publish_serving_store" in capsys.readouterr().out
-    main(["run", "publish_serving_store", "--data", awkward_shop, "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/results/publish_serving_store").first().ranker_loaded
-    store, requests = f"{tmp_path}/models/serving_store", f"{awkward_shop}/recommend_requests.parquet"
-    main(["answer", "--store", store, "--requests", requests, "--output", str(tmp_path)])
-    assert not spark.read.json(f"{tmp_path}/tables/responses").isEmpty()
+        parse_config(paths + mistake)

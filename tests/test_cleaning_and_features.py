@@ -101,7 +101,8 @@ def test_jobs_replace_their_outputs_and_need_no_property_table(spark, tmp_path):
     assert spark.read.parquet(f"{out}/tables/train_events").count() == 5
     assert spark.read.parquet(f"{out}/tables/test_events").count() == 1
     assert spark.read.csv(f"{out}/reports/cleaning_audit", header=True).count() == 7
-    assert tuples(feature_tables.build_ranking_dataset(spark, data_dir, out), "category_id") == [(-1,)]
+    dataset = feature_tables.build_ranking_dataset(spark, data_dir, out)
+    assert tuples(dataset, "category_id") == [(-1,)]
 
 
 def test_categories_are_cut_on_their_digits(spark):
@@ -134,7 +135,8 @@ def test_holdouts_take_exactly_a_fifth_however_users_are_stored(spark, count):
     held_out = tuples(users.where(labels.random_holdout(users, 0.2, 42)))
     assert len(held_out) == count // 5
     assert tuples(users.where(labels.random_holdout(users.repartition(3), 0.2, 42))) == held_out
-    assert tuples(users.where(labels.ordered_holdout(users, 0.2))) == tuples(users)[count * 4 // 5 :]
+    highest = users.where(labels.ordered_holdout(users, 0.2))
+    assert tuples(highest) == tuples(users)[count * 4 // 5 :]
     if count > 1000:
         assert sum(user for (user,) in held_out) / len(held_out) == pytest.approx(500, abs=60)
         assert tuples(users.where(labels.random_holdout(users, 0.2, 43))) != held_out
@@ -142,6 +144,7 @@ def test_holdouts_take_exactly_a_fifth_however_users_are_stored(spark, count):
 
 def test_validation_split_lists_every_user_with_their_group(spark, awkward_shop):
     rows = preparation.split_validation_users(spark, awkward_shop).toPandas()
-    assert rows.group_size.sum() == spark.read.parquet(f"{awkward_shop}/candidate_pool.parquet").count()
+    pool = spark.read.parquet(f"{awkward_shop}/candidate_pool.parquet")
+    assert rows.group_size.sum() == pool.count()
     assert (rows.random_split == "validation").sum() == len(rows) // 5
     assert (rows.ordered_split == "train").sum() == len(rows) * 4 // 5

@@ -74,7 +74,8 @@ def test_every_layout_matches_the_dense_solver(spark, monkeypatch, weights, pair
     start = np.random.default_rng(1).integers(-8, 8, (30, 8)) / 8
     start[4] = 0
     stored = [(i * BIG, start[i % 30].tolist()) for i in range(33) if i != 4]
-    model, losses = fit_factors(pairs, SETTINGS, spark.createDataFrame(stored, ITEM_FACTORS), "float64")
+    initial = spark.createDataFrame(stored, ITEM_FACTORS)
+    model, losses = fit_factors(pairs, SETTINGS, initial, "float64")
 
     users, items, expected = dense_fit(np.nan_to_num(weights), start)
     assert tuples(losses) == [(i, pytest.approx(loss, 1e-10)) for i, loss in enumerate(expected, 1)]
@@ -112,10 +113,11 @@ def test_retrieval_beats_popularity_on_the_held_out_period(spark, medium_shop, t
 
 def test_unseen_retrieval_never_returns_what_a_user_met(spark, awkward_shop, tmp_path):
     found = candidates.train_unseen_retrieval(spark, awkward_shop, str(tmp_path))
-    seen = preparation.min_support_filter(spark, awkward_shop).select("user_id", "item_id").distinct()
+    seen = preparation.min_support_filter(spark, awkward_shop).drop("seq", "weight").distinct()
     model = FactorModel.load(spark, f"{tmp_path}/models")
     catalog_size = model.items.count()
-    sizes = {user: min(100, catalog_size - n) for user, n in seen.groupBy("user_id").count().collect()}
+    met = seen.groupBy("user_id").count().collect()
+    sizes = {user: min(100, catalog_size - count) for user, count in met}
     assert found.join(seen, ["user_id", "item_id"]).isEmpty()
     assert dict(found.groupBy("user_id").count().collect()) == {u: n for u, n in sizes.items() if n}
     assert spark.read.parquet(f"{tmp_path}/models/item_ids").count() == catalog_size

@@ -9,8 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.models import arrays, lambdamart
-from shelfrank.models.lambdamart import LEAF_PENALTY, fit_ranker
+from shelfrank.core import arrays
+from shelfrank.core.scratch import materialize
+from shelfrank.models import lambdamart
+from shelfrank.models.lambdamart import fit_ranker
+from shelfrank.models.tree_growth import LEAF_PENALTY
 from shelfrank.models.trees import LEAF, Ranker, leaf_values, reached_nodes, score_candidates
 from shelfrank.operators import evaluation
 from shelfrank.operators.gradients import lambda_gradients
@@ -18,7 +21,6 @@ from shelfrank.plans import ranking
 from shelfrank.plans.shop import Shop
 from shelfrank.plans.sql import statement
 from shelfrank.settings import RankingSettings
-from shelfrank.sources.scratch import materialize
 from tests.comparison import assert_same_rows, run_sql
 
 FEATURES = ("logged", "signal", "gappy")
@@ -43,13 +45,15 @@ def judged(spark):
             f"{uniform(1)} AS logged",
             f"{uniform(2)} AS signal",
             f"if({uniform(3)} < 0.1, NULL, {uniform(4)}) AS gappy",
-            f"int(abs(signal - 0.5) < 0.1) + int(gappy IS NULL) + int({uniform(5)} < 0.1) AS relevance",
+            f"int({uniform(5)} < 0.1) AS luck",
+            "int(abs(signal - 0.5) < 0.1) + int(gappy IS NULL) + luck AS relevance",
         )
     )
 
 
 def fit(rows, settings=SETTINGS, **options):
-    return fit_ranker(rows, FEATURES, "relevance", "candidate_id", F.expr(HELD_OUT), settings, **options)
+    held_out = F.expr(HELD_OUT)
+    return fit_ranker(rows, FEATURES, "relevance", "candidate_id", held_out, settings, **options)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +66,8 @@ def brute_force_lambdas(labels: np.ndarray, scores: np.ndarray, depth: int) -> n
     discounts = (np.arange(len(ranks)) < depth) / np.log2(np.arange(len(ranks)) + 2)
     gains = 2.0**labels - 1
     ideal = np.sort(gains)[::-1] @ discounts
-    change = abs(np.subtract.outer(gains, gains) * np.subtract.outer(*[discounts[ranks]] * 2)) / ideal
+    gaps = np.subtract.outer(discounts[ranks], discounts[ranks])
+    change = abs(np.subtract.outer(gains, gains) * gaps) / ideal
     rho = np.greater.outer(labels, labels) / (1 + np.exp(np.subtract.outer(scores, scores)))
     push, bend = rho * change, rho * (1 - rho) * change
     return np.array([push.sum(1) - push.sum(0), bend.sum(1) + bend.sum(0)])
@@ -77,12 +82,10 @@ def assert_same_trees(found: Ranker, expected: Ranker) -> None:
 def test_every_leaf_is_a_newton_step_on_the_gradients_of_its_time(judged, trained):
     rows = judged.where(f"NOT ({HELD_OUT})").orderBy("user_id", "candidate_id").toPandas()
     columns, scores = rows[list(FEATURES)].to_numpy().T, np.zeros(len(rows))
+    labels, groups = rows.relevance.to_numpy(), rows.groupby("user_id").indices.values()
     for tree in trained.ranker.trees:
         gradient, curvature = np.hstack(
-            [
-                brute_force_lambdas(rows.relevance[at].to_numpy(), scores[at], SETTINGS.objective_depth)
-                for at in rows.groupby("user_id").indices.values()
-            ]
+            [brute_force_lambdas(labels[at], scores[at], SETTINGS.objective_depth) for at in groups]
         )
         leaves = {number: node for number, node in enumerate(tree) if node.feature == LEAF}
         assert 2 <= len(leaves) <= SETTINGS.max_leaves
@@ -112,6 +115,17 @@ def test_slices_stored_scores_and_more_tasks_change_nothing(judged, trained, mon
     assert sliced.history == [pytest.approx(entry) for entry in trained.history]
 
 
+def test_training_survives_losing_its_cache_after_every_pass(spark, judged, trained, monkeypatch):
+    def sum_and_lose_the_cache(*arguments):
+        total = arrays.sum_partials(*arguments)
+        spark.catalog.clearCache()
+        return total
+
+    monkeypatch.setattr(lambdamart, "TREES_BETWEEN_STORES", 2)
+    monkeypatch.setattr(lambdamart, "sum_partials", sum_and_lose_the_cache)
+    assert_same_trees(fit(judged).ranker, trained.ranker)
+
+
 def test_validation_labels_only_choose_where_to_stop(judged, trained):
     reversed_labels = F.expr(f"if({HELD_OUT}, 3 - relevance, relevance)")
     misled = fit(judged.withColumn("relevance", reversed_labels), replace(SETTINGS, patience=1))
@@ -124,7 +138,8 @@ def test_validation_labels_only_choose_where_to_stop(judged, trained):
 
 def test_the_graded_job_beats_the_logged_order_and_saves_its_model(spark, medium_shop, tmp_path):
     scored = ranking.train_graded_ranker(spark, medium_shop, str(tmp_path))
-    judged = Shop(spark, medium_shop).table("graded_candidates").join(scored, "candidate_id", "left_semi")
+    judged = Shop(spark, medium_shop).table("graded_candidates")
+    judged = judged.join(scored, "candidate_id", "left_semi")
     learned = evaluation.graded_ndcg(scored, "pred_score").toPandas().ndcg_at_10.mean()
     assert learned > evaluation.graded_ndcg(judged, "als_score").toPandas().ndcg_at_10.mean() + 0.05
 

@@ -7,9 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.models.store import ServingStore
 from shelfrank.operators import serving
 from shelfrank.plans import responses
+from shelfrank.plans.serving_store import ServingStore
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import Outputs
 from shelfrank.sources.schemas import CANDIDATES
@@ -19,15 +19,17 @@ from tests.comparison import tuples
 
 @pytest.fixture
 def requests(spark):
-    rows = [(1, 100, 2), (1, 100, 2), (2, 999_999_999, 3), (3, None, 5), (4, 100, 101), (5, 100, None)]
+    rows = [(1, 100, 2), (1, 100, 2), (2, 999_999_999, 3)]
+    rows += [(3, None, 5), (4, 100, 101), (5, 100, None)]
     return spark.createDataFrame(rows, "request_id BIGINT, user_id BIGINT, top_k INT")
 
 
 @pytest.fixture
 def store(spark):
+    pool = [(100, 3, 0.5), (100, 2, 0.5), (100, 1, 0.03125)]
     return ServingStore(
         spark,
-        candidates=spark.createDataFrame([(100, 3, 0.5), (100, 2, 0.5), (100, 1, 0.03125)], CANDIDATES),
+        candidates=spark.createDataFrame(pool, CANDIDATES),
         popular_items=spark.createDataFrame([(3, 7), (1, 10), (2, -1)], "rank INT, item_id BIGINT"),
     )
 
@@ -71,7 +73,8 @@ def test_an_empty_store_serves_the_default_list(spark, requests, tmp_path):
 
 
 def test_an_unreadable_ranker_is_only_a_warning(spark, awkward_shop, tmp_path, caplog):
-    ServingStore(spark, ranker_nodes=Shop(spark, awkward_shop).table("ranker_nodes")).save(str(tmp_path))
+    nodes = Shop(spark, awkward_shop).table("ranker_nodes")
+    ServingStore(spark, ranker_nodes=nodes).save(str(tmp_path))
     for file in tmp_path.glob("ranker_nodes/*.parquet"):
         file.write_bytes(b"damage made up for the test")
     assert ServingStore.load(spark, str(tmp_path)).ranker() is None
@@ -91,7 +94,8 @@ def test_a_store_loads_as_saved_and_replaces_the_one_before(spark, awkward_shop,
 
 def test_reserved_ids_are_never_personalized(requests, store):
     valid = serving.validate_requests(requests).where("reject_reason IS NULL")
-    nested = serving.recommend(valid, store.personal_lists(), [9], always_cold=F.col("user_id") <= 100)
+    reserved = F.col("user_id") <= 100
+    nested = serving.recommend(valid, store.personal_lists(), [9], always_cold=reserved)
     assert set(tuples(nested, "fallback_used")) == {(True,)}
 
 

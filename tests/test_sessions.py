@@ -43,7 +43,8 @@ def test_signals_at_requests_match_brute_force_across_period_borders(spark):
         border = dice.choice([-120, 0, 120, 240, 2400])
         return (border + dice.choice([-16, -15, -7, 0, 8, 15, 16])) * MINUTE + dice.randint(-1, 1)
 
-    events = [(dice.randrange(12), moment(), dice.choice(["view", "addtocart", None])) for _ in range(200)]
+    names = ["view", "addtocart", None]
+    events = [(dice.randrange(12), moment(), dice.choice(names)) for _ in range(200)]
     requests = [(i, dice.randrange(13), moment()) for i in range(600)]
     asked = spark.createDataFrame(requests * 2, "request_id BIGINT, user_id BIGINT, ms BIGINT")
     asked = asked.selectExpr("*", "timestamp_micros(ms * 1000 + 999) AS requested_at")

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import best_first, rank_within, top_k, top_n, with_position
-from shelfrank.operators.quantiles import exact_quantiles, order_statistic, overall_quantiles
-from shelfrank.operators.skew import hot_keys, lookup
+from shelfrank.core.ordering import best_first, rank_within, top_k, top_n, with_position
+from shelfrank.core.quantiles import exact_quantiles, order_statistic, overall_quantiles
+from shelfrank.core.skew import hot_keys, lookup
 from tests.comparison import assert_same_rows, executed_plan, tuples
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
