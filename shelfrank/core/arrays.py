@@ -35,6 +35,19 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_binary(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of values below 256 as a binary column, one byte per value."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix, np.uint8))]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), buffers).cast(pa.binary())
+
+
+def as_byte_matrix(values: pa.Array) -> np.ndarray:
+    """The matrix behind a non-empty column that :func:`as_binary` made."""
+    shape = (len(values), len(values[0].as_py()))
+    content = pa.concat_arrays([values]).buffers()[-1]
+    return np.frombuffer(content, np.uint8, math.prod(shape)).reshape(shape)
+
+
 def places(sizes: np.ndarray) -> np.ndarray:
     """For groups of these sizes laid end to end, each element's 0-based place in its group."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

@@ -98,7 +98,8 @@ def exact_quantiles(
 
 def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
     """Exact quantiles of a whole column, or ``None`` if it has no values."""
-    found = exact_quantiles(rows.withColumn("whole", F.lit(0)), ["whole"], column, shares).collect()
+    one_group = rows.withColumn("is_filled", F.isnotnull(column))
+    found = exact_quantiles(one_group, ["is_filled"], column, shares).collect()
     return found[0].quantiles if found else None
 
 

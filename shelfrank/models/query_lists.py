@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.arrays import as_matrix, lengths, places
+from shelfrank.core.arrays import as_binary, as_byte_matrix, as_matrix, lengths, places
 from shelfrank.core.ordering import top_k
 from shelfrank.core.quantiles import exact_quantiles
 from shelfrank.core.skew import lookup
@@ -50,9 +50,7 @@ def pack_lists(
     """
 
     def binned(columns: np.ndarray) -> pa.Array:
-        codes = np.column_stack(list(map(np.searchsorted, edges, columns))).astype(np.uint8)
-        buffers = [None, pa.py_buffer(codes)]
-        return pa.Array.from_buffers(pa.binary(len(edges)), len(codes), buffers).cast(pa.binary())
+        return as_binary(np.column_stack(list(map(np.searchsorted, edges, columns))))
 
     groups = _groups(rows, (*settings.tracked_depths, settings.objective_depth), max_rows)
     return (
@@ -88,7 +86,10 @@ def _groups(rows: DataFrame, depths: Sequence[int], max_rows: int) -> DataFrame:
 
 
 class ListBatch:
-    """Packed lists as flat arrays, scored by the stored scores plus ``trees`` and then ranked."""
+    """Packed lists as flat arrays, with ``trees`` added to their stored scores.
+
+    Per row, ``owners`` is the number of its list and ``places`` its 0-based place there.
+    """
 
     def __init__(self, lists: pa.RecordBatch, trees: Sequence[Tree]) -> None:
         self.lists = lists
@@ -99,8 +100,7 @@ class ListBatch:
         self.ideal = as_matrix(lists["ideal"])
         self.borrowed = np.asarray(lists["borrowed"])
         self.labels = np.asarray(self.entries.field("label"))
-        codes = pa.concat_arrays([self.entries.field("bins")]).buffers()[2]
-        self.bins = np.frombuffer(codes, np.uint8).reshape(len(self.labels), -1).T.copy()
+        self.bins = as_byte_matrix(self.entries.field("bins")).T.copy()
         stored = np.asarray(self.entries.field("score"))
         self.scores = sum((leaf_values(tree, self.bins) for tree in trees), stored)
 

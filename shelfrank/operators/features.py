@@ -89,10 +89,14 @@ def ranking_dataset(
     return attach_features(labeled.select(*candidates.columns, "label"), train, properties)
 
 
-def item_profiles(dataset: DataFrame) -> DataFrame:
-    """The serving catalog: one row of features for every item that is somebody's candidate."""
-    means = (F.avg(name).alias(name) for name in ITEM_FEATURES)
-    return dataset.groupBy("item_id").agg(*means, F.min("category_id").alias("category_id"))
+def item_profiles(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The serving catalog: the :func:`item_features` of every item that is somebody's candidate.
+
+    An item's rows in the ranking dataset all carry the same values, so these are also their means.
+    """
+    catalog = candidates.select("item_id").distinct().join(items, "item_id", "left").fillna(0)
+    means = (f"double({name}) AS {name}" for name in ITEM_FEATURES)
+    return catalog.selectExpr("item_id", *means, "category_id")
 
 
 def user_purchase_profile(events: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the serving catalog: the features of every item that is somebody's candidate."""
-    return features.item_profiles(Shop(spark, data_dir).dataset)
+    pool = Shop(spark, data_dir).table("candidate_pool")
+    return features.item_profiles(pool, item_features(spark, data_dir))
 
 
 def user_purchase_profile(

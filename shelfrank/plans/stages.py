@@ -15,6 +15,7 @@ from shelfrank.models.factors import FactorModel, fit_factors
 from shelfrank.models.lambdamart import TrainedRanker, fit_ranker
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators import diagnostics, drift, encoding, evaluation, labels, popularity
+from shelfrank.operators.approximate_retrieval import approx_retrieve_candidates
 from shelfrank.operators.cleaning import chronological_split
 from shelfrank.operators.features import RANKER_FEATURES, ranking_dataset
 from shelfrank.operators.profiling import cleaning_audit
@@ -73,7 +74,10 @@ def train_retrieval(
     index_of = partial(encoding.first_seen_index, train)
     model = train_factors(encoding.interaction_weights(train), index_of, out, settings)
     users = model.users.join(test.select("user_id").distinct(), "user_id", "left_semi")
-    candidates = retrieve_candidates(users, model.items, settings.candidates)
+    search = retrieve_candidates
+    if settings.recall < 1:
+        search = partial(approx_retrieve_candidates, recall=settings.recall, seed=settings.seed)
+    candidates = search(users, model.items, settings.candidates)
     return stage_table(candidates, f"{out.tables}/retrieval_candidates")
 
 

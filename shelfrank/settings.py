@@ -31,9 +31,13 @@ class CleaningSettings:
 
 @dataclass(frozen=True)
 class RetrievalSettings:
-    """The factor model and the length of the candidate and popularity lists."""
+    """The factor model and the length of the candidate and popularity lists.
+
+    A ``recall`` below 1 settles for about that share of the exact candidates, and searches less.
+    """
 
     candidates: int = 100
+    recall: float = 1.0
     factors: int = 64
     regularization: float = 0.05
     iterations: int = 20
@@ -42,6 +46,7 @@ class RetrievalSettings:
     def __post_init__(self) -> None:
         for name in ("candidates", "factors", "regularization", "iterations"):
             _require(getattr(self, name) > 0, f"{name} must be positive.")
+        _require(0 < self.recall <= 1, "recall must be above 0 and at most 1.")
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from shelfrank.sources.tables import table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a data folder."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL over the input tables of a data folder, on one thread to be repeatable."""
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in INPUT_TABLES:
             path = Path(table_path(data_dir, name))
             if path.exists():

@@ -9,11 +9,18 @@ import pytest
 from shelfrank.session import build_session
 from tests.awkward_shop import awkward_tables, write_tables
 
+# Thousands of tiny jobs are bound by start-up costs, not by throughput.
+TINY_JOB_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TINY_JOB_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -38,7 +38,7 @@ def config_file(small_shop, tmp_path_factory) -> Path:
             "format": "csv",
         },
         "outputs": {kind: f"{folder}/{kind}" for kind in ("tables", "models", "reports")},
-        "retrieval": {"candidates": 25, "factors": 8, "iterations": 2},
+        "retrieval": {"candidates": 25, "recall": 0.9, "factors": 8, "iterations": 2},
         "ranking": {"max_trees": 4, "max_leaves": 4},
     }
     path = folder / "build.yaml"

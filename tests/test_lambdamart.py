@@ -152,6 +152,19 @@ def test_the_graded_job_beats_the_logged_order_and_saves_its_model(spark, medium
         assert spark.read.csv(f"{tmp_path}/reports/{report}", header=True).count() == 4
 
 
+def test_the_comparison_lists_every_user_but_measures_only_test_users(spark, awkward_shop):
+    by_user = ranking.train_and_evaluate_ranker(spark, awkward_shop)
+    users = Shop(spark, awkward_shop).table("candidate_pool").select("user_id").distinct()
+    assert_same_rows(by_user.select("user_id"), users)
+    assert by_user.where("split = 'validation'").count() == users.count() // 5
+    measured = by_user.dropna(thresh=3).selectExpr(
+        "user_id", "retrieval_ndcg AS ndcg_at_10", "retrieval_recall AS recall_at_10"
+    )
+    expected = run_sql(statement("user_ranking_metrics"), awkward_shop)
+    assert_same_rows(measured, expected.select(measured.columns))
+    assert by_user.dropna().count() == len(expected) < users.count()
+
+
 @pytest.mark.parametrize("chunk_rows", [1, 7])
 def test_stand_ins_give_the_gradients_of_all_pairs(spark, awkward_shop, chunk_rows):
     judged = Shop(spark, awkward_shop).table("graded_candidates")
