@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import hot_keys, lookup
+from shelfrank.core.skew import hot_keys
 from shelfrank.functions.numeric import constant
 from shelfrank.session import shuffle_partitions
 
@@ -73,7 +73,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame,
 def rank_within(rows: DataFrame, key: str, order: Order, rank: str = "rank") -> DataFrame:
     """Number every row of each group from 1, for groups of any size with a non-null ``key``.
 
-    Ordinary groups use a window. Hot groups are spread over range partitions instead.
+    Ordinary groups use a window. The few hot groups are spread over range partitions instead.
     """
     hot = hot_keys(rows, key)
     if not hot:
@@ -81,7 +81,7 @@ def rank_within(rows: DataFrame, key: str, order: Order, rank: str = "rank") ->
     is_hot = F.col(key).isin(hot)
     spread, _ = with_position(rows.where(is_hot), [key, *order], "_position")
     starts = spread.groupBy(key).agg(F.min("_position").alias("_start"))
-    ranked = lookup(spread, starts, key).select(
+    ranked = spread.join(F.broadcast(starts), key).select(
         *rows.columns, F.expr("_position - _start + 1").alias(rank)
     )
     return _numbered(rows.where(~is_hot), [key], order, rank).unionByName(ranked)

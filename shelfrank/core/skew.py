@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.session import shuffle_partitions
 
 MIN_HOT_ROWS = 5_000
 PROBE_FRACTION = 0.02
+LANES_PER_SHARE = 16
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -19,11 +23,7 @@ def hot_keys(rows: DataFrame, key: str, parts: int | None = None) -> list:
     Shares are estimated from a narrow random probe. The answer only chooses how a key's rows are
     processed, never which rows are, so an estimate is enough.
     """
-    parts = parts or shuffle_partitions(rows.sparkSession)
-    probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0)
-    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).limit(parts + 1).collect())
-    limit = max(counts.pop(None, 0) / parts, MIN_HOT_ROWS * PROBE_FRACTION)
-    return sorted(value for value, count in counts.items() if count > limit)
+    return sorted(_shares_held(rows, key, parts or shuffle_partitions(rows.sparkSession)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -36,3 +36,55 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     """
     joined = rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
     return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    salt: Column | str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that spreads hot keys itself instead of counting on adaptive execution.
+
+    The rows of a hot key are dealt into lanes by the column ``salt``, as many as its share calls
+    for, and only its few rows of the table are copied into each. Finding the hot keys takes a scan
+    of ``rows``, or of a cheaper ``probe`` with the same keys, and is skipped for a small table.
+    """
+    if _fits_broadcast(table):
+        return lookup(rows, table, key, how)
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = _shares_held(rows if probe is None else probe, key, partitions)
+    if not shares:
+        return lookup(rows, table, key, how)
+    lanes = _lane_count(key, shares)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(salt), lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup(dealt, copied, [key, "_lane"], how).drop("_lane")
+
+
+def _shares_held(rows: DataFrame, key: str, parts: int) -> dict:
+    """How many of ``parts`` equal shares each hot key holds. The rollup's null key is the total."""
+    probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0)
+    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).limit(parts + 1).collect())
+    one_share = counts.pop(None, 0) / parts
+    limit = max(one_share, MIN_HOT_ROWS * PROBE_FRACTION)
+    return {value: count / one_share for value, count in counts.items() if count > limit}
+
+
+def _lane_count(key: str, shares: dict) -> Column:
+    """Lane counts are powers of two, so a row needs only a few set lookups to find its own."""
+    keys_by_lanes = defaultdict(list)
+    for value, held in shares.items():
+        keys_by_lanes[2 ** math.ceil(math.log2(held * LANES_PER_SHARE))].append(value)
+    tiers = (F.when(F.col(key).isin(values), lanes) for lanes, values in keys_by_lanes.items())
+    return F.coalesce(*tiers, F.lit(1))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether all that the table is computed from stays within the session's broadcast limit."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

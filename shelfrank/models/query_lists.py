@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.arrays import as_binary, as_byte_matrix, as_matrix, lengths, places
 from shelfrank.core.ordering import top_k
 from shelfrank.core.quantiles import exact_quantiles
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import lookup, salted_lookup
 from shelfrank.functions.numeric import as_doubles
 from shelfrank.models.trees import Tree, leaf_values, over_features
 from shelfrank.settings import RankingSettings
@@ -54,7 +54,7 @@ def pack_lists(
 
     groups = _groups(rows, (*settings.tracked_depths, settings.objective_depth), max_rows)
     return (
-        lookup(rows, groups, "user_id", "inner")
+        salted_lookup(rows, groups, "user_id", "inner", salt="row_id")
         .withColumn("bins", over_features(features, binned, "BINARY"))
         .groupBy("user_id", F.expr("pmod(xxhash64(row_id), slices) AS slice"))
         .agg(

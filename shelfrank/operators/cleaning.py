@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.ordering import first_per_key
 from shelfrank.core.quantiles import order_statistic
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import hot_keys, lookup
+from shelfrank.core.skew import hot_keys, salted_lookup
 from shelfrank.functions.events import EVENT_WEIGHTS, event_weight
 from shelfrank.functions.times import instant
 from shelfrank.settings import CleaningSettings
@@ -57,21 +57,16 @@ def filter_user_activity(events: DataFrame, min_events: int, max_events: int) ->
     """Keep users with a plausible number of events: fewer carry no signal, more are robots."""
     counts = events.groupBy("user_id").count()
     plausible = counts.where(F.col("count").between(min_events, max_events))
-    return lookup(events, plausible, "user_id", "left_semi")
+    return salted_lookup(events, plausible, "user_id", "left_semi", salt="seq")
 
 
 def active_events(events: DataFrame, min_events: int, max_events: int) -> DataFrame:
     """Complete, deduplicated events of plausible users, with the user's ``first_seen_ms``.
 
-    One shuffle by user serves all three steps. Hot users would swamp a task there, so they first
-    go through the pre-aggregating operators above, which leave at most ``max_events`` rows of each.
+    One shuffle by user serves all three steps. The result is that of :func:`dedup_events` and
+    :func:`filter_user_activity`, which on their own would take a shuffle each.
     """
-    events = complete_events(events)
-    hot = hot_keys(events, "user_id")
-    if hot:
-        is_hot = F.col("user_id").isin(hot)
-        survivors = filter_user_activity(dedup_events(events.where(is_hot)), min_events, max_events)
-        events = events.where(~is_hot).unionByName(survivors)
+    events = _without_hot_users(complete_events(events), max_events)
     user = "PARTITION BY user_id"
     history = f"{user} ORDER BY timestamp_ms, item_id, seq"
     same_as_before = (f"{name} <=> lag({name}) OVER ({history})" for name in EVENT_KEY[1:])
@@ -88,6 +83,20 @@ def active_events(events: DataFrame, min_events: int, max_events: int) -> DataFr
     )
 
 
+def _without_hot_users(events: DataFrame, max_events: int) -> DataFrame:
+    """Settle the few hot users beforehand, by shuffles on the whole event key.
+
+    Each is either a robot, whom the activity filter would remove anyway, or has sent few events
+    very often, and then is no longer hot without the repeats.
+    """
+    user, hot = F.col("user_id"), hot_keys(events, "user_id")
+    if not hot:
+        return events
+    activity = events.where(user.isin(hot)).select(*EVENT_KEY).distinct().groupBy("user_id").count()
+    resenders = [user_id for user_id, count in activity.collect() if count <= max_events]
+    return events.where(~user.isin(hot)).union(dedup_events(events.where(user.isin(resenders))))
+
+
 def time_cutoff(events: DataFrame, train_share: float) -> int | None:
     """The exact time that ends the earliest ``train_share`` of the events; ties come after it."""
     return order_statistic(events, "timestamp_ms", lambda count: int(count * train_share))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions import significance
 from shelfrank.functions.events import CART, PURCHASE
 from shelfrank.operators.deliveries import once
@@ -78,7 +78,7 @@ def attribute_actions(
     """The actions on one of the ``items`` of their impression, taken soon after it was shown."""
     kept = ("action_id", "impression_id", "user_id", "arm", "item_id", "action_type")
     return (
-        lookup(actions, lists, "impression_id", "inner")
+        salted_lookup(actions, lists, "impression_id", "inner", salt="action_id")
         .where(f"acted_at BETWEEN shown_at AND shown_at + INTERVAL {minutes} MINUTES")
         .withColumn("list_position", F.expr("int(array_position(items, item_id))"))
         .where("list_position > 0")

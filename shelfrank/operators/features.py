@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import first_per_key
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.catalog import NO_CATEGORY, parse_category
 from shelfrank.functions.events import funnel_counts, per_view
 from shelfrank.functions.numeric import round_half_even
@@ -62,21 +62,22 @@ def item_categories(properties: DataFrame, order_by: str = "seq") -> DataFrame:
     )
 
 
-def attach_categories(rows: DataFrame, properties: DataFrame | None) -> DataFrame:
+def attach_categories(items: DataFrame, properties: DataFrame | None) -> DataFrame:
     """Add ``category_id``, which is -1 for items without one or when there are no properties."""
     unknown = F.lit(NO_CATEGORY).cast("long")
     if properties is None:
-        return rows.withColumn("category_id", unknown)
-    joined = lookup(rows, item_categories(properties), "item_id")
+        return items.withColumn("category_id", unknown)
+    joined = items.join(item_categories(properties), "item_id", "left")
     return joined.withColumn("category_id", F.coalesce("category_id", unknown))
 
 
 def attach_features(
     candidates: DataFrame, train: DataFrame, properties: DataFrame | None = None
 ) -> DataFrame:
-    """Add user and item features. Whoever has no train events gets 0, even as the category."""
-    with_users = lookup(candidates, user_features(train), "user_id")
-    with_items = lookup(with_users, item_features(train, properties), "item_id")
+    """Add features to stored candidates. Without train events all are 0, even the category."""
+    users, items = user_features(train), item_features(train, properties)
+    with_users = salted_lookup(candidates, users, "user_id", salt="item_id")
+    with_items = salted_lookup(with_users, items, "item_id", salt="user_id", probe=candidates)
     filled = (f"coalesce({name}, 0) AS {name}" for name in RANKER_FEATURES[1:])
     return with_items.selectExpr(*candidates.columns, *filled)
 
@@ -136,8 +137,9 @@ def item_engagement_rates(events: DataFrame) -> DataFrame:
 
 def category_funnel(events: DataFrame, properties: DataFrame | None) -> DataFrame:
     """Reach, views, cart adds and purchases of each category."""
+    items = attach_categories(events.select("item_id").distinct(), properties)
     return (
-        attach_categories(events, properties)
+        salted_lookup(events, items, "item_id", "inner", salt="user_id")
         .groupBy("category_id")
         .agg(
             F.count_distinct("item_id").alias("item_count"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.arrays import as_lists, as_matrix, lengths, places
 from shelfrank.core.ordering import best_first, top_k
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.numeric import as_doubles
 from shelfrank.models.query_lists import MAX_LIST_ROWS
 from shelfrank.models.trees import Ranker, leaf_values
@@ -37,10 +37,10 @@ def learning_curve(
         .agg((F.count("*") > max_list_rows).alias("is_long"), F.sum("label").alias("positives"))
         .where("positives > 0")
     )
-    rows = lookup(dataset, groups.where("NOT is_long"), "user_id", "inner")
+    rows = salted_lookup(dataset, groups, "user_id", "inner", salt="item_id")
     if ranker.trees and not groups.where("is_long").isEmpty():
-        long_lists = lookup(dataset, groups.where("is_long"), "user_id", "inner")
-        rows = rows.unionByName(_contenders(long_lists, ranker, max(depths)))
+        narrowed = _contenders(rows.where("is_long"), ranker, max(depths))
+        rows = rows.where("NOT is_long").unionByName(narrowed)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import best_first, rank_within, top_k
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.catalog import NO_CATEGORY, placeholder_category
 from shelfrank.functions.numeric import constant, round_half_even
 
@@ -92,7 +92,7 @@ def recommend(
         lists = lists.where(~always_cold)
     is_cold, length = F.col("personal").isNull(), F.col("top_k")
     shown = F.coalesce(F.slice("personal", 1, length), fallback_list(fallback_ids, length))
-    return lookup(requests, lists, "user_id").select(
+    return salted_lookup(requests, lists, "user_id", salt="request_id").select(
         "request_id",
         "user_id",
         shown.alias("recommendations"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import lookup, salted_lookup
 from shelfrank.functions.events import funnel_counts
 from shelfrank.functions.numeric import floor_div
 from shelfrank.functions.times import MINUTE_MS
@@ -38,7 +38,7 @@ def session_signals(events: DataFrame, minutes: int = SESSION_MINUTES) -> DataFr
     latest = events.groupBy("user_id").agg(F.max("timestamp_ms").alias("latest_ms"))
     in_session = f"latest_ms IS NULL OR timestamp_ms >= latest_ms - {minutes * MINUTE_MS}"
     return (
-        lookup(events, latest, "user_id", "inner")
+        salted_lookup(events, latest, "user_id", "inner", salt="seq")
         .where(in_session)
         .withColumn("event", F.expr("if(timestamp_ms IS NULL, NULL, event)"))
         .groupBy("user_id")
@@ -73,12 +73,8 @@ def session_signals_at(
         "user_id",
         F.unix_millis("requested_at").alias("timestamp_ms"),
     )
-    history = lookup(
-        events.dropna(subset=["user_id", "timestamp_ms"]),
-        requests.select("user_id").distinct(),
-        "user_id",
-        "left_semi",
-    )
+    timed, askers = events.where("timestamp_ms IS NOT NULL"), requests.select("user_id").distinct()
+    history = salted_lookup(timed, askers, "user_id", "left_semi", salt="seq")
     timeline = (
         history.selectExpr("user_id", "timestamp_ms", "event", "false AS asked")
         .union(asked.selectExpr("user_id", "timestamp_ms", "NULL", "true"))

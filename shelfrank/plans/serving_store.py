@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.core import files
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.operators.popularity import leading_ids
@@ -86,7 +86,8 @@ class ServingStore:
             return personal_lists(score_candidates(empty_table(self.spark, CANDIDATES), None))
         rows = self.candidates
         if users is not None:
-            rows = lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+            wanted = users.select("user_id").distinct()
+            rows = salted_lookup(rows, wanted, "user_id", "left_semi", salt="item_id")
         return personal_lists(score_candidates(rows, self.ranker()))
 
     def health(self) -> DataFrame:

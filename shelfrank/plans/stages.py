@@ -168,9 +168,11 @@ def error_analysis_report(dataset: DataFrame, ranker: Ranker, out: Outputs, k: i
     return _log("Failures", summary)
 
 
-def score_drift_check(scored: DataFrame, test: DataFrame, out: Outputs, buckets: int) -> DataFrame:
-    """Report whether the scores of later test users have shifted from those of earlier ones."""
-    windows = drift.drift_windows(scored, test, ["pred_score"])
+def score_drift_check(
+    scored: DataFrame, pool: DataFrame, test: DataFrame, out: Outputs, buckets: int
+) -> DataFrame:
+    """Report whether a ``scored`` candidate ``pool`` shifts from earlier to later test users."""
+    windows = drift.drift_windows(scored, test, ["pred_score"], pool)
     report = drift.drift_report(windows, ["pred_score"], buckets).drop("feature")
     return _log("Score drift", write_report(report, f"{out.reports}/score_drift", "json"))
 

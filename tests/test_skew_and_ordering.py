@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import best_first, rank_within, top_k, top_n, with_position
 from shelfrank.core.quantiles import exact_quantiles, order_statistic, overall_quantiles
-from shelfrank.core.skew import hot_keys, lookup
+from shelfrank.core.skew import hot_keys, lookup, salted_lookup
 from tests.comparison import assert_same_rows, executed_plan, tuples
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -52,6 +52,17 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(skewed, conf
     assert_same_rows(split, gaps(skewed.join(tops, "user_id")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(skewed, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = skewed.withColumn("user_id", F.expr("nullif(user_id, 11)"))
+    table = rows.where("user_id % 5 != 0").groupBy("user_id").count()
+    joined = salted_lookup(rows, table, "user_id", how, salt="item_id")
+    assert_same_rows(joined, rows.join(table, "user_id", how))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 def test_rank_within_matches_a_window_also_for_the_hot_group(skewed):
     window = Window.partitionBy("user_id").orderBy(*best_first("score"))
     expected = skewed.withColumn("rank", F.row_number().over(window).cast("long"))
