@@ -63,10 +63,14 @@ def sum_partials(partials: DataFrame, count: int, length: int) -> np.ndarray:
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
         partials = partials.repartition(count).mapInArrow(_add_partials, PARTIAL)
-    return sum((np.frombuffer(part) for (part,) in partials.collect()), np.zeros(length))
+    return sum(_arrays(partials.toArrow()), np.zeros(length))
 
 
 def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arrays = [np.frombuffer(value.as_buffer()) for batch in batches for value in batch[0]]
+    arrays = [array for batch in batches for array in _arrays(batch)]
     if arrays:
         yield as_partial(sum(arrays))
+
+
+def _arrays(partials: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer()) for value in partials[0])

@@ -68,25 +68,9 @@ def exact_quantiles(
     """
     fractions = [Fraction(share).limit_denominator(100_000) for share in shares]
     places = [f"last * {share.numerator} div {share.denominator}" for share in fractions]
-    is_wanted = " OR ".join(f"{place} BETWEEN before - 1 AND before + size - 1" for place in places)
-    group = f"PARTITION BY {', '.join(keys)}"
-
-    values = rows.selectExpr(*keys, f"double({column}) AS value").dropna()
-    values = values.withColumn("coarse", _magnitude_cell(128))
-    cells = materialize(
-        values.groupBy(*keys, "coarse")
-        .agg(*map(F.expr, _CELL_SUMMARY))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER ({group} ORDER BY coarse) - size AS before",
-            f"sum(size) OVER ({group}) - 1 AS last",
-        )
-        .where(is_wanted)
-    )
-    while not cells.where(f"low < high AND size > {sortable_rows}").isEmpty():
-        finer = f"floor((value - low) / (high - low) * {CELLS})"
-        cells = materialize(_subdivided(cells, values, keys, finer).where(is_wanted))
-
+    is_wanted = " OR ".join(f"before <= {at} + 1 AND {at} < before + size" for at in places)
+    values = _with_coarse_cell(rows, keys, column)
+    cells = _narrow_down(values, keys, is_wanted, f"size > {sortable_rows}")
     return (
         _subdivided(cells, values, keys, "value")
         .where(is_wanted)
@@ -103,19 +87,58 @@ def overall_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) ->
     return found[0].quantiles if found else None
 
 
+def split_points(rows: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:
+    """Per group, the ascending ``points`` that end at most ``parts`` nearly equal parts.
+
+    It takes one pass for most columns and, unlike a sketch, doesn't depend on the order of rows.
+    """
+    ends_a_part = f"before * {parts} div (last + 1) < (before + size) * {parts} div (last + 1)"
+    values = _with_coarse_cell(rows, keys, column)
+    cells = _narrow_down(values, keys, ends_a_part, f"size * {parts} > last + 1")
+    return cells.groupBy(*keys).agg(F.expr("sort_array(collect_list(high)) AS points"))
+
+
 def _magnitude_cell(resolution: int) -> Column:
     """Ordered cells of equal relative width: their number is bounded whatever the value range."""
     magnitude = f"ln(abs(double(value)) + {_SMALLEST_SCALE}) - ln({_SMALLEST_SCALE})"
     return F.expr(f"bigint(signum(value) * ceil(({magnitude}) * {resolution}))")
 
 
+def _with_coarse_cell(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    values = rows.selectExpr(*keys, f"double({column}) AS value").dropna()
+    return values.withColumn("coarse", _magnitude_cell(128))
+
+
+def _narrow_down(values: DataFrame, keys: Sequence[str], wanted: str, too_large: str) -> DataFrame:
+    """The stored cells that meet the SQL ``wanted``, split until none is ``too_large``.
+
+    A cell holds ``size`` values from ``low`` to ``high``. In its group, ``before`` rows precede
+    it, and the final row has the position ``last``.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    cells = materialize(
+        values.groupBy(*keys, "coarse")
+        .agg(*map(F.expr, _CELL_SUMMARY))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({group} ORDER BY coarse) - size AS before",
+            f"sum(size) OVER ({group}) - 1 AS last",
+        )
+        .where(wanted)
+    )
+    while not cells.where(f"low < high AND {too_large}").isEmpty():
+        finer = f"floor((value - low) / (high - low) * {CELLS})"
+        cells = materialize(_subdivided(cells, values, keys, finer).where(wanted))
+    return cells
+
+
 def _subdivided(cells: DataFrame, values: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     """Split the cells with several values by the SQL ``part``, and count the rows before each."""
     parent = [*keys, "coarse", "last", "before"]
     earlier = f"sum(size) OVER (PARTITION BY {', '.join(parent)} ORDER BY low) - size"
     parts = (
         lookup(values, cells.where("low < high"), [*keys, "coarse"], "inner")
-        .where("value BETWEEN low AND high")
+        .where("low <= value AND value <= high")
         .groupBy(*parent, F.expr(f"{part} AS part"))
         .agg(*map(F.expr, _CELL_SUMMARY))
         .selectExpr(*parent[:-1], f"before + {earlier} AS before", "size", "low", "high")

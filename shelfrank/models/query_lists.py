@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.arrays import as_binary, as_byte_matrix, as_matrix, lengths, places
 from shelfrank.core.ordering import top_k
-from shelfrank.core.quantiles import exact_quantiles
+from shelfrank.core.quantiles import split_points
 from shelfrank.core.skew import lookup, salted_lookup
 from shelfrank.functions.numeric import as_doubles
 from shelfrank.models.trees import Tree, leaf_values, over_features
@@ -28,11 +28,10 @@ _ROWS_AT_ONCE = 65_536
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """Each feature's split points: its distinct quantiles, and one that only nulls lie beyond."""
+    """The upper ends of each feature's equally filled bins. Only nulls lie beyond the last."""
     values = rows.select(F.posexplode(as_doubles(features)).alias("feature", "value"))
-    shares = [edge / (bins - 1) for edge in range(1, bins - 1)]
-    found = dict(exact_quantiles(values, ["feature"], "value", shares).collect())
-    return [np.unique([*found.get(i, ()), sys.float_info.max]) for i in range(len(features))]
+    points = dict(split_points(values, ["feature"], "value", bins - 1).collect())
+    return [np.array([*points.get(i, [])[:-1], sys.float_info.max]) for i in range(len(features))]
 
 
 def pack_lists(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import files
 from shelfrank.core.ordering import first_per_key
-from shelfrank.sources.tables import empty_table
+from shelfrank.sources.tables import empty_table, stage_table
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,7 @@ class KeyedTable:
             kind = "snapshot"
             versions = self._versions(batch_id).unionByName(_versioned(changes, batch_id))
             changes = self._latest(versions)
-        writer = _versioned(changes, batch_id).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}-{batch_id}")
+        stage_table(_versioned(changes, batch_id), f"{self.path}/{kind}-{batch_id}")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is, or as it was before a batch."""

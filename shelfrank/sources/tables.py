@@ -11,6 +11,8 @@ from shelfrank.sources.schemas import INPUT_TABLES
 SMALL_BYTES_PER_SLOT = 8 << 20
 # CSV options for RFC 4180, where a quote is escaped by doubling and no other character is special.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Restarts tell finished outputs by their _SUCCESS file, which some clusters turn off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,7 +47,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def stage_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a stage's output as Parquet, replacing an earlier one, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,5 +65,5 @@ def write_report(summary: DataFrame, path: str, file_format: str = "csv") -> Dat
     if file_format not in ("csv", "json"):
         raise ValueError(f"Reports are written as csv or json, not {file_format!r}.")
     options = {"header": "true", **QUOTING} if file_format == "csv" else {}
-    summary.repartition(1).write.save(path, file_format, "overwrite", **options)
+    summary.repartition(1).write.save(path, file_format, "overwrite", **options, **MARK_SUCCESS)
     return summary.sparkSession.read.load(path, file_format, summary.schema, **options)

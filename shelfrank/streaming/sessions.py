@@ -23,6 +23,7 @@ from shelfrank.streaming.runner import StreamJob
 
 # Up to 2^8 users with neighbouring ids share a state key, so that one call updates many at once.
 _USERS_PER_KEY_BITS = 8
+# A tick is one user's events in one millisecond, as a row of integers.
 _TICKS = ["user_id", "timestamp_ms", "events", "views", "carts"]
 _SESSIONS = ["user_id", "span_ms", "events", "views", "carts"]
 
@@ -37,7 +38,8 @@ def session_signals(events: DataFrame, folder: str, minutes: int = SESSION_MINUT
             yield pd.DataFrame(_in_window(frame.to_numpy(), window_ms), columns=_TICKS)
 
     def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ticks = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 5)
+        (stored,) = state.getOption or (b"",)
+        ticks = np.frombuffer(stored, np.int64).reshape(-1, len(_TICKS))
         changed = np.empty(0, np.int64)
         for frame in frames:
             arrived = frame[_TICKS].to_numpy()

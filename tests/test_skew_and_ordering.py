@@ -10,7 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import best_first, rank_within, top_k, top_n, with_position
-from shelfrank.core.quantiles import exact_quantiles, order_statistic, overall_quantiles
+from shelfrank.core.quantiles import (
+    exact_quantiles,
+    order_statistic,
+    overall_quantiles,
+    split_points,
+)
 from shelfrank.core.skew import hot_keys, lookup, salted_lookup
 from tests.comparison import assert_same_rows, executed_plan, tuples
 
@@ -129,3 +134,13 @@ def test_exact_quantiles_match_numpy(spark, sortable_rows):
 def test_a_quantile_that_falls_on_a_row_is_exactly_its_value(spark):
     assert overall_quantiles(spark.range(91), "id", [0.7]) == [63.0]
     assert overall_quantiles(spark.range(0), "id", [0.7]) is None
+
+
+def test_split_points_cut_even_parts_also_from_crowded_and_tied_values(spark):
+    values = spark.range(1000).selectExpr(
+        "stack(2, 'crowded', id + 1000000000, 'tied', if(id < 900, 0, id)) AS (key, x)"
+    )
+    assert tuples(split_points(values, ["key"], "x", 4)) == [
+        ("crowded", [1e9 + 249, 1e9 + 499, 1e9 + 749, 1e9 + 999]),
+        ("tied", [0, 999]),
+    ]
