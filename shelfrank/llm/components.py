@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = renamings.pop()
     for names in reversed(renamings):
         final = _rename(names, "component", final, salt="node").drop("before")
-    return final
+    return final.select("node", "component")
 
 
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 One dictionary is built from good text and one from bad. A text that is like the good examples
 compresses better with theirs. The difference of the two sizes, divided by their sum, is calibrated
-on labelled texts that neither dictionary has seen.
+on labelled texts that neither dictionary has seen. A text that merely repeats itself needs neither
+dictionary, so the calibration also sees how far the text shrank at all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.arrays import as_lists, flat
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import annotate, over_texts, uniform
 from shelfrank.llm.ragged import as_struct
@@ -23,6 +25,8 @@ from shelfrank.llm.training import Calibration, draw, fetch_examples, labelled_t
 BLOCK_BYTES = 2048
 # One labelled text in this many is set aside for calibration.
 CALIBRATION_FOLDS = 3
+# Added to both sizes of a ratio, so that a frame's header doesn't decide that of a tiny text.
+_PADDING = 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class CompressionModel:
     bad: bytes
     good: bytes
     level: int
-    calibration: Calibration = Calibration(1.0, 0.0)
+    calibration: Calibration = Calibration()
 
     def __post_init__(self) -> None:
         self._compressors = []
@@ -50,20 +54,21 @@ class CompressionModel:
     def __reduce__(self) -> tuple:
         return CompressionModel, (self.bad, self.good, self.level, self.calibration)
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """From -1 to 1: how much smaller each text gets with the good dictionary."""
+    def measure(self, texts: pa.Array) -> np.ndarray:
+        """Per text: how much better the good dictionary does, from -1 to 1, and its log ratio."""
         self._compressors = self._compressors or [*map(self._compressor, (self.bad, self.good))]
         contents = texts.cast(pa.large_binary()).to_pylist()
         with_bad, with_good = (
             np.array([len(compressor.compress(content)) for content in contents])
             for compressor in self._compressors
         )
-        return (with_bad - with_good) / (with_bad + with_good)
+        ratios = (with_good + _PADDING) / (np.array([*map(len, contents)]) + _PADDING)
+        return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(ratios)])
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good, and its margin."""
-        margins = self.margins(texts)
-        return as_struct(score=self.calibration.probability(margins), margin=margins)
+        margins, log_ratios = self.measure(texts).T
+        return as_struct(score=self.calibration.probability(margins, log_ratios), margin=margins)
 
     def _compressor(self, dictionary: bytes) -> zstandard.ZstdCompressor:
         content = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -87,9 +92,10 @@ def fit_compression_model(
     dictionaries = (_dictionary(blocks, size, settings.level) for blocks in (bad, good))
     model = CompressionModel(*dictionaries, settings.level)
 
-    margins = over_texts(lambda texts: pa.array(model.margins(texts)), "DOUBLE")
-    examples = fetch_examples(sample.where(set_aside), margins, settings.max_examples)
-    calibration = Calibration.fit(np.asarray(examples["features"]), np.asarray(examples["label"]))
+    measures = over_texts(lambda texts: as_lists(model.measure(texts)), "ARRAY<DOUBLE>")
+    examples = fetch_examples(sample.where(set_aside), measures, settings.max_examples)
+    margins, log_ratios = flat(examples["features"]).reshape(-1, 2).T
+    calibration = Calibration.fit(np.asarray(examples["label"]), margins, log_ratios)
     return replace(model, calibration=calibration)
 
 

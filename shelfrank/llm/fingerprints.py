@@ -77,7 +77,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def matching_positions(first: Column, second: Column) -> Column:
-    """Where two texts agree: each shared gram's ``position``, and its first ``other_position``."""
+    """Where two fingerprint columns agree: each ``position`` and its first ``other_position``."""
 
     def locate(gram: Column, index: Column) -> Column:
         other = F.get(second["positions"], F.array_position(second["hashes"], gram).cast("int") - 1)

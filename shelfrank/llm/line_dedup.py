@@ -12,6 +12,7 @@ third of all documents costs no more per occurrence than any other.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,8 +53,8 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     """Delete from ``text`` every long enough run of lines that also occurs earlier.
 
     Earlier means in a document with a lower id (null last), or further up in the same one. Lines
-    are compared without their outer blanks. Blank lines are skipped, and go only from inside a
-    run. Adds, or replaces, ``removed_runs`` (0-based line numbers, both included) and
+    are compared without their outer blanks. Blank lines are skipped, and go only from between two
+    deleted ones. Adds, or replaces, ``removed_runs`` (0-based line numbers, both included) and
     ``n_lines_removed``; all other columns stay as they are.
 
     Every row is returned, a complete copy with empty text. Null and empty texts stay so. Rows
@@ -140,26 +141,20 @@ def _worded_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
 
 def _cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-    """Merge each text's sorted windows into runs, and delete those."""
-    remaining, bounds, counts = [], [], []
-    for text, found in zip(texts.to_pylist(), windows.to_pylist()):
-        merged = []
-        for window in found or ():
-            if merged and window["first_line"] <= merged[-1][1] + 1:
-                merged[-1][1] = max(merged[-1][1], window["last_line"])
-            else:
-                merged.append([window["first_line"], window["last_line"]])
-        remaining.append(_without_lines(text, merged) if merged else None)
-        bounds += merged
-        counts.append(len(merged))
-    first, last = np.array(bounds, np.int32).reshape(-1, 2).T
-    removed = Ragged.of_sizes(as_struct(first_line=first, last_line=last), counts)
-    return as_struct(text=pa.array(remaining, texts.type), removed_runs=removed.to_arrow())
-
-
-def _without_lines(text: str, removed: list[list[int]]) -> str:
-    all_lines, kept, resume = text.split("\n"), [], 0
-    for first, last in removed:
-        kept += all_lines[resume:first]
-        resume = last + 1
-    return "\n".join(kept + all_lines[resume:])
+    run = pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})
+    pairs = zip(texts.to_pylist(), windows.to_pylist())
+    results = [_without_lines(text, found) if found else (None, []) for text, found in pairs]
+    return pa.array(results, pa.struct({"text": texts.type, "removed_runs": pa.list_(run)}))
+
+
+def _without_lines(text: str, windows: list[dict]) -> tuple[str, list[dict]]:
+    """What remains of a text, and the runs that its sorted windows merge into."""
+    all_lines, kept, merged, resume = text.split("\n"), [], [], 0
+    for window in windows:
+        gap = all_lines[resume : window["first_line"]]
+        if not merged or "".join(gap).strip(string.whitespace):
+            kept += gap
+            merged.append(window)
+        resume = max(resume, window["last_line"] + 1)
+        merged[-1]["last_line"] = resume - 1
+    return "\n".join(kept + all_lines[resume:]), merged

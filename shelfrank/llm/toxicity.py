@@ -78,7 +78,7 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    calibration: Calibration = Calibration(1.0, 0.0)
+    calibration: Calibration = Calibration()
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The score of each text, and the examples that voted."""
@@ -124,7 +124,7 @@ def fit_toxicity_model(
     still_telling = np.column_stack([terms["without_a_clean"], terms["without_a_toxic"]])
     usable = still_telling[numbers.values, classes[numbers.owners]]
     queries = tf_idf(numbers.where(usable), counts.values[usable], idf)
-    return replace(model, calibration=Calibration.fit(_votes_of_others(model, queries), classes))
+    return replace(model, calibration=Calibration.fit(classes, _votes_of_others(model, queries)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -53,31 +53,35 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Calibration(NamedTuple):
-    """Platt scaling: a sigmoid that turns a classifier's margin into the probability of label 1."""
+    """Platt scaling: a sigmoid that turns a classifier's margins into the chance of label 1."""
 
-    slope: float
-    intercept: float
+    slopes: tuple[float, ...] = ()
+    intercept: float = 0.0
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> Calibration:
+    def fit(cls, labels: np.ndarray, *margins: np.ndarray) -> Calibration:
         """Fit to margins that were computed without their own labels.
 
-        Targets are smoothed, which keeps the slope finite when the classes don't overlap. Margins
-        that tell nothing give the base rate, and no examples at all give one half.
+        Targets are smoothed, which keeps the slopes finite when the classes don't overlap. One
+        class alone gives its smoothed base rate, and no examples at all give one half.
         """
         ones, zeros = labels.sum(), len(labels) - labels.sum()
-        base_rate = cls(0.0, float(np.log((ones + 1) / (zeros + 1))))
-        if not ones or not zeros or not np.ptp(margins):
-            return base_rate
+        base_rate = float(np.log((ones + 1) / (zeros + 1)))
+        if not ones or not zeros:
+            return cls((0.0,) * len(margins), base_rate)
         targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        centre, spread = margins.mean(), margins.std()
-        design = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
-        slope, intercept = _logistic_regression(design, targets, np.array(base_rate))
-        return cls(slope / spread, intercept - slope * centre / spread) if slope > 0 else base_rate
-
-    def probability(self, margins: np.ndarray) -> np.ndarray:
-        """The calibrated score of each margin."""
-        return sigmoid(self.slope * margins + self.intercept)
+        inputs = np.column_stack(margins)
+        centres, spreads = inputs.mean(axis=0), inputs.std(axis=0) + 1e-9
+        design = np.column_stack([(inputs - centres) / spreads, np.ones(len(labels))])
+        start = np.append(np.zeros(len(margins)), base_rate)
+        weights = _logistic_regression(design, targets, start)
+        slopes = weights[:-1] / spreads
+        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centres))
+
+    def probability(self, *margins: np.ndarray) -> np.ndarray:
+        """The calibrated score of each example."""
+        terms = (slope * margin for slope, margin in zip(self.slopes, margins, strict=True))
+        return sigmoid(sum(terms, self.intercept))
 
 
 def _logistic_regression(design: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
