@@ -48,6 +48,24 @@ def as_byte_matrix(values: pa.Array) -> np.ndarray:
     return np.frombuffer(content, np.uint8, math.prod(shape)).reshape(shape)
 
 
+def as_blobs(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive groups of these many ``rows``, each as one binary value."""
+    offsets = np.append(0, np.cumsum(sizes, dtype=np.int64)) * rows[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def from_blobs(values: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
+    """The numbers in a binary column, end to end."""
+    if isinstance(values, pa.ChunkedArray):
+        return np.concatenate([np.empty(0, dtype), *(from_blobs(c, dtype) for c in values.chunks)])
+    if not len(values):
+        return np.empty(0, dtype)
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer((content or b"")[bounds[0] : bounds[-1]], dtype)
+
+
 def places(sizes: np.ndarray) -> np.ndarray:
     """For groups of these sizes laid end to end, each element's 0-based place in its group."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

@@ -46,6 +46,13 @@ def signature(spark: SparkSession, pattern: str) -> list[list[int]]:
     ]
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, location = resolve(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file such as a report or a status record."""
     file_system, location = resolve(spark, path)

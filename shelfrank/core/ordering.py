@@ -70,12 +70,15 @@ def with_position(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame,
     return stored.withColumn(name, position), starts[-1]
 
 
-def rank_within(rows: DataFrame, key: str, order: Order, rank: str = "rank") -> DataFrame:
+def rank_within(
+    rows: DataFrame, key: str, order: Order, rank: str = "rank", probe: DataFrame | None = None
+) -> DataFrame:
     """Number every row of each group from 1, for groups of any size with a non-null ``key``.
 
     Ordinary groups use a window. The few hot groups are spread over range partitions instead.
+    They are found by a scan of ``rows``, or of a cheaper ``probe`` with the same keys.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if probe is None else probe, key)
     if not hot:
         return _numbered(rows, [key], order, rank).withColumn(rank, F.col(rank).cast("long"))
     is_hot = F.col(key).isin(hot)

@@ -6,24 +6,31 @@ checkpoint, so later steps still prune columns, push filters down and know its r
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core import files
 
+# The environment variable that may name the folder for a local session that has none.
+LOCAL_FOLDER_VARIABLE = "SHELFRANK_LOCAL_SCRATCH"
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. The library never picks one by itself."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -31,9 +38,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfrank-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared one, which goes when the application ends."""
+    path = new_folder(spark, label)
+    file_system, folder = files.resolve(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
-    return LoopState(rows.sparkSession).advance(rows)
+    """Compute ``rows`` once and return the stored copy.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    stored, path = _store(rows.sparkSession, rows)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that is materialized inside, for work that repeats, such as a stream's batches."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.remove_own(spark, path)
 
 
 class LoopState:
@@ -41,15 +76,20 @@ class LoopState:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._own_folder = None
+        self._own_path = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from the previous state, and return the copy."""
-        path = new_folder(self._spark, "scratch")
-        rows.write.parquet(path)
-        file_system, folder = files.resolve(self._spark, path)
-        file_system.deleteOnExit(folder)
-        if self._own_folder is not None:
-            file_system.delete(self._own_folder, True)
-        self._own_folder = folder
-        return self._spark.read.schema(rows.schema).parquet(path)
+        stored, path = _store(self._spark, rows)
+        if self._own_path is not None:
+            files.remove_own(self._spark, self._own_path)
+        self._own_path = path
+        return stored
+
+
+def _store(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    file_system, folder = files.resolve(spark, path)
+    file_system.deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(path), path

@@ -1,7 +1,7 @@
 """Jobs that run a stream until it has caught up with its input, and return the stored table.
 
 Called again with the same ``output_dir``, a job resumes and processes only the files that are new.
-A micro-batch takes ``batch_files`` of them, oldest first, or by default all that have arrived.
+A micro-batch takes ``batch_files`` of them, oldest first, or by default a bounded number of bytes.
 """
 
 from __future__ import annotations

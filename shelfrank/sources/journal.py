@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,15 @@ _LAST_MS = 100 * 365 * DAY_MS
 _MAX_PUSHED_SPANS = 32
 
 
+class _Folder(NamedTuple):
+    """The rows of one period from the batches ``first`` to ``last``."""
+
+    period: int
+    first: int
+    last: int
+    path: str
+
+
 @dataclass(frozen=True)
 class Journal:
     """Rows in folders ``period=P/batch=N``, sorted by the SQL time ``time_ms``.
@@ -30,6 +42,11 @@ class Journal:
     of the times that a batch touches, so nothing like an ever-growing state store is needed. A
     batch is compared with earlier batches only and replaces its own folders, so running it again
     after a stop at any point neither loses nor doubles a row.
+
+    Every ``merge_every`` batches become one folder ``batch=FIRST-LAST`` per period, as do every
+    ``merge_every`` of those, and so on. Both the folders per period and the times that a row is
+    rewritten grow with the logarithm of the batches. Merged folders that this run wrote are
+    removed one merge later; the few that earlier runs left are ignored and may be expired.
     """
 
     spark: SparkSession
@@ -38,30 +55,25 @@ class Journal:
     keys: Sequence[str]
     time_ms: str
     period_days: int = 7
+    merge_every: int = 8
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def append(self, rows: DataFrame, batch_id: int, first_by: str | None = None) -> DataFrame:
         """Store the rows with new keys and return them; ``first_by`` decides among unequal ones."""
         keys = list(self.keys)
         new = first_per_key(rows, keys, [first_by]) if first_by else rows.distinct()
         if batch_id > 0:
+            self._compact(batch_id)
             # Looking the batch up in the stored keys, not the reverse, spares shuffling those.
             stored = self.read(self.spans_of(rows), before=batch_id)
             repeats = stored.join(rows.select(keys).distinct(), keys, "left_semi")
             new = new.join(repeats, keys, "left_anti")
-        (
-            new.withColumn("journal_ms", F.expr(self.time_ms))
-            .withColumns({"period": self._period(), "batch": F.lit(batch_id)})
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", "batch", "journal_ms")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
-        )
-        return self._scan(files.matching(self.spark, f"{self.path}/period=*/batch={batch_id}"))
+        return self._scan(self._write(new, str(batch_id)))
 
     def read(self, spans: Spans | None = None, before: float = math.inf) -> DataFrame:
         """The rows of the batches before one: all of them, or at least those within ``spans``."""
         periods = "*" if spans is None else "{" + ",".join(map(str, spans)) + "}"
-        folders = [path for path, batch in self._batches(periods).items() if batch < before]
+        folders = [folder.path for folder in self._live_folders(periods) if folder.last < before]
         if not spans or len(spans) > _MAX_PUSHED_SPANS:
             return self._scan(folders)
         ranges = (f"journal_ms BETWEEN {first} AND {last}" for first, last in spans.values())
@@ -81,14 +93,52 @@ class Journal:
 
     def next_batch_id(self) -> int:
         """A number after all stored batches, for a writer that has no checkpoint to count them."""
-        return max(self._batches("*").values(), default=0) + 1
+        return max((folder.last for folder in self._live_folders("*")), default=0) + 1
 
     def _period(self) -> Column:
         return F.expr(f"least(greatest(journal_ms, 0), {_LAST_MS}) div {self.period_days * DAY_MS}")
 
-    def _batches(self, periods: str) -> dict[str, int]:
-        paths = files.matching(self.spark, f"{self.path}/period={periods}/batch=*")
-        return {path: int(path.rpartition("=")[2]) for path in paths}
+    def _write(self, rows: DataFrame, batches: str) -> list[str]:
+        (
+            rows.withColumn("journal_ms", F.expr(self.time_ms))
+            .withColumns({"period": self._period(), "batch": F.lit(batches)})
+            .hint("rebalance", "period")
+            .sortWithinPartitions("period", "batch", "journal_ms")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
+        )
+        paths = files.matching(self.spark, f"{self.path}/period=*/batch={batches}")
+        self._written.update(paths)
+        return paths
+
+    def _compact(self, batch_id: int) -> None:
+        """Merge the run of batches that ends before this one. They are all final by now."""
+        if batch_id % self.merge_every:
+            return
+        span = self.merge_every
+        while batch_id % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        live = self._live_folders("*")
+        for outdated in self._written - {folder.path for folder in live}:
+            files.remove_own(self.spark, outdated)
+            self._written.remove(outdated)
+        due = [folder for folder in live if batch_id - span <= folder.first < batch_id]
+        per_period = Counter(folder.period for folder in due)
+        if sources := [folder.path for folder in due if per_period[folder.period] > 1]:
+            for path in self._write(self._scan(sources), f"{batch_id - span}-{batch_id - 1}"):
+                files.write_text(self.spark, f"{path}/_SUCCESS", "")
+
+    def _live_folders(self, periods: str) -> list[_Folder]:
+        """The folders that no finished merge has replaced."""
+        folders, live = [], []
+        for path in files.matching(self.spark, f"{self.path}/period={periods}/batch=*"):
+            period, first, last = re.search(r"=(\d+)/batch=(\d+)-?(\d*)$", path).groups()
+            if not last or files.exists(self.spark, f"{path}/_SUCCESS"):
+                folders.append(_Folder(int(period), int(first), int(last or first), path))
+        for folder in sorted(folders, key=lambda each: (each.period, each.first, -each.last)):
+            if not live or (folder.period, folder.first) > (live[-1].period, live[-1].last):
+                live.append(folder)
+        return live
 
     def _scan(self, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:

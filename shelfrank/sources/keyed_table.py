@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ class KeyedTable:
 
     Every ``snapshot_every``-th batch writes the whole table instead, so a read never merges more
     folders than that. A folder counts once its write has finished, and a replayed batch replaces
-    its own. Folders older than the last two snapshots are never read again and may be expired.
+    its own. Folders older than the last two snapshots are never read again: those that this run
+    wrote are removed, and the few that earlier runs left may be expired.
     """
 
     spark: SparkSession
@@ -29,21 +30,29 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 24
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of ``changes``, which holds each key at most once."""
-        kind = "changes"
-        if len(self._live_folders(batch_id)) >= self.snapshot_every:
+        kind, live = "changes", self._live_folders(batch_id)
+        if len(live) >= self.snapshot_every:
             kind = "snapshot"
+            for outdated in self._written - set(live):
+                files.remove_own(self.spark, outdated)
+                self._written.remove(outdated)
             versions = self._versions(batch_id).unionByName(_versioned(changes, batch_id))
             changes = self._latest(versions)
         stage_table(_versioned(changes, batch_id), f"{self.path}/{kind}-{batch_id}")
+        self._written.add(f"{self.path}/{kind}-{batch_id}")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch; all keys, or those ``among`` some."""
+        versions = self._versions(before)
+        if among is not None:
+            versions = versions.join(among, list(self.keys), "left_semi")
         if len(self._live_folders(before)) > 1:
-            return self._latest(self._versions(before))
-        return self._versions(before).drop("version")
+            return self._latest(versions)
+        return versions.drop("version")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("version")]).drop("version")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core import files
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions import stability
 from shelfrank.functions.times import MINUTE_MS, utc_date
 from shelfrank.operators import guardrails
@@ -37,12 +37,16 @@ def guardrail_windows(impressions: DataFrame, folder: str) -> StreamJob:
     journal, keys = _journal(requests, folder), ["arm", "window_start"]
     windows = KeyedTable(impressions.sparkSession, f"{folder}/windows", _WINDOWS, keys)
 
+    def windowed(rows: DataFrame) -> DataFrame:
+        key = F.concat_ws(" ", F.unix_seconds("window_start"), "arm")
+        return rows.select("*", guardrails.window_start()).withColumn("window_key", key)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         new = journal.append(batch, batch_id)
-        touched = new.select("arm", guardrails.window_start()).distinct()
-        nearby = journal.read(journal.spans_of(new, window_ms, window_ms))
-        affected = lookup(nearby.select("*", guardrails.window_start()), touched, keys, "left_semi")
-        windows.upsert(guardrails.window_health(affected), batch_id)
+        touched = windowed(new).select("window_key").distinct()
+        nearby = windowed(journal.read(journal.spans_of(new, window_ms, window_ms)))
+        affected = salted_lookup(nearby, touched, "window_key", "left_semi", salt="impression_id")
+        windows.upsert(guardrails.window_health(affected.drop("window_key")), batch_id)
 
     return StreamJob(requests, folder, store, windows.read)
 

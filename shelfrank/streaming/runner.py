@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.core import files
+from shelfrank.core.scratch import scratch_scope
+from shelfrank.session import task_slots
 from shelfrank.sources.schemas import INPUT_TABLES
 from shelfrank.sources.tables import table_path
 
+BATCH_BYTES_PER_SLOT = 256 << 20
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first; by default all new ones per batch."""
+    """An input table as a stream of its files, oldest first.
+
+    A batch takes ``batch_files`` files, or by default a bounded number of bytes per task slot. A
+    larger backlog becomes several batches.
+    """
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
@@ -24,6 +32,8 @@ def read_stream(
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_SLOT)
     return reader.parquet(path)
 
 
@@ -47,7 +57,7 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -56,3 +66,7 @@ class StreamJob:
         """Process everything that has arrived so far and return the stored result."""
         self.start().awaitTermination()
         return self.result()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.store(batch, batch_id)

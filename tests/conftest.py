@@ -19,8 +19,9 @@ TINY_JOB_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TINY_JOB_SETTINGS)
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session("local[*]", TINY_JOB_SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,14 +42,25 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
