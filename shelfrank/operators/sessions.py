@@ -19,17 +19,18 @@ SESSION_MINUTES = 15
 # Added to the views of a session so that the cart ratio is always defined.
 VIEW_SMOOTHING = 0.00001
 _WINDOWS_PER_PERIOD = 8
+_FORMULAS = {
+    "session_event_count": "events",
+    "session_cart_count": "carts",
+    "session_view_cart_ratio": f"carts / (views + {VIEW_SMOOTHING}D)",
+    "session_dwell_seconds": "span_ms / 1000",
+}
+SESSION_FEATURES = tuple(_FORMULAS)
 
 
 def signal_columns() -> list[Column]:
     """The four signals from a session's ``events``, ``views``, ``carts`` and ``span_ms``."""
-    formulas = {
-        "session_event_count": "events",
-        "session_cart_count": "carts",
-        "session_view_cart_ratio": f"carts / (views + {VIEW_SMOOTHING}D)",
-        "session_dwell_seconds": "span_ms / 1000",
-    }
-    return [F.expr(f"coalesce({formula}, 0D) AS {name}") for name, formula in formulas.items()]
+    return [F.expr(f"coalesce({formula}, 0D) AS {name}") for name, formula in _FORMULAS.items()]
 
 
 def session_signals(events: DataFrame, minutes: int = SESSION_MINUTES) -> DataFrame:
@@ -51,10 +52,16 @@ def session_signals(events: DataFrame, minutes: int = SESSION_MINUTES) -> DataFr
     )
 
 
-def attach_session_signals(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Add each row's user's signals as of the end of ``events``; zeros for users without any."""
+def attach_session_signals(
+    candidates: DataFrame, events: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add each candidate's user's signals as of the end of ``events``; zeros without any.
+
+    ``probe`` is a cheaper table with the same users, in which to look for hot ones.
+    """
     signals = session_signals(events)
-    return lookup(rows, signals, "user_id").fillna(0.0, signals.columns[1:])
+    joined = salted_lookup(candidates, signals, "user_id", salt="item_id", probe=probe)
+    return joined.fillna(0.0, SESSION_FEATURES)
 
 
 def session_signals_at(

@@ -1,91 +1,64 @@
 """Session signals that follow the click log as it streams in.
 
 Counters would not do as state, because events leave a session as its user's latest time advances.
-The state is each user's event counts per millisecond within the window, so its size is bounded.
-There is no watermark: a late event counts if it falls into its user's window, however old that is.
+The state is each user's *ticks*: their event counts per millisecond within the window, so its size
+is bounded. It lies in a keyed table, and a batch rewrites only the rows of its own users. There is
+no watermark: a late event counts if it falls into its user's window, however old that is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.events import CART, VIEW
 from shelfrank.functions.times import MINUTE_MS
-from shelfrank.operators.sessions import SESSION_MINUTES, signal_columns
+from shelfrank.operators.sessions import SESSION_FEATURES, SESSION_MINUTES, signal_columns
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.streaming.runner import StreamJob
 
-# Up to 2^8 users with neighbouring ids share a state key, so that one call updates many at once.
-_USERS_PER_KEY_BITS = 8
-# A tick is one user's events in one millisecond, as a row of integers.
-_TICKS = ["user_id", "timestamp_ms", "events", "views", "carts"]
-_SESSIONS = ["user_id", "span_ms", "events", "views", "carts"]
+_COUNTS = ("events", "views", "carts")
+_TICKS = "ARRAY<STRUCT<timestamp_ms BIGINT, events BIGINT, views BIGINT, carts BIGINT>>"
+_SIGNALS = ", ".join(f"{name} DOUBLE" for name in SESSION_FEATURES)
 
 
 def session_signals(events: DataFrame, folder: str, minutes: int = SESSION_MINUTES) -> StreamJob:
     """Upsert the signals of the users in each batch."""
     window_ms = minutes * MINUTE_MS
-
-    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Before the shuffle, drop what is already too old, which is nearly all of a crawler."""
-        for frame in frames:
-            yield pd.DataFrame(_in_window(frame.to_numpy(), window_ms), columns=_TICKS)
-
-    def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (stored,) = state.getOption or (b"",)
-        ticks = np.frombuffer(stored, np.int64).reshape(-1, len(_TICKS))
-        changed = np.empty(0, np.int64)
-        for frame in frames:
-            arrived = frame[_TICKS].to_numpy()
-            ticks = _in_window(np.vstack([ticks, arrived]), window_ms)
-            changed = np.union1d(changed, arrived[:, 0])
-        state.update((ticks.tobytes(),))
-        yield pd.DataFrame(_totals(ticks[np.isin(ticks[:, 0], changed)]), columns=_SESSIONS)
-
-    signals = (
-        events.where("user_id IS NOT NULL AND timestamp_ms IS NOT NULL")
-        .selectExpr(
-            "user_id",
-            "timestamp_ms",
-            "1L AS events",
-            f"bigint(event <=> '{VIEW}') AS views",
-            f"bigint(event <=> '{CART}') AS carts",
-        )
-        .mapInPandas(thin, _longs(_TICKS))
-        .withColumn("neighbourhood", F.shiftright("user_id", _USERS_PER_KEY_BITS))
-        .groupBy("neighbourhood")
-        .applyInPandasWithState(
-            update, _longs(_SESSIONS), "ticks BINARY", "update", GroupStateTimeout.NoTimeout
-        )
-        .select("user_id", *signal_columns())
-    )
-    table = KeyedTable(
-        events.sparkSession, f"{folder}/session_signals", signals.schema.toDDL(), ["user_id"]
+    schema = f"user_id BIGINT, {_SIGNALS}, ticks {_TICKS}"
+    table = KeyedTable(events.sparkSession, f"{folder}/session_signals", schema, ["user_id"])
+    arriving = events.where("user_id IS NOT NULL AND timestamp_ms IS NOT NULL").selectExpr(
+        "seq",
+        "user_id",
+        "timestamp_ms",
+        "1L AS events",
+        f"bigint(event <=> '{VIEW}') AS views",
+        f"bigint(event <=> '{CART}') AS carts",
     )
-    return StreamJob(signals, folder, table.upsert, table.read, "update")
-
 
-def _longs(names: list[str]) -> str:
-    return ", ".join(f"{name} BIGINT" for name in names)
-
-
-def _in_window(ticks: np.ndarray, window_ms: int) -> np.ndarray:
-    """Each user's ticks within the window of their latest, sorted and merged per millisecond."""
-    ticks = ticks[np.lexsort((ticks[:, 1], ticks[:, 0]))]
-    users, times = ticks[:, 0], ticks[:, 1]
-    ticks = ticks[times >= times[np.searchsorted(users, users, "right") - 1] - window_ms]
-    is_first = np.ones(len(ticks), bool)
-    is_first[1:] = (ticks[1:, :2] != ticks[:-1, :2]).any(1)
-    return np.hstack([ticks[is_first, :2], np.add.reduceat(ticks[:, 2:], np.flatnonzero(is_first))])
-
-
-def _totals(ticks: np.ndarray) -> np.ndarray:
-    users, starts, counts = np.unique(ticks[:, 0], return_index=True, return_counts=True)
-    spans = ticks[starts + counts - 1, 1] - ticks[starts, 1]
-    return np.column_stack([users, spans, np.add.reduceat(ticks[:, 2:], starts)])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # What is too old within the batch itself, as nearly all of a crawler is, goes first.
+        latest = batch.groupBy("user_id").agg(F.max("timestamp_ms").alias("latest_ms"))
+        dated = salted_lookup(batch, latest, "user_id", "inner", salt="seq")
+        recent = dated.where(f"timestamp_ms >= latest_ms - {window_ms}").drop("seq", "latest_ms")
+        stored = table.read(before=batch_id, among=latest).select("user_id", F.inline("ticks"))
+        table.upsert(_sessions(recent.unionByName(stored), window_ms), batch_id)
+
+    return StreamJob(arriving, folder, store, lambda: table.read().drop("ticks"))
+
+
+def _sessions(ticks: DataFrame, window_ms: int) -> DataFrame:
+    """Each user's signals, and the merged ticks within the window of their latest."""
+    merged = ticks.groupBy("user_id", "timestamp_ms").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    newest_first = F.sort_array(F.collect_list(F.struct("timestamp_ms", *_COUNTS)), asc=False)
+    in_window = f"filter(ticks, tick -> tick.timestamp_ms >= ticks[0].timestamp_ms - {window_ms})"
+    totals = (f"aggregate(ticks, 0L, (sum, tick) -> sum + tick.{n}) AS {n}" for n in _COUNTS)
+    span = "ticks[0].timestamp_ms - element_at(ticks, -1).timestamp_ms AS span_ms"
+    return (
+        merged.groupBy("user_id")
+        .agg(newest_first.alias("ticks"))
+        .withColumn("ticks", F.expr(in_window))
+        .selectExpr("*", span, *totals)
+        .select("user_id", *signal_columns(), "ticks")
+    )
