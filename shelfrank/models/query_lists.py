@@ -1,8 +1,8 @@
 """The training rows of a ranker, packed by user into lists of bounded length with binned features.
 
-A user with more rows than one list takes is cut into slices. NDCG at a fixed depth changes only
-when a row trades places with one of the user's leading rows, so a slice that borrows a copy of
-those leaders yields exactly its share of the whole group's gradients.
+A list holds each of its columns as one binary value, which Spark hands to Python without looking
+inside. A user with more rows than a list takes is cut into slices. No slice can rank itself, so it
+is given its rows' ranks and gradients, which are worked out over the whole user by many tasks.
 """
 
 from __future__ import annotations
@@ -12,64 +12,127 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.arrays import as_binary, as_byte_matrix, as_matrix, lengths, places
-from shelfrank.core.ordering import top_k
+from shelfrank.core.arrays import (
+    as_binary,
+    as_blobs,
+    as_byte_matrix,
+    as_matrix,
+    from_blobs,
+    lengths,
+    places,
+)
 from shelfrank.core.quantiles import split_points
-from shelfrank.core.skew import lookup, salted_lookup
+from shelfrank.core.scratch import materialize
+from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.numeric import as_doubles
-from shelfrank.models.trees import Tree, leaf_values, over_features
+from shelfrank.models.trees import NULL_BIN, Tree, leaf_values, over_features, summed_values
+from shelfrank.operators.gradients import lambda_gradients
 from shelfrank.settings import RankingSettings
 
 MAX_LIST_ROWS = 1024
 _ROWS_AT_ONCE = 65_536
 
+_HEADER = "user_id BIGINT, slice BIGINT, is_validation BOOLEAN, ideal ARRAY<DOUBLE>"
+_HEADER_NAMES = ["user_id", "slice", "is_validation", "ideal"]
+_LISTS = f"{_HEADER}, labels BINARY, bins BINARY, given BINARY, scores BINARY"
+# What a slice is given for each of its rows.
+_GIVEN = ("rank", "gradient", "curvature")
+
 
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """The upper ends of each feature's equally filled bins. Only nulls lie beyond the last."""
+    """The upper ends of each feature's equally filled bins. One of the ``bins`` is for nulls."""
     values = rows.select(F.posexplode(as_doubles(features)).alias("feature", "value"))
     points = dict(split_points(values, ["feature"], "value", bins - 1).collect())
     return [np.array([*points.get(i, [])[:-1], sys.float_info.max]) for i in range(len(features))]
 
 
-def pack_lists(
+def binned_rows(
     rows: DataFrame,
     features: Sequence[str],
     edges: Sequence[np.ndarray],
     settings: RankingSettings,
     max_rows: int,
-) -> DataFrame:
-    """Pack rows with ``user_id``, ``row_id``, ``label`` and ``is_validation`` into lists.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the users who fit into one list, and the stored rows of the others, if any.
 
-    Users who can't matter are left out: in training those whose labels are all equal, in
-    validation those without a positive label. ``ideal`` holds the user's best possible DCG at each
-    tracked depth and, last, at the objective's.
+    Rows have ``user_id``, ``row_id``, ``label`` and ``is_validation``. They get their ``bins``,
+    their ``slice``, and as ``ideal`` the user's best possible DCG at each tracked depth.
     """
 
     def binned(columns: np.ndarray) -> pa.Array:
-        return as_binary(np.column_stack(list(map(np.searchsorted, edges, columns))))
-
-    groups = _groups(rows, (*settings.tracked_depths, settings.objective_depth), max_rows)
-    return (
-        salted_lookup(rows, groups, "user_id", "inner", salt="row_id")
-        .withColumn("bins", over_features(features, binned, "BINARY"))
-        .groupBy("user_id", F.expr("pmod(xxhash64(row_id), slices) AS slice"))
-        .agg(
-            *(F.first(name).alias(name) for name in ("slices", "is_validation", "ideal")),
-            F.lit(0).alias("borrowed"),
-            F.expr("sort_array(collect_list(struct(row_id, label, 0D AS score, bins))) AS entries"),
+        numbers = np.column_stack(list(map(np.searchsorted, edges, columns)))
+        return as_binary(np.where(np.isnan(columns.T), NULL_BIN, numbers))
+
+    def of_users(users: DataFrame) -> DataFrame:
+        return (
+            salted_lookup(rows, users, "user_id", "inner", salt="row_id")
+            .withColumn("slice", F.expr("pmod(xxhash64(row_id), slices)"))
+            .withColumn("bins", over_features(features, binned, "BINARY"))
+            .select(*_HEADER_NAMES, "row_id", "label", "bins")
         )
+
+    groups = materialize(_groups(rows, settings, max_rows))
+    long = groups.where("slices > 1")
+    long_rows = None if long.isEmpty() else materialize(of_users(long))
+    return of_users(groups.where("slices = 1")), long_rows
+
+
+def pack(rows: DataFrame, given: Sequence[str] = ()) -> DataFrame:
+    """One list per user and slice of :func:`binned_rows`, by ascending ``row_id``, scored 0."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, labels, bins, *numbers = batch["entries"].flatten().flatten()
+            columns = {
+                "labels": np.asarray(labels),
+                "bins": as_byte_matrix(bins),
+                "given": np.array(numbers, np.float64).reshape(len(numbers), len(labels)).T,
+                "scores": np.zeros(len(labels)),
+            }
+            packed = batch.drop_columns("entries")
+            for name, values in columns.items():
+                packed = packed.append_column(name, as_blobs(values, lengths(batch["entries"])))
+            yield packed
+
+    entries = F.sort_array(F.collect_list(F.struct("row_id", "label", "bins", *given)))
+    constants = (F.first(name).alias(name) for name in _HEADER_NAMES[2:])
+    lists = rows.groupBy("user_id", "slice").agg(*constants, entries.alias("entries"))
+    return lists.mapInArrow(flatten, _LISTS)
+
+
+def pack_with_gradients(long_rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    """The slices of long lists, given their rows' ranks and gradients under all ``trees``."""
+
+    def score(bins: pa.Array) -> pa.Array:
+        return summed_values(trees, as_byte_matrix(bins).T.copy())
+
+    judged = long_rows.select(
+        "user_id",
+        F.col("row_id").alias("candidate_id"),
+        F.col("label").cast("int").alias("relevance"),
+        F.arrow_udf(score, "DOUBLE")("bins").alias("score"),
     )
+    gradients = lambda_gradients(materialize(judged), "score")
+    by_row = gradients.withColumnRenamed("candidate_id", "row_id")
+    return pack(long_rows.join(by_row, ["user_id", "row_id"]), _GIVEN)
+
 
+def _groups(rows: DataFrame, settings: RankingSettings, max_rows: int) -> DataFrame:
+    """Each useful user's number of slices and ideal DCGs, from their count of each label.
 
-def _groups(rows: DataFrame, depths: Sequence[int], max_rows: int) -> DataFrame:
-    """Each useful user's number of slices and ideal DCGs, from their count of each label."""
+    A validation user without a positive label has no NDCG. A training user whose labels are all
+    equal has no gradients, and is kept only if the settings want such rows counted.
+    """
+    depths = settings.tracked_depths
     repeated = f"tier -> array_repeat(tier.label, int(least(tier.count, {max(depths)})))"
     best_labels = f"slice(flatten(transform(tiers, {repeated})), 1, {max(depths)})"
     gains = f"transform({best_labels}, (label, i) -> (power(2, label) - 1) / log2(i + 2))"
     ideal = ", ".join(f"aggregate(slice(gains, 1, {k}), 0D, (sum, g) -> sum + g)" for k in depths)
+    trains = f"size(tiers) > 1 OR {settings.count_uniform_lists}"
     return (
         rows.groupBy("user_id", "is_validation", "label")
         .count()
@@ -78,41 +141,43 @@ def _groups(rows: DataFrame, depths: Sequence[int], max_rows: int) -> DataFrame:
             F.expr("sort_array(collect_list(struct(label, count)), false) AS tiers"),
             F.expr(f"ceil(sum(count) / {max_rows}) AS slices"),
         )
-        .where("if(is_validation, tiers[0].label > 0, size(tiers) > 1)")
+        .where(f"if(is_validation, tiers[0].label > 0, {trains})")
         .withColumn("gains", F.expr(gains))
         .selectExpr("user_id", "slices", f"array({ideal}) AS ideal")
     )
 
 
 class ListBatch:
-    """Packed lists as flat arrays, with ``trees`` added to their stored scores.
+    """Packed lists, or else slices, as flat arrays, with ``trees`` added to their stored scores.
 
-    Per row, ``owners`` is the number of its list and ``places`` its 0-based place there.
+    Per row, ``owners`` is the number of its list and ``ranks`` its place among all its user's rows,
+    from 0. Only slices have ``given_weights``: their rows' gradients and curvatures.
     """
 
     def __init__(self, lists: pa.RecordBatch, trees: Sequence[Tree]) -> None:
         self.lists = lists
-        self.entries = lists["entries"].flatten()
-        self.sizes = lengths(lists["entries"])
+        self.sizes = np.asarray(pc.binary_length(lists["labels"]))
         self.owners = np.repeat(np.arange(len(lists)), self.sizes)
-        self.places = places(self.sizes)
         self.ideal = as_matrix(lists["ideal"])
-        self.borrowed = np.asarray(lists["borrowed"])
-        self.labels = np.asarray(self.entries.field("label"))
-        self.bins = as_byte_matrix(self.entries.field("bins")).T.copy()
-        stored = np.asarray(self.entries.field("score"))
+        self.labels = from_blobs(lists["labels"], np.int8)
+        self.bins = from_blobs(lists["bins"], np.uint8).reshape(len(self.labels), -1).T.copy()
+        stored = from_blobs(lists["scores"], np.float64)
         self.scores = sum((leaf_values(tree, self.bins) for tree in trees), stored)
+        given = from_blobs(lists["given"], np.float64).reshape(-1, len(_GIVEN)).T
+        if given.size:
+            self.ranks, self.given_weights = given[0] - 1, given[1:]
+        else:
+            self.ranks, self.given_weights = np.empty(len(self.labels)), None
+            self.ranks[np.lexsort((-self.scores, self.owners))] = places(self.sizes)
 
     @classmethod
     def split(cls, lists: pa.RecordBatch, trees: Sequence[Tree]) -> Iterator[ListBatch]:
-        """Cut an Arrow batch into pieces small enough to stay in a processor's cache."""
-        pieces = np.cumsum(lengths(lists["entries"])) // _ROWS_AT_ONCE
-        _, starts, counts = np.unique(pieces, return_index=True, return_counts=True)
-        return (cls(lists.slice(start, count), trees) for start, count in zip(starts, counts))
-
-    def ranking(self) -> np.ndarray:
-        """Row numbers, each list's by descending score; ``places`` gives their 0-based ranks."""
-        return np.lexsort((-self.scores, self.owners))
+        """Cut an Arrow batch into pieces of one kind, small enough for a processor's cache."""
+        is_slice = np.asarray(pc.binary_length(lists["given"])) > 0
+        for alike in (lists.filter(is_slice), lists.filter(~is_slice)):
+            pieces = np.cumsum(np.asarray(pc.binary_length(alike["labels"]))) // _ROWS_AT_ONCE
+            _, starts, counts = np.unique(pieces, return_index=True, return_counts=True)
+            yield from (cls(alike.slice(*piece), trees) for piece in zip(starts, counts))
 
 
 def with_scores(lists: DataFrame, trees: Sequence[Tree]) -> DataFrame:
@@ -121,47 +186,7 @@ def with_scores(lists: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in ListBatch.split(batch, trees):
-                row_ids, labels, _, bins = piece.entries.flatten()
-                columns = [row_ids, labels, pa.array(piece.scores), bins]
-                entries = pa.StructArray.from_arrays(columns, fields=list(piece.entries.type))
-                packed = pa.ListArray.from_arrays(np.append(0, np.cumsum(piece.sizes)), entries)
-                yield piece.lists.drop_columns("entries").append_column("entries", packed)
-
-    return lists.mapInArrow(rescore, lists.schema)
-
+                scores = as_blobs(piece.scores, piece.sizes)
+                yield piece.lists.drop_columns("scores").append_column("scores", scores)
 
-def with_leaders(slices: DataFrame, trees: Sequence[Tree], depth: int) -> DataFrame:
-    """Put each user's current top ``depth`` rows at the front of every one of their slices.
-
-    The slice that holds the very best row owns the leaders; the others mark them as ``borrowed``.
-    """
-
-    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in ListBatch.split(batch, trees):
-                rows = piece.ranking()[piece.places < depth]
-                homes = piece.lists.select(["user_id", "slice"]).take(piece.owners[rows])
-                columns = [*homes.columns, piece.scores[rows], piece.entries.take(rows)]
-                yield pa.record_batch(columns, ["user_id", "home", "score", "entry"])
-
-    entry = slices.schema["entries"].dataType.elementType.simpleString()
-    contenders = slices.mapInArrow(
-        local_leaders, f"user_id BIGINT, home BIGINT, score DOUBLE, entry {entry}"
-    )
-    leaders = (
-        top_k(contenders, ["user_id"], [F.desc("score"), "entry.row_id"], depth)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(rank, home, entry))) AS leaders"))
-        .selectExpr("*", "leaders.entry.row_id AS leader_ids")
-    )
-    followers = "filter(entries, entry -> NOT array_contains(leader_ids, entry.row_id))"
-    return (
-        lookup(slices, leaders, "user_id", "inner")
-        .withColumns(
-            {
-                "borrowed": F.expr("if(slice = leaders[0].home, 0, size(leaders))"),
-                "entries": F.expr(f"concat(leaders.entry, {followers})"),
-            }
-        )
-        .select(slices.columns)
-    )
+    return lists.mapInArrow(rescore, _LISTS)

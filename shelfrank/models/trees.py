@@ -1,30 +1,41 @@
 """A ranker made of regression trees: its node table, and scoring candidates with it.
 
 Trees are walked in NumPy, an Arrow batch at a time. As nested SQL ``CASE`` expressions, a ranker of
-thousands of nodes would be slow to plan and too large for the JVM to compile as one method.
+thousands of nodes would be slow to plan and too large for the JVM to compile as one method. Nodes
+lie in one flat array, and a large ranker is loaded and shipped in groups of whole trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import operator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core.arrays import as_lists
-from shelfrank.sources.schemas import RANKER_NODES
+from shelfrank.sources.schemas import TRAINED_NODES
 
 LEAF = -1
-# Every task gets a copy of the ranker, so a table beyond this size is refused as not being a model.
-MAX_NODES = 5_000_000
+# Stands for null among features that were binned into bytes.
+NULL_BIN = 255
+NODES_PER_GROUP = 500_000
+
+
+class DamagedRanker(ValueError):
+    """A node table that doesn't describe whole trees over the expected features."""
 
 
 class Node(NamedTuple):
-    """Rows whose ``feature`` is at most ``threshold`` go left; the others and nulls go right."""
+    """Rows whose ``feature`` is at most ``threshold`` go left, and nulls do if ``null_left``."""
 
     feature: int = LEAF
     threshold: float = 0.0
@@ -33,10 +44,54 @@ class Node(NamedTuple):
     value: float = 0.0
     gain: float = 0.0
     cover: int = 1
+    null_left: bool = False
+
+    def goes_left(self, columns: np.ndarray) -> np.ndarray:
+        """Which rows take the left branch. ``columns`` has one line per feature."""
+        values = columns[self.feature]
+        if not self.null_left:
+            return values <= self.threshold
+        is_null = values == NULL_BIN if values.dtype == np.uint8 else np.isnan(values)
+        return (values <= self.threshold) | is_null
 
 
 # The root comes first, and every node before its children.
 Tree = Sequence[Node]
+_NODE_TYPE = np.dtype(list(zip(Node._fields, ("i4", "f8", "i4", "i4", "f8", "f8", "i8", "?"))))
+
+
+class FlatTrees(Sequence):
+    """Trees end to end in one array of 41 bytes a node; a tree is unpacked only while in use."""
+
+    def __init__(self, nodes: np.ndarray, sizes: Sequence[int]) -> None:
+        self.nodes, self.sizes = nodes, np.asarray(sizes, np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> FlatTrees:
+        """The trees in flat form."""
+        if isinstance(trees, cls):
+            return trees
+        nodes = np.array([node for tree in trees for node in tree], _NODE_TYPE)
+        return cls(nodes, [len(tree) for tree in trees])
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def __getitem__(self, number: int | slice) -> Tree | list[Tree]:
+        if isinstance(number, slice):
+            return [self[each] for each in range(len(self))[number]]
+        start = self.starts[number]
+        return list(map(Node._make, self.nodes[start : start + self.sizes[number]].tolist()))
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Sequence) and list(self) == list(other)
+
+    def groups(self, nodes_per_group: int) -> Iterator[FlatTrees]:
+        """Runs of whole trees, each of which exceeds that many nodes by less than one tree."""
+        _, firsts = np.unique(self.starts // nodes_per_group, return_index=True)
+        parts = np.split(self.nodes, self.starts[firsts[1:]])
+        return map(FlatTrees, parts, np.split(self.sizes, firsts[1:]))
 
 
 def reached_nodes(tree: Tree, columns: np.ndarray) -> np.ndarray:
@@ -48,7 +103,7 @@ def reached_nodes(tree: Tree, columns: np.ndarray) -> np.ndarray:
         if node.feature == LEAF:
             reached += here.view(np.uint8) * reached.dtype.type(number)
         else:
-            waiting[node.left] = here & (columns[node.feature] <= node.threshold)
+            waiting[node.left] = here & node.goes_left(columns)
             waiting[node.right] = here ^ waiting[node.left]
     return reached
 
@@ -58,6 +113,11 @@ def leaf_values(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return np.array([node.value for node in tree]).take(reached_nodes(tree, columns))
 
 
+def summed_values(trees: Iterable[Tree], columns: np.ndarray) -> pa.Array:
+    """What all the trees add to each row's score."""
+    return pa.array(sum((leaf_values(tree, columns) for tree in trees), np.zeros(columns.shape[1])))
+
+
 def over_features(
     features: Sequence[str], compute: Callable[[np.ndarray], pa.Array], data_type: str
 ) -> Column:
@@ -69,63 +129,59 @@ def over_features(
     return F.arrow_udf(on_batch, data_type)(*(F.expr(f"double({name})") for name in features))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Ranker:
     """Trees in boosting order, whose nodes refer to ``features`` by position."""
 
     features: Sequence[str]
     trees: Sequence[Tree] = ()
 
+    def __post_init__(self) -> None:
+        self.features, self.trees = tuple(self.features), FlatTrees.of(self.trees)
+
     @classmethod
     def from_table(cls, nodes: DataFrame, features: Sequence[str]) -> Ranker:
-        """Load a node table; raises ``ValueError`` if it doesn't describe trees on ``features``."""
-        rows = nodes.limit(MAX_NODES + 1).toArrow().to_pylist()
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"A ranker may have at most {MAX_NODES} nodes.")
-        if any(None in row.values() for row in rows):
-            raise ValueError("The ranker's node table has missing values.")
-        unvisited = {row["node_id"]: row for row in rows}
-        roots = sorted((row["tree_id"], row["node_id"]) for row in rows if row["node_depth"] == 0)
-        positions = {name: position for position, name in enumerate(features)}
-        try:
-            return cls(features, [_read_tree(root, unvisited, positions) for _, root in roots])
-        except KeyError as error:
-            raise ValueError(f"The ranker refers to an unknown node or feature: {error}") from error
+        """Load a node table of any size, or raise :class:`DamagedRanker`.
+
+        Where the column ``null_left`` is absent or null, nulls go right.
+        """
+        parts = max(math.ceil(nodes.count() / NODES_PER_GROUP), 1)
+        part_of = F.pmod(F.xxhash64("tree_id"), F.lit(parts))
+        loaded = [_flatten(nodes.where(part_of == n).toArrow(), features) for n in range(parts)]
+        flat_nodes, tree_ids = map(np.concatenate, zip(*loaded))
+        in_order = flat_nodes[np.argsort(tree_ids, kind="stable")]
+        return cls(features, FlatTrees(in_order, np.unique(tree_ids, return_counts=True)[1]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The node table, in which a leaf has an empty feature and points to itself."""
-        rows = []
-        for tree_id, tree in enumerate(self.trees, 1):
-            first_id, depths = len(rows) + 1, {0: 0}
-            for number, node in enumerate(tree):
-                is_leaf = node.feature == LEAF
-                if not is_leaf:
-                    depths[node.left] = depths[node.right] = depths[number] + 1
-                rows.append(
-                    {
-                        "node_id": first_id + number,
-                        "tree_id": tree_id,
-                        "node_depth": depths[number],
-                        "is_leaf": is_leaf,
-                        "feature": "" if is_leaf else self.features[node.feature],
-                        "threshold": float(node.threshold),
-                        "left_id": first_id + (number if is_leaf else node.left),
-                        "right_id": first_id + (number if is_leaf else node.right),
-                        "leaf_value": node.value,
-                        "gain": node.gain,
-                        "cover": node.cover,
-                    }
-                )
-        return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], RANKER_NODES)
+        nodes, sizes = self.trees.nodes, self.trees.sizes
+        rows, roots = np.arange(len(nodes)), self.trees.starts.repeat(sizes)
+        is_leaf = nodes["feature"] == LEAF
+        left, right = (np.where(is_leaf, rows, roots + nodes[side]) for side in ("left", "right"))
+        depths = np.zeros(len(nodes), np.int32)
+        for depth, level in enumerate(_levels(self.trees.starts, is_leaf, left, right)):
+            depths[level] = depth
+        table = {
+            "node_id": rows + 1,
+            "tree_id": np.arange(1, len(sizes) + 1).repeat(sizes),
+            "node_depth": depths,
+            "is_leaf": is_leaf,
+            "feature": pa.array(["", *self.features]).take(nodes["feature"] - LEAF),
+            "threshold": nodes["threshold"],
+            "left_id": left + 1,
+            "right_id": right + 1,
+            "leaf_value": nodes["value"],
+            **{name: nodes[name] for name in ("gain", "cover", "null_left")},
+        }
+        return spark.createDataFrame(pa.table(table) if len(nodes) else [], TRAINED_NODES)
 
     def score(self) -> Column:
         """The sum of the reached leaves: a raw score that is only meaningful within one list."""
-
-        def total(columns: np.ndarray) -> pa.Array:
-            values = (leaf_values(tree, columns) for tree in self.trees)
-            return pa.array(sum(values, np.zeros(columns.shape[1])))
-
-        return over_features(self.features, total, "DOUBLE")
+        partial_scores = (
+            over_features(self.features, partial(summed_values, group), "DOUBLE")
+            for group in self.trees.groups(NODES_PER_GROUP)
+        )
+        return reduce(operator.add, partial_scores)
 
     def staged_scores(self) -> Column:
         """The score after the first tree, after the first two, and so on."""
@@ -142,14 +198,43 @@ def score_candidates(dataset: DataFrame, ranker: Ranker | None) -> DataFrame:
     return dataset.withColumn("pred_score", ranker.score() if usable else F.col("retrieval_score"))
 
 
-def _read_tree(root_id: int, unvisited: dict[int, dict], positions: dict[str, int]) -> Tree:
-    tree, queue = [], [root_id]
-    for node_id in queue:
-        row = unvisited.pop(node_id)
-        if row["is_leaf"]:
-            tree.append(Node(value=row["leaf_value"], cover=row["cover"]))
-        else:
-            split = (positions[row["feature"]], row["threshold"], len(queue), len(queue) + 1)
-            tree.append(Node(*split, gain=row["gain"], cover=row["cover"]))
-            queue += (row["left_id"], row["right_id"])
-    return tree
+def _levels(
+    roots: np.ndarray, is_leaf: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The rows of all trees' roots, then of their children, and so on."""
+    level, reached = roots, np.zeros(len(is_leaf), bool)
+    while len(level):
+        if level.min() < 0 or reached[level].any() or len(np.unique(level)) < len(level):
+            raise DamagedRanker("The ranker refers to an unknown node, or twice to the same.")
+        reached[level] = True
+        yield level
+        splits = level[~is_leaf[level]]
+        level = np.column_stack([left[splits], right[splits]]).ravel()
+
+
+def _flatten(table: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of whole trees, each tree breadth-first, and the tree id of every node."""
+    sides = table["null_left"].fill_null(False) if "null_left" in table.column_names else False
+    required = [name for name in table.column_names if name != "null_left"]
+    if any(table[name].null_count for name in required):
+        raise DamagedRanker("The ranker's node table has missing values.")
+    column = {name: np.asarray(table[name]) for name in required if name != "feature"}
+    ids, is_leaf = pd.Index(column["node_id"]), column["is_leaf"]
+    positions = np.asarray(pc.index_in(table["feature"], pa.array(features)).fill_null(LEAF))
+    if ids.has_duplicates or (positions[~is_leaf] == LEAF).any():
+        raise DamagedRanker("The ranker has a node id twice, or splits on an unknown feature.")
+
+    left, right = ids.get_indexer(column["left_id"]), ids.get_indexer(column["right_id"])
+    roots = np.flatnonzero(column["node_depth"] == 0)
+    order = np.concatenate([roots[:0], *_levels(roots, is_leaf, left, right)])
+    order = order[np.argsort(column["tree_id"][order], kind="stable")]
+    tree_ids, numbers = column["tree_id"][order], np.zeros(len(table), np.int64)
+    numbers[order] = np.arange(len(order)) - np.searchsorted(tree_ids, tree_ids)
+
+    nodes = np.zeros(len(table), _NODE_TYPE)
+    as_split = (positions, column["threshold"], numbers[left], numbers[right], 0, column["gain"])
+    splits = Node(*as_split, column["cover"], np.asarray(sides))
+    leaves = Node(value=column["leaf_value"], cover=column["cover"])
+    for name, of_leaf, of_split in zip(Node._fields, leaves, splits):
+        nodes[name] = np.where(is_leaf, of_leaf, of_split)
+    return nodes[order], tree_ids

@@ -9,6 +9,9 @@ import yaml
 
 from shelfrank.functions.events import EVENT_WEIGHTS
 
+DEFAULT_TOP_K = 10
+MAX_TOP_K = 100
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -51,8 +54,14 @@ class RetrievalSettings:
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """LambdaMART. Training optimizes NDCG at ``objective_depth`` and stops on ``stop_depth``."""
+    """LambdaMART. Training optimizes the NDCG of whole lists and stops on that at ``stop_depth``.
+
+    ``features`` defaults to the 14 standard ones, and may also name session signals.
+    ``leaf_penalty`` is added to each leaf's curvature. Users whose labels are all equal have no
+    gradients; with ``count_uniform_lists`` their rows still count towards a leaf's size.
+    """
 
+    features: tuple[str, ...] | None = None
     max_trees: int = 150
     learning_rate: float = 0.05
     max_leaves: int = 31
@@ -60,24 +69,24 @@ class RankingSettings:
     feature_share: float = 0.8
     patience: int = 50
     validation_share: float = 0.2
-    objective_depth: int = 30
+    leaf_penalty: float = 1.0
+    count_uniform_lists: bool = False
+    trees_at_once: int = 16
     tracked_depths: tuple[int, ...] = (5, 10, 20)
     stop_depth: int = 10
     bins: int = 64
     seed: int = 42
 
     def __post_init__(self) -> None:
-        for name in ("max_trees", "learning_rate", "min_leaf_rows", "patience"):
+        for name in ("max_trees", "learning_rate", "min_leaf_rows", "patience", "trees_at_once"):
             _require(getattr(self, name) > 0, f"{name} must be positive.")
         _require(self.max_leaves >= 2, "max_leaves must be at least 2.")
         _require(3 <= self.bins <= 256, "bins must lie between 3 and 256.")
         _require(0 < self.feature_share <= 1, "feature_share must be above 0 and at most 1.")
         _require(0 <= self.validation_share < 1, "validation_share must be from 0 to below 1.")
         _require(self.stop_depth in self.tracked_depths, "stop_depth must be a tracked depth.")
-        _require(
-            max(self.tracked_depths) <= self.objective_depth,
-            "No tracked depth may exceed objective_depth.",
-        )
+        _require(self.leaf_penalty >= 0, "leaf_penalty must not be negative.")
+        _require(self.features is None or len(self.features) > 0, "features must not be empty.")
 
 
 @dataclass(frozen=True)
@@ -95,13 +104,34 @@ class EvaluationSettings:
         _require(self.drift_buckets >= 2, "drift_buckets must be at least 2.")
 
 
+@dataclass(frozen=True)
+class ServingSettings:
+    """The list length of a request that names none, and who is never personalized.
+
+    Ids up to ``cold_ids_up_to`` and from ``cold_ids_from`` on are reserved for anonymous and test
+    traffic; ``None`` lifts that limit. ``default_items`` are shown if nothing is popular.
+    """
+
+    default_top_k: int = DEFAULT_TOP_K
+    cold_ids_up_to: int | None = 0
+    cold_ids_from: int | None = 900_000_000
+    default_items: tuple[int, ...] = ()
+
+    def __post_init__(self) -> None:
+        _require(1 <= self.default_top_k <= MAX_TOP_K, f"default_top_k must be 1 to {MAX_TOP_K}.")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The click log and the optional item properties, both as ``parquet`` or as ``csv``."""
+    """The click log and the optional item properties, both as ``parquet`` or as ``csv``.
+
+    ``requests`` is a Parquet table to answer once the build is published.
+    """
 
     events: str
     item_properties: str | None = None
     format: str = "parquet"
+    requests: str | None = None
 
     def __post_init__(self) -> None:
         _require(self.format in ("parquet", "csv"), "The input format must be parquet or csv.")
@@ -131,6 +161,7 @@ class BuildConfig:
     retrieval: RetrievalSettings = field(default_factory=RetrievalSettings)
     ranking: RankingSettings = field(default_factory=RankingSettings)
     evaluation: EvaluationSettings = field(default_factory=EvaluationSettings)
+    serving: ServingSettings = field(default_factory=ServingSettings)
 
 
 _SECTIONS = {
@@ -140,6 +171,7 @@ _SECTIONS = {
     "retrieval": RetrievalSettings,
     "ranking": RankingSettings,
     "evaluation": EvaluationSettings,
+    "serving": ServingSettings,
 }
 
 

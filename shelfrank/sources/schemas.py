@@ -16,6 +16,8 @@ RANKER_NODES = (
     "threshold DOUBLE, left_id BIGINT, right_id BIGINT, leaf_value DOUBLE, gain DOUBLE, "
     "cover BIGINT"
 )
+# A ranker trained here also says on which side of each split the nulls go.
+TRAINED_NODES = f"{RANKER_NODES}, null_left BOOLEAN"
 GRADED_CANDIDATES = (
     "candidate_id BIGINT, user_id BIGINT, item_id BIGINT, als_score DOUBLE, "
     "user_activity BIGINT, item_popularity BIGINT, interaction_recency DOUBLE, relevance INT"
