@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from shelfrank.models import factors
+from shelfrank.models.factor_blocks import MESSAGES
 from shelfrank.models.factors import FactorModel, fit_factors
 from shelfrank.operators import encoding, evaluation, popularity
 from shelfrank.plans import candidates, preparation
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import RetrievalSettings
 from shelfrank.sources.schemas import ITEM_FACTORS
-from tests.comparison import tuples
+from tests.comparison import executed_plan, tuples
 
 SETTINGS = RetrievalSettings(factors=8, iterations=3)
 PAIRS = "user_id BIGINT, item_id BIGINT, weight DOUBLE"
@@ -99,6 +100,22 @@ def share_above_median(model: FactorModel, liked) -> float:
     return np.mean([above[users[u], items[i]] for u, i in tuples(liked, "user_id", "item_id")])
 
 
+def assert_scores_follow_from(model: FactorModel, found) -> None:
+    users, items = dict(model.users.collect()), dict(model.items.collect())
+    rows = found.toPandas()
+    products = [np.dot(users[user], items[item]) for user, item in zip(rows.user_id, rows.item_id)]
+    np.testing.assert_allclose(rows.retrieval_score, products, atol=1e-4)
+
+
+def test_a_half_step_shuffles_its_messages_but_not_the_links(spark, pairs, monkeypatch):
+    monkeypatch.setattr(factors, "MAX_BLOCK_LINKS", 25)
+    blocks = factors._Blocks(pairs, pairs.count())
+    silence = spark.createDataFrame([], MESSAGES)
+    plan = executed_plan(blocks.run("user", lambda block, links, received: received, silence))
+    blocks.release()
+    assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
 def test_retrieval_beats_popularity_on_the_held_out_period(spark, medium_shop, tmp_path):
     shop = Shop(spark, medium_shop)
     found = candidates.train_retrieval(spark, medium_shop, str(tmp_path))
@@ -108,7 +125,17 @@ def test_retrieval_beats_popularity_on_the_held_out_period(spark, medium_shop, t
     assert found.count() == 100 * baseline.user_count
     assert per_user.ndcg_at_10.mean() > baseline.ndcg_at_10
     liked = encoding.interaction_weights(shop.split.train).where("weight > 0")
-    assert share_above_median(FactorModel.load(spark, f"{tmp_path}/models"), liked) > 0.8
+    model = FactorModel.load(spark, f"{tmp_path}/models")
+    assert share_above_median(model, liked) > 0.8
+    assert_scores_follow_from(model, found)
+
+
+def test_unseen_retrieval_learns_what_users_liked(spark, medium_shop, tmp_path):
+    found = candidates.train_unseen_retrieval(spark, medium_shop, str(tmp_path))
+    model = FactorModel.load(spark, f"{tmp_path}/models")
+    liked = preparation.min_support_filter(spark, medium_shop).select("user_id", "item_id")
+    assert share_above_median(model, liked.distinct()) > 0.8
+    assert_scores_follow_from(model, found.where("rank <= 5"))
 
 
 def test_unseen_retrieval_never_returns_what_a_user_met(spark, awkward_shop, tmp_path):
