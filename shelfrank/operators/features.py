@@ -11,7 +11,6 @@ from shelfrank.functions.catalog import NO_CATEGORY, parse_category
 from shelfrank.functions.events import funnel_counts, per_view
 from shelfrank.functions.numeric import round_half_even
 from shelfrank.functions.times import DAY_MS
-from shelfrank.operators.labels import label_candidates, relevant_pairs
 
 USER_FEATURES = (
     "user_total_events",
@@ -71,23 +70,39 @@ def attach_categories(items: DataFrame, properties: DataFrame | None) -> DataFra
     return joined.withColumn("category_id", F.coalesce("category_id", unknown))
 
 
+def join_features(
+    candidates: DataFrame, users: DataFrame, items: DataFrame, *extras: str
+) -> DataFrame:
+    """Stored candidates, the SQL ``extras`` and the features, all 0 where a table has no row.
+
+    Items are joined first. The second and last shuffle is then by user, so that a later top-k
+    finds an ordinary user's rows in one task and cuts them there.
+    """
+    with_items = salted_lookup(candidates, items, "item_id", salt="user_id")
+    with_users = salted_lookup(with_items, users, "user_id", salt="item_id", probe=candidates)
+    filled = (f"coalesce({name}, 0) AS {name}" for name in RANKER_FEATURES[1:])
+    return with_users.selectExpr(*candidates.columns, *extras, *filled)
+
+
 def attach_features(
     candidates: DataFrame, train: DataFrame, properties: DataFrame | None = None
 ) -> DataFrame:
     """Add features to stored candidates. Without train events all are 0, even the category."""
-    users, items = user_features(train), item_features(train, properties)
-    with_users = salted_lookup(candidates, users, "user_id", salt="item_id")
-    with_items = salted_lookup(with_users, items, "item_id", salt="user_id", probe=candidates)
-    filled = (f"coalesce({name}, 0) AS {name}" for name in RANKER_FEATURES[1:])
-    return with_items.selectExpr(*candidates.columns, *filled)
+    return join_features(candidates, user_features(train), item_features(train, properties))
 
 
 def ranking_dataset(
     candidates: DataFrame, train: DataFrame, test: DataFrame, properties: DataFrame | None = None
 ) -> DataFrame:
-    """Candidates with labels from ``test`` and features from ``train`` alone, so nothing leaks."""
-    labeled = label_candidates(candidates, relevant_pairs(test))
-    return attach_features(labeled.select(*candidates.columns, "label"), train, properties)
+    """Candidates with labels from ``test`` and features from ``train`` alone, so nothing leaks.
+
+    A user's relevant items travel with their features, which spares the candidates a shuffle. The
+    activity filter of the cleaning bounds that list.
+    """
+    relevant = test.groupBy("user_id").agg(F.collect_set("item_id").alias("relevant_items"))
+    users = user_features(train).join(relevant, "user_id", "full")
+    label = "int(array_contains(relevant_items, item_id) IS TRUE) AS label"
+    return join_features(candidates, users, item_features(train, properties), label)
 
 
 def item_profiles(candidates: DataFrame, items: DataFrame) -> DataFrame:

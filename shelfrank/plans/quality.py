@@ -59,7 +59,8 @@ def segment_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the relevant candidates that the stored ranker buried, for users without any hit."""
-    return diagnostics.missed_items(Shop(spark, data_dir).scored)
+    shop = Shop(spark, data_dir)
+    return diagnostics.missed_items(shop.scored, probe=shop.table("candidate_pool"))
 
 
 def error_analysis_report(
