@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfrank list | run | build | ingest | answer``."""
+"""The command line: ``python -m shelfrank list | run | build | serve | ingest | answer``."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import yaml
+from pyspark.sql import SparkSession
 
-from shelfrank.plans.build import STAGES, run_build
+from shelfrank.plans.build import STAGES, publish_build, run_build, serve_build
 from shelfrank.plans.ingest import store_event_lines, store_item_properties
 from shelfrank.plans.jobs import all_jobs
 from shelfrank.plans.responses import answer_requests
@@ -33,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description="Recommendations on Spark.")
     parser.add_argument("--master", help="Spark master; spark-submit sets it by itself")
+    parser.add_argument("--scratch", help="folder for intermediate tables: spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, function) -> argparse.ArgumentParser:
@@ -54,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--config", required=True, type=Path, help="YAML file")
     build.add_argument("--stage", choices=STAGES, help="run this stage alone")
 
+    serve = command("serve", _serve)
+    serve.add_argument("--config", required=True, type=Path, help="YAML file")
+
     ingest = command("ingest", _ingest)
     ingest.add_argument("kind", choices=("events", "properties"), help="what the files hold")
     ingest.add_argument("--csv", required=True, help="a file, a folder or a glob pattern")
@@ -69,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": arguments.scratch} if arguments.scratch else {}
+    return build_session(arguments.master, scratch)
+
+
 def _list(_: argparse.Namespace) -> None:
     """Show every job and what it does."""
     for name, job in all_jobs().items():
@@ -84,7 +94,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} takes these options: {', '.join(known) or 'none'}.")
     if "output_dir" in known:
         options.setdefault("output_dir", arguments.output)
-    result = job(build_session(arguments.master), arguments.data, **options)
+    result = job(_session(arguments), arguments.data, **options)
     if arguments.output:
         result = stage_table(result, f"{arguments.output}/results/{arguments.job}")
     result.show()
@@ -93,12 +103,21 @@ def _run(arguments: argparse.Namespace) -> None:
 def _build(arguments: argparse.Namespace) -> None:
     """Run or resume the offline build that a configuration file describes."""
     config = parse_config(arguments.config.read_text(encoding="utf-8"))
-    run_build(build_session(arguments.master), config, arguments.stage).show(truncate=False)
+    run_build(_session(arguments), config, arguments.stage).show(truncate=False)
+
+
+def _serve(arguments: argparse.Namespace) -> None:
+    """Train what is out of date, publish it as the serving store and answer any requests."""
+    spark, config = _session(arguments), parse_config(arguments.config.read_text(encoding="utf-8"))
+    if config.inputs.requests:
+        serve_build(spark, config).show()
+    else:
+        publish_build(spark, config).health().show()
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load delivered CSV files into typed tables; bad event lines go to a quarantine table."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     if arguments.kind == "properties":
         print(f"{store_item_properties(spark, arguments.csv, arguments.output).count()} rows")
     else:
@@ -109,7 +128,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _answer(arguments: argparse.Namespace) -> None:
     """Answer a table of requests from a serving store, as JSON."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     requests = spark.read.schema(RECOMMEND_REQUESTS).parquet(arguments.requests)
     store = ServingStore.load(spark, arguments.store)
     out = Outputs.under(arguments.output)

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import best_first, rank_within, top_k
+from shelfrank.core.scratch import materialize
 from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.catalog import NO_CATEGORY, placeholder_category
 from shelfrank.functions.numeric import constant, round_half_even
+from shelfrank.models.trees import Ranker, score_candidates
+from shelfrank.operators.sessions import SESSION_FEATURES
+from shelfrank.settings import DEFAULT_TOP_K, MAX_TOP_K, ServingSettings
 
-DEFAULT_TOP_K = 10
-MAX_TOP_K = 100
 SCORE_DECIMALS = 4
 # The columns of flattened responses for callers that show no categories.
 BRIEF_RESPONSE = ("request_id", "rank", "user_id", "item_id", "score", "fallback_used")
@@ -69,12 +71,19 @@ def cold_start_recommendations(users: DataFrame, item_ids: Sequence[int]) -> Dat
     return rows.drop("category_is_placeholder")
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, default_top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Fill in the default list length and add ``reject_reason``, null for a valid request."""
     reason = F.when(F.col("user_id").isNull(), "missing_user_id").when(
         ~F.col("top_k").between(1, MAX_TOP_K), "top_k_out_of_range"
     )
-    return requests.fillna(DEFAULT_TOP_K, ["top_k"]).withColumn("reject_reason", reason)
+    return requests.fillna(default_top_k, ["top_k"]).withColumn("reject_reason", reason)
+
+
+def is_reserved(settings: ServingSettings) -> Column:
+    """Whether ``user_id`` lies in a range that is never personalized."""
+    user = F.col("user_id")
+    outside = (user <= F.lit(settings.cold_ids_up_to)) | (user >= F.lit(settings.cold_ids_from))
+    return F.coalesce(outside, F.lit(False))
 
 
 def recommend(
@@ -90,17 +99,36 @@ def recommend(
     """
     if always_cold is not None:
         lists = lists.where(~always_cold)
-    is_cold, length = F.col("personal").isNull(), F.col("top_k")
-    shown = F.coalesce(F.slice("personal", 1, length), fallback_list(fallback_ids, length))
+    is_cold = F.col("personal").isNull()
     return salted_lookup(requests, lists, "user_id", salt="request_id").select(
         "request_id",
         "user_id",
-        shown.alias("recommendations"),
+        _shown(fallback_ids).alias("recommendations"),
         is_cold.alias("fallback_used"),
         is_cold.alias("is_cold_start"),
     )
 
 
+def recommend_in_session(
+    requests: DataFrame, candidates: DataFrame, ranker: Ranker | None, fallback_ids: Sequence[int]
+) -> DataFrame:
+    """Add ``recommendations`` and ``fallback_used`` to stored valid requests with session signals.
+
+    A request's signals take the place of those stored with its user's candidates. Requests of one
+    user with equal signals are one situation, for which the candidates are scored once.
+    """
+    situation = F.concat_ws(" ", "user_id", *SESSION_FEATURES).alias("situation")
+    situations = requests.select(situation, "user_id", *SESSION_FEATURES).distinct()
+    stored = candidates.drop(*SESSION_FEATURES)
+    rows = salted_lookup(materialize(situations), stored, "user_id", "inner", salt="situation")
+    scored = score_candidates(rows, ranker).select("situation", "item_id", "pred_score")
+    lists = personal_lists(scored.withColumnRenamed("situation", "user_id"))
+    asking = requests.select("*", situation)
+    joined = salted_lookup(asking, lists.toDF("situation", "personal"), "situation", salt="request_id")
+    answers = {"recommendations": _shown(fallback_ids), "fallback_used": F.isnull("personal")}
+    return joined.withColumns(answers).select(*requests.columns, *answers)
+
+
 def response_rows(responses: DataFrame) -> DataFrame:
     """Flatten responses to one row per request and rank."""
     return responses.select("*", F.inline("recommendations")).select(
@@ -140,6 +168,11 @@ def explain_tiers(requests: DataFrame) -> DataFrame:
     )
 
 
+def _shown(fallback_ids: Sequence[int]) -> Column:
+    length = F.col("top_k")
+    return F.coalesce(F.slice("personal", 1, length), fallback_list(fallback_ids, length))
+
+
 def _entry(rank: Column, item_id: Column, score: Column, category: Column) -> Column:
     unknown = category == NO_CATEGORY
     return F.struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators import features, labels, popularity, sessions
+from shelfrank.operators import features, labels, point_in_time, popularity, sessions
 from shelfrank.operators.cleaning import time_cutoff
 from shelfrank.operators.profiling import split_sizes
 from shelfrank.plans import stages
@@ -108,8 +108,21 @@ def session_signals_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_ranking_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the ranker's table by each user's last train session, as a sign of intent."""
-    shop = Shop(spark, data_dir)
-    return sessions.attach_session_signals(shop.dataset, shop.split.train)
+    return Shop(spark, data_dir).session_dataset
+
+
+def point_in_time_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn served lists and the reactions to them into ranking rows with features of their time."""
+    shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
+    logs = shop.table("impressions"), shop.table("impression_actions")
+    rows = point_in_time.point_in_time_dataset(*logs, shop.events, shop.properties)
+    dataset = stage_table(rows, f"{out.tables}/point_in_time_dataset")
+    counts = dataset.selectExpr("count(*) AS row_count", "count_if(relevance > 0) AS positives")
+    balance = counts.withColumn("positive_rate", F.try_divide("positives", "row_count"))
+    write_report(balance, f"{out.reports}/point_in_time_balance")
+    return dataset
 
 
 def _earlier_period(events: DataFrame, out: Outputs) -> DataFrame:

@@ -38,17 +38,28 @@ def merge_event_deliveries(
     key is new, so merging the same deliveries again, or after a stop, changes nothing.
     """
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
-    log = Journal(spark, f"{out.tables}/event_log", _MERGED_LOG, KEY_FIELDS, "timestamp_ms")
+    log = stored_log(shop, out)
+    merge_lines(log, shop.table("event_lines"), out)
+    return log.read()
+
+
+def stored_log(shop: Shop, out: Outputs) -> Journal:
+    """The deduplicated click log among the outputs; on first use it starts from ``shop_events``."""
+    log = Journal(shop.spark, f"{out.tables}/event_log", _MERGED_LOG, KEY_FIELDS, "timestamp_ms")
     started = f"{log.path}/_STARTED"
-    if not files.exists(spark, started):
+    if not files.exists(shop.spark, started):
         complete = shop.table("shop_events").dropna(subset=KEY_FIELDS)
         logged = complete.selectExpr(*FIELDS, "'log' AS origin", "seq AS source_id")
         log.append(logged, batch_id=0, first_by="source_id")
-        files.write_text(spark, started, "")
-    accepted, _ = store_event_lines(shop.table("event_lines"), out)
+        files.write_text(shop.spark, started, "")
+    return log
+
+
+def merge_lines(log: Journal, lines: DataFrame, out: Outputs) -> None:
+    """Add the delivered events that the log lacks, and quarantine the bad lines."""
+    accepted, _ = store_event_lines(lines, out)
     delivered = accepted.selectExpr(*FIELDS, "'delivery' AS origin", "line_id AS source_id")
     log.append(delivered, log.next_batch_id(), first_by="source_id")
-    return log.read()
 
 
 def store_event_lines(lines: DataFrame, out: Outputs) -> tuple[DataFrame, DataFrame]:

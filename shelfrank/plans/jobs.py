@@ -18,6 +18,7 @@ from shelfrank.plans import (
     profiles,
     quality,
     ranking,
+    refresh,
     responses,
     streams,
 )
@@ -30,6 +31,7 @@ _MODULES = (
     candidates,
     ranking,
     responses,
+    refresh,
     quality,
     monitoring,
     ab_testing,

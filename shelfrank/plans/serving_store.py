@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from functools import partial
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shelfrank.core import files
 from shelfrank.core.skew import salted_lookup
-from shelfrank.models.trees import Ranker, score_candidates
+from shelfrank.models.trees import DamagedRanker, Ranker, score_candidates
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.operators.popularity import leading_ids
 from shelfrank.operators.serving import MAX_TOP_K, personal_lists
-from shelfrank.session import side_by_side
+from shelfrank.sources.publication import publish, published
 from shelfrank.sources.schemas import CANDIDATES
-from shelfrank.sources.tables import empty_table, stage_table
+from shelfrank.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,39 +33,36 @@ class ServingStore:
     popular_items: DataFrame | None = None
     user_factors: DataFrame | None = None
     item_factors: DataFrame | None = None
+    features: Sequence[str] = RANKER_FEATURES
 
     def save(self, folder: str) -> ServingStore:
         """Replace the store in ``folder`` by this one, and return it as loaded from there.
 
-        The manifest is emptied first and filled last, so old and new artifacts never load together.
+        The earlier store keeps serving until all is written, and for good if that fails.
         """
-        tables = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
-        tables = {name: rows for name, rows in tables.items() if rows is not None}
-        files.write_json(self.spark, f"{folder}/manifest.json", {})
-        writes = (partial(stage_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-        side_by_side(self.spark, *writes)
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        files.write_json(self.spark, f"{folder}/manifest.json", schemas)
-        return self.load(self.spark, folder)
+        tables = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        stored = publish(self.spark, folder, tables, features=list(self.features))
+        return ServingStore(self.spark, **stored.tables, **stored.notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ServingStore:
-        """The artifacts in ``folder``, with the types that they were saved with."""
-        tables = {}
-        for name, schema in (files.read_json(spark, f"{folder}/manifest.json") or {}).items():
-            if files.exists(spark, f"{folder}/{name}"):
-                reader = spark.read.schema(StructType.fromJson(schema))
-                tables[name] = reader.parquet(f"{folder}/{name}")
-        return cls(spark, **tables)
+        """The artifacts in ``folder``, with the types and the feature list that were saved."""
+        stored = published(spark, folder)
+        return cls(spark, **stored.tables, **stored.notes)
 
     def ranker(self) -> Ranker | None:
-        """The stored ranker, or ``None`` with a warning if it is missing or can't be read."""
+        """The stored ranker, or ``None`` with a warning if it is missing or damaged.
+
+        Any other failure is raised: a sound ranker is never replaced by the retrieval order.
+        """
         if self.ranker_nodes is None:
             logger.warning("The store has no ranker; candidates keep their retrieval order.")
             return None
         try:
-            return Ranker.from_table(self.ranker_nodes, RANKER_FEATURES)
-        except (ValueError, PySparkException, Py4JJavaError) as error:
+            return Ranker.from_table(self.ranker_nodes, self.features)
+        except (DamagedRanker, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, DamagedRanker) and "FAILED_READ_FILE" not in str(error):
+                raise
             logger.warning("The ranker is unreadable; candidates keep their order. %.200s", error)
             return None
 

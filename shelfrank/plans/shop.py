@@ -6,21 +6,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.scratch import new_folder
+from shelfrank.core.scratch import temporary_folder
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators.cleaning import TimeSplit, chronological_split, normalize_events
 from shelfrank.operators.features import RANKER_FEATURES, ranking_dataset
 from shelfrank.operators.labels import relevant_pairs
 from shelfrank.operators.popularity import popular_items
+from shelfrank.operators.sessions import attach_session_signals
 from shelfrank.plans.serving_store import ServingStore
 from shelfrank.settings import CleaningSettings, Outputs
-from shelfrank.sources.schemas import ITEM_PROPERTIES
+from shelfrank.sources.schemas import ITEM_PROPERTIES, TRAINED_NODES
 from shelfrank.sources.tables import read_optional, read_table, table_path
 
 
 def outputs_for(spark: SparkSession, output_dir: str | None) -> Outputs:
-    """Where a job writes: under ``output_dir``, or else under a new shared folder."""
-    return Outputs.under(output_dir or new_folder(spark, "output"))
+    """Where a job writes: under ``output_dir``, or else in a folder that lasts for this run."""
+    return Outputs.under(output_dir or temporary_folder(spark, "output"))
 
 
 class Shop:
@@ -66,15 +67,26 @@ class Shop:
         candidates = self.table("candidate_pool", spread=True)
         return ranking_dataset(candidates, self.split.train, self.split.test, self.properties)
 
+    @property
+    def session_dataset(self) -> DataFrame:
+        """The dataset with the signals of each user's last train session."""
+        return attach_session_signals(self.dataset, self.split.train, self.table("candidate_pool"))
+
     @property
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """The stored user and item vectors."""
         return self.table("user_factors", spread=True), self.table("item_factors")
 
+    @property
+    def ranker_nodes(self) -> DataFrame:
+        """The stored ranker's table, with its sides for nulls if it has any."""
+        path = table_path(self.data_dir, "ranker_nodes")
+        return self.spark.read.schema(TRAINED_NODES).parquet(path)
+
     @cached_property
     def ranker(self) -> Ranker:
         """The stored ranker."""
-        return Ranker.from_table(self.table("ranker_nodes"), RANKER_FEATURES)
+        return Ranker.from_table(self.ranker_nodes, RANKER_FEATURES)
 
     @property
     def scored(self) -> DataFrame:
@@ -84,4 +96,4 @@ class Shop:
     @property
     def store(self) -> ServingStore:
         """What answering requests needs, not yet saved."""
-        return ServingStore(self.spark, self.dataset, self.table("ranker_nodes"), self.popular)
+        return ServingStore(self.spark, self.dataset, self.ranker_nodes, self.popular)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core import files
@@ -20,6 +20,7 @@ from shelfrank.operators.cleaning import chronological_split
 from shelfrank.operators.features import RANKER_FEATURES, ranking_dataset
 from shelfrank.operators.profiling import cleaning_audit
 from shelfrank.operators.retrieval import retrieve_candidates
+from shelfrank.operators.sessions import SESSION_FEATURES, attach_session_signals
 from shelfrank.session import side_by_side
 from shelfrank.settings import (
     CleaningSettings,
@@ -28,6 +29,7 @@ from shelfrank.settings import (
     RankingSettings,
     RetrievalSettings,
 )
+from shelfrank.sources.schemas import TRAINED_NODES
 from shelfrank.sources.tables import stage_table, write_report
 
 logger = logging.getLogger(__name__)
@@ -87,23 +89,48 @@ def build_ranking_dataset(
     test: DataFrame,
     properties: DataFrame | None,
     out: Outputs,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store and return the ranker's table, and report its size and label balance."""
+    """Store and return the ranker's table, and report its size and label balance.
+
+    The table has the session signals too if the ranker's ``features`` name any.
+    """
     rows = ranking_dataset(candidates.drop("rank"), train, test, properties)
+    if set(features or ()) & set(SESSION_FEATURES):
+        rows = attach_session_signals(rows, train, candidates)
     dataset = stage_table(rows, f"{out.tables}/ranking_dataset")
     _log("Dataset", write_report(labels.dataset_stats(dataset), f"{out.reports}/dataset_stats"))
     return dataset
 
 
 def save_ranker(spark: SparkSession, trained: TrainedRanker, out: Outputs) -> Ranker:
-    """Store the node table and the validation history; returns the ranker as it loads again."""
+    """Store the nodes, features and validation history; returns the ranker as it loads again."""
     nodes = stage_table(trained.ranker.to_table(spark), f"{out.models}/ranker_nodes")
     features = trained.ranker.features
+    files.write_json(spark, f"{out.models}/ranker_nodes/_features.json", {"features": features})
     importance = diagnostics.feature_importance(nodes, features)
     write_report(importance, f"{out.reports}/feature_importance")
     history = {"kept_trees": len(trained.ranker.trees), "validation_ndcg": trained.history}
     files.write_json(spark, f"{out.reports}/training_history.json", history)
-    return Ranker.from_table(nodes, features)
+    return Ranker.from_table(*saved_ranker(spark, out))
+
+
+def saved_ranker(spark: SparkSession, out: Outputs) -> tuple[DataFrame, list[str]]:
+    """The node table and the feature list that :func:`save_ranker` stored."""
+    folder = f"{out.models}/ranker_nodes"
+    features = files.read_json(spark, f"{folder}/_features.json")["features"]
+    return spark.read.schema(TRAINED_NODES).parquet(folder), features
+
+
+def train_ranker(
+    dataset: DataFrame, out: Outputs, settings: RankingSettings
+) -> tuple[Ranker, Column]:
+    """Train on a stored ``dataset`` and save; also returns the condition for validation users."""
+    users = materialize(labels.group_sizes(dataset))
+    held_out = labels.random_holdout(users, settings.validation_share, settings.seed)
+    features = settings.features or RANKER_FEATURES
+    trained = fit_ranker(dataset, features, "label", "item_id", held_out, settings)
+    return save_ranker(dataset.sparkSession, trained, out), held_out
 
 
 def train_and_evaluate_ranker(
@@ -115,11 +142,8 @@ def train_and_evaluate_ranker(
     k: int,
 ) -> DataFrame:
     """Train on a stored ``dataset``; returns each user's quality under all three orders."""
-    spark = dataset.sparkSession
-    users = materialize(labels.group_sizes(dataset))
-    held_out = labels.random_holdout(users, settings.validation_share, settings.seed)
-    trained = fit_ranker(dataset, RANKER_FEATURES, "label", "item_id", held_out, settings)
-    scored = score_candidates(dataset, save_ranker(spark, trained, out))
+    ranker, held_out = train_ranker(dataset, out, settings)
+    scored = score_candidates(dataset, ranker)
     hits = evaluation.model_hits(scored, labels.relevant_pairs(test), popular, k)
     metrics = evaluation.model_metrics_by_user(hits, k)
     by_user = stage_table(
@@ -148,7 +172,7 @@ def error_analysis_report(dataset: DataFrame, ranker: Ranker, out: Outputs, k: i
     spark = dataset.sparkSession
 
     def failures() -> DataFrame:
-        missed = diagnostics.missed_items(score_candidates(dataset, ranker), k)
+        missed = diagnostics.missed_items(score_candidates(dataset, ranker), k, dataset)
         cases = stage_table(missed, f"{out.tables}/missed_items")
         return write_report(diagnostics.failure_summary(cases), f"{out.reports}/failure_summary")
 

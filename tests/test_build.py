@@ -12,13 +12,15 @@ import yaml
 
 from shelfrank.cli import main
 from shelfrank.models.trees import Ranker, score_candidates
-from shelfrank.operators import evaluation, labels, popularity
+from shelfrank.operators import evaluation, labels, popularity, serving
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.plans import stages
-from shelfrank.plans.build import STAGES, run_build
+from shelfrank.plans.build import STAGES, run_build, serve_build
 from shelfrank.settings import BuildConfig, Inputs, Outputs, parse_config
 from tests.comparison import assert_same_rows, tuples
 
+FEATURES = [*RANKER_FEATURES, "session_event_count"]
+
 
 @pytest.fixture(scope="module")
 def config_file(small_shop, tmp_path_factory) -> Path:
@@ -36,10 +38,12 @@ def config_file(small_shop, tmp_path_factory) -> Path:
             "events": f"{folder}/shop_events.csv",
             "item_properties": f"{folder}/item_properties.csv",
             "format": "csv",
+            "requests": f"{folder}/requests",
         },
         "outputs": {kind: f"{folder}/{kind}" for kind in ("tables", "models", "reports")},
         "retrieval": {"candidates": 25, "recall": 0.9, "factors": 8, "iterations": 2},
-        "ranking": {"max_trees": 4, "max_leaves": 4},
+        "ranking": {"max_trees": 4, "max_leaves": 4, "features": FEATURES},
+        "serving": {"default_top_k": 3, "cold_ids_up_to": None},
     }
     path = folder / "build.yaml"
     path.write_text(yaml.safe_dump(document))
@@ -81,7 +85,7 @@ def test_the_ranker_evaluation_follows_from_the_saved_model(spark, config):
         for name in ("ranking_dataset", "train_events", "test_events", "ranker_evaluation")
     )
     nodes = spark.read.parquet(f"{config.outputs.models}/ranker_nodes")
-    scored = score_candidates(dataset, Ranker.from_table(nodes, RANKER_FEATURES))
+    scored = score_candidates(dataset, Ranker.from_table(nodes, FEATURES))
     truth, head = labels.relevant_pairs(test), popularity.head_items(train)
     for model, score in (("ranker", "pred_score"), ("retrieval", "retrieval_score")):
         expected = evaluation.user_metrics(scored, score, truth, head)
@@ -122,9 +126,31 @@ def test_a_failure_fails_the_build_and_a_restart_carries_on(spark, config, monke
     assert tuples(run_build(spark, config)) == unbroken
 
 
+def test_one_command_publishes_the_build_and_answers_with_its_ranker(spark, config, config_file):
+    ranker = Ranker.from_table(*stages.saved_ranker(spark, config.outputs))
+    dataset = spark.read.parquet(f"{config.outputs.tables}/ranking_dataset")
+    best = serving.top_k_lists(score_candidates(dataset, ranker), 3)
+    assert ranker.trees and list(ranker.features) == FEATURES
+    asking = best.where("rank = 1").selectExpr("user_id AS request_id", "user_id")
+    asking.write.parquet(config.inputs.requests)
+
+    assert stages_run_by(lambda: main(["serve", "--config", str(config_file)]), config) == []
+    answers = serving.response_rows(spark.read.json(f"{config.outputs.tables}/responses"))
+    shown = ("user_id", "rank", "item_id", "score")
+    assert tuples(answers, *shown) == tuples(best, *shown)
+
+    (lowest,), *_, (highest,) = tuples(asking, "user_id")
+    limits = replace(config.serving, cold_ids_up_to=lowest, cold_ids_from=highest)
+    rows, traced = serve_build(spark, replace(config, serving=limits)), (*shown, "retrieval_score")
+    cold = set(tuples(rows.where("fallback_used"), "user_id", "retrieval_score"))
+    assert cold == {(lowest, None), (highest, None)}
+    assert tuples(rows.where("NOT fallback_used"), *traced) == tuples(best, *traced)[3:-3]
+
+
 def test_the_example_configuration_spells_out_the_defaults():
     example = parse_config((Path(__file__).parents[1] / "build.example.yaml").read_text())
     inputs = Inputs("data/shop_events.parquet", "data/item_properties.parquet")
+    inputs = replace(inputs, requests="data/recommend_requests.parquet")
     assert example == BuildConfig(inputs, Outputs.under("out"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import arrays
 from shelfrank.core.scratch import materialize
-from shelfrank.models import lambdamart
+from shelfrank.models import lambdamart, query_lists
 from shelfrank.models.lambdamart import fit_ranker
-from shelfrank.models.tree_growth import LEAF_PENALTY
 from shelfrank.models.trees import LEAF, Ranker, leaf_values, reached_nodes, score_candidates
 from shelfrank.operators import evaluation
 from shelfrank.operators.gradients import lambda_gradients
@@ -61,13 +61,13 @@ def trained(judged):
     return fit(judged)
 
 
-def brute_force_lambdas(labels: np.ndarray, scores: np.ndarray, depth: int) -> np.ndarray:
+def brute_force_lambdas(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
     ranks = np.argsort(np.argsort(-scores, kind="stable"))
-    discounts = (np.arange(len(ranks)) < depth) / np.log2(np.arange(len(ranks)) + 2)
+    discounts = 1 / np.log2(np.arange(len(ranks)) + 2)
     gains = 2.0**labels - 1
     ideal = np.sort(gains)[::-1] @ discounts
     gaps = np.subtract.outer(discounts[ranks], discounts[ranks])
-    change = abs(np.subtract.outer(gains, gains) * gaps) / ideal
+    change = abs(np.subtract.outer(gains, gains) * gaps) / (ideal or 1)
     rho = np.greater.outer(labels, labels) / (1 + np.exp(np.subtract.outer(scores, scores)))
     push, bend = rho * change, rho * (1 - rho) * change
     return np.array([push.sum(1) - push.sum(0), bend.sum(1) + bend.sum(0)])
@@ -84,19 +84,90 @@ def test_every_leaf_is_a_newton_step_on_the_gradients_of_its_time(judged, traine
     columns, scores = rows[list(FEATURES)].to_numpy().T, np.zeros(len(rows))
     labels, groups = rows.relevance.to_numpy(), rows.groupby("user_id").indices.values()
     for tree in trained.ranker.trees:
-        gradient, curvature = np.hstack(
-            [brute_force_lambdas(labels[at], scores[at], SETTINGS.objective_depth) for at in groups]
-        )
+        gradient, curvature = np.hstack([brute_force_lambdas(labels[at], scores[at]) for at in groups])
         leaves = {number: node for number, node in enumerate(tree) if node.feature == LEAF}
         assert 2 <= len(leaves) <= SETTINGS.max_leaves
         for number, leaf in leaves.items():
             inside = reached_nodes(tree, columns) == number
-            step = gradient[inside].sum() / (curvature[inside].sum() + LEAF_PENALTY)
+            step = gradient[inside].sum() / (curvature[inside].sum() + SETTINGS.leaf_penalty)
             assert leaf.value == pytest.approx(SETTINGS.learning_rate * step)
             assert leaf.cover == inside.sum() >= SETTINGS.min_leaf_rows
         scores += leaf_values(tree, columns)
 
 
+def best_gain(columns: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, edges) -> float:
+    """The highest gain of any allowed split of these rows, trying each one."""
+    best = 0.0
+    for values, thresholds in zip(columns, edges):
+        known_left = values <= thresholds[:, None]
+        for left in (known_left, known_left | np.isnan(values)):
+            sides = [(side.sum(1), side @ gradient, side @ curvature) for side in (left, ~left)]
+            allowed = np.all([(count >= 20) & (bend >= 0.001) for count, _, bend in sides], 0)
+            fits = sum(push[allowed] ** 2 / bend[allowed] for _, push, bend in sides)
+            if allowed.any():
+                best = max(best, fits.max() - gradient.sum() ** 2 / curvature.sum())
+    return best
+
+
+def test_exported_trees_take_the_best_split_of_all_leaves_each_time(spark, medium_shop):
+    judged = Shop(spark, medium_shop).table("graded_candidates")
+    users = sorted(user for (user,) in judged.select("user_id").distinct().collect())
+    training = judged.where(F.col("user_id") < users[len(users) * 4 // 5])
+    edges = query_lists.bin_edges(training, ranking.GRADED_FEATURES, 255)
+    assert all(len(ends) <= 254 and ends[-1] == sys.float_info.max for ends in edges)
+    rows = training.orderBy("user_id", "candidate_id").toPandas()
+    columns, scores = rows[list(ranking.GRADED_FEATURES)].to_numpy(float).T, np.zeros(len(rows))
+    labels, groups = rows.relevance.to_numpy(), rows.groupby("user_id").indices.values()
+
+    nodes = ranking.fit_ranker_trees(spark, medium_shop, max_trees=3).toPandas()
+    assert set(nodes.null_left.dropna()) == {False, True}
+    for _, tree in nodes.groupby("tree_id"):
+        push, bend = np.hstack([brute_force_lambdas(labels[at], scores[at]) for at in groups])
+        leaves, depths, offers = {0: np.ones(len(rows), bool)}, {0: 0}, {}
+        for turn, split in enumerate(tree[~tree.is_leaf].sort_values("left_id").itertuples(), 1):
+            for leaf in leaves.keys() - offers.keys():
+                at = leaves[leaf]
+                offers[leaf] = best_gain(columns[:, at], push[at], bend[at], edges)
+            assert split.gain == pytest.approx(max(offers.values())) == offers.pop(split.node_id)
+            assert (split.left_id, split.right_id) == (2 * turn - 1, 2 * turn)
+            inside, values = leaves.pop(split.node_id), rows[split.feature].to_numpy(float)
+            left = np.where(np.isnan(values), split.null_left, values <= split.threshold)
+            leaves |= {2 * turn - 1: inside & left, 2 * turn: inside & ~left}
+            depths |= dict.fromkeys((2 * turn - 1, 2 * turn), depths[split.node_id] + 1)
+        assert len(leaves) == 31 and max(depths.values()) > 5
+        for leaf in tree[tree.is_leaf].itertuples():
+            at = leaves[leaf.node_id]
+            step = 0.05 * push[at].sum() / bend[at].sum()
+            assert (leaf.cover, leaf.leaf_value) == (at.sum(), pytest.approx(step))
+            scores[at] += leaf.leaf_value
+
+
+def test_a_user_with_a_third_of_the_rows_occupies_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(lambdamart, "MAX_TASK_ROWS", 1000)
+    rows = spark.range(24_000).selectExpr(
+        "if(id % 3 = 0, -1, id div 60) AS user_id",
+        "id AS row_id",
+        "tinyint(id % 7 = 0) AS label",
+        "false AS is_validation",
+    )
+    _, long_rows = query_lists.binned_rows(rows, ["row_id"], [np.array([9e9])], SETTINGS, 100)
+    slices = query_lists.pack_with_gradients(long_rows, [])
+    cache = lambdamart._CachedLists(slices)
+    for lists in (slices, cache.lists):
+        tasks = lists.groupBy(F.spark_partition_id()).agg(F.sum(F.length("labels")))
+        sizes = [size for _, size in tasks.collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 2000
+    cache.lists.unpersist()
+
+
+def test_the_trained_ranker_beats_the_retrieval_order(spark, large_shop):
+    by_user = ranking.train_and_evaluate_ranker(spark, large_shop)
+    validation = by_user.where("split = 'validation'").dropna().toPandas()
+    assert len(validation) >= 200
+    assert validation.ranker_ndcg.mean() > validation.retrieval_ndcg.mean() + 0.1
+
+
 def test_the_ranker_finds_the_planted_structure_and_tracks_its_true_quality(judged, trained):
     held_out = score_candidates(judged.where(HELD_OUT), trained.ranker)
     learned = evaluation.graded_ndcg(held_out, "pred_score").toPandas().mean()

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.models.trees import Node, Ranker
 from shelfrank.operators import serving
+from shelfrank.operators.sessions import SESSION_FEATURES
 from shelfrank.plans import responses
 from shelfrank.plans.serving_store import ServingStore
 from shelfrank.plans.shop import Shop
+from shelfrank.plans.sql import statement
 from shelfrank.settings import Outputs
 from shelfrank.sources.schemas import CANDIDATES
 from tests.awkward_shop import write_tables
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -75,7 +79,7 @@ def test_an_empty_store_serves_the_default_list(spark, requests, tmp_path):
 def test_an_unreadable_ranker_is_only_a_warning(spark, awkward_shop, tmp_path, caplog):
     nodes = Shop(spark, awkward_shop).table("ranker_nodes")
     ServingStore(spark, ranker_nodes=nodes).save(str(tmp_path))
-    for file in tmp_path.glob("ranker_nodes/*.parquet"):
+    for file in tmp_path.glob("*/ranker_nodes/*.parquet"):
         file.write_bytes(b"damage made up for the test")
     assert ServingStore.load(spark, str(tmp_path)).ranker() is None
     assert "unreadable" in caplog.text
@@ -92,6 +96,57 @@ def test_a_store_loads_as_saved_and_replaces_the_one_before(spark, awkward_shop,
     assert replaced.fallback_ids() == [10, -1, 7]
 
 
+def test_a_failed_publish_leaves_the_earlier_store(spark, store, tmp_path):
+    broken = store.candidates.withColumn("item_id", F.expr("bigint(raise_error('made up'))"))
+    for _ in range(2):
+        store.save(str(tmp_path))
+        with pytest.raises(Exception, match="made up"):
+            replace(store, candidates=broken, popular_items=None).save(str(tmp_path))
+        survivor = ServingStore.load(spark, str(tmp_path))
+        assert survivor.fallback_ids() == [10, -1, 7]
+        assert tuples(survivor.candidates) == tuples(store.candidates)
+
+
+def test_a_failure_that_is_no_damage_is_not_hidden(spark, awkward_shop):
+    nodes = Shop(spark, awkward_shop).ranker_nodes.where("assert_true(cover < 0, 'made up') IS NULL")
+    with pytest.raises(Exception, match="made up"):
+        ServingStore(spark, ranker_nodes=nodes).ranker()
+
+
+def test_each_request_is_ranked_for_its_own_session(spark, store):
+    without_carts, with_carts = Node(1, 0.1, 3, 4), Node(1, 0.1, 5, 6)
+    leaves = [Node(value=value) for value in (0.0, 1.0, 9.0, 2.0)]
+    tree = [Node(0, 0.0, 1, 2), without_carts, with_carts, *leaves]
+    ranker = Ranker(["session_cart_count", "retrieval_score"], [tree])
+    asking = spark.createDataFrame(
+        [(1, 100, 1, 0.0), (2, 100, 2, 4.0), (3, 100, 1, 4.0), (4, 5, 1, 4.0)],
+        "request_id BIGINT, user_id BIGINT, top_k INT, signal DOUBLE",
+    ).withColumns(dict.fromkeys(SESSION_FEATURES, F.col("signal")))
+    stale = store.candidates.withColumn("session_cart_count", F.lit(7.0))
+    answers = serving.recommend_in_session(asking, stale, ranker, [42])
+    rows = answers.select("request_id", "fallback_used", F.inline("recommendations"))
+    assert tuples(rows, "request_id", "rank", "item_id", "score", "fallback_used") == [
+        (1, 1, 2, 1.0, False),
+        (2, 1, 1, 9.0, False),
+        (2, 2, 2, 2.0, False),
+        (3, 1, 1, 9.0, False),
+        (4, 1, 42, 1.0, True),
+    ]
+
+
+def test_the_session_aware_job_serves_its_own_ranker(spark, awkward_shop, tmp_path):
+    rows = responses.session_aware_recommendations(spark, awkward_shop, str(tmp_path), max_trees=2)
+    rows = rows.toArrow()
+    shape = ["request_id", "rank", "user_id", "fallback_used"]
+    plain = run_sql(statement("serve_recommendations"), awkward_shop)
+    assert_same_rows(rows.select(shape), plain.select(shape))
+    assert rows["split"].is_null() == rows["fallback_used"]
+    signals = run_sql(statement("session_signals_at_request"), awkward_shop)
+    expected = rows.select(["request_id"]).join(signals, "request_id")
+    assert_same_rows(rows.select(signals.column_names), expected)
+    assert len(ServingStore.load(spark, f"{tmp_path}/models/serving_store").ranker().features) == 18
+
+
 def test_reserved_ids_are_never_personalized(requests, store):
     valid = serving.validate_requests(requests).where("reject_reason IS NULL")
     reserved = F.col("user_id") <= 100
