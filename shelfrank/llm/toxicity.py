@@ -38,7 +38,7 @@ class ToxicitySettings:
     what bounds the broadcast.
     """
 
-    neighbours: int = 10
+    neighbours: int = 32
     min_association: float = 15.1
     max_terms: int = 50_000
     max_examples: int = 50_000
@@ -94,8 +94,12 @@ class ToxicityModel:
         )
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """From -1 (clean) to 1 (toxic). A vote weighs one minus the voter's cosine distance."""
-        signs = np.append(2 * self.labels - 1, 0)
+        """Positive for toxic. A vote weighs one minus the voter's cosine distance.
+
+        Clean votes are scaled by the odds of a toxic example, so both classes weigh alike in all.
+        """
+        toxic = self.labels.sum()
+        signs = np.append(np.where(self.labels, 1, -(toxic + 1) / (len(self.labels) - toxic + 1)), 0)
         return (signs[rows] * cosines).sum(axis=1) / self.neighbours
 
 
@@ -112,10 +116,10 @@ def fit_toxicity_model(
     vocabulary = Vocabulary(pd.Index(np.asarray(terms["term"])))
     idf = _inverse_document_frequencies(docs, vocabulary)
 
-    counted = materialize(sample.withColumn("text", vocabulary.counted()))
-    rows, postings = counted.agg(F.count("*"), F.sum(F.size("text.terms"))).first()
+    counted = materialize(sample.withColumn("bag", vocabulary.counted()).drop("text"))
+    rows, postings = counted.agg(F.count("*"), F.sum(F.size("bag.terms"))).first()
     affordable = rows * settings.max_postings // max(postings or 0, settings.max_postings)
-    examples = fetch_examples(counted, F.col("text"), min(affordable, settings.max_examples))
+    examples = fetch_examples(counted, F.col("bag"), min(affordable, settings.max_examples))
     numbers, counts = map(Ragged.from_arrow, examples["features"].flatten())
     index = BlockMaxIndex.build(tf_idf(numbers, counts.values, idf), len(idf))
     doc_ids, classes = np.asarray(examples["doc_id"]), np.asarray(examples["label"])

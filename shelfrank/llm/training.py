@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import first_per_key
-from shelfrank.llm.columns import uniform
+from shelfrank.llm.columns import over_texts, uniform
+from shelfrank.llm.shingles import shingle_sets
 
+_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 50
 _RIDGE = 1e-6
 
@@ -28,18 +30,24 @@ def draw(rows: DataFrame, lot: Column, n: int) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
     """``doc_id, label, text, text_hash`` for a uniform sample of at most ``max_ids`` labelled ids.
 
-    Labels other than 0 and 1 are ignored, and an id with both counts as 1. Of equal texts one is
-    kept, so that a large group of copies can't dominate a model. Only the sample is shuffled.
+    Labels other than 0 and 1 are ignored, and an id with both counts as 1. Copies and most near
+    copies have the same ``text_hash``, and one of them is kept per label, so that a large group
+    can't pass for much evidence. Only the sample is shuffled.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = F.broadcast(draw(known, uniform("doc_id"), max_ids))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.join(chosen, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    text_hash = F.xxhash64(over_texts(_least_shingles, "BIGINT"), "label")
+    sample = texts.join(chosen, "doc_id").withColumn("text_hash", text_hash)
     return first_per_key(sample, ["text_hash"], ["doc_id"])
 
 
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array(shingle_sets(texts, _SHINGLE_WORDS).reduce(np.minimum).view(np.int64))
+
+
 def fetch_examples(sample: DataFrame, features: Column, limit: int) -> pa.Table:
     """``doc_id, label, features`` of at most ``limit`` labelled texts, in a repeatable order."""
     examples = sample.select("doc_id", "label", "text_hash", F.explode(F.array(features)))
