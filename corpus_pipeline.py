@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.scratch import LoopState
 from shelfrank.llm.corpus import read_documents, tokenizer_file
 from shelfrank.llm.jaccard_join import drop_near_duplicates
-from shelfrank.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, with_checksums
+from shelfrank.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER
 from shelfrank.llm.language_id import fit_language_model, keep_identified
 from shelfrank.llm.line_dedup import remove_repeated_runs
 from shelfrank.llm.mixing import mix_sources
@@ -64,10 +64,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, so of every copy, in sequences of 4,096; a row per piece.
 
-    A null or empty text is the end-of-document token alone.
+    Pieces keep their token ``ids``, which ``packing.assemble_sequences`` strings together. A null
+    or empty text is the end-of-document token alone.
     """
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack_pieces(with_checksums(pieces))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
