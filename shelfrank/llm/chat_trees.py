@@ -48,7 +48,8 @@ def build_chat_trees(
     A conversation is never cut: one that doesn't fit ``max_tree_tokens`` starts a tree, and may
     exceed it alone. A null role or text is empty. Rows are ordered by turn, null last, then by
     role and text, and repeated rows are all kept. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no trees.
+    Other columns are ignored, and an empty table gives no trees. Like one document, one
+    conversation has to fit into a task's memory.
     """
     tokenizer = share(turns.sparkSession, ChatTokenizer(Path(rank_file).read_bytes()))
     schema = to_arrow_schema(StructType.fromDDL(TREES))

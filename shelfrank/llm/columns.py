@@ -54,7 +54,7 @@ class _WithCode:
 
 
 def document_key() -> Column:
-    """Identifies and orders documents even if ids repeat or are null: by id, null last, then text."""
+    """Tells documents apart even if ids repeat or are null; orders by id, null last, then text."""
     text_hash = F.xxhash64("text").alias("text_hash")
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash).alias("document")
 

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.chat_trees import build_chat_trees
 from shelfrank.llm.compression_quality import fit_compression_model, score_quality
-from shelfrank.llm.corpus import held_out, read_documents, read_training_labels, tokenizer_file
+from shelfrank.llm.corpus import (
+    held_out,
+    read_conversations,
+    read_documents,
+    read_training_labels,
+    tokenizer_file,
+)
+from shelfrank.llm.fingerprints import fingerprint_documents
 from shelfrank.llm.jaccard_join import link_documents
 from shelfrank.llm.language_id import fit_language_model, identify_languages
 from shelfrank.llm.line_dedup import remove_repeated_runs
@@ -17,6 +25,7 @@ from shelfrank.llm.toxicity import fit_toxicity_model, score_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 
@@ -29,7 +38,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
@@ -52,6 +62,11 @@ FROM sizes
 """
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's winnowed hashes with their positions."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint.*")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its nearest labelled examples, and name those as evidence."""
     docs = read_documents(spark, data_dir)
@@ -91,6 +106,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out(), "lang_pred", "score")
 
 
+def chat_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format all conversations as prefix trees of tokens, with positions, masks and intervals."""
+    vocabulary = tokenizer_file(CHAT_TOKENIZER, tokenizer_dir)
+    return build_chat_trees(read_conversations(spark, data_dir), vocabulary)
+
+
 def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much better good text compresses it than bad text does."""
     docs = read_documents(spark, data_dir)
@@ -98,18 +119,11 @@ def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", _predicted(GOOD_FROM), "margin")
 
 
-def packing_plan(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
-) -> DataFrame:
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every document's tokens in sequences of 4,096, with a checksum of each piece."""
     vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(read_documents(spark, data_dir), vocabulary, END_OF_DOCUMENT)
-    return pack_pieces(with_checksums(pieces))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the pieces' token ids by their CRC-32, for a plan that is small enough to inspect."""
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def _predicted(threshold: float) -> Column:

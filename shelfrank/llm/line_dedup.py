@@ -28,7 +28,7 @@ from shelfrank.llm.hashing import span_hashes
 from shelfrank.llm.ragged import Ragged, as_struct, ranges, runs
 from shelfrank.llm.texts import lines, utf8_bytes, words, words_by_line
 
-# ``context`` holds the hashes around a fingerprint; an extension is ``size`` of them from ``start``.
+# ``context`` has the hashes around a fingerprint; an extension is ``size`` of them from ``start``.
 _POSITIONS = """ARRAY<STRUCT<
     fingerprint BIGINT,
     context ARRAY<BIGINT>,
@@ -60,13 +60,12 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     Every row is returned, a complete copy with empty text. Null and empty texts stay so. Rows
     equal in id and text are one document delivered twice, and get the same result.
     """
-    runs_to_cut = later_runs(docs, length).groupBy("document").agg(
-        F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")
-    )
+    top_down = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
+    runs_to_cut = later_runs(docs, length).groupBy("document").agg(top_down.alias("runs"))
     joined = lookup(keyed_rows(docs), materialize(runs_to_cut), "document")
     affected_text = F.when(F.col("runs").isNotNull(), F.col("row.text"))
     cut = joined.select("row", F.inline(F.array(F.arrow_udf(_cut, _CUT)(affected_text, "runs"))))
-    removed = F.expr("aggregate(removed_runs, 0L, (n, run) -> n + run.last_line - run.first_line + 1)")
+    removed = F.expr("aggregate(removed_runs, 0L, (n, r) -> n + r.last_line - r.first_line + 1)")
     row = (
         F.col("row")
         .withField("text", F.coalesce("text", "row.text"))
@@ -79,7 +78,8 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
 def later_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     """``document, first_line, last_line`` of each window of lines that repeats an earlier one."""
     selected = over_texts(lambda texts: _winnow(texts, length), _POSITIONS)
-    positions = materialize(docs.select(document_key(), "text").select("document", F.inline(selected)))
+    keyed = docs.select(document_key(), "text")
+    positions = materialize(keyed.select("document", F.inline(selected)))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     salt = F.xxhash64("document", "extensions")
     matches = salted_lookup(positions, shared, "fingerprint", "left_semi", salt=salt)

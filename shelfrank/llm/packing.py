@@ -9,7 +9,7 @@ take part in the search; token ids and other columns move once, when the places
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.core.arrays import flat, places
+from shelfrank.core.arrays import as_blobs, flat, places
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import share
 from shelfrank.llm.grouping_genetic import Island
@@ -34,7 +34,7 @@ _ISLAND = """shard BIGINT, island INT, lengths ARRAY<BIGINT>, packings ARRAY<ARR
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """Sequences hold ``capacity`` tokens; each shard of about ``shard_pieces`` ends in a spare one.
+    """Sequences hold ``capacity`` tokens, and about ``shard_pieces`` pieces are packed together.
 
     A shard's ``islands`` each breed ``children`` packings per epoch from a ``population``, and
     stop as soon as they have one that is provably optimal.
@@ -60,7 +60,7 @@ def cut_into_pieces(
     """
     encoder = share(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text("utf-8")))
 
-    def cut(batches):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in (batch.columns for batch in batches):
             for part in in_slices(texts):
                 tokens = encoder.value.encode(part)
@@ -119,15 +119,13 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     counts = -(-sizes // capacity)
     numbers = places(counts)
     lengths = np.minimum(sizes.repeat(counts) - numbers * capacity, capacity)
-    offsets = np.concatenate([[0], np.cumsum(lengths * ids.itemsize)]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(np.arange(len(sizes)).repeat(counts)),
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": as_blobs(ids, lengths),
         }
     )
 
@@ -149,7 +147,7 @@ def _best_packings(shards: DataFrame, n_shards: int, settings: PackingSettings)
 
 
 def _epoch(number: int, settings: PackingSettings) -> Callable[[pa.Table], pa.Table]:
-    """Evolves one island. It returns a row with its population and one that takes its elite away."""
+    """Evolves one island. It returns a row with its population, and its elite as a migrant."""
 
     def evolve(arrivals: pa.Table) -> pa.Table:
         shard, home = arrivals["shard"][0].as_py(), arrivals["island"][0].as_py()

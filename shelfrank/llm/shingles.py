@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.arrays import as_blobs
 from shelfrank.llm.columns import over_texts, uniform
 from shelfrank.llm.hashing import rolling_hashes, scramble
 from shelfrank.llm.ragged import Ragged, as_struct, run_starts, runs
@@ -28,7 +29,10 @@ HASH_BITS = 57
 POSTINGS_PER_TASK = 2_000_000
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
+# The commonest shingles are salted: so many per bucket, and at most 16 MB of them. Any other
+# holds under a sixteenth of a bucket, or under a millionth of all postings.
 HOT_PER_BUCKET = 16
+MOST_HOT_SHINGLES = 1 << 20
 _TEXT_PER_BLOCK = 12 << 20
 
 
@@ -63,7 +67,8 @@ def shared_tokens(docs: DataFrame, width: int, postings: int) -> DataFrame:
     packed into binary blocks and dealt to buckets of bounded size.
     """
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(postings / POSTINGS_PER_TASK))
-    census = _Census(width, buckets, *_hot_shingles(docs, width, HOT_PER_BUCKET * buckets))
+    salted = min(HOT_PER_BUCKET * buckets, MOST_HOT_SHINGLES)
+    census = _Census(width, buckets, *_hot_shingles(docs, width, salted))
     return (
         docs.select("text")
         .mapInArrow(census.deal, "bucket INT, shingles BINARY, set_keys BINARY")
@@ -116,8 +121,8 @@ class _Census:
             yield pa.record_batch(
                 {
                     "bucket": blocks.values[blocks.starts].astype(np.int32),
-                    "shingles": _packed(blocks.holding(shingles[order])),
-                    "set_keys": _packed(blocks.holding(set_keys[order])),
+                    "shingles": as_blobs(shingles[order], blocks.sizes),
+                    "set_keys": as_blobs(set_keys[order], blocks.sizes),
                 }
             )
 
@@ -158,10 +163,3 @@ class _Census:
             shingles.append(sets.values)
             set_keys.append(keys[fresh].repeat(sets.sizes))
         return np.concatenate(shingles), np.concatenate(set_keys)
-
-
-def _packed(rows: Ragged) -> pa.Array:
-    """Each row's numbers as one binary value, which Spark moves without looking inside."""
-    offsets = (rows.offsets * rows.values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.values)]
-    return pa.Array.from_buffers(pa.binary(), len(rows), buffers)

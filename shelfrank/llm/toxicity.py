@@ -98,8 +98,8 @@ class ToxicityModel:
 
         Clean votes are scaled by the odds of a toxic example, so both classes weigh alike in all.
         """
-        toxic = self.labels.sum()
-        signs = np.append(np.where(self.labels, 1, -(toxic + 1) / (len(self.labels) - toxic + 1)), 0)
+        clean, toxic = np.bincount(self.labels, minlength=2) + 1
+        signs = np.append(np.where(self.labels, 1, -toxic / clean), 0)
         return (signs[rows] * cosines).sum(axis=1) / self.neighbours
 
 

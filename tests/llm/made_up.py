@@ -13,7 +13,11 @@ from pyspark.sql.types import StructType
 
 from shelfrank.llm.corpus import DOCUMENTS, LABELS
 
-SYLLABLES = {"aa": "ta ne mi ro su ka le po", "bb": "schü bräm glück zwo pf ärz", "cc": "да ни ко жу"}
+SYLLABLES = {
+    "aa": "ta ne mi ro su ka le po",
+    "bb": "schü bräm glück zwo pf ärz",
+    "cc": "да ни ко жу",
+}
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = """score evidence margin kept n_words lang_pred fingerprint row document col label
     text_hash runs removed_runs size tokens group set_key leader lot rate copy copies first
@@ -51,7 +55,7 @@ def labels(spark: SparkSession, rows) -> DataFrame:
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
-    """Null, empty, unusual and very long texts, then a repeated row, a repeated id and a null id."""
+    """Null, empty, unusual and very long texts, a repeated row, a repeated id and a null id."""
     rows = [*enumerate([*ODD_TEXTS, prose(1, 60_000), "y" * 300_000], first_id)]
     twice, twice_used = (first_id + 20, prose(2, 40)), first_id + 21
     return [*rows, twice, twice, (twice_used, prose(3, 9)), (twice_used, "z"), (None, prose(4, 30))]

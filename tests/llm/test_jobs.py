@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfrank.core.scratch import materialize
 from shelfrank.llm import jobs
+from shelfrank.llm.__main__ import main
 from shelfrank.llm.corpus import tokenizer_file
 from tests.llm.made_up import documents, in_order, odd_rows, prose, with_clashes
 
@@ -28,7 +29,15 @@ def test_components_equal_their_sql(spark, medium_shop):
     database = duckdb.connect()
     database.read_parquet(f"{medium_shop}/documents.parquet").create_view("documents")
     expected = database.sql(jobs.NEAR_DUPLICATE_COMPONENTS_SQL).fetchall()
-    assert in_order(jobs.near_duplicate_components(spark, medium_shop).collect()) == in_order(expected)
+    found = jobs.near_duplicate_components(spark, medium_shop).collect()
+    assert in_order(found) == in_order(expected)
+
+
+def test_the_command_line_stores_a_jobs_result(spark, small_shop, tmp_path):
+    main(["document_fingerprints", "--data", small_shop, "--output", str(tmp_path)])
+    stored = pd.read_parquet(tmp_path / "document_fingerprints")
+    assert list(stored) == ["doc_id", "hashes", "positions"]
+    assert len(stored) == len(pd.read_parquet(f"{small_shop}/documents.parquet"))
 
 
 def test_held_out_languages(spark, medium_shop):
@@ -43,7 +52,8 @@ def test_held_out_toxicity(spark, medium_shop):
 
 
 def test_held_out_quality(spark, medium_shop):
-    scores = held_out_rows(jobs.compression_quality_scores(spark, medium_shop), medium_shop, "labels")
+    scored = jobs.compression_quality_scores(spark, medium_shop)
+    scores = held_out_rows(scored, medium_shop, "labels")
     assert (scores.predicted == scores.quality).mean() > 0.95
     verdicts = held_out_rows(jobs.quality_verdicts(spark, medium_shop), medium_shop, "labels")
     assert (verdicts.kept == ((verdicts.quality == 1) & ~verdicts.base_failed)).mean() > 0.98

@@ -33,7 +33,7 @@ def test_posteriors_equal_plain_naive_bayes(spark):
     training = [(0, "Tane, miro!", "x"), (1, "ro su", "x"), (2, "ta zwo 7 ärz", "y")]
     texts = ["ta", "RO-ärz", "q", " su  ta."]
     fitted = fit_language_model(documents(spark, training))
-    counts = [Counter(g for _, t, lang in training if lang == name for g in grams(t)) for name in "xy"]
+    counts = [Counter(g for _, t, lang in training if lang == n for g in grams(t)) for n in "xy"]
     seen = set().union(*counts)
     for row in identify_languages(documents(spark, enumerate(texts)), fitted).collect():
         odds = np.array([2.0, 1.0])

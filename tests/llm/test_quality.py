@@ -15,7 +15,7 @@ from shelfrank.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from shelfrank.llm.text_statistics import measure
 from tests.llm.made_up import as_batch, documents, labels, odd_rows, prose, with_clashes, words_of
 
-PARTS = ["a ", "a ", "a ", "b\n", "a a a a b ", "\n", "\r\n", " \x0b", "é#|", "\u00a0", "longer-word"]
+PARTS = [*["a "] * 3, "b\n", "a a a a b ", "\n", "\r\n", " \x0b", "é#|", "\u00a0", "longer-word"]
 
 
 def text_of(number: int) -> str:
@@ -84,8 +84,8 @@ def test_rules_drop_junk_and_keep_prose(spark, training, unseen):
 def test_without_labels_the_fixed_rules_decide_at_their_exact_limits(spark):
     empty = documents(spark, [])
     forest = fit_quality_rules(empty, labels(spark, []))
-    numbered = [f"w{n}" for n in range(100)]
-    texts = [numbered[:19], numbered[:20], numbered[:85] + numbered[:15], numbered[:84] + numbered[:15]]
+    words = [f"w{n}" for n in range(100)]
+    texts = [words[:19], words[:20], words[:85] + words[:15], words[:84] + words[:15]]
     judged = apply_quality_rules(documents(spark, enumerate(map(" ".join, texts))), forest)
     assert [row.kept for row in judged.collect()] == [False, True, True, False]
     assert apply_quality_rules(empty, forest).collect() == []
