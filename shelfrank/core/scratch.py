@@ -23,11 +23,14 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. The library never picks one by itself."""
+    """The folder named by ``spark.checkpoint.dir``, never a temporary folder of one machine.
+
+    A local session may go without, and then uses the environment's choice or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder and context.master.startswith("local"):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return folder.rstrip("/")

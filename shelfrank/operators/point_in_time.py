@@ -31,11 +31,11 @@ def point_in_time_dataset(
     Features count the complete, deduplicated events strictly before ``shown_at``, robots included,
     and the category is that of the latest snapshot before it. Nothing later can leak into a row.
     """
-    history = dedup_events(complete_events(events))
+    history = dedup_events(complete_events(events)).withColumnRenamed("timestamp_ms", "time")
     shown, history = side_by_side(
         events.sparkSession,
         lambda: materialize(_shown_items(impressions, actions)),
-        lambda: materialize(history.selectExpr("user_id", "item_id", "timestamp_ms AS time", "event")),
+        lambda: materialize(history.select("user_id", "item_id", "time", "event")),
     )
     users, items = side_by_side(
         events.sparkSession,
@@ -50,7 +50,8 @@ def point_in_time_dataset(
         "category_id": F.coalesce("snapshot.category_id", F.lit(NO_CATEGORY)),
     }
     identity = ("impression_id", "list_position", "user_id", "item_id", "shown_at", "relevance")
-    return rows.withColumns(derived).select(*identity, *USER_FEATURES, *ITEM_FEATURES, "category_id")
+    features = (*USER_FEATURES, *ITEM_FEATURES, "category_id")
+    return rows.withColumns(derived).select(*identity, *features)
 
 
 def _shown_items(impressions: DataFrame, actions: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def _shown_items(impressions: DataFrame, actions: DataFrame) -> DataFrame:
     grades = actions.groupBy("impression_id", "item_id").agg(F.max(grade).alias("relevance"))
     graded = elements.dropna(subset="item_id").join(grades, ["impression_id", "item_id"], "left")
     time = -floor_div(-F.unix_micros("shown_at"), 1000)
-    return graded.fillna(0, "relevance").withColumns({"list_position": F.expr("place + 1"), "time": time})
+    placed = graded.withColumns({"list_position": F.expr("place + 1"), "time": time})
+    return placed.fillna(0, "relevance")
 
 
 def _contributions(kind: str) -> dict[str, Column]:

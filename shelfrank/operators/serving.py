@@ -31,9 +31,9 @@ EXPLANATIONS = (
 )
 
 
-def top_k_lists(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Each user's ``k`` best rows by ``pred_score``, with the rounded ``score`` that is shown."""
-    ranked = top_k(scored, ["user_id"], best_first("pred_score"), k)
+def top_k_lists(scored: DataFrame, k: int = DEFAULT_TOP_K, owner: str = "user_id") -> DataFrame:
+    """Each owner's ``k`` best rows by ``pred_score``, with the rounded ``score`` that is shown."""
+    ranked = top_k(scored, [owner], best_first("pred_score"), k)
     return ranked.withColumn("score", round_half_even(F.col("pred_score"), SCORE_DECIMALS))
 
 
@@ -43,14 +43,14 @@ def with_retrieval_rank(candidates: DataFrame) -> DataFrame:
     return ranked.withColumn("retrieval_rank", F.col("retrieval_rank").cast("int"))
 
 
-def personal_lists(scored: DataFrame) -> DataFrame:
-    """One row per user with the longest list that a request may ask for, ready to be cut."""
+def personal_lists(scored: DataFrame, owner: str = "user_id") -> DataFrame:
+    """One row per owner with the longest list that a request may ask for, ready to be cut."""
     known = "category_id" in scored.columns
     category = F.col("category_id") if known else F.lit(NO_CATEGORY).cast("long")
     entry = _entry(F.col("rank"), F.col("item_id"), F.col("score"), category)
     return (
-        top_k_lists(scored, MAX_TOP_K)
-        .groupBy("user_id")
+        top_k_lists(scored, MAX_TOP_K, owner)
+        .groupBy(owner)
         .agg(F.sort_array(F.collect_list(entry)).alias("personal"))
     )
 
@@ -122,9 +122,8 @@ def recommend_in_session(
     stored = candidates.drop(*SESSION_FEATURES)
     rows = salted_lookup(materialize(situations), stored, "user_id", "inner", salt="situation")
     scored = score_candidates(rows, ranker).select("situation", "item_id", "pred_score")
-    lists = personal_lists(scored.withColumnRenamed("situation", "user_id"))
-    asking = requests.select("*", situation)
-    joined = salted_lookup(asking, lists.toDF("situation", "personal"), "situation", salt="request_id")
+    lists = personal_lists(scored, owner="situation")
+    joined = salted_lookup(requests.select("*", situation), lists, "situation", salt="request_id")
     answers = {"recommendations": _shown(fallback_ids), "fallback_used": F.isnull("personal")}
     return joined.withColumns(answers).select(*requests.columns, *answers)
 

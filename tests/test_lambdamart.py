@@ -84,7 +84,8 @@ def test_every_leaf_is_a_newton_step_on_the_gradients_of_its_time(judged, traine
     columns, scores = rows[list(FEATURES)].to_numpy().T, np.zeros(len(rows))
     labels, groups = rows.relevance.to_numpy(), rows.groupby("user_id").indices.values()
     for tree in trained.ranker.trees:
-        gradient, curvature = np.hstack([brute_force_lambdas(labels[at], scores[at]) for at in groups])
+        lambdas = [brute_force_lambdas(labels[at], scores[at]) for at in groups]
+        gradient, curvature = np.hstack(lambdas)
         leaves = {number: node for number, node in enumerate(tree) if node.feature == LEAF}
         assert 2 <= len(leaves) <= SETTINGS.max_leaves
         for number, leaf in leaves.items():

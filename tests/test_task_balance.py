@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from shelfrank.core import skew
 from shelfrank.core.scratch import materialize
 from shelfrank.models.trees import Node, Ranker, score_candidates
-from shelfrank.operators import diagnostics, features, gradients, retrieval, serving, sessions, support
+from shelfrank.operators import (
+    diagnostics,
+    features,
+    gradients,
+    retrieval,
+    serving,
+    sessions,
+    support,
+)
 from shelfrank.streaming import monitoring
 from tests.comparison import executed_plan
 
@@ -83,7 +91,7 @@ def watch_guardrails(log, folder):
     ],
     ids=lambda value: value.__name__,
 )
-def test_no_task_of_a_lookup_gets_the_whole_hot_key(log, unaided, monkeypatch, tmp_path, module, job):
+def test_no_task_gets_the_whole_hot_key(log, unaided, monkeypatch, tmp_path, module, job):
     largest_shares = []
 
     def measured(rows, table, key, how="left", **options):
@@ -101,7 +109,8 @@ def test_no_task_of_a_lookup_gets_the_whole_hot_key(log, unaided, monkeypatch, t
 def test_candidates_cross_two_shuffles_before_their_lists_are_cut(log, unaided):
     candidates = materialize(log.selectExpr("user_id", "item_id", "double(seq) AS retrieval_score"))
     ranker = Ranker(features.RANKER_FEATURES, [[Node(value=1.0)]])
-    lists = serving.top_k_lists(score_candidates(features.ranking_dataset(candidates, log, log), ranker))
+    dataset = features.ranking_dataset(candidates, log, log)
+    lists = serving.top_k_lists(score_candidates(dataset, ranker))
     # The plan is printed depth first, and the candidates are the leftmost input of every join.
     on_the_way = executed_plan(lists).partition("10, Partial")[2].partition("FileScan")[0]
     assert on_the_way.count("Exchange") == 2

@@ -46,7 +46,7 @@ def test_one_cart_in_four_against_three_in_four(spark):
 
 def test_sessions_needed_and_bounces(spark):
     rows = [("control", 1000, 100, 400), ("treatment", 25_000, 0, 10_150)]
-    arms = spark.createDataFrame(rows, ["arm", "session_count", "cart_sessions", "bounced_sessions"])
+    arms = spark.createDataFrame(rows, "arm session_count cart_sessions bounced_sessions".split())
     # From 10% to 20%: (1.96 * sqrt(2 * .15 * .85) + 0.8416 * sqrt(.09 + .16))^2 / .1^2 = 198.96.
     assert set(tuples(experiments.experiment_power(arms, lift=1.0), "sessions_needed")) == {(199,)}
     powered = tuples(experiments.experiment_power(arms), "arm", "is_powered")
@@ -67,7 +67,8 @@ def test_only_four_slow_windows_in_a_row_abort(spark):
 
 def test_two_failing_minutes_in_a_row_trip_the_breaker(spark):
     statuses = {0: 500, 1: 404, 2: 503, 3: 500, 4: 599, 6: 500}
-    trips = guardrails.circuit_breaker_trips(impressions(spark, [(*s, 1.0) for s in statuses.items()]))
+    served = impressions(spark, [(minute, status, 1.0) for minute, status in statuses.items()])
+    trips = guardrails.circuit_breaker_trips(served)
     times = map(minutes, ("period_start", "tripped_at", "period_end"))
     assert tuples(trips, *times, "error_count") == [(2, 4, 5, 3)]
 
@@ -99,7 +100,8 @@ def test_candidates_get_their_users_last_session_or_zeros(spark):
 
 
 def test_history_ends_strictly_before_each_moment_across_stretches(spark):
-    history = spark.createDataFrame([(1, -3, 1, 5), (1, 10, 2, 9), (1, 10, 4, 7)], "key time n top".split())
+    rows = [(1, -3, 1, 5), (1, 10, 2, 9), (1, 10, 4, 7)]
+    history = spark.createDataFrame(rows, ["key", "time", "n", "top"])
     moments = spark.createDataFrame([(1, -3), (1, 10), (1, 11), (1, 95), (2, 95)], ["key", "time"])
     assert tuples(totals_before(moments, history, "key", ["n"], ["top"], period=10)) == [
         (1, -3, 0, None),
@@ -111,11 +113,12 @@ def test_history_ends_strictly_before_each_moment_across_stretches(spark):
 
 
 @pytest.mark.parametrize(("small_frontier", "rounds"), [(1000, 2), (0, 9)])
-def test_a_chain_peels_off_its_cycle_in_one_round_if_followed(spark, monkeypatch, small_frontier, rounds):
+def test_a_followed_chain_peels_off_in_one_round(spark, monkeypatch, small_frontier, rounds):
     cycle = [(0, 0), (0, 100), (100, 0), (100, 100)]
     chain = [(user, user - step) for user in range(1, 5) for step in (0, 1)]
     passes, surpluses = [], support._surpluses
     monkeypatch.setattr(support, "SMALL_FRONTIER", small_frontier)
     monkeypatch.setattr(support, "_surpluses", lambda *given: passes.append(1) or surpluses(*given))
-    core = support.min_support_core(events(spark, [(*pair, 0, "view") for pair in cycle + chain]), 2, 2)
+    log = events(spark, [(*pair, 0, "view") for pair in cycle + chain])
+    core = support.min_support_core(log, min_user=2, min_item=2)
     assert tuples(core, "user_id", "item_id") == cycle and len(passes) == rounds
