@@ -100,7 +100,9 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
         (F.col("bin").cast("long") * n_shards + F.col("shard")).alias("sequence_id"),
         (so_far - F.col("length")).alias("offset"),
     )
-    return stored.join(materialize(placed), "item").select("row.*", "sequence_id", "offset")
+    # The places grow with the corpus, so they are never broadcast; hashing spares sorting the ids.
+    joined = stored.join(materialize(placed).hint("shuffle_hash"), "item")
+    return joined.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
