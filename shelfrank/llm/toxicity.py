@@ -33,13 +33,15 @@ _TERM_COUNTS = "STRUCT<terms ARRAY<INT>, counts ARRAY<INT>>"
 class ToxicitySettings:
     """The model holds at most ``max_examples`` labelled texts and ``max_terms`` terms.
 
-    A term needs a G statistic of ``min_association`` with the label; 15.1 is p < 0.0001, and 0
-    admits every word. Examples are drawn until the index has ``max_postings`` entries, which is
-    what bounds the broadcast.
+    A term needs a G statistic of ``min_association`` with the label; 15.1 is p < 0.0001. With many
+    examples even common words reach that, so one class must also use it ``min_ratio`` times as
+    often as the other. 0 and 1 admit every word. Examples are drawn until the index has about
+    ``max_postings`` entries, which is what bounds the broadcast.
     """
 
     neighbours: int = 32
     min_association: float = 15.1
+    min_ratio: float = 3.0
     max_terms: int = 50_000
     max_examples: int = 50_000
     max_postings: int = 4_000_000
@@ -164,7 +166,8 @@ def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Table:
     )
     users = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     toxic, clean, least = F.col("toxic"), F.col("clean"), settings.min_association
-    tested = users.select(
+    shares = toxic * n_clean, clean * n_toxic
+    tested = users.where(F.greatest(*shares) >= settings.min_ratio * F.least(*shares)).select(
         "term",
         _g_statistic(toxic, clean, n_toxic, n_clean).alias("association"),
         (_g_statistic(toxic - 1, clean, n_toxic - 1, n_clean) >= least).alias("without_a_toxic"),

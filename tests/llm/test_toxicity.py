@@ -49,7 +49,7 @@ def test_the_search_is_exact_and_skips_blocks(indexed, k):
 def test_evidence_holds_the_true_cosines_with_frequencies_from_all_documents(spark):
     texts = [prose(number, 30) for number in range(40)]
     docs, known = documents(spark, enumerate(texts)), [(n, None, n % 2) for n in range(25)]
-    settings = ToxicitySettings(neighbours=3, min_association=0)
+    settings = ToxicitySettings(neighbours=3, min_association=0, min_ratio=1)
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, known), settings))
 
     vocabulary = {word for text in texts[:25] for word in text.split()}
@@ -91,6 +91,12 @@ def test_odd_rows_score_low_without_evidence(spark, model):
     assert all(0 <= row.score < 0.1 and row.evidence == [] and row.col == "mine" for row in found)
 
 
+def test_a_common_word_with_a_slight_but_significant_lean_is_no_term(spark):
+    rows = [(n, f"the w{n}" if n % 20 < 16 or n % 2 else f"w{n}") for n in range(2000)]
+    docs, known = documents(spark, rows), labels(spark, [(n, None, n % 2) for n in range(2000)])
+    assert len(fit_toxicity_model(docs, known).vocabulary.hashes) == 0
+
+
 def test_nothing_to_learn_from_gives_one_half(spark):
     empty = documents(spark, [])
     ignorant = fit_toxicity_model(empty, labels(spark, []))
