@@ -62,7 +62,8 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     """
     top_down = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
     runs_to_cut = later_runs(docs, length).groupBy("document").agg(top_down.alias("runs"))
-    joined = lookup(keyed_rows(docs), materialize(runs_to_cut), "document")
+    # The runs grow with the corpus, so they are never broadcast; hashing spares sorting the texts.
+    joined = lookup(keyed_rows(docs), materialize(runs_to_cut).hint("shuffle_hash"), "document")
     affected_text = F.when(F.col("runs").isNotNull(), F.col("row.text"))
     cut = joined.select("row", F.inline(F.array(F.arrow_udf(_cut, _CUT)(affected_text, "runs"))))
     removed = F.expr("aggregate(removed_runs, 0L, (n, r) -> n + r.last_line - r.first_line + 1)")
