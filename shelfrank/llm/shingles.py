@@ -73,10 +73,10 @@ def shared_tokens(docs: DataFrame, width: int, postings: int) -> DataFrame:
         docs.select("text")
         .mapInArrow(census.deal, "bucket INT, shingles BINARY, set_keys BINARY")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(census.count, "set_key BIGINT, tokens ARRAY<BIGINT>")
+        .mapInArrow(census.count, "set_key BIGINT, token BIGINT")
         .repartition("set_key")
         .groupBy("set_key")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
 
 
@@ -127,7 +127,7 @@ class _Census:
             )
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From the postings of one bucket, each set's tokens."""
+        """From the postings of one bucket, the token of each shingle that a set shares."""
         blocks = [block for batch in batches for block in batch.to_pylist()]
         shingles, set_keys = (
             np.frombuffer(b"".join(block.pop(name) for block in blocks), np.uint64)
@@ -147,9 +147,8 @@ class _Census:
         holders[hot >= 0] = self.hot_holders[hot[hot >= 0]]
 
         tokens = np.log2(holders).astype(np.uint64) << HASH_BITS | shingles >> (64 - HASH_BITS)
-        sets = runs(set_keys[holders > 1].view(np.int64))
-        tokens = sets.holding(tokens[holders > 1].view(np.int64))
-        yield pa.record_batch({"set_key": sets.values[sets.starts], "tokens": tokens.to_arrow()})
+        held = pa.record_batch({"set_key": set_keys.view(np.int64), "token": tokens.view(np.int64)})
+        yield held.filter(holders > 1)
 
     def _postings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Shingle and set key of every posting; copies among these texts post only once."""
