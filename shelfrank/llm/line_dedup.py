@@ -1,6 +1,6 @@
 """Deleting later repeats of runs of lines, found by winnowing over line hashes.
 
-A window is the shortest run worth deleting that starts at a line. Each window selects its least
+A window is the shortest run worth deleting that starts or ends at a line. Each selects its least
 line hash as a fingerprint, so every such run that occurs twice has a fingerprint at the same place
 in both. Positions are joined on their fingerprints, which rules out most of the corpus. Each match
 is then extended both ways, to the ends of the windows that selected it, and compared with the
@@ -98,20 +98,17 @@ def later_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
 def _winnow(texts: pa.Array, length: RunLength) -> pa.Array:
     """Each text's selected positions, with the lines that a match there can be extended over."""
     hashes, numbers, word_counts = _worded_lines(texts)
-    values, everywhere = hashes.values, np.arange(len(hashes.values))
-    words_before = np.concatenate([[0], np.cumsum(word_counts)])
-    enough_words = np.searchsorted(words_before, words_before[:-1] + length.min_words)
-    ends = np.minimum(everywhere + length.min_lines, enough_words)
-    starts = np.flatnonzero(ends <= hashes.offsets[1:].repeat(hashes.sizes))
-    ends = ends[starts]
-
+    values, (starts, ends) = hashes.values, _windows(hashes, word_counts, length)
     chosen = starts
     for step in range(1, (ends - starts).max(initial=0)):
         rival = np.minimum(starts + step, ends - 1)
         chosen = np.where(values[rival] <= values[chosen], rival, chosen)
+    order = np.argsort(chosen, kind="stable")
+    chosen, starts, ends = chosen[order], starts[order], ends[order]
 
     windows = runs(chosen)
-    first, last = starts[windows.starts], ends[windows.offsets[1:] - 1]
+    first = windows.holding(starts).reduce(np.minimum)
+    last = windows.holding(ends).reduce(np.maximum)
     extensions = as_struct(
         start=(starts - first.repeat(windows.sizes)).astype(np.int32),
         size=(ends - starts).astype(np.int32),
@@ -127,6 +124,19 @@ def _winnow(texts: pa.Array, length: RunLength) -> pa.Array:
     return fingerprints.holding(positions).to_arrow()
 
 
+def _windows(hashes: Ragged, word_counts: np.ndarray, length: RunLength) -> np.ndarray:
+    """Starts and ends of the shortest long enough runs that start, or end, with each line."""
+    line, words_through = np.arange(len(word_counts)), np.cumsum(word_counts)
+    words_before = words_through - word_counts
+    last = np.searchsorted(words_through, words_before + length.min_words)
+    first = np.searchsorted(words_before, words_through - length.min_words, "right") - 1
+    starts = np.append(line, np.maximum(first, line - length.min_lines + 1))
+    ends = np.append(np.minimum(last, line + length.min_lines - 1), line) + 1
+    texts = np.tile(hashes.owners, 2)
+    within_text = (starts >= hashes.offsets[texts]) & (ends <= hashes.offsets[texts + 1])
+    return np.unique([starts[within_text], ends[within_text]], axis=1)
+
+
 def _worded_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """Of each line with a word: its hash without outer blanks, its number and its word count."""
     content = utf8_bytes(texts)
