@@ -106,7 +106,7 @@ def test_nothing_to_learn_from_gives_one_half(spark):
 
 def test_the_labelled_sample_is_bounded_repeatable_and_free_of_copies(spark):
     docs = documents(spark, [(n, prose(min(n, 400), 5)) for n in range(500)])
-    known = labels(spark, [(n, n % 2) for n in range(500)])
+    known = labels(spark, [(n, min(n, 400) % 2) for n in range(500)])
     sample = in_order(labelled_texts(docs, known, "quality", 50).collect())
     assert 30 < len(sample) == len({row[1] for row in sample}) < 50
     assert in_order(labelled_texts(docs.repartition(3), known, "quality", 50).collect()) == sample
