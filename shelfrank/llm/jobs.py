@@ -38,7 +38,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
