@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -47,7 +49,9 @@ def with_fixed_plans(spark: SparkSession) -> SparkSession:
     """
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # A core setting that was given to a running session can't be copied; the context's holds.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     sibling.conf.set("spark.sql.adaptive.enabled", "false")
     return sibling
 
