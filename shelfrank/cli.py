@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from pathlib import Path
 
 import yaml
@@ -16,6 +17,7 @@ from shelfrank.plans.ingest import store_event_lines, store_item_properties
 from shelfrank.plans.jobs import all_jobs
 from shelfrank.plans.responses import answer_requests
 from shelfrank.plans.serving_store import ServingStore
+from shelfrank.plans.shop import reusing
 from shelfrank.session import build_session
 from shelfrank.settings import Outputs, parse_config
 from shelfrank.sources.event_csv import read_event_lines
@@ -48,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the result and whatever else the job stores")
+    run.add_argument("--reuse", help="folder with stored train and test events, to skip cleaning")
     run.add_argument(
         "--set", nargs=2, action="append", default=[], metavar=("NAME", "YAML"), help="a job option"
     )
@@ -94,7 +97,9 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} takes these options: {', '.join(known) or 'none'}.")
     if "output_dir" in known:
         options.setdefault("output_dir", arguments.output)
-    result = job(_session(arguments), arguments.data, **options)
+    spark = _session(arguments)
+    with reusing(spark, arguments.reuse) if arguments.reuse else nullcontext():
+        result = job(spark, arguments.data, **options)
     if arguments.output:
         result = stage_table(result, f"{arguments.output}/results/{arguments.job}")
     result.show()

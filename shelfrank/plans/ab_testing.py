@@ -42,7 +42,7 @@ def bounce_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalog each arm shows, and flag a fall in long-tail exposure."""
     shop = Shop(spark, data_dir)
-    return experiments.catalog_coverage(shop.table("impressions"), head_items(shop.split.train))
+    return experiments.catalog_coverage(shop.table("impressions"), head_items(shop.train))
 
 
 def _outcomes(shop: Shop) -> DataFrame:

@@ -30,20 +30,20 @@ def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save maps between 64-bit user and item ids and dense indices."""
-    maps = encoding.encode_ids(Shop(spark, data_dir).split.train)
+    maps = encoding.encode_ids(Shop(spark, data_dir).train)
     return stage_table(maps, f"{outputs_for(spark, output_dir).models}/id_maps")
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse user-by-item matrix of summed event weights on dense indices."""
-    return encoding.interaction_matrix(Shop(spark, data_dir).split.train)
+    return encoding.interaction_matrix(Shop(spark, data_dir).train)
 
 
 def fit_factor_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn and save 64 latent factors for every train user and item."""
-    interactions = encoding.interaction_weights(Shop(spark, data_dir).split.train)
+    interactions = encoding.interaction_weights(Shop(spark, data_dir).train)
     model, _ = fit_factors(interactions, RetrievalSettings())
     saved = model.save(outputs_for(spark, output_dir).models)
     users = saved.users.selectExpr("'user' AS kind", "user_id AS entity_id", "factors")
@@ -56,7 +56,7 @@ def refit_stored_factors(
     """Retrain from the stored item vectors on the current train events, and trace the loss."""
     shop = Shop(spark, data_dir)
     model, losses = fit_factors(
-        encoding.interaction_weights(shop.split.train),
+        encoding.interaction_weights(shop.train),
         RetrievalSettings(),
         initial_items=shop.table("item_factors"),
         precision="float64",
@@ -67,8 +67,8 @@ def refit_stored_factors(
 
 def train_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the popularity list and the factor model, and retrieve 100 items per test user."""
-    split, out = Shop(spark, data_dir).split, outputs_for(spark, output_dir)
-    return stages.train_retrieval(split.train, split.test, out, RetrievalSettings())
+    shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
+    return stages.train_retrieval(shop.train, shop.test, out, RetrievalSettings())
 
 
 def train_unseen_retrieval(

@@ -21,8 +21,8 @@ def build_ranking_dataset(
     shop = Shop(spark, data_dir)
     return stages.build_ranking_dataset(
         shop.table("candidate_pool", spread=True),
-        shop.split.train,
-        shop.split.test,
+        shop.train,
+        shop.test,
         shop.properties,
         outputs_for(spark, output_dir),
     )
@@ -30,13 +30,13 @@ def build_ranking_dataset(
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the activity and recency of every train user."""
-    return features.user_features(Shop(spark, data_dir).split.train)
+    return features.user_features(Shop(spark, data_dir).train)
 
 
 def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the popularity, conversion, recency and category of every train item."""
     shop = Shop(spark, data_dir)
-    return features.item_features(shop.split.train, shop.properties)
+    return features.item_features(shop.train, shop.properties)
 
 
 def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def item_engagement_rates(
 
 def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's relevant items of the test period, with the strongest signal for each."""
-    return labels.ground_truth(Shop(spark, data_dir).split.test)
+    return labels.ground_truth(Shop(spark, data_dir).test)
 
 
 def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +87,12 @@ def ranking_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every user with train events or candidates to a segment and an activity band."""
     shop = Shop(spark, data_dir)
-    return popularity.user_segments(shop.split.train, shop.table("candidate_pool"))
+    return popularity.user_segments(shop.train, shop.table("candidate_pool"))
 
 
 def head_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the catalog into its most active fifth and the long tail."""
-    return popularity.head_items(Shop(spark, data_dir).split.train)
+    return popularity.head_items(Shop(spark, data_dir).train)
 
 
 def session_signals(spark: SparkSession, data_dir: str) -> DataFrame:

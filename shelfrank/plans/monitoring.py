@@ -18,14 +18,14 @@ def score_drift_check(
     """Check whether the stored ranker's scores shift between earlier and later test users."""
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
     pool = shop.table("candidate_pool")
-    return stages.score_drift_check(shop.scored, pool, shop.split.test, out, drift.BUCKETS)
+    return stages.score_drift_check(shop.scored, pool, shop.test, out, drift.BUCKETS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which features shift between earlier and later test users, to explain score drift."""
     shop = Shop(spark, data_dir)
     pool = shop.table("candidate_pool")
-    windows = drift.drift_windows(shop.dataset, shop.split.test, RANKER_FEATURES, pool)
+    windows = drift.drift_windows(shop.dataset, shop.test, RANKER_FEATURES, pool)
     return drift.drift_report(windows, RANKER_FEATURES)
 
 

@@ -41,4 +41,4 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each category's funnel from views to cart adds to purchases in the train period."""
     shop = Shop(spark, data_dir)
-    return features.category_funnel(shop.split.train, shop.properties)
+    return features.category_funnel(shop.train, shop.properties)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.scratch import materialize
 from shelfrank.operators import diagnostics, evaluation, popularity
 from shelfrank.plans import stages
 from shelfrank.plans.shop import Shop, outputs_for
@@ -27,7 +26,7 @@ def retrieval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the quality and head exposure of each user's top ten in retrieval order."""
     shop = Shop(spark, data_dir)
-    pool, head = shop.table("candidate_pool"), popularity.head_items(shop.split.train)
+    pool, head = shop.table("candidate_pool"), popularity.head_items(shop.train)
     return evaluation.user_metrics(pool, "retrieval_score", shop.truth, head)
 
 
@@ -46,15 +45,14 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Compare popularity, retrieval order and the stored ranker, overall and by activity band."""
     shop = Shop(spark, data_dir)
     hits = evaluation.model_hits(shop.scored, shop.truth, shop.popular)
-    table = evaluation.compare_models(hits, popularity.user_segments(shop.split.train))
+    table = evaluation.compare_models(hits, popularity.user_segments(shop.train))
     return write_report(table, f"{outputs_for(spark, output_dir).reports}/model_comparison")
 
 
 def segment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the stored ranker's quality and head exposure for cold, warm and all users."""
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
-    split = shop.split
-    return stages.segment_report(shop.scored, split.train, split.test, out, EvaluationSettings())
+    return stages.segment_report(shop.scored, shop.train, shop.test, out, EvaluationSettings())
 
 
 def missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +66,5 @@ def error_analysis_report(
 ) -> DataFrame:
     """Sum up the relevant items that the stored ranker buried, and what drives its scores."""
     shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
-    dataset = materialize(shop.dataset)
+    dataset = shop.stored_dataset
     return stages.error_analysis_report(dataset, shop.ranker, out, EvaluationSettings().top_k)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.scratch import temporary_folder
+from shelfrank.core import files
+from shelfrank.core.scratch import materialize, temporary_folder
 from shelfrank.models.trees import Ranker, score_candidates
 from shelfrank.operators.cleaning import TimeSplit, chronological_split, normalize_events
 from shelfrank.operators.features import RANKER_FEATURES, ranking_dataset
@@ -18,6 +22,31 @@ from shelfrank.settings import CleaningSettings, Outputs
 from shelfrank.sources.schemas import ITEM_PROPERTIES, TRAINED_NODES
 from shelfrank.sources.tables import read_optional, read_table, table_path
 
+_PERIODS = ("train_events", "test_events")
+_DATASET = "ranking_dataset"
+
+_reused: ContextVar[dict[str, DataFrame] | None] = ContextVar("reused", default=None)
+
+
+@contextmanager
+def reusing(spark: SparkSession, tables_dir: str) -> Iterator[None]:
+    """Let the jobs called inside read stored tables instead of cleaning the raw log again.
+
+    ``tables_dir`` holds the ``train_events`` and ``test_events`` of ``clean_and_split``, and may
+    hold the ``ranking_dataset`` of ``build_ranking_dataset``. The caller vouches that they were
+    made from the jobs' data. A missing period or a half-written table is an error.
+    """
+    optional = [_DATASET] if files.exists(spark, f"{tables_dir}/{_DATASET}") else []
+    paths = {name: f"{tables_dir}/{name}" for name in (*_PERIODS, *optional)}
+    for path in paths.values():
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            raise FileNotFoundError(f"There is no completely written table at {path}.")
+    token = _reused.set({name: spark.read.parquet(path) for name, path in paths.items()})
+    try:
+        yield
+    finally:
+        _reused.reset(token)
+
 
 def outputs_for(spark: SparkSession, output_dir: str | None) -> Outputs:
     """Where a job writes: under ``output_dir``, or else in a folder that lasts for this run."""
@@ -30,6 +59,7 @@ class Shop:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._stored = _reused.get() or {}
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """An input table as it was delivered."""
@@ -51,26 +81,43 @@ class Shop:
         """The cleaned log with its train and test periods."""
         return chronological_split(self.events, CleaningSettings())
 
+    @property
+    def train(self) -> DataFrame:
+        """The clean events of the train period."""
+        return self._stored["train_events"] if self._stored else self.split.train
+
+    @property
+    def test(self) -> DataFrame:
+        """The clean events of the test period, of users who have train events."""
+        return self._stored["test_events"] if self._stored else self.split.test
+
     @property
     def truth(self) -> DataFrame:
         """The user-item pairs of the test period."""
-        return relevant_pairs(self.split.test)
+        return relevant_pairs(self.test)
 
     @property
     def popular(self) -> DataFrame:
         """The popularity list of the train period."""
-        return popular_items(self.split.train)
+        return popular_items(self.train)
 
     @property
     def dataset(self) -> DataFrame:
         """The candidate pool with labels and the ranker's features."""
+        if _DATASET in self._stored:
+            return self._stored[_DATASET]
         candidates = self.table("candidate_pool", spread=True)
-        return ranking_dataset(candidates, self.split.train, self.split.test, self.properties)
+        return ranking_dataset(candidates, self.train, self.test, self.properties)
+
+    @cached_property
+    def stored_dataset(self) -> DataFrame:
+        """The dataset as a table, for jobs that read it many times."""
+        return self.dataset if _DATASET in self._stored else materialize(self.dataset)
 
     @property
     def session_dataset(self) -> DataFrame:
         """The dataset with the signals of each user's last train session."""
-        return attach_session_signals(self.dataset, self.split.train, self.table("candidate_pool"))
+        return attach_session_signals(self.dataset, self.train, self.table("candidate_pool"))
 
     @property
     def factors(self) -> tuple[DataFrame, DataFrame]:
