@@ -1,17 +1,25 @@
-"""A quality classifier made of two Zstandard dictionaries.
+"""A quality classifier made of Zstandard dictionaries.
 
 One dictionary is built from good text and one from bad. A text that is like the good examples
 compresses better with theirs. The difference of the two sizes, divided by their sum, is calibrated
 on labelled texts that neither dictionary has seen. A text that merely repeats itself needs neither
 dictionary, so the calibration also sees how far the text shrank at all.
+
+A long text would soon serve as its own dictionary, and its difference would fade with its length.
+So texts are compressed in short independent blocks, from the first byte to the last.
+
+Bad examples are scarce, so none is spent on one purpose alone. Each fold of the labelled texts is
+measured by a pair of dictionaries built from the other folds, and new texts by the mean of all.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,61 +27,85 @@ from pyspark.sql import functions as F
 from shelfrank.core.arrays import as_lists, flat
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import annotate, over_texts, uniform
-from shelfrank.llm.ragged import as_struct
+from shelfrank.llm.ragged import Ragged, as_struct
 from shelfrank.llm.training import Calibration, draw, fetch_examples, labelled_texts
 
-BLOCK_BYTES = 2048
-# One labelled text in this many is set aside for calibration.
-CALIBRATION_FOLDS = 3
+BLOCK_BYTES = 256
 # Added to both sizes of a ratio, so that a frame's header doesn't decide that of a tiny text.
 _PADDING = 16
 
 
 @dataclass(frozen=True)
 class CompressionSettings:
-    """Training uses at most ``max_examples`` labelled texts, and ``training_bytes`` per class."""
+    """Training uses at most ``max_examples`` labelled texts, and ``training_bytes`` per class.
+
+    About ``bytes_per_text`` are drawn from all over a longer text, so that none fills a dictionary.
+    """
 
     max_examples: int = 20_000
     training_bytes: int = 8 << 20
+    bytes_per_text: int = 2048
     dictionary_bytes: int = 64 << 10
     level: int = 3
+    folds: int = 3
+
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("Calibrating on unseen texts takes at least two folds.")
 
 
 @dataclass
-class CompressionModel:
-    """The two dictionaries, and how the difference between them becomes a probability."""
+class DictionaryPair:
+    """A dictionary of bad text and one of good text."""
 
     bad: bytes
     good: bytes
     level: int
-    calibration: Calibration = Calibration()
 
-    def __post_init__(self) -> None:
-        self._compressors = []
+    @classmethod
+    def train(
+        cls, bad: list[bytes], good: list[bytes], settings: CompressionSettings
+    ) -> DictionaryPair:
+        """A larger dictionary compresses any text better, so the scarcer class sets both sizes."""
+        size = min(settings.dictionary_bytes, *(sum(map(len, part)) // 4 for part in (bad, good)))
+        dictionaries = (_dictionary(blocks, size, settings.level) for blocks in (bad, good))
+        return cls(*dictionaries, settings.level)
 
     def __reduce__(self) -> tuple:
-        return CompressionModel, (self.bad, self.good, self.level, self.calibration)
+        return DictionaryPair, (self.bad, self.good, self.level)
 
     def measure(self, texts: pa.Array) -> np.ndarray:
         """Per text: how much better the good dictionary does, from -1 to 1, and its log ratio."""
-        self._compressors = self._compressors or [*map(self._compressor, (self.bad, self.good))]
         contents = texts.cast(pa.large_binary()).to_pylist()
-        with_bad, with_good = (
-            np.array([len(compressor.compress(content)) for content in contents])
-            for compressor in self._compressors
-        )
+        starts = [range(0, len(content) or 1, BLOCK_BYTES) for content in contents]
+        blocks = [c[at : at + BLOCK_BYTES] for c, cuts in zip(contents, starts) for at in cuts]
+
+        def sizes(compressor: zstandard.ZstdCompressor) -> np.ndarray:
+            compressed = np.fromiter(map(len, map(compressor.compress, blocks)), np.int64)
+            return Ragged.of_sizes(compressed, [*map(len, starts)]).reduce()
+
+        with_bad, with_good = map(sizes, self._compressors)
         ratios = (with_good + _PADDING) / (np.array([*map(len, contents)]) + _PADDING)
         return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(ratios)])
 
+    @cached_property
+    def _compressors(self) -> list[zstandard.ZstdCompressor]:
+        loaded = (zstandard.ZstdCompressionDict(d) if d else None for d in (self.bad, self.good))
+        return [zstandard.ZstdCompressor(self.level, d, write_dict_id=False) for d in loaded]
+
+
+@dataclass(frozen=True)
+class CompressionModel:
+    """Each fold's dictionaries, and how the difference between them becomes a probability."""
+
+    pairs: tuple[DictionaryPair, ...]
+    calibration: Calibration
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good, and its margin."""
-        margins, log_ratios = self.measure(texts).T
+        margins, log_ratios = np.mean([pair.measure(texts) for pair in self.pairs], axis=0).T
         return as_struct(score=self.calibration.probability(margins, log_ratios), margin=margins)
 
-    def _compressor(self, dictionary: bytes) -> zstandard.ZstdCompressor:
-        content = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        return zstandard.ZstdCompressor(self.level, content, write_dict_id=False)
-
 
 def fit_compression_model(
     docs: DataFrame, labels: DataFrame, settings: CompressionSettings = CompressionSettings()
@@ -82,21 +114,23 @@ def fit_compression_model(
 
     Null labels are ignored. With only one class, or none, every text gets the smoothed base rate.
     """
-    sample = materialize(labelled_texts(docs, labels, "quality", settings.max_examples))
-    set_aside = F.pmod("text_hash", F.lit(CALIBRATION_FOLDS)) == 0
-    bad, good = (
-        _blocks(sample.where(~set_aside & (F.col("label") == label)), settings) for label in (0, 1)
-    )
-    # A larger dictionary compresses any text better, so the scarcer class sets the size of both.
-    size = min(settings.dictionary_bytes, *(sum(map(len, blocks)) // 4 for blocks in (bad, good)))
-    dictionaries = (_dictionary(blocks, size, settings.level) for blocks in (bad, good))
-    model = CompressionModel(*dictionaries, settings.level)
+    sample = labelled_texts(docs, labels, "quality", settings.max_examples)
+    sample = materialize(sample.withColumn("fold", F.pmod("text_hash", F.lit(settings.folds))))
+    classes = [_blocks(sample.where(F.col("label") == label), settings) for label in (0, 1)]
 
-    measures = over_texts(lambda texts: as_lists(model.measure(texts)), "ARRAY<DOUBLE>")
-    examples = fetch_examples(sample.where(set_aside), measures, settings.max_examples)
+    def without(fold: int) -> DictionaryPair:
+        bad, good = (c.filter(pc.field("fold") != fold)["block"].to_pylist() for c in classes)
+        return DictionaryPair.train(bad, good, settings)
+
+    pairs = tuple(map(without, range(settings.folds)))
+    by_all = over_texts(
+        lambda texts: as_lists(np.hstack([pair.measure(texts) for pair in pairs])), "ARRAY<DOUBLE>"
+    )
+    unseen = F.slice(by_all, (2 * F.col("fold") + 1).cast("int"), 2)
+    examples = fetch_examples(sample, unseen, settings.max_examples)
     margins, log_ratios = flat(examples["features"]).reshape(-1, 2).T
     calibration = Calibration.fit(np.asarray(examples["label"]), margins, log_ratios)
-    return replace(model, calibration=calibration)
+    return CompressionModel(pairs, calibration)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
@@ -108,16 +142,18 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     return annotate(docs, model.predict, "score DOUBLE, margin DOUBLE")
 
 
-def _blocks(texts: DataFrame, settings: CompressionSettings) -> list[bytes]:
-    """A uniform draw from all blocks of these texts, so long texts can't flood the memory."""
-    content = texts.where(F.col("text") != "").select("text_hash", F.col("text").cast("binary"))
+def _blocks(texts: DataFrame, settings: CompressionSettings) -> pa.Table:
+    """A bounded draw of ``block``s from these texts, each with its text's ``fold``."""
+    content = texts.where(F.col("text") != "").withColumn("text", F.col("text").cast("binary"))
     starts = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(BLOCK_BYTES))).alias("start")
-    blocks = content.select("*", starts).select(
+    is_offered = uniform("start", "text_hash") * F.length("text") < settings.bytes_per_text
+    offered = content.select("*", starts).where(is_offered)
+    blocks = offered.select(
+        "fold",
         uniform("text_hash", "start").alias("lot"),
         F.substring("text", F.col("start"), F.lit(BLOCK_BYTES)).alias("block"),
     )
-    drawn = draw(blocks, F.col("lot"), settings.training_bytes // BLOCK_BYTES)
-    return drawn.toArrow()["block"].to_pylist()
+    return draw(blocks, F.col("lot"), settings.training_bytes // BLOCK_BYTES).toArrow()
 
 
 def _dictionary(blocks: list[bytes], size: int, level: int) -> bytes:

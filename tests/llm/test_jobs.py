@@ -52,8 +52,9 @@ def test_held_out_toxicity(spark, medium_shop):
 
 
 def test_held_out_quality(spark, medium_shop, large_shop):
-    scores = held_out_rows(jobs.compression_quality_scores(spark, large_shop), large_shop, "labels")
-    assert (scores.predicted == scores.quality).mean() > 0.95
+    for folder in (medium_shop, large_shop):
+        scores = held_out_rows(jobs.compression_quality_scores(spark, folder), folder, "labels")
+        assert (scores.predicted == scores.quality).mean() > 0.95
     verdicts = held_out_rows(jobs.quality_verdicts(spark, medium_shop), medium_shop, "labels")
     assert (verdicts.kept == ((verdicts.quality == 1) & ~verdicts.base_failed)).mean() > 0.98
 

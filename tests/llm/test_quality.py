@@ -100,6 +100,18 @@ def test_dictionaries_tell_junk_from_prose(spark, training, unseen):
     assert len({(row.score, row.margin) for row in odd if not row.text}) == 1 and odd[0].margin == 0
 
 
+def test_the_margin_does_not_fade_with_length_and_reads_to_the_end(spark, training):
+    def junk(words: int) -> str:
+        return prose(1000, words).replace(" ", "### ")
+
+    clean = prose(1001, 20_000)
+    docs = documents(spark, enumerate([junk(200), junk(20_000), clean, clean + junk(5000)]))
+    scored = score_quality(docs, fit_compression_model(*training)).orderBy("doc_id")
+    short, long, good, spoilt = (row.margin for row in scored.collect())
+    assert long == pytest.approx(short, rel=0.25)
+    assert long < 0 < good and long < spoilt < good
+
+
 @pytest.mark.parametrize(("count", "score"), [(0, 0.5), (12, 0.6)])
 def test_too_little_to_train_dictionaries_gives_the_base_rate(spark, count, score):
     docs = documents(spark, [(n, prose(n, 3)) for n in range(count)])
