@@ -20,6 +20,7 @@ from shelfrank.llm.ragged import Ragged, as_struct, ranges, run_starts
 from shelfrank.llm.texts import code_points
 
 FINGERPRINT = "STRUCT<hashes ARRAY<BIGINT>, positions ARRAY<INT>>"
+_MATCHES = "ARRAY<STRUCT<position INT, other_position INT>>"
 _LOW_HALF = np.uint64(2**32 - 1)
 # Each code point becomes several 64-bit numbers here, so fewer of them fit the cache.
 _SLICE_BYTES = 1 << 15
@@ -77,14 +78,12 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def matching_positions(first: Column, second: Column) -> Column:
-    """Where two fingerprint columns agree: each ``position`` and its first ``other_position``."""
+    """Where two fingerprint columns agree: each ``position`` and its first ``other_position``.
 
-    def locate(gram: Column, index: Column) -> Column:
-        other = F.get(second["positions"], F.array_position(second["hashes"], gram).cast("int") - 1)
-        return F.struct(first["positions"][index].alias("position"), other.alias("other_position"))
-
-    located = F.transform(first["hashes"], locate)
-    return F.filter(located, lambda match: match["other_position"].isNotNull())
+    Hashes are matched by sorting, so two very long texts cost n log n. A null fingerprint is empty.
+    """
+    parts = (side[name] for side in (first, second) for name in ("hashes", "positions"))
+    return F.arrow_udf(_match, _MATCHES)(*parts)
 
 
 def window_minima(hashes: Ragged, window: int) -> np.ndarray:
@@ -103,3 +102,17 @@ def window_minima(hashes: Ragged, window: int) -> np.ndarray:
     of_short_rows = hashes.holding(keys).take((sizes > 0) & (sizes < window)).reduce(np.minimum)
     chosen = np.concatenate([of_windows[run_starts(of_windows)], of_short_rows])
     return np.sort(~chosen & _LOW_HALF).astype(np.int64)
+
+
+def _match(*columns: pa.Array) -> pa.Array:
+    own, positions, other, other_positions = map(Ragged.from_arrow, columns)
+    # The sort is stable, so among a row's equal hashes the other text's earliest comes first.
+    rows, hashes = np.append(other.owners, own.owners), np.append(other.values, own.values)
+    order = np.lexsort((hashes, rows))
+    leads = run_starts(hashes[order]) | run_starts(rows[order])
+    earliest = np.empty_like(order)
+    earliest[order] = order[leads][np.cumsum(leads) - 1]
+    partners = earliest[len(other.values) :]
+    found = partners < len(other.values)
+    matched, there = positions.where(found), other_positions.values[partners[found]]
+    return matched.holding(as_struct(position=matched.values, other_position=there)).to_arrow()

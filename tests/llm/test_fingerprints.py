@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.llm.fingerprints import (
+    FINGERPRINT,
     Winnowing,
     fingerprint_documents,
     likeness,
@@ -57,6 +58,18 @@ def test_a_passage_of_the_guaranteed_length_is_always_located(spark):
         assert all(a[here:][: winnowing.k] == b[there:][: winnowing.k] for here, there in found)
 
 
+def test_matches_name_the_first_equal_hash_also_in_very_long_and_empty_texts(spark):
+    long = prose(0, 300_000)
+    pairs = [(long, long[900_000:] + long), (None, "x"), ("x", ""), ("ab" * 40, "ba" * 40)]
+    prints = (Winnowing().fingerprint(name).alias(name) for name in "ab")
+    printed = table(spark, pairs, "a STRING, b STRING").select(*prints)
+    for a, b, found in printed.select("*", matching_positions(F.col("a"), F.col("b"))).collect():
+        firsts = dict(zip(b.hashes[::-1], b.positions[::-1]))
+        assert found == [(at, firsts[gram]) for gram, at in zip(*a) if gram in firsts]
+    missing = F.lit(None).cast(FINGERPRINT)
+    assert printed.select(matching_positions(F.col("a"), missing)).collect() == [([],)] * 4
+
+
 def test_likeness_follows_the_shared_part(spark):
     text = prose(0, 600)
     pairs = [(text, text), (text, text[:2400] + prose(1, 200)), (text, prose(2, 600))]
