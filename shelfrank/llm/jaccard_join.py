@@ -29,10 +29,12 @@ from shelfrank.llm.components import connected_components, least_connected
 from shelfrank.llm.ragged import Ragged, portions
 from shelfrank.llm.shingles import HASH_BITS, level, set_identity, shared_tokens
 from shelfrank.llm.size_aware import SizeAwareJoin, choose_boundary, required_overlap
+from shelfrank.session import shuffle_partitions
 
 # The consensus of a large group is what most of this many members hold.
 PANEL = 15
 _SHINGLES_AT_ONCE = 1 << 18
+_LANE_PAIR = ["signature", "group_lane", "other_lane"]
 _LINKED = "set_key BIGINT, root BIGINT, links BIGINT"
 
 
@@ -84,6 +86,30 @@ def drop_near_duplicates(
     return rows.join(followers, "document", "left_anti").select("row.*")
 
 
+def scan_lists(lists: DataFrame, lane_size: int) -> DataFrame:
+    """``group, other``: whom each seeker finds on the stored lists ``signature, group, seeks``.
+
+    A long list makes far more rows than it has, which adaptive execution can't see. So it is cut
+    into lanes of about ``lane_size`` entries, and each pair of lanes is a join key of its own.
+    """
+    lanes = F.ceil(F.count("*") / lane_size).alias("lanes")
+    is_scanned = ((F.count("*") > 1) & F.max("seeks")).alias("is_scanned")
+    scanned = lists.groupBy("signature").agg(lanes, is_scanned).where("is_scanned")
+    entries = materialize(salted_lookup(lists, scanned, "signature", "inner", salt="group"))
+
+    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        return rows.select(
+            "signature",
+            F.col("group").alias(own),
+            F.pmod(F.xxhash64("group"), "lanes").alias(f"{own}_lane"),
+            F.expr("explode(sequence(0L, lanes - 1))").alias(f"{opposite}_lane"),
+        ).repartition(shuffle_partitions(lists.sparkSession), *_LANE_PAIR)
+
+    seekers = dealt(entries.where("seeks"), "group", "other")
+    listed = dealt(entries, "other", "group").hint("merge")
+    return seekers.join(listed, _LANE_PAIR).where("group != other").select("group", "other")
+
+
 def _memberships(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``document, size, leader, n_links`` per row, the leader being its component's first key."""
     identity = F.inline(F.array(set_identity(settings.shingle_words)))
@@ -156,7 +182,7 @@ def _link_sets(contenders: DataFrame, settings: JaccardSettings) -> DataFrame:
         .groupBy("tile")
         .agg(F.collect_list(member).alias("sets"))
     )
-    meetings = _meetings(_neighbouring_groups(sets, join), groups)
+    meetings = _meetings(_neighbouring_groups(sets, join, settings.tile_sets), groups)
     meetings = lookup(meetings, tiles.toDF("guest", "guests"), "guest")
     meetings = lookup(meetings, tiles.toDF("host", "hosts"), "host", "inner")
     joined = meetings.where("alone OR guests IS NOT NULL").select("hosts", "guests")
@@ -185,14 +211,15 @@ def _with_cliques(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     return sets.where(~is_crowded).unionByName(materialize(regrouped.drop("pivot")))
 
 
-def _neighbouring_groups(sets: DataFrame, join: SizeAwareJoin) -> DataFrame:
+def _neighbouring_groups(sets: DataFrame, join: SizeAwareJoin, lane_size: int) -> DataFrame:
     """The pairs ``group < other`` in which one group seeks a signature that the other has."""
     signed = sets.select("group", "size", "tokens").mapInArrow(
         partial(_sign_groups, join), "signature BIGINT, group BIGINT, seeks BOOLEAN"
     )
     lists = materialize(signed.groupBy("signature", "group").agg(F.max("seeks").alias("seeks")))
-    met = lists.join(lists.toDF("signature", "other", "other_seeks"), "signature")
-    return met.where("group < other AND (seeks OR other_seeks)").select("group", "other").distinct()
+    met = scan_lists(lists, lane_size)
+    pairs = met.selectExpr("least(group, other)", "greatest(group, other)")
+    return pairs.toDF("group", "other").distinct()
 
 
 def _meetings(neighbours: DataFrame, groups: DataFrame) -> DataFrame:
