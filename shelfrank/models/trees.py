@@ -49,10 +49,11 @@ class Node(NamedTuple):
     def goes_left(self, columns: np.ndarray) -> np.ndarray:
         """Which rows take the left branch. ``columns`` has one line per feature."""
         values = columns[self.feature]
-        if not self.null_left:
-            return values <= self.threshold
-        is_null = values == NULL_BIN if values.dtype == np.uint8 else np.isnan(values)
-        return (values <= self.threshold) | is_null
+        if values.dtype != np.uint8:
+            return ~(values > self.threshold) if self.null_left else values <= self.threshold
+        # Against a float, NumPy would first widen every byte to a double.
+        within = values <= int(self.threshold)
+        return within | (values == NULL_BIN) if self.null_left else within
 
 
 # The root comes first, and every node before its children.
