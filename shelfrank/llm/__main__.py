@@ -22,6 +22,10 @@ JOBS = {
         jobs.chat_trees,
         jobs.compression_quality_scores,
         jobs.packing_plan,
+        jobs.spelling_variants,
+        jobs.filter_interactions,
+        jobs.personal_data_report,
+        jobs.redacted_documents,
     )
 }
 

@@ -28,9 +28,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labels, for reports. Models learn from :func:`read_training_labels`."""
+    return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
+
+
 def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the documents that are not held out."""
-    return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels")).where(~held_out())
+    return read_labels(spark, data_dir).where(~held_out())
 
 
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

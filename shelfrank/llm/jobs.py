@@ -11,16 +11,22 @@ from shelfrank.llm.corpus import (
     held_out,
     read_conversations,
     read_documents,
+    read_labels,
     read_training_labels,
     tokenizer_file,
 )
+from shelfrank.llm.filter_audit import audit_standard_filters
 from shelfrank.llm.fingerprints import fingerprint_documents
 from shelfrank.llm.jaccard_join import link_documents
 from shelfrank.llm.language_id import fit_language_model, identify_languages
 from shelfrank.llm.line_dedup import remove_repeated_runs
 from shelfrank.llm.mixing import mix_sources
 from shelfrank.llm.packing import cut_into_pieces, pack_pieces
+from shelfrank.llm.pii import find_personal_data, fit_pii_model, redact_personal_data
+from shelfrank.llm.pii_examples import starter_examples
+from shelfrank.llm.pii_patterns import PATTERNS
 from shelfrank.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from shelfrank.llm.spelling_variants import group_spellings, letter_runs
 from shelfrank.llm.toxicity import fit_toxicity_model, score_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -126,5 +132,42 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every long word the far commoner one, if any, that it is one edit away from."""
+    return group_spellings(letter_runs(read_documents(spark, data_dir)))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per source what five filters remove, and lose, at each step of every order."""
+    return audit_standard_filters(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document holds personal data, and count and digest the patterns' matches."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_pii_model(starter_examples(docs)))
+    counts = (f"bigint(size(filter(matches, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS)
+    return found.withColumn("matches", F.expr("filter(spans, s -> s.by_pattern)")).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(_listed("matches"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+        (F.size("spans") - F.size("matches")).cast("long").alias("n_tagged"),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document with its personal data masked."""
+    docs = read_documents(spark, data_dir)
+    masked = redact_personal_data(docs, fit_pii_model(starter_examples(docs)))
+    replaced = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return masked.withColumns(replaced).select(docs.columns)
+
+
+def _listed(spans: str) -> Column:
+    entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(entries, ",")
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

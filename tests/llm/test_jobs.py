@@ -7,11 +7,12 @@ from collections import Counter
 
 import duckdb
 import pandas as pd
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfrank.core.scratch import materialize
-from shelfrank.llm import jobs
+from shelfrank.llm import jobs, sql
 from shelfrank.llm.__main__ import main
 from shelfrank.llm.corpus import tokenizer_file
 from tests.llm.made_up import documents, in_order, odd_rows, prose, with_clashes
@@ -25,12 +26,21 @@ def held_out_rows(result, data_dir: str, table: str) -> pd.DataFrame:
     return found[unseen].merge(pd.read_parquet(f"{data_dir}/{table}.parquet"), on="doc_id")
 
 
-def test_components_equal_their_sql(spark, medium_shop):
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.near_duplicate_components, jobs.NEAR_DUPLICATE_COMPONENTS_SQL),
+        (jobs.spelling_variants, sql.SPELLING_VARIANTS_SQL),
+        (jobs.filter_interactions, sql.FILTER_INTERACTIONS_SQL),
+    ],
+    ids=["components", "spellings", "filters"],
+)
+def test_a_job_equals_its_sql(spark, medium_shop, job, statement):
     database = duckdb.connect()
-    database.read_parquet(f"{medium_shop}/documents.parquet").create_view("documents")
-    expected = database.sql(jobs.NEAR_DUPLICATE_COMPONENTS_SQL).fetchall()
-    found = jobs.near_duplicate_components(spark, medium_shop).collect()
-    assert in_order(found) == in_order(expected)
+    for name in ("documents", "labels"):
+        database.read_parquet(f"{medium_shop}/{name}.parquet").create_view(name)
+    expected = database.sql(statement).fetchall()
+    assert in_order(job(spark, medium_shop).collect()) == in_order(expected)
 
 
 def test_the_command_line_stores_a_jobs_result(spark, small_shop, tmp_path):
