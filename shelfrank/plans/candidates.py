@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.scratch import materialize
-from shelfrank.models.factors import fit_factors
+from shelfrank.models.factors import fit_factors, fold_in_users
 from shelfrank.operators import approximate_retrieval, encoding, popularity, retrieval, sampling
 from shelfrank.plans import stages
 from shelfrank.plans.preparation import min_support_filter
@@ -95,6 +95,23 @@ def retrieve_candidates(
     return stage_table(candidates, f"{outputs_for(spark, output_dir).tables}/retrieval_candidates")
 
 
+def fold_in_new_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give train users without a stored vector one from their events, and their top 100 items.
+
+    Nothing is retrained. The new vectors are saved together with the stored ones.
+    """
+    shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
+    known, items = shop.table("user_factors"), shop.table("item_factors")
+    newcomers = shop.train.join(known.select("user_id"), "user_id", "left_anti")
+    users = materialize(fold_in_users(encoding.interaction_weights(newcomers), items))
+    added = users.withColumn("factors", users["factors"].cast("ARRAY<FLOAT>"))
+    stage_table(known.unionByName(added), f"{out.models}/user_factors")
+    candidates = retrieval.retrieve_candidates(users, items)
+    return stage_table(candidates, f"{out.tables}/new_user_candidates")
+
+
 def retrieve_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrieve each user's exact top 100 among the items that they have never touched."""
     shop = Shop(spark, data_dir)

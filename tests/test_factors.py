@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from shelfrank.models import factors
-from shelfrank.models.factor_blocks import MESSAGES
-from shelfrank.models.factors import FactorModel, fit_factors
+from shelfrank.models import block_grid, factors
+from shelfrank.models.block_grid import MESSAGES, Grid, Inbox
+from shelfrank.models.factor_blocks import HalfStep
+from shelfrank.models.factors import FactorModel, fit_factors, fold_in_users
 from shelfrank.operators import encoding, evaluation, popularity
 from shelfrank.plans import candidates, preparation
 from shelfrank.plans.shop import Shop
@@ -42,6 +45,11 @@ def dense_fit(weights: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.nd
     return users, items, losses
 
 
+def best_vector(catalog: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    system = catalog.T * np.where(weights > 0, weights, 1) @ catalog
+    return np.linalg.solve(system + 0.05 * np.eye(len(system)), catalog.T @ weights)
+
+
 def vectors(table) -> np.ndarray:
     return np.array([factors for _, factors in tuples(table)])
 
@@ -62,16 +70,19 @@ def pairs(spark, weights):
     return spark.createDataFrame([(u - 5, i * BIG, weights[u, i].item()) for u, i in known], PAIRS)
 
 
-@pytest.mark.parametrize("layout", ["one block", "relayed", "relayed hot", "stored hot"])
-def test_every_layout_matches_the_dense_solver(spark, monkeypatch, weights, pairs, layout):
-    if layout != "one block":
-        monkeypatch.setattr(factors, "MAX_BLOCK_LINKS", 25)
-    if "stored" in layout:
-        monkeypatch.setattr(factors, "FAN_IN", 2)
-        monkeypatch.setattr(factors, "MAX_RELAY_BLOCKS", 1)
-    if "hot" in layout:
+@pytest.fixture(params=["one block", "one row", "one row, hot ids", "grid, hot ids"])
+def layout(request, monkeypatch):
+    if request.param != "one block":
+        monkeypatch.setattr(factors, "MAX_BLOCK_LINKS", 30)
+    if "grid" in request.param:
+        monkeypatch.setattr(block_grid, "MAX_BLOCKS_IN_ONE_ROW", 1)
+        monkeypatch.setattr(factors, "SHUFFLES_PER_JOB", 10)
+    if "hot" in request.param:
         hot = {"user_id": [-5, 3], "item_id": [0]}
         monkeypatch.setattr(factors, "hot_keys", lambda rows, key, parts: hot[key])
+
+
+def test_every_layout_matches_the_dense_solver(spark, weights, pairs, layout):
     start = np.random.default_rng(1).integers(-8, 8, (30, 8)) / 8
     start[4] = 0
     stored = [(i * BIG, start[i % 30].tolist()) for i in range(33) if i != 4]
@@ -84,6 +95,83 @@ def test_every_layout_matches_the_dense_solver(spark, monkeypatch, weights, pair
     np.testing.assert_allclose(vectors(model.items), items, atol=1e-6)
 
 
+def half_step_by_hand(grid: Grid) -> tuple[pa.Table, np.ndarray]:
+    """All messages and the user vectors of a half-step in which every block needs every other.
+
+    Ids are dealt to blocks in turn. User 0 and item 0 are hot, and linked to everything.
+    """
+    ids, count = np.arange(400), grid.size
+    start = np.random.default_rng(0).normal(size=(len(ids), 2))
+    items, users = (
+        HalfStep(side, 1, False, 2, 0.05, "float64", grid, [0], {0: 0}) for side in ("item", "user")
+    )
+
+    def links(block: int) -> pa.Table:
+        entity, partner = (axis.ravel() for axis in np.meshgrid(ids, ids[block::count])[::-1])
+        kept = (entity != 0) | (partner == 0)
+        columns = [entity, partner, np.int32(partner % count), 1.0 + (entity + partner) % 3]
+        names = ["entity", "partner", "partner_block", "weight"]
+        return pa.table([[column[kept]] for column in columns], names)
+
+    def everywhere(work) -> pa.Table:
+        return pa.concat_tables(map(work, range(count))).combine_chunks()
+
+    def initial(block: int) -> pa.Table:
+        return pa.table({"entity": ids[block::count], "factors": list(start[block::count])})
+
+    hops = [everywhere(lambda block: items.start(block, links(block), initial(block)))]
+
+    def arriving(block: int) -> pa.Table:
+        return hops[-1].filter(pc.equal(hops[-1]["block"], block))
+
+    if grid.hops == 2:
+        hops.append(everywhere(lambda block: items.relay(block, arriving(block))))
+    solved = everywhere(lambda block: users.solve(block, links(block), arriving(block)))
+    user_ids, found = Inbox(solved).take("user", 2)
+    return pa.concat_tables(hops), found[np.argsort(user_ids)]
+
+
+@pytest.mark.parametrize("blocks", [81, 150, 400])
+def test_a_block_writes_to_about_the_square_root_of_all_blocks(blocks):
+    grid = Grid.holding(blocks)
+    messages, found = half_step_by_hand(grid)
+    per_sender = messages.to_pandas().groupby("sender").block
+    assert blocks <= grid.size < blocks + grid.rows
+    assert per_sender.nunique().max() == grid.rows + grid.columns - 1 <= 2 * blocks**0.5
+    assert len(messages) < 5.5 * grid.size**1.5
+    np.testing.assert_allclose(found, half_step_by_hand(Grid(1, 1))[1], 1e-9)
+
+
+@pytest.mark.parametrize("layout", ["grid, hot ids"], indirect=True)
+def test_folding_in_uses_the_whole_catalog_and_nothing_else(spark, weights, pairs, layout):
+    catalog = np.random.default_rng(2).integers(-8, 8, (34, 8)) / 8
+    numbers = [number for number in range(35) if number != 4]
+    items = spark.createDataFrame(zip((n * BIG for n in numbers), catalog.tolist()), ITEM_FACTORS)
+    known = np.pad(np.nan_to_num(weights), [(0, 0), (0, 5)])[:, numbers]
+    expected = [best_vector(catalog, row) for row in known if row.any()]
+    np.testing.assert_allclose(vectors(fold_in_users(pairs, items)), expected, atol=1e-12)
+
+
+def test_new_users_get_their_true_top_items_and_join_the_stored_ones(spark, medium_shop, tmp_path):
+    shop = Shop(spark, medium_shop)
+    found = candidates.fold_in_new_users(spark, medium_shop, str(tmp_path)).toPandas()
+    stored, items = tuples(shop.table("user_factors")), shop.table("item_factors")
+    item_ids, catalog = [item for (item,) in tuples(items, "item_id")], vectors(items)
+    events = shop.train.toPandas()
+    events = events[events.item_id.isin(item_ids) & ~events.user_id.isin(dict(stored))]
+    liked = events.pivot_table("event_weight", "user_id", "item_id", "sum")
+    liked = liked.reindex(columns=item_ids).fillna(0).loc[lambda rows: rows.sum(axis=1) > 0]
+
+    assert sorted(set(found.user_id)) == list(liked.index) != []
+    for user, shown in found.sort_values("rank").groupby("user_id"):
+        scores = catalog @ best_vector(catalog, liked.loc[user].to_numpy())
+        own_scores = scores[np.searchsorted(item_ids, shown.item_id)]
+        np.testing.assert_allclose(shown.retrieval_score, own_scores, atol=1e-9)
+        np.testing.assert_allclose(shown.retrieval_score, -np.sort(-scores)[:100], atol=1e-9)
+    saved = dict(tuples(spark.read.parquet(f"{tmp_path}/models/user_factors")))
+    assert saved.keys() == {*dict(stored), *liked.index} and dict(stored).items() <= saved.items()
+
+
 def test_a_fit_is_repeatable_and_reloads_unchanged(spark, pairs, tmp_path):
     model, _ = fit_factors(pairs, SETTINGS)
     fit_factors(pairs.repartition(5), SETTINGS)[0].save(str(tmp_path))
