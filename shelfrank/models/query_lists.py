@@ -1,8 +1,7 @@
 """The training rows of a ranker, packed by user into lists of bounded length with binned features.
 
 A list holds each of its columns as one binary value, which Spark hands to Python without looking
-inside. A user with more rows than a list takes is cut into slices. No slice can rank itself, so it
-is given its rows' ranks and gradients, which are worked out over the whole user by many tasks.
+inside. A user with more rows than a list takes is cut into slices, which many tasks rank together.
 """
 
 from __future__ import annotations
@@ -29,18 +28,16 @@ from shelfrank.core.quantiles import split_points
 from shelfrank.core.scratch import materialize
 from shelfrank.core.skew import salted_lookup
 from shelfrank.functions.numeric import as_doubles
-from shelfrank.models.trees import NULL_BIN, Tree, leaf_values, over_features, summed_values
-from shelfrank.operators.gradients import lambda_gradients
+from shelfrank.models.trees import NULL_BIN, Tree, leaf_values, over_features
+from shelfrank.operators.gradients import ideal_dcg
 from shelfrank.settings import RankingSettings
 
-MAX_LIST_ROWS = 1024
+MAX_LIST_ROWS = 65_536
 _ROWS_AT_ONCE = 65_536
 
-_HEADER = "user_id BIGINT, slice BIGINT, is_validation BOOLEAN, ideal ARRAY<DOUBLE>"
-_HEADER_NAMES = ["user_id", "slice", "is_validation", "ideal"]
-_LISTS = f"{_HEADER}, labels BINARY, bins BINARY, given BINARY, scores BINARY"
-# What a slice is given for each of its rows.
-_GIVEN = ("rank", "gradient", "curvature")
+HEADER = "user_id BIGINT, slice BIGINT, is_validation BOOLEAN, ideal ARRAY<DOUBLE>"
+HEADER_NAMES = ["user_id", "slice", "is_validation", "ideal"]
+_LISTS = f"{HEADER}, row_ids BINARY, labels BINARY, bins BINARY, scores BINARY"
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
@@ -72,7 +69,7 @@ def binned_rows(
             salted_lookup(rows, users, "user_id", "inner", salt="row_id")
             .withColumn("slice", F.expr("pmod(xxhash64(row_id), slices)"))
             .withColumn("bins", over_features(features, binned, "BINARY"))
-            .select(*_HEADER_NAMES, "row_id", "label", "bins")
+            .select(*HEADER_NAMES, "row_id", "label", "bins")
         )
 
     groups = materialize(_groups(rows, settings, max_rows))
@@ -81,16 +78,16 @@ def binned_rows(
     return of_users(groups.where("slices = 1")), long_rows
 
 
-def pack(rows: DataFrame, given: Sequence[str] = ()) -> DataFrame:
+def pack(rows: DataFrame) -> DataFrame:
     """One list per user and slice of :func:`binned_rows`, by ascending ``row_id``, scored 0."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, labels, bins, *numbers = batch["entries"].flatten().flatten()
+            row_ids, labels, bins = batch["entries"].flatten().flatten()
             columns = {
+                "row_ids": np.asarray(row_ids),
                 "labels": np.asarray(labels),
                 "bins": as_byte_matrix(bins),
-                "given": np.array(numbers, np.float64).reshape(len(numbers), len(labels)).T,
                 "scores": np.zeros(len(labels)),
             }
             packed = batch.drop_columns("entries")
@@ -98,27 +95,17 @@ def pack(rows: DataFrame, given: Sequence[str] = ()) -> DataFrame:
                 packed = packed.append_column(name, as_blobs(values, lengths(batch["entries"])))
             yield packed
 
-    entries = F.sort_array(F.collect_list(F.struct("row_id", "label", "bins", *given)))
-    constants = (F.first(name).alias(name) for name in _HEADER_NAMES[2:])
+    entries = F.sort_array(F.collect_list(F.struct("row_id", "label", "bins")))
+    constants = (F.first(name).alias(name) for name in HEADER_NAMES[2:])
     lists = rows.groupBy("user_id", "slice").agg(*constants, entries.alias("entries"))
     return lists.mapInArrow(flatten, _LISTS)
 
 
-def pack_with_gradients(long_rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """The slices of long lists, given their rows' ranks and gradients under all ``trees``."""
-
-    def score(bins: pa.Array) -> pa.Array:
-        return summed_values(trees, as_byte_matrix(bins).T.copy())
-
-    judged = long_rows.select(
-        "user_id",
-        F.col("row_id").alias("candidate_id"),
-        F.col("label").cast("int").alias("relevance"),
-        F.arrow_udf(score, "DOUBLE")("bins").alias("score"),
-    )
-    gradients = lambda_gradients(materialize(judged), "score")
-    by_row = gradients.withColumnRenamed("candidate_id", "row_id")
-    return pack(long_rows.join(by_row, ["user_id", "row_id"]), _GIVEN)
+def pack_slices(long_rows: DataFrame) -> DataFrame:
+    """The slices of long lists, each with the ``best_dcg`` of its user's whole list."""
+    ideals = ideal_dcg(long_rows.selectExpr("user_id", "int(label) AS relevance"))
+    best = ideals.withColumnRenamed("ideal", "best_dcg")
+    return salted_lookup(pack(long_rows), best, "user_id", salt="slice").fillna(1.0, ["best_dcg"])
 
 
 def _groups(rows: DataFrame, settings: RankingSettings, max_rows: int) -> DataFrame:
@@ -148,10 +135,11 @@ def _groups(rows: DataFrame, settings: RankingSettings, max_rows: int) -> DataFr
 
 
 class ListBatch:
-    """Packed lists, or else slices, as flat arrays, with ``trees`` added to their stored scores.
+    """Packed lists as flat arrays, with ``trees`` added to their stored scores.
 
-    Per row, ``owners`` is the number of its list and ``ranks`` its place among all its user's rows,
-    from 0. Only slices have ``given_weights``: their rows' gradients and curvatures.
+    Per row, ``owners`` is the number of its list and ``ranks`` its place there, from 0. The bands
+    of a sliced list come without scores. They are ``given`` their rows' places in the whole list,
+    and their gradients and curvatures, which are the ``given_weights``.
     """
 
     def __init__(self, lists: pa.RecordBatch, trees: Sequence[Tree]) -> None:
@@ -161,23 +149,20 @@ class ListBatch:
         self.ideal = as_matrix(lists["ideal"])
         self.labels = from_blobs(lists["labels"], np.int8)
         self.bins = from_blobs(lists["bins"], np.uint8).reshape(len(self.labels), -1).T.copy()
-        stored = from_blobs(lists["scores"], np.float64)
-        self.scores = sum((leaf_values(tree, self.bins) for tree in trees), stored)
-        given = from_blobs(lists["given"], np.float64).reshape(-1, len(_GIVEN)).T
-        if given.size:
-            self.ranks, self.given_weights = given[0] - 1, given[1:]
+        if "given" in lists.column_names:
+            self.ranks, *self.given_weights = from_blobs(lists["given"], float).reshape(-1, 3).T
         else:
+            stored = from_blobs(lists["scores"], np.float64)
+            self.scores = sum((leaf_values(tree, self.bins) for tree in trees), stored)
             self.ranks, self.given_weights = np.empty(len(self.labels)), None
             self.ranks[np.lexsort((-self.scores, self.owners))] = places(self.sizes)
 
     @classmethod
     def split(cls, lists: pa.RecordBatch, trees: Sequence[Tree]) -> Iterator[ListBatch]:
-        """Cut an Arrow batch into pieces of one kind, small enough for a processor's cache."""
-        is_slice = np.asarray(pc.binary_length(lists["given"])) > 0
-        for alike in (lists.filter(is_slice), lists.filter(~is_slice)):
-            pieces = np.cumsum(np.asarray(pc.binary_length(alike["labels"]))) // _ROWS_AT_ONCE
-            _, starts, counts = np.unique(pieces, return_index=True, return_counts=True)
-            yield from (cls(alike.slice(*piece), trees) for piece in zip(starts, counts))
+        """Cut an Arrow batch into pieces that are small enough for a processor's cache."""
+        pieces = np.cumsum(np.asarray(pc.binary_length(lists["labels"]))) // _ROWS_AT_ONCE
+        _, starts, counts = np.unique(pieces, return_index=True, return_counts=True)
+        return (cls(lists.slice(*piece), trees) for piece in zip(starts, counts))
 
 
 def with_scores(lists: DataFrame, trees: Sequence[Tree]) -> DataFrame:
@@ -187,6 +172,6 @@ def with_scores(lists: DataFrame, trees: Sequence[Tree]) -> DataFrame:
         for batch in batches:
             for piece in ListBatch.split(batch, trees):
                 scores = as_blobs(piece.scores, piece.sizes)
-                yield piece.lists.drop_columns("scores").append_column("scores", scores)
+                yield piece.lists.set_column(batch.column_names.index("scores"), "scores", scores)
 
-    return lists.mapInArrow(rescore, _LISTS)
+    return lists.mapInArrow(rescore, lists.schema)

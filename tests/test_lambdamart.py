@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import arrays
 from shelfrank.core.scratch import materialize
-from shelfrank.models import lambdamart, query_lists
+from shelfrank.models import lambdamart, query_lists, ranking_objective
 from shelfrank.models.lambdamart import fit_ranker
+from shelfrank.models.rank_summaries import RankSummary, ranked_pulls
 from shelfrank.models.trees import LEAF, Ranker, leaf_values, reached_nodes, score_candidates
 from shelfrank.operators import evaluation
 from shelfrank.operators.gradients import lambda_gradients
@@ -153,13 +154,47 @@ def test_a_user_with_a_third_of_the_rows_occupies_many_tasks(spark, configure, m
         "false AS is_validation",
     )
     _, long_rows = query_lists.binned_rows(rows, ["row_id"], [np.array([9e9])], SETTINGS, 100)
-    slices = query_lists.pack_with_gradients(long_rows, [])
-    cache = lambdamart._CachedLists(slices)
-    for lists in (slices, cache.lists):
+    sliced = lambdamart._SlicedLists(long_rows, 1, 100)
+    for lists in (query_lists.pack(long_rows), sliced.bands([])):
         tasks = lists.groupBy(F.spark_partition_id()).agg(F.sum(F.length("labels")))
         sizes = [size for _, size in tasks.collect()]
         assert sum(sizes) == 8000 and max(sizes) < 2000
-    cache.lists.unpersist()
+    assert sliced.bands([]).agg(F.max(F.length("labels"))).first()[0] < 250
+    sliced.release()
+
+
+@pytest.mark.parametrize("spread", [0, 0.3, 3, 200])
+def test_summaries_give_the_sums_over_all_pairs(spread):
+    draw = np.random.default_rng(0)
+    labels, ranks = draw.integers(0, 4, 900, np.int8), np.arange(900)
+    scores = -np.sort(draw.uniform(-spread, spread, 900).round(1))
+    ideal = np.sort(2.0**labels - 1)[::-1] @ (1 / np.log2(ranks + 2))
+    expected = brute_force_lambdas(labels, scores) * ideal
+    np.testing.assert_allclose(ranked_pulls(labels, scores, ranks), expected, 1e-9, 1e-12)
+
+    ahead, middle, behind = zip(*(np.split(each, [440, 460]) for each in (labels, scores, ranks)))
+    others = RankSummary.of(*ahead) + RankSummary.of(*behind) * -1
+    others = others.seen_from(RankSummary.of(*middle).entries["centre"])
+    np.testing.assert_allclose(ranked_pulls(*middle, others), expected[:, 440:460], 1e-9, 1e-12)
+    assert len(others.entries) < 4 * 55
+
+
+def test_summing_lists_up_instead_of_pairing_them_changes_no_tree(judged, trained, monkeypatch):
+    monkeypatch.setattr(ranking_objective, "SUMMARY_COST", (400, 0))
+    assert_same_trees(fit(judged).ranker, trained.ranker)
+
+
+def test_a_pass_over_sliced_lists_is_one_job(spark, judged, monkeypatch):
+    jobs_so_far, tracker = [], spark.sparkContext.statusTracker()
+
+    def count_jobs_and_sum(*arguments):
+        total = arrays.sum_partials(*arguments)
+        jobs_so_far.append(max(tracker.getJobIdsForGroup()))
+        return total
+
+    monkeypatch.setattr(lambdamart, "sum_partials", count_jobs_and_sum)
+    fit(judged, replace(SETTINGS, max_trees=3, max_leaves=2), max_list_rows=100)
+    assert len(jobs_so_far) > 3 and set(np.diff(jobs_so_far)) == {1}
 
 
 def test_the_trained_ranker_beats_the_retrieval_order(spark, large_shop):
