@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def numbered(spark: SparkSession, pattern: str) -> dict[int, str]:
+    """The paths that match a glob pattern, by the last number in each."""
+    return {int(re.findall(r"\d+", path)[-1]): path for path in matching(spark, pattern)}
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless somebody else already has."""
+    file_system, location = resolve(spark, path)
+    return file_system.createNewFile(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, location = resolve(spark, path)
@@ -84,3 +97,10 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(read_text(spark, path)) if exists(spark, path) else None
     except ValueError:
         return None
+
+
+def numbered_json(spark: SparkSession, pattern: str, before: float) -> Iterator[tuple[int, dict]]:
+    """The whole JSON files among the :func:`numbered` paths below a number, highest first."""
+    for number, path in sorted(numbered(spark, pattern).items(), reverse=True):
+        if number < before and (document := read_json(spark, path)) is not None:
+            yield number, document

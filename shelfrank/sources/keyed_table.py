@@ -3,76 +3,147 @@
 from __future__ import annotations
 
 import math
-import re
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core import files
 from shelfrank.core.ordering import first_per_key
-from shelfrank.sources.tables import empty_table, stage_table
+from shelfrank.core.scratch import materialize
+from shelfrank.sources.sharded_table import LEVELS, Part, ShardedTable, levels_for
+
+SHARD_ROWS = 250_000
+PARTS_BEFORE_MERGE = 6
+# How many stored rows a batch may rewrite for each of its own, which is enough to keep up.
+MERGE_ALLOWANCE = 16
+# For how many batches the table stays readable as it was.
+KEPT_BATCHES = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A batch writes only the rows that it changed, and readers take each key's latest version.
 
-    Every ``snapshot_every``-th batch writes the whole table instead, so a read never merges more
-    folders than that. A folder counts once its write has finished, and a replayed batch replaces
-    its own. Folders older than the last two snapshots are never read again: those that this run
-    wrote are removed, and the few that earlier runs left may be expired.
+    Rows are sharded by the columns ``located_by``, by default the keys, so a batch reads only near
+    its own keys. A shard that has gathered several parts is merged, and split if it has grown
+    large. A batch does that in proportion to its own size, never for a whole large table.
+
+    A batch counts once it has written the list of its table's parts, and a replayed batch starts
+    again from the list before. Files that recent lists don't name are removed if this run wrote
+    them; the few that earlier runs left are ignored.
+
+    ``expires_by`` is a SQL time that never falls for a key. Rows in which it is before the horizon
+    are gone, and so are their files when those are merged or hold nothing else.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 24
-    _written: set[str] = field(default_factory=set, init=False, compare=False)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or add the rows of ``changes``, which holds each key at most once."""
-        kind, live = "changes", self._live_folders(batch_id)
-        if len(live) >= self.snapshot_every:
-            kind = "snapshot"
-            for outdated in self._written - set(live):
-                files.remove_own(self.spark, outdated)
-                self._written.remove(outdated)
-            versions = self._versions(batch_id).unionByName(_versioned(changes, batch_id))
-            changes = self._latest(versions)
-        stage_table(_versioned(changes, batch_id), f"{self.path}/{kind}-{batch_id}")
-        self._written.add(f"{self.path}/{kind}-{batch_id}")
+    located_by: Sequence[str] | None = None
+    expires_by: str | None = None
+    _last_use: dict[str, int] = field(default_factory=dict, init=False, compare=False)
+
+    def upsert(
+        self, changes: DataFrame, batch_id: int, size: int | None = None, horizon: int | None = None
+    ) -> None:
+        """Replace or add the rows of ``changes``, which holds each key at most once.
+
+        Giving an upper bound on their number as ``size`` spares storing them to count them. The
+        horizon moves to ``horizon`` if that is later.
+        """
+        if size is None:
+            changes = materialize(changes)
+            size = changes.count()
+        table, earlier = self._state(batch_id)
+        horizon = max({horizon, earlier} - {None}, default=None)
+        if horizon is not None:
+            unexpired = [p for p in table.parts if p.latest is None or p.latest >= horizon]
+            table = replace(table, parts=unexpired)
+
+        inherited, attempt = set(table.parts), f"{batch_id}-{uuid.uuid4().hex[:8]}"
+        table = self._merged(table, f"merged-{attempt}", MERGE_ALLOWANCE * size, horizon)
+        if size:
+            versioned = changes.withColumn("version", F.lit(batch_id).cast("long"))
+            level = levels_for(size, SHARD_ROWS)
+            table = table.appended(versioned, f"changes-{attempt}", level, self.expires_by)
+        listing, contents = f"parts-{batch_id}.json", {"parts": table.parts, "horizon": horizon}
+        made = _paths(set(table.parts) - inherited)
+        if not files.exists(self.spark, f"{self.path}/{listing}"):
+            made.add(listing)
+        files.write_json(self.spark, f"{self.path}/{listing}", contents)
+        self._tidy(made | (_paths(table.parts) & self._last_use.keys()), batch_id)
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; all keys, or those ``among`` some."""
-        versions = self._versions(before)
+        table, horizon = self._state(before)
+        versions = table.scan(among)
         if among is not None:
-            versions = versions.join(among, list(self.keys), "left_semi")
-        if len(self._live_folders(before)) > 1:
-            return self._latest(versions)
-        return versions.drop("version")
+            versions = versions.join(among, list(table.keys), "left_semi")
+        if len({part.folder for part in table.parts}) > 1:
+            versions = self._latest(versions)
+        return self._unexpired(versions, horizon).drop("version")
+
+    def horizon(self, before: float = math.inf) -> int | None:
+        """The time before which rows have expired, if any has been set."""
+        return self._state(before)[1]
+
+    def next_batch_id(self) -> int:
+        """The number after that of the last batch that counts."""
+        return self._listing(math.inf)[0] + 1
+
+    def _merged(
+        self, table: ShardedTable, folder: str, allowance: int, horizon: int | None
+    ) -> ShardedTable:
+        """Merge the most crowded shard, and further ones while the ``allowance`` of rows lasts."""
+        by_shard, by_new_level = defaultdict(list), defaultdict(list)
+        for part in table.parts:
+            by_shard[part.shard].append(part)
+        for parts in sorted(by_shard.values(), key=len, reverse=True):
+            if len(parts) < PARTS_BEFORE_MERGE or allowance < 0:
+                break
+            rows = sum(part.rows for part in parts)
+            by_new_level[min(parts[0].level + levels_for(rows, SHARD_ROWS), LEVELS)] += parts
+            allowance -= rows
+        if not by_new_level:
+            return table
+        sources = (
+            replace(table, parts=parts).scan().withColumn("_level", F.lit(level))
+            for level, parts in by_new_level.items()
+        )
+        merged = self._unexpired(self._latest(reduce(DataFrame.union, sources)), horizon)
+        rest = replace(table, parts=sorted(set(table.parts).difference(*by_new_level.values())))
+        return rest.appended(merged, folder, F.col("_level"), self.expires_by)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("version")]).drop("version")
-
-    def _versions(self, before: float) -> DataFrame:
-        schema, folders = f"{self.schema}, version BIGINT", self._live_folders(before)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _live_folders(self, before: float) -> list[str]:
-        """The finished folders from the last snapshot on."""
-        finished = {}
-        for marker in files.matching(self.spark, f"{self.path}/{{changes,snapshot}}-*/_SUCCESS"):
-            kind, batch_id = re.search(r"(\w+)-(\d+)/_SUCCESS$", marker).groups()
-            if int(batch_id) < before:
-                finished[int(batch_id)] = kind
-        start = max((batch for batch, kind in finished.items() if kind == "snapshot"), default=0)
-        return [f"{self.path}/{kind}-{batch}" for batch, kind in finished.items() if batch >= start]
-
-
-def _versioned(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("version", F.lit(batch_id).cast("long"))
+        return first_per_key(versions, self.keys, [F.desc("version")])
+
+    def _unexpired(self, rows: DataFrame, horizon: int | None) -> DataFrame:
+        expires = self.expires_by is not None and horizon is not None
+        return rows.where(F.expr(self.expires_by) >= horizon) if expires else rows
+
+    def _state(self, before: float) -> tuple[ShardedTable, int | None]:
+        _, listing = self._listing(before)
+        schema, keys = f"{self.schema}, version BIGINT", self.located_by or self.keys
+        parts = [Part(*part) for part in listing["parts"]]
+        return ShardedTable(self.spark, self.path, schema, keys, parts), listing["horizon"]
+
+    def _listing(self, before: float) -> tuple[int, dict]:
+        listings = files.numbered_json(self.spark, f"{self.path}/parts-*.json", before)
+        return next(listings, (-1, {"parts": [], "horizon": None}))
+
+    def _tidy(self, own_paths_in_use: set[str], batch_id: int) -> None:
+        self._last_use.update(dict.fromkeys(own_paths_in_use, batch_id))
+        for path, last_use in list(self._last_use.items()):
+            if last_use <= batch_id - KEPT_BATCHES:
+                files.remove_own(self.spark, f"{self.path}/{path}")
+                del self._last_use[path]
+
+
+def _paths(parts: Sequence[Part] | set[Part]) -> set[str]:
+    return {path for part in parts for path in (part.folder, part.path)}

@@ -2,8 +2,7 @@
 
 Counters would not do as state, because events leave a session as its user's latest time advances.
 The state is each user's *ticks*: their event counts per millisecond within the window, so its size
-is bounded. It lies in a keyed table, and a batch rewrites only the rows of its own users. There is
-no watermark: a late event counts if it falls into its user's window, however old that is.
+is bounded. It lies in a keyed table, of which a batch reads and writes only what is near its users.
 """
 
 from __future__ import annotations
@@ -23,28 +22,49 @@ _TICKS = "ARRAY<STRUCT<timestamp_ms BIGINT, events BIGINT, views BIGINT, carts B
 _SIGNALS = ", ".join(f"{name} DOUBLE" for name in SESSION_FEATURES)
 
 
-def session_signals(events: DataFrame, folder: str, minutes: int = SESSION_MINUTES) -> StreamJob:
-    """Upsert the signals of the users in each batch."""
-    window_ms = minutes * MINUTE_MS
-    schema = f"user_id BIGINT, {_SIGNALS}, ticks {_TICKS}"
-    table = KeyedTable(events.sparkSession, f"{folder}/session_signals", schema, ["user_id"])
-    arriving = events.where("user_id IS NOT NULL AND timestamp_ms IS NOT NULL").selectExpr(
-        "seq",
-        "user_id",
-        "timestamp_ms",
-        "1L AS events",
-        f"bigint(event <=> '{VIEW}') AS views",
-        f"bigint(event <=> '{CART}') AS carts",
+def session_signals(
+    events: DataFrame,
+    folder: str,
+    minutes: int = SESSION_MINUTES,
+    watermark_minutes: int | None = None,
+) -> StreamJob:
+    """Upsert the signals of the users in each batch.
+
+    By default a late event counts if it falls into its user's window, however old that is, so every
+    user stays in the table. A watermark trails the latest time of the earlier batches by that many
+    minutes. Events behind it are dropped, and a user leaves the table once no event at or after it
+    could share a session with their last. As with Spark's own watermarks, one time from far in the
+    future moves it there, so filter such times out first.
+    """
+    window_ms, expires = minutes * MINUTE_MS, watermark_minutes is not None
+    table = KeyedTable(
+        events.sparkSession,
+        f"{folder}/session_signals",
+        f"user_id BIGINT, {_SIGNALS}, ticks {_TICKS}",
+        keys=["user_id"],
+        expires_by="ticks[0].timestamp_ms" if expires else None,
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        size, newest = batch.agg(F.count("*"), F.max("timestamp_ms")).first()
+        horizon = newest - watermark_minutes * MINUTE_MS - window_ms if expires and size else None
+        if expires and (expired_before := table.horizon(batch_id)) is not None:
+            batch = batch.where(F.col("timestamp_ms") >= expired_before + window_ms)
         # What is too old within the batch itself, as nearly all of a crawler is, goes first.
         latest = batch.groupBy("user_id").agg(F.max("timestamp_ms").alias("latest_ms"))
         dated = salted_lookup(batch, latest, "user_id", "inner", salt="seq")
-        recent = dated.where(f"timestamp_ms >= latest_ms - {window_ms}").drop("seq", "latest_ms")
+        recent = dated.where(f"timestamp_ms >= latest_ms - {window_ms}").selectExpr(
+            "user_id",
+            "timestamp_ms",
+            "1L AS events",
+            f"bigint(event <=> '{VIEW}') AS views",
+            f"bigint(event <=> '{CART}') AS carts",
+        )
         stored = table.read(before=batch_id, among=latest).select("user_id", F.inline("ticks"))
-        table.upsert(_sessions(recent.unionByName(stored), window_ms), batch_id)
+        table.upsert(_sessions(recent.unionByName(stored), window_ms), batch_id, size, horizon)
 
+    usable = events.dropna(subset=["user_id", "timestamp_ms"])
+    arriving = usable.select("seq", "user_id", "timestamp_ms", "event")
     return StreamJob(arriving, folder, store, lambda: table.read().drop("ticks"))
 
 

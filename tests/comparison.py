@@ -53,6 +53,22 @@ def executed_plan(rows: DataFrame) -> str:
     return shown.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet reader had to decode, after all pruning, to compute a result."""
+    rows.collect()
+    waiting, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = {
