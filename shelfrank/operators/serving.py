@@ -17,6 +17,11 @@ from shelfrank.operators.sessions import SESSION_FEATURES
 from shelfrank.settings import DEFAULT_TOP_K, MAX_TOP_K, ServingSettings
 
 SCORE_DECIMALS = 4
+RESPONSES = """request_id BIGINT, user_id BIGINT,
+    recommendations ARRAY<STRUCT<
+        rank INT, item_id BIGINT, score DOUBLE, category_id BIGINT, category_is_placeholder BOOLEAN
+    >>,
+    fallback_used BOOLEAN, is_cold_start BOOLEAN"""
 # The columns of flattened responses for callers that show no categories.
 BRIEF_RESPONSE = ("request_id", "rank", "user_id", "item_id", "score", "fallback_used")
 

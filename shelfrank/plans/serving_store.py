@@ -1,10 +1,11 @@
-"""The serving store: everything that answering requests needs, saved under one folder."""
+"""The serving store: everything that answering requests needs, in versions under one folder."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,20 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core.skew import salted_lookup
+from shelfrank.functions.times import utc_week_start
 from shelfrank.models.trees import DamagedRanker, Ranker, score_candidates
 from shelfrank.operators.features import RANKER_FEATURES
 from shelfrank.operators.popularity import leading_ids
 from shelfrank.operators.serving import MAX_TOP_K, personal_lists
-from shelfrank.sources.publication import publish, published
+from shelfrank.sources.publication import ByKey, history, publish, published
 from shelfrank.sources.schemas import CANDIDATES
+from shelfrank.sources.sharded_table import ShardedTable, levels_for
 from shelfrank.sources.tables import empty_table
+from shelfrank.streaming.requests import Release
 
 logger = logging.getLogger(__name__)
 
+CANDIDATES_PER_SHARD = 4_000_000
+
 
 @dataclass(frozen=True)
 class ServingStore:
-    """Any artifact may be absent. Serving then degrades step by step instead of failing."""
+    """Any artifact may be absent. Serving then degrades step by step instead of failing.
+
+    With precomputed ``lists`` nothing is scored when a request comes. Once saved, a store has a
+    ``version``, and finds a user's list or candidates without reading those of all others.
+    ``candidate_count`` spares counting the candidates to lay them out for that.
+    """
 
     spark: SparkSession
     candidates: DataFrame | None = None
@@ -33,22 +44,35 @@ class ServingStore:
     popular_items: DataFrame | None = None
     user_factors: DataFrame | None = None
     item_factors: DataFrame | None = None
+    user_features: DataFrame | None = None
+    item_features: DataFrame | None = None
+    lists: DataFrame | None = None
     features: Sequence[str] = RANKER_FEATURES
+    candidate_count: int | None = None
+    version: int = 0
+    by_user: Mapping[str, ShardedTable] = field(default_factory=dict)
 
-    def save(self, folder: str) -> ServingStore:
-        """Replace the store in ``folder`` by this one, and return it as loaded from there.
+    def save(self, folder: str, **notes: object) -> ServingStore:
+        """Publish this store as the next version in ``folder``, and return it as loaded from there.
 
-        The earlier store keeps serving until all is written, and for good if that fails.
+        Earlier versions stay as they are. The last of them keeps serving until all is written, and
+        for good if that fails.
         """
         tables = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
-        stored = publish(self.spark, folder, tables, features=list(self.features))
-        return ServingStore(self.spark, **stored.tables, **stored.notes)
+        for name, candidates_per_row in (("candidates", 1), ("lists", MAX_TOP_K)):
+            if name in tables:
+                size = self.candidate_count or tables[name].count() * candidates_per_row
+                level = levels_for(size, CANDIDATES_PER_SHARD)
+                tables[name] = ByKey(tables[name], "user_id", level)
+        stored = publish(self.spark, folder, tables, features=list(self.features), **notes)
+        return self.load(self.spark, folder, stored.version)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ServingStore:
-        """The artifacts in ``folder``, with the types and the feature list that were saved."""
-        stored = published(spark, folder)
-        return cls(spark, **stored.tables, **stored.notes)
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> ServingStore:
+        """A version in ``folder``, by default the latest, with the types and features as saved."""
+        stored = published(spark, folder, version)
+        loaded = {"version": stored.version, "by_user": stored.lookups, **stored.tables}
+        return cls(spark, features=stored.notes.get("features", RANKER_FEATURES), **loaded)
 
     def ranker(self) -> Ranker | None:
         """The stored ranker, or ``None`` with a warning if it is missing or damaged.
@@ -75,14 +99,12 @@ class ServingStore:
 
     def personal_lists(self, users: DataFrame | None = None) -> DataFrame:
         """The re-ranked list of everyone with candidates, or only of those among ``users``."""
+        if self.lists is not None:
+            return self._rows_of("lists", users)
         if self.candidates is None:
             logger.warning("The store has no candidates; every user gets the fallback.")
             return personal_lists(score_candidates(empty_table(self.spark, CANDIDATES), None))
-        rows = self.candidates
-        if users is not None:
-            wanted = users.select("user_id").distinct()
-            rows = salted_lookup(rows, wanted, "user_id", "left_semi", salt="item_id")
-        return personal_lists(score_candidates(rows, self.ranker()))
+        return personal_lists(score_candidates(self._rows_of("candidates", users), self.ranker()))
 
     def health(self) -> DataFrame:
         """One row on what is loaded. Scoring every candidate shows that the parts fit together."""
@@ -105,3 +127,43 @@ class ServingStore:
             size(self.item_factors).alias("item_vectors"),
             F.max("pred_score").alias("max_score"),
         )
+
+    def _rows_of(self, name: str, users: DataFrame | None) -> DataFrame:
+        if users is None:
+            return getattr(self, name)
+        wanted = users.select("user_id").distinct()
+        nearby = self.by_user[name].scan(users) if name in self.by_user else getattr(self, name)
+        return salted_lookup(nearby, wanted, "user_id", "left_semi", salt=F.struct("*"))
+
+
+class StoreWatcher:
+    """Tells a stream of requests, batch by batch, which versions in a store's folder answer it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._release = lru_cache(maxsize=16)(self._load)
+
+    def latest(self, _: DataFrame) -> list[Release]:
+        """The version that was published last, for all requests; none before the first."""
+        version, _ = next(history(self._spark, self._folder), (None, None))
+        return [self._release(version)] if version else []
+
+    def by_week(self, requests: DataFrame) -> list[Release]:
+        """For the requests of each UTC week, the version released on its Monday, if it is out."""
+        versions, week = self.versions_by_week(), request_week()
+        asked = requests.where(week.isin(*versions)).select(week).distinct().collect()
+        return [self._release(versions[w])._replace(covers=week.eqNullSafe(w)) for (w,) in asked]
+
+    def versions_by_week(self) -> dict[str, int]:
+        """The first version that was published under each ``release_date``."""
+        dated = ((n.get("release_date"), v) for v, n in history(self._spark, self._folder))
+        return {day: version for day, version in dated if day}
+
+    def _load(self, version: int) -> Release:
+        store = ServingStore.load(self._spark, self._folder, version)
+        return Release(version, F.lit(True), store.personal_lists, store.fallback_ids())
+
+
+def request_week() -> Column:
+    """The Monday of a request's UTC week, written like a ``release_date``."""
+    return utc_week_start(F.unix_millis("requested_at")).cast("string")

@@ -140,7 +140,13 @@ class Shop:
         """The dataset with the stored ranker's scores."""
         return score_candidates(self.dataset, self.ranker)
 
+    @cached_property
+    def candidate_count(self) -> int:
+        """The size of the candidate pool."""
+        return self.table("candidate_pool").count()
+
     @property
     def store(self) -> ServingStore:
         """What answering requests needs, not yet saved."""
-        return ServingStore(self.spark, self.dataset, self.ranker_nodes, self.popular)
+        artifacts = self.dataset, self.ranker_nodes, self.popular
+        return ServingStore(self.spark, *artifacts, candidate_count=self.candidate_count)

@@ -6,14 +6,17 @@ A micro-batch takes ``batch_files`` of them, oldest first, or by default a bound
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.scratch import materialize
 from shelfrank.operators import serving
 from shelfrank.operators.cleaning import normalize_events
 from shelfrank.operators.drift import Baseline, served_scores
+from shelfrank.plans.serving_store import StoreWatcher
 from shelfrank.plans.shop import Shop, outputs_for
-from shelfrank.streaming import attribution, events, monitoring, requests, sessions
+from shelfrank.streaming import attribution, events, monitoring, requests, sessions, visits
 from shelfrank.streaming.runner import read_stream
 
 
@@ -45,10 +48,26 @@ def stream_session_signals(
     data_dir: str,
     output_dir: str | None = None,
     batch_files: int | None = None,
+    watermark_minutes: int | None = None,
+) -> DataFrame:
+    """Keep every user's 15-minute session signals current.
+
+    With a watermark, events that are later than that are dropped and idle users are forgotten.
+    """
+    log = normalize_events(read_stream(spark, data_dir, "shop_events", batch_files))
+    folder = _folder(spark, output_dir, "sessions")
+    return sessions.session_signals(log, folder, watermark_minutes=watermark_minutes).catch_up()
+
+
+def stream_visits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
-    """Keep every user's 15-minute session signals current."""
+    """Cut the click log into visits, archive idle ones, and let late events mend them."""
     log = normalize_events(read_stream(spark, data_dir, "shop_events", batch_files))
-    return sessions.session_signals(log, _folder(spark, output_dir, "sessions")).catch_up()
+    return visits.visits(log, _folder(spark, output_dir, "visits")).catch_up()
 
 
 def stream_recommendations(
@@ -59,10 +78,11 @@ def stream_recommendations(
 ) -> DataFrame:
     """Answer each streamed request once, from precomputed lists or the popular items."""
     store = Shop(spark, data_dir).store
+    folder = f"{outputs_for(spark, output_dir).models}/precomputed_lists"
+    replace(store, lists=store.personal_lists(), candidates=None, ranker_nodes=None).save(folder)
     job = requests.recommendations(
         read_stream(spark, data_dir, "recommend_requests", batch_files),
-        materialize(store.personal_lists()),
-        store.fallback_ids(),
+        StoreWatcher(spark, folder).latest,
         _folder(spark, output_dir, "recommendations"),
     )
     return serving.response_rows(job.catch_up()).select(*serving.BRIEF_RESPONSE)

@@ -68,16 +68,20 @@ class Journal:
             stored = self.read(self.spans_of(rows), before=batch_id)
             repeats = stored.join(rows.select(keys).distinct(), keys, "left_semi")
             new = new.join(repeats, keys, "left_anti")
-        return self._scan(self._write(new, str(batch_id)))
+        numbered = new.withColumn("journal_batch", F.lit(batch_id).cast("long"))
+        return self._scan(self._write(numbered, str(batch_id)))
 
-    def read(self, spans: Spans | None = None, before: float = math.inf) -> DataFrame:
-        """The rows of the batches before one: all of them, or at least those within ``spans``."""
+    def read(
+        self, spans: Spans | None = None, before: float = math.inf, since: int = 0
+    ) -> DataFrame:
+        """The rows of a range of batches: all of them, or at least those within ``spans``."""
         periods = "*" if spans is None else "{" + ",".join(map(str, spans)) + "}"
-        folders = [folder.path for folder in self._live_folders(periods) if folder.last < before]
+        folders = [each.path for each in self._live_folders(periods) if since <= each.last < before]
+        condition = f"journal_batch >= {since}" if since else "true"
         if not spans or len(spans) > _MAX_PUSHED_SPANS:
-            return self._scan(folders)
+            return self._scan(folders, condition)
         ranges = (f"journal_ms BETWEEN {first} AND {last}" for first, last in spans.values())
-        return self._scan(folders, " OR ".join(ranges))
+        return self._scan(folders, f"{condition} AND ({' OR '.join(ranges)})")
 
     def spans_of(self, rows: DataFrame, earlier_ms: int = 0, later_ms: int = 0) -> Spans:
         """The times of some rows, each widened to both sides by less than a period in all."""
@@ -125,7 +129,7 @@ class Journal:
         due = [folder for folder in live if batch_id - span <= folder.first < batch_id]
         per_period = Counter(folder.period for folder in due)
         if sources := [folder.path for folder in due if per_period[folder.period] > 1]:
-            for path in self._write(self._scan(sources), f"{batch_id - span}-{batch_id - 1}"):
+            for path in self._write(self._stored(sources), f"{batch_id - span}-{batch_id - 1}"):
                 files.write_text(self.spark, f"{path}/_SUCCESS", "")
 
     def _live_folders(self, periods: str) -> list[_Folder]:
@@ -143,5 +147,8 @@ class Journal:
     def _scan(self, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, journal_ms BIGINT")
-        return reader.parquet(*folders).where(condition).drop("journal_ms")
+        return self._stored(folders).where(condition).drop("journal_ms", "journal_batch")
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, journal_ms BIGINT, journal_batch BIGINT"
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -1,63 +1,100 @@
-"""Replacing a set of tables all at once, so that readers see the old set or the new, never a mix.
+"""Publishing a set of tables as one numbered version that never changes afterwards.
 
-A folder has two slots. New tables go into the slot that is not in use, and count only once its
-manifest has been written with the next version number. A publish that fails changes nothing.
+Every publish takes a new folder, and counts once it has written the manifest there. Nothing is ever
+overwritten, so readers see one whole version for as long as they like, through any number of later
+or failed publishes. Nothing is removed either: old versions may go once nobody reads them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from shelfrank.core import files
 from shelfrank.session import side_by_side
+from shelfrank.sources.sharded_table import Part, ShardedTable
 from shelfrank.sources.tables import stage_table
 
-SLOTS = ("green", "blue")
+
+class ByKey(NamedTuple):
+    """A table to be published for lookups by ``key``, in shards of that ``level``."""
+
+    rows: DataFrame
+    key: str
+    level: int
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The published tables, and the ``notes`` that came with them. Version 0 has neither."""
+    """The tables of one version, and the ``notes`` that came with them. Version 0 has neither.
+
+    The tables that were published by key are also among the ``lookups``.
+    """
 
-    version: int
-    tables: Mapping[str, DataFrame]
-    notes: Mapping[str, object]
+    version: int = 0
+    notes: dict[str, object] = field(default_factory=dict)
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    lookups: dict[str, ShardedTable] = field(default_factory=dict)
 
 
 def publish(
-    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], **notes: object
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame | ByKey], **notes: object
 ) -> Publication:
-    """Make ``tables`` the content of ``folder``, and return them as they load from there."""
-    version = _latest_manifest(spark, folder)["version"] + 1
-    slot = _slot(folder, version)
-    files.write_json(spark, f"{slot}/manifest.json", {})
-    side_by_side(spark, *(partial(stage_table, rows, f"{slot}/{n}") for n, rows in tables.items()))
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    manifest = {"version": version, "schemas": schemas, "notes": notes}
-    files.write_json(spark, f"{slot}/manifest.json", manifest)
-    return published(spark, folder)
-
-
-def published(spark: SparkSession, folder: str) -> Publication:
-    """The latest complete publication, with its tables' own types; a lost table is left out."""
-    manifest, tables = _latest_manifest(spark, folder), {}
-    for name, schema in manifest["schemas"].items():
-        path = f"{_slot(folder, manifest['version'])}/{name}"
-        if files.exists(spark, path):
-            tables[name] = spark.read.schema(StructType.fromJson(schema)).parquet(path)
-    return Publication(manifest["version"], tables, manifest["notes"])
-
-
-def _slot(folder: str, version: int) -> str:
-    return f"{folder}/{SLOTS[version % len(SLOTS)]}"
-
-
-def _latest_manifest(spark: SparkSession, folder: str) -> dict:
-    manifests = (files.read_json(spark, f"{folder}/{slot}/manifest.json") for slot in SLOTS)
-    nothing = {"version": 0, "schemas": {}, "notes": {}}
-    return max(filter(None, manifests), key=lambda manifest: manifest["version"], default=nothing)
+    """Make ``tables`` the next version in ``folder``, and return them as they load from there."""
+    version = max(files.numbered(spark, f"{folder}/version-*"), default=0) + 1
+    while not files.claim(spark, f"{_home(folder, version)}/_CLAIMED"):
+        version += 1
+    home = _home(folder, version)
+    writes = (partial(_write, spark, home, name, table) for name, table in tables.items())
+    layouts = dict(zip(tables, side_by_side(spark, *writes)))
+    files.write_json(spark, f"{home}/manifest.json", {"notes": notes, "tables": layouts})
+    return published(spark, folder, version)
+
+
+def published(spark: SparkSession, folder: str, version: int | None = None) -> Publication:
+    """That version, or else the latest, with its tables' own types; a lost table is left out."""
+    number, manifest = next(_manifests(spark, folder, (version or math.inf) + 1), (0, None))
+    if version and number != version:
+        raise FileNotFoundError(f"There is no complete version {version} in {folder}.")
+    if manifest is None:
+        return Publication()
+    home, found = _home(folder, number), Publication(number, manifest["notes"])
+    for name, layout in manifest["tables"].items():
+        if not files.exists(spark, f"{home}/{name}"):
+            continue
+        if "key" in layout:
+            parts = [Part(*part) for part in layout["parts"]]
+            sharded = ShardedTable(spark, home, layout["schema"], [layout["key"]], parts)
+            found.lookups[name], found.tables[name] = sharded, sharded.scan()
+        else:
+            found.tables[name] = spark.read.schema(layout["schema"]).parquet(f"{home}/{name}")
+    return found
+
+
+def history(spark: SparkSession, folder: str) -> Iterator[tuple[int, dict]]:
+    """The number and the notes of each complete version, latest first."""
+    return ((number, manifest["notes"]) for number, manifest in _manifests(spark, folder))
+
+
+def _write(spark: SparkSession, home: str, name: str, table: DataFrame | ByKey) -> dict:
+    """Store a table, and return what it takes to load it."""
+    if not isinstance(table, ByKey):
+        return {"schema": stage_table(table, f"{home}/{name}").schema.toDDL()}
+    empty = ShardedTable(spark, home, table.rows.schema.toNullable().toDDL(), [table.key])
+    parts = empty.appended(table.rows, name, table.level).parts
+    return {"schema": empty.schema, "key": table.key, "parts": parts}
+
+
+def _home(folder: str, version: int) -> str:
+    return f"{folder}/version-{version:06}"
+
+
+def _manifests(
+    spark: SparkSession, folder: str, before: float = math.inf
+) -> Iterator[tuple[int, dict]]:
+    return files.numbered_json(spark, f"{folder}/version-*/manifest.json", before)

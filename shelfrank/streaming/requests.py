@@ -2,21 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfrank.core import files
 from shelfrank.operators import serving
 from shelfrank.sources.journal import Journal
 from shelfrank.sources.schemas import RECOMMEND_REQUESTS
-from shelfrank.sources.tables import read_optional, stage_table
+from shelfrank.sources.tables import empty_table, read_optional, stage_table
 from shelfrank.streaming.runner import StreamJob
 
+_RESPONSES = f"{serving.RESPONSES}, store_version INT"
+
+
+class Release(NamedTuple):
+    """A published version, the requests that it ``covers``, and what it answers them with.
+
+    ``lists_of`` gives the personal lists of the users in a table, without reading everyone's.
+    """
+
+    version: int
+    covers: Column
+    lists_of: Callable[[DataFrame], DataFrame]
+    fallback_ids: Sequence[int]
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The responses to the valid requests that it covers."""
+        own = requests.where(self.covers)
+        responses = serving.recommend(own, self.lists_of(own), self.fallback_ids)
+        return responses.withColumn("store_version", F.lit(self.version))
+
 
 def recommendations(
-    requests: DataFrame, lists: DataFrame, fallback_ids: Sequence[int], folder: str
+    requests: DataFrame, in_force: Callable[[DataFrame], Sequence[Release]], folder: str
 ) -> StreamJob:
-    """Answer each request once, from stored personal ``lists`` or else the fallback.
+    """Answer each request once, from the release that covers it.
+
+    ``in_force`` is asked anew for the requests of every batch, so what is published meanwhile is
+    served without a restart. Its releases must not overlap. A request that none of them covers
+    waits in a stored table, and is tried again with each later batch.
 
     Every request goes into a journal, rejected ones with their reason, and only those that are new
     there get an answer. So a repeat is recognized however late it comes.
@@ -30,17 +59,20 @@ def recommendations(
         time_ms="unix_millis(requested_at)",
     )
 
-    def answer(checked: DataFrame) -> DataFrame:
-        valid = checked.where("reject_reason IS NULL")
-        # Narrowing the lists to this batch's users first spares shuffling all of them every time.
-        needed = lists.join(valid.select("user_id").distinct(), "user_id", "left_semi")
-        return serving.recommend(valid, needed, fallback_ids)
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        stage_table(answer(journal.append(batch, batch_id)), f"{folder}/responses/batch={batch_id}")
+        new = journal.append(batch, batch_id).where("reject_reason IS NULL").drop("reject_reason")
+        due = new.union(read_optional(spark, f"{folder}/waiting/{batch_id}", RECOMMEND_REQUESTS))
+        releases = in_force(due)
+        answers = (release.answer(due) for release in releases)
+        responses = reduce(DataFrame.unionByName, answers, empty_table(spark, _RESPONSES))
+        stage_table(responses, f"{folder}/responses/batch={batch_id}")
+
+        is_covered = reduce(operator.or_, (release.covers for release in releases), F.lit(False))
+        uncovered, waiting = due.where(~is_covered), f"{folder}/waiting/{batch_id + 1}"
+        if files.exists(spark, waiting) or not uncovered.isEmpty():
+            stage_table(uncovered, waiting)
 
-    def responses() -> DataFrame:
-        schema = answer(journal.read(before=0)).schema
-        return read_optional(spark, f"{folder}/responses", schema.toDDL()).drop("batch")
+    def all_responses() -> DataFrame:
+        return read_optional(spark, f"{folder}/responses", _RESPONSES).drop("batch")
 
-    return StreamJob(serving.validate_requests(requests), folder, store, responses)
+    return StreamJob(serving.validate_requests(requests), folder, store, all_responses)

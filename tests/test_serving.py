@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.trees import Node, Ranker
 from shelfrank.operators import serving
 from shelfrank.operators.sessions import SESSION_FEATURES
-from shelfrank.plans import responses
+from shelfrank.plans import responses, serving_store
 from shelfrank.plans.serving_store import ServingStore
 from shelfrank.plans.shop import Shop
 from shelfrank.plans.sql import statement
@@ -107,8 +107,32 @@ def test_a_failed_publish_leaves_the_earlier_store(spark, store, tmp_path):
         assert tuples(survivor.candidates) == tuples(store.candidates)
 
 
+def test_a_reader_keeps_its_version_through_later_publishes(spark, store, tmp_path):
+    reader = store.save(str(tmp_path))
+    for size in (1, 2):
+        replace(store, candidates=store.candidates.limit(size)).save(str(tmp_path))
+    assert tuples(reader.candidates) == tuples(store.candidates)
+    versions = (ServingStore.load(spark, str(tmp_path), version) for version in (1, 2, None))
+    assert [(v.version, v.candidates.count()) for v in versions] == [(1, 3), (2, 1), (3, 2)]
+    with pytest.raises(FileNotFoundError):
+        ServingStore.load(spark, str(tmp_path), 4)
+
+
+@pytest.mark.parametrize("table", ["candidates", "lists"])
+def test_looking_up_a_user_reads_only_their_file(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(serving_store, "CANDIDATES_PER_SHARD", 1000)
+    pool = spark.range(8000).selectExpr("id div 4 user_id", "id item_id", "id / 2 retrieval_score")
+    contents = {"candidates": pool, "lists": ServingStore(spark, pool).personal_lists()}
+    store = ServingStore(spark, **{table: contents[table]}, candidate_count=8000)
+    store = store.save(str(tmp_path))
+    found = store.personal_lists(spark.range(5, 6).toDF("user_id"))
+    assert tuples(found, "user_id", "personal.item_id") == [(5, [23, 22, 21, 20])]
+    assert (len(found.inputFiles()), len(getattr(store, table).inputFiles())) == (1, 8)
+
+
 def test_a_failure_that_is_no_damage_is_not_hidden(spark, awkward_shop):
-    nodes = Shop(spark, awkward_shop).ranker_nodes.where("assert_true(cover < 0, 'made up') IS NULL")
+    failing = "assert_true(cover < 0, 'made up') IS NULL"
+    nodes = Shop(spark, awkward_shop).ranker_nodes.where(failing)
     with pytest.raises(Exception, match="made up"):
         ServingStore(spark, ranker_nodes=nodes).ranker()
 
