@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.scratch import materialize
-from shelfrank.operators import experiments
+from shelfrank.operators import experiments, rollout
 from shelfrank.operators.popularity import head_items
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import CleaningSettings
@@ -27,6 +27,12 @@ def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_significance(_outcomes(Shop(spark, data_dir)))
 
 
+def experiment_rollout_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for each evening whether to ramp, hold, continue, abort, ship or keep control."""
+    shop = Shop(spark, data_dir)
+    return rollout.rollout_decisions(shop.table("impressions"), shop.table("impression_actions"))
+
+
 def experiment_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each arm has enough sessions yet to detect an 8% lift in cart conversion."""
     sessions = experiments.session_outcomes(_outcomes(Shop(spark, data_dir)))
