@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import diagnostics, evaluation, popularity
 from shelfrank.plans import stages
 from shelfrank.plans.shop import Shop, outputs_for
@@ -61,6 +62,18 @@ def missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.missed_items(shop.scored, probe=shop.table("candidate_pool"))
 
 
+def failure_root_causes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the feature that cost each buried item its top-ten place, and flag thin evidence."""
+    shop, out = Shop(spark, data_dir), outputs_for(spark, output_dir)
+    causes = materialize(diagnostics.root_causes(materialize(shop.scored), shop.ranker))
+    head = popularity.head_items(shop.train)
+    flagged = materialize(diagnostics.flag_thin_evidence(causes, shop.train, head))
+    write_report(diagnostics.cause_summary(flagged), f"{out.reports}/failure_root_causes")
+    return flagged
+
+
 def error_analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
