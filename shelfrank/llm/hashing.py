@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from shelfrank.core.arrays import places
@@ -27,12 +29,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of all the bytes of each span of ``content``, which are read eight at a time."""
-    padded = np.concatenate([content, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(content) + 1, "<u8", padded, strides=1)
+    read = _chunk_reader(np.concatenate([content, np.zeros(8, np.uint8)]))
 
     def chunk_hashes(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
-        chunks = eights[positions] & _LOW_BYTES[np.minimum(left, 8)]
-        return scramble(chunks + left.astype(np.uint64) * GOLDEN)
+        return scramble(scramble(read(positions, left)) + left.astype(np.uint64) * GOLDEN)
 
     hashes = chunk_hashes(starts, sizes)
     long = np.flatnonzero(sizes > 8)
@@ -43,6 +43,25 @@ def span_hashes(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
     return hashes
 
 
+def spans_differ(
+    one: np.ndarray,
+    starts: np.ndarray,
+    other: np.ndarray,
+    other_starts: np.ndarray,
+    sizes: np.ndarray,
+) -> np.ndarray:
+    """Which spans of ``one`` differ from those of ``other``. Both end in eight spare bytes."""
+    read_one, read_other = _chunk_reader(one), _chunk_reader(other)
+    differ = read_one(starts, sizes) != read_other(other_starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) // 8
+    rows, skipped = long.repeat(counts), 8 + 8 * places(counts)
+    left = sizes[rows] - skipped
+    rests = read_one(starts[rows] + skipped, left), read_other(other_starts[rows] + skipped, left)
+    differ[rows[rests[0] != rests[1]]] = True
+    return differ
+
+
 def rolling_hashes(symbols: Ragged, width: int) -> Ragged:
     """The Karp-Rabin hash of every ``width`` consecutive symbols of each row.
 
@@ -58,3 +77,9 @@ def rolling_hashes(symbols: Ragged, width: int) -> Ragged:
     np.cumsum((symbols.values + np.uint64(1)) * np.full(total, GOLDEN).cumprod(), out=running[1:])
     unshift = np.full(total, _GOLDEN_INVERSE).cumprod()
     return Ragged.of_sizes(scramble((running[ends] - running[starts]) * unshift[starts]), counts)
+
+
+def _chunk_reader(padded: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Reads the eight bytes at each position as one number, or as many of them as are left."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    return lambda positions, left: eights[positions] & _LOW_BYTES[np.minimum(left, 8)]

@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from shelfrank.core.arrays import as_blobs
+from shelfrank.llm.hashing import spans_differ
 from shelfrank.llm.ragged import Ragged, ranges
 from shelfrank.llm.texts import Spans, utf8_bytes, words
 
 CACHE_BITS = 22
-CACHED_IDS = 1 << 23
+POOL_SIZE = 1 << 24
 # Latin, Greek and Cyrillic end here. Normalization never merges neighbouring letters of these.
 _SIMPLE_SCRIPTS_END = 0x530
 _PROBE = "The cat's 12 HATS, e.g. Über-naïve.\tA b,\r\nc.. (Word). é́ ́x  Σ, 'll 'S. end."
@@ -53,32 +55,38 @@ class TextEncoder:
 
 
 class WordCache:
-    """A direct-mapped table from a word's hash to its ids, which lie end to end in a pool."""
+    """A direct-mapped table from a word's hash to its spelling and its ids, which lie in a pool.
 
-    def __init__(self, tokenizer: Tokenizer, bits: int = CACHE_BITS, ids: int = CACHED_IDS) -> None:
+    A slot counts only if its spelling is the word's, so equal hashes never mix up two words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, bits: int = CACHE_BITS, pool: int = POOL_SIZE) -> None:
         self._tokenizer = tokenizer
         self._spellings = _letter_spellings(tokenizer)
         self._is_plain = re.compile(f"[{''.join(map(chr, self._spellings))} ]+").fullmatch
         self._shift = 64 - bits
-        self._slots = np.zeros(1 << bits, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
-        self._pool, self._budget, self._used = np.zeros(ids, np.uint32), ids, 0
+        self._slots = np.zeros(1 << bits, [("start", "i8"), ("n_ids", "i4"), ("n_bytes", "i4")])
+        self._pool, self._budget, self._used = np.zeros(pool, np.uint32), pool, 0
 
     def encode(self, texts: pa.LargeStringArray) -> Ragged:
         """The ids of each text, as those of its words in turn."""
         if self._used > self._budget:
             self._slots[:], self._used = 0, 0
         units = _units(utf8_bytes(texts))
-        hashes = units.hashes().values
-        entries = self._slots.take((hashes >> self._shift).view(np.int64))
-        missing = np.flatnonzero(entries["hash"] != hashes)
-        new, first, numbers = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        content, rows = units.content.tobytes(), missing[first]
-        bounds = zip(units.starts.values[rows].tolist(), units.sizes[rows].tolist())
-        spelled = [content[start : start + size].decode() for start, size in bounds]
-        entries[missing] = self._store(new, self._tokenize(spelled))[numbers]
-        sizes = entries["size"].astype(np.int64)
-        ids = self._pool[ranges(entries["start"], sizes)]
-        return Ragged.of_sizes(ids, units.starts.holding(sizes).reduce())
+        content, starts, sizes = np.pad(units.content, (0, 8)), units.starts.values, units.sizes
+        slots = (units.hashes().values >> self._shift).view(np.int64)
+        entries = self._slots.take(slots)
+        spelled_at, known_sizes = 4 * (entries["start"] + entries["n_ids"]), entries["n_bytes"]
+        cached = self._pool.view(np.uint8), spelled_at, np.minimum(sizes, known_sizes)
+        missing = np.flatnonzero((sizes != known_sizes) | spans_differ(content, starts, *cached))
+
+        unknown = as_blobs(content[ranges(starts[missing], sizes[missing])], sizes[missing])
+        new = unknown.cast(pa.large_string()).dictionary_encode()
+        entries[missing] = self._store(new.dictionary)[np.asarray(new.indices)]
+        self._slots[slots[missing]] = entries[missing]
+        n_ids = entries["n_ids"].astype(np.int64)
+        ids = self._pool[ranges(entries["start"], n_ids)]
+        return Ragged.of_sizes(ids, units.starts.holding(n_ids).reduce())
 
     def _tokenize(self, units: list[str]) -> Ragged:
         """Words of plain letters skip the normalizer and the splitter, which take half the time."""
@@ -92,16 +100,17 @@ class WordCache:
             ]
         )
 
-    def _store(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
-        entries = np.zeros(len(hashes), self._slots.dtype)
-        entries["hash"], entries["size"] = hashes, ids.sizes
-        entries["start"] = self._used + ids.starts
-        end = self._used + len(ids.values)
-        if end > len(self._pool):
-            self._pool = np.resize(self._pool, end)
-        self._pool[self._used : end], self._used = ids.values, end
-        self._slots[hashes >> self._shift] = entries
-        return entries
+    def _store(self, units: pa.LargeStringArray) -> np.ndarray:
+        """Add each unit's ids to the pool, followed by its bytes, and return their entries."""
+        ids, spellings = self._tokenize(units.to_pylist()), utf8_bytes(units)
+        bounds = self._used + np.append(0, np.cumsum(ids.sizes + -(-spellings.sizes // 4)))
+        starts, self._used = bounds[:-1], bounds[-1]
+        if self._used + 2 > len(self._pool):
+            self._pool = np.resize(self._pool, self._used + 2)
+        self._pool[ranges(starts, ids.sizes)] = ids.values
+        spelled_at = ranges(4 * (starts + ids.sizes), spellings.sizes)
+        self._pool.view(np.uint8)[spelled_at] = spellings.values
+        return np.rec.fromarrays([starts, ids.sizes, spellings.sizes], self._slots.dtype)
 
 
 def _units(content: Ragged) -> Spans:

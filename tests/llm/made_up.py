@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ CLASHING_NAMES = """score evidence margin kept n_words lang_pred fingerprint row
     text_hash runs removed_runs size tokens group set_key leader lot rate copy copies first
     shuffle_key length ids item offset sequence_id id turns path""".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 34 !?", "a\x00b \u00a0\u2003 🧺é 買", "\n\n\n"]
+# A word of seven bytes and one of eight, which a hash that merely adds the length confuses.
+LENGTH_TWINS = ["p檯鴰", "[j`00;yb"]
 
 
 def prose(seed: int, words: int, language: str = "aa") -> str:
@@ -68,3 +71,13 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def peak_megabytes(work, *arguments) -> float:
+    """The most memory that Python and NumPy held at once during a call."""
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
