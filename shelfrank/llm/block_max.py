@@ -1,8 +1,9 @@
 """Exact top-k dot products of sparse non-negative vectors, with a block-max inverted index.
 
-The indexed vectors are cut into blocks, and each term's posting list records its greatest weight
-per block (Ding and Suel 2011). Those maxima bound what a query can score in a block. Blocks are
-opened from the highest bound down, and skipped once they can't beat the query's k-th best.
+Nearly all postings lie in the lists of a few common terms. Those lists are cut into blocks of
+vectors, and record their greatest weight per block (Ding and Suel 2011). A search walks only the
+short lists, which gives every vector a least score and the query a floor. The maxima bound what
+the long lists could add in a block, and it is opened only if a vector there could reach the floor.
 """
 
 from __future__ import annotations
@@ -12,12 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfrank.llm.ragged import Ragged, portions, ranges, runs
+from shelfrank.core.arrays import places
+from shelfrank.llm.ragged import Ragged, portions, ranges
 
 NO_NEIGHBOUR = -1
-BLOCK_SIZE = 32
-_WIDEST_WAVE = 16
-_CELLS_AT_ONCE = 1 << 18
+BLOCK_SIZE = 64
+# A list is long if it holds this share of the vectors. The longest get room for this many weights.
+LONG_LIST_SHARE = 0.02
+MAX_BLOCKED_WEIGHTS = 1 << 21
+# Scores are compared to this many decimals, so that rounding errors break no ties.
+_DECIMALS = 13
+_FIRST_WAVE = 4
+_CELLS_AT_ONCE = 1 << 21
 
 
 class SparseVectors(NamedTuple):
@@ -31,6 +38,12 @@ class SparseVectors(NamedTuple):
         weights = self.terms.holding(self.weights).take(rows)
         return SparseVectors(self.terms.take(rows), weights.values)
 
+    def as_matrix(self, columns: np.ndarray, width: int) -> np.ndarray:
+        """Each term's weights in the column that ``columns`` names; -1 leaves the term out."""
+        matrix = np.zeros((len(self.terms), width + 1))
+        matrix[self.terms.owners, columns[self.terms.values]] = self.weights
+        return matrix[:, :-1]
+
 
 class Neighbours(NamedTuple):
     """Per query, the k best vectors and their scores, best first; unused places score 0."""
@@ -42,90 +55,92 @@ class Neighbours(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """A cell is the part of one term's posting list that lies in one block."""
+    """Vectors sit in slots, block by block, and ``rows`` says which vector is in each.
+
+    ``short_lists`` has each term's slots and weights, unless ``long_numbers`` gives it a place in
+    ``blocks``, which holds weights by block, long list and slot. ``maxima`` are those per block and
+    list, and ``norms`` the greatest length that a block's vectors have within the long lists.
+    """
 
     rows: np.ndarray
-    cell_blocks: Ragged
-    cell_maxima: np.ndarray
-    posting_slots: Ragged
-    posting_weights: np.ndarray
+    short_lists: SparseVectors
+    long_numbers: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def build(cls, vectors: SparseVectors, n_terms: int) -> BlockMaxIndex:
-        """Index the non-empty vectors. Those with like terms share blocks, for tighter bounds."""
-        terms, offsets = vectors.terms.values.astype(">u4"), vectors.terms.offsets
-        filled = np.flatnonzero(vectors.terms.sizes)
-        order = sorted(filled, key=lambda row: terms[offsets[row] : offsets[row + 1]].tobytes())
-        n_blocks = len(order) // BLOCK_SIZE + 1
-        rows = np.full((n_blocks, BLOCK_SIZE), NO_NEIGHBOUR)
-        rows.flat[: len(order)] = order
-
-        ordered = vectors.take(np.array(order, np.int64))
-        by_term = np.argsort(ordered.terms.values, kind="stable")
-        blocks, slots = np.divmod(ordered.terms.owners[by_term], BLOCK_SIZE)
-        cells = runs(ordered.terms.values[by_term].astype(np.int64) * n_blocks + blocks)
-        cell_terms, cell_blocks = np.divmod(cells.values[cells.starts], n_blocks)
-        weights = ordered.weights[by_term]
-        return cls(
-            rows,
-            Ragged(cell_blocks, np.searchsorted(cell_terms, np.arange(n_terms + 1))),
-            cells.holding(weights).reduce(np.maximum),
-            cells.holding(slots.astype(np.uint8)),
-            weights,
-        )
+        """Index all postings. Vectors with like common terms share blocks, for tighter bounds."""
+        count, terms = len(vectors.terms), vectors.terms.values
+        n_blocks, sizes = count // BLOCK_SIZE + 1, np.bincount(terms, minlength=n_terms)
+        longest = np.argsort(-sizes, kind="stable")[: MAX_BLOCKED_WEIGHTS // max(count, 1)]
+        longest = longest[sizes[longest] > max(LONG_LIST_SHARE * count, 1)]
+        long_numbers = np.full(n_terms, -1, np.int32)
+        long_numbers[longest] = np.arange(len(longest))
+
+        common = np.zeros((n_blocks * BLOCK_SIZE, len(longest)))
+        common[:count] = vectors.as_matrix(long_numbers, len(longest))
+        norms = np.linalg.norm(common, axis=1)
+        rows = np.lexsort((norms, (common.cumsum(axis=1) == 0).sum(axis=1)))
+        blocks = np.ascontiguousarray(common[rows].reshape(n_blocks, BLOCK_SIZE, len(longest)).mT)
+
+        short = np.flatnonzero(long_numbers[terms] < 0)
+        short = short[np.argsort(terms[short], kind="stable")]
+        slots = np.argsort(rows).astype(np.int32)[vectors.terms.owners[short]]
+        sizes[longest] = 0
+        short_lists = SparseVectors(Ragged.of_sizes(slots, sizes), vectors.weights[short])
+        extents = blocks.max(axis=2), norms[rows].reshape(n_blocks, -1).max(axis=1)
+        return cls(rows, short_lists, long_numbers, blocks, *extents)
 
     def search(self, queries: SparseVectors, k: int) -> Neighbours:
-        """The exact ``k`` highest positive scores per query; ties go to the vector met first."""
-        count = len(queries.terms)
+        """The exact ``k`` highest positive scores per query; ties go to the earlier vector."""
+        count, offsets = len(queries.terms), self.short_lists.terms.offsets
         found = Neighbours(np.full((count, k), NO_NEIGHBOUR), np.zeros((count, k)), np.zeros(count))
-        cells = queries.terms.holding(self.cell_blocks.sizes[queries.terms.values]).reduce()
-        asking = np.flatnonzero(cells)
-        overhead = len(self.rows) + _WIDEST_WAVE * BLOCK_SIZE
-        for part in portions(cells[asking] + overhead, _CELLS_AT_ONCE):
-            for whole, answer in zip(found, self._search_together(queries.take(asking[part]), k)):
-                whole[asking[part]] = answer
+        postings = offsets[queries.terms.values + 1] - offsets[queries.terms.values]
+        overhead = len(self.rows) + self.blocks.shape[1]
+        for part in portions(queries.terms.holding(postings).reduce() + overhead, _CELLS_AT_ONCE):
+            scores, found.blocks_opened[part] = self._scores(queries.take(part), k)
+            floors = np.maximum(_floors(scores, k), 10.0**-_DECIMALS)
+            askers, slots = np.divmod(np.flatnonzero(scores >= floors), len(self.rows))
+            rows, values = self.rows[slots], scores[askers, slots].round(_DECIMALS)
+            ranks = places(np.bincount(askers))
+            best = np.lexsort((rows, -values, askers))[ranks < k]
+            at = part.start + askers[best], ranks[ranks < k]
+            found.rows[at], found.scores[at] = rows[best], values[best]
         return found
 
-    def _search_together(self, queries: SparseVectors, k: int) -> Neighbours:
-        """All queries open their next few blocks in the same array operations, wave by wave."""
-        count, n_blocks, terms = len(queries.terms), len(self.rows), queries.terms.values
-        fan_out = self.cell_blocks.sizes[terms]
-        cells = ranges(self.cell_blocks.starts[terms], fan_out)
-        askers, weights = queries.terms.owners.repeat(fan_out), queries.weights.repeat(fan_out)
-        pairs = askers * n_blocks + self.cell_blocks.values[cells]
-        bounds = np.bincount(pairs, weights * self.cell_maxima[cells], count * n_blocks)
-        bounds = bounds.reshape(count, n_blocks)
-        agenda = np.argsort(-bounds, kind="stable")
-        bounds = np.take_along_axis(bounds, agenda, axis=1)
-        turns = np.argsort(agenda).ravel()[pairs]
-
-        best = Neighbours(np.full((count, k), NO_NEIGHBOUR), np.zeros((count, k)), np.zeros(count))
-        first = 0
-        while first < n_blocks:
-            wave = slice(first, min(first + min(first + 1, _WIDEST_WAVE), n_blocks))
-            opened = (bounds[:, wave] > best.scores[:, -1:]).sum(axis=1)
-            live = np.flatnonzero(opened)
-            if not len(live):
-                break
-            due = np.flatnonzero((turns >= first) & (turns < first + opened[askers]))
-            rows = self.rows[agenda[live, wave]]
-            targets = np.searchsorted(live, askers[due]) * rows.shape[1] + turns[due] - first
-            scores = self._accumulate(cells[due], weights[due], targets, rows.size)
-            rows = np.hstack([best.rows[live], rows.reshape(len(live), -1)])
-            scores = np.hstack([best.scores[live], scores.reshape(len(live), -1)])
-            top = np.argsort(-scores, kind="stable")[:, :k]
-            best.rows[live] = np.take_along_axis(rows, top, axis=1)
-            best.scores[live] = np.take_along_axis(scores, top, axis=1)
-            best.blocks_opened[live] += opened[live]
-            first = wave.stop
-        return best
-
-    def _accumulate(
-        self, cells: np.ndarray, weights: np.ndarray, targets: np.ndarray, length: int
-    ) -> np.ndarray:
-        """Add each cell's postings, times its query weight, to the block of scores it targets."""
-        offsets = self.posting_slots.offsets
-        sizes = offsets[cells + 1] - offsets[cells]
-        postings = ranges(offsets[cells], sizes)
-        places = (targets * BLOCK_SIZE).repeat(sizes) + self.posting_slots.values[postings]
-        return np.bincount(places, weights.repeat(sizes) * self.posting_weights[postings], length)
+    def _scores(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores by slot, whole wherever they could be among the best, and the blocks opened.
+
+        Every query first opens its few most promising blocks, to raise its floor for the others.
+        """
+        scores = self._walk_short_lists(queries)
+        by_block = scores.reshape(len(scores), -1, BLOCK_SIZE)
+        common = queries.as_matrix(self.long_numbers, self.blocks.shape[1])
+        by_length = np.linalg.norm(common, axis=1, keepdims=True) * self.norms
+        headroom = np.minimum(common @ self.maxima.T, by_length)
+        bounds = by_block.max(axis=2) + headroom
+        is_promising, opened = bounds >= _floors(bounds, _FIRST_WAVE), 0
+        for wave in (is_promising, ~is_promising):
+            due = wave & (headroom > 0) & (bounds >= _floors(scores, k))
+            for block in np.flatnonzero(due.any(axis=0)):
+                askers = np.flatnonzero(due[:, block])
+                by_block[askers, block] += common[askers] @ self.blocks[block]
+            opened += due.sum(axis=1)
+        return scores, opened
+
+    def _walk_short_lists(self, queries: SparseVectors) -> np.ndarray:
+        (slots, weights), shape = self.short_lists, (len(queries.terms), len(self.rows))
+        starts = slots.offsets[queries.terms.values]
+        sizes = slots.offsets[queries.terms.values + 1] - starts
+        postings = ranges(starts, sizes)
+        cells = (queries.terms.owners * shape[1]).repeat(sizes) + slots.values[postings]
+        products = queries.weights.repeat(sizes) * weights[postings]
+        return np.bincount(cells, products, np.prod(shape)).astype(float, copy=False).reshape(shape)
+
+
+def _floors(values: np.ndarray, k: int) -> np.ndarray:
+    """Just below each row's ``k``-th greatest value, as a column."""
+    place = max(values.shape[1] - k, 0)
+    return np.partition(values, place, axis=1)[:, [place]] - 10.0**-_DECIMALS

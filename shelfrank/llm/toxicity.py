@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words the nearest examples would be those on the
-same topic. The vectors therefore span the terms that a likelihood-ratio test ties to either label
-(Yang and Pedersen 1997). The nearest examples vote, the closer the more, and the vote is calibrated
-on the examples themselves, each leaving itself out. The voters are returned as evidence.
+Every term of a text is in its vector. Abuse is a few words in a long text, so with plain weights
+the nearest examples would be those on the same topic. A term therefore weighs the more, the more
+firmly a likelihood-ratio test ties it to the toxic label (supervised term weighting, Debole and
+Sebastiani 2003). The nearest examples vote, the closer the more, and the vote is calibrated on the
+examples themselves, each leaving itself out. The voters are returned as evidence.
 """
 
 from __future__ import annotations
@@ -15,77 +16,72 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
-from shelfrank.llm.columns import annotate, over_texts
+from shelfrank.llm.columns import annotate, over_texts, share
 from shelfrank.llm.ragged import Ragged, as_struct
 from shelfrank.llm.texts import Spans, code_points, in_slices, is_letter
-from shelfrank.llm.training import Calibration, fetch_examples, labelled_texts
+from shelfrank.llm.training import Calibration, labelled_texts
 
 SCORE_FIELDS = "score DOUBLE, evidence ARRAY<STRUCT<doc_id BIGINT, toxic INT, cosine DOUBLE>>"
-_TERM_COUNTS = "STRUCT<terms ARRAY<INT>, counts ARRAY<INT>>"
+# A term's emphasis starts at the first G statistic, which is p < 0.001, and is full at the second.
+ASSOCIATION = (11.0, 22.0)
+_TERM_COUNTS = "STRUCT<terms ARRAY<BIGINT>, counts ARRAY<BIGINT>>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model holds at most ``max_examples`` labelled texts and ``max_terms`` terms.
+    """A term that only toxic texts use weighs up to ``1 + emphasis`` times as much as any other.
 
-    A term needs a G statistic of ``min_association`` with the label; 15.1 is p < 0.0001. With many
-    examples even common words reach that, so one class must also use it ``min_ratio`` times as
-    often as the other. 0 and 1 admit every word. Examples are drawn until the index has about
-    ``max_postings`` entries, which is what bounds the broadcast.
+    That is learned from at most ``max_labels`` labelled texts. Of those, at most ``max_examples``
+    with ``max_postings`` distinct terms in all are indexed, as many toxic as clean while both last.
+    Examples are indexed whole, and those two limits bound the broadcast.
     """
 
-    neighbours: int = 32
-    min_association: float = 15.1
-    min_ratio: float = 3.0
-    max_terms: int = 50_000
-    max_examples: int = 50_000
-    max_postings: int = 4_000_000
+    neighbours: int = 16
+    emphasis: float = 200.0
+    max_labels: int = 20_000
+    max_examples: int = 4_000
+    max_postings: int = 1_500_000
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the chosen terms; a term's number is its place here."""
+class TermWeights:
+    """What is known of the examples' terms, with a last entry for all other terms.
 
-    hashes: pd.Index
-
-    def count(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The numbers of each text's terms, and how often it uses each."""
-        terms = term_hashes(texts)
-        numbers = self.hashes.get_indexer(terms.values).astype(np.int32)
-        return terms.holding(numbers).where(numbers >= 0).tally()
-
-    def counted(self) -> Column:
-        """:meth:`count` as a column."""
+    Those can match no example. They lengthen a vector like a term that one document uses.
+    """
 
-        def compute(texts: pa.Array) -> pa.Array:
-            terms, counts = self.count(texts)
-            counts = terms.holding(counts.astype(np.int32))
-            return as_struct(terms=terms.to_arrow(), counts=counts.to_arrow())
+    hashes: pd.Index
+    idf: np.ndarray
+    emphasis: np.ndarray
 
-        return over_texts(compute, _TERM_COUNTS)
+    def vectors(self, texts: pa.Array) -> SparseVectors:
+        """Each text's ``(1 + ln count) * idf * emphasis``, scaled to length 1."""
+        terms, counts = term_hashes(texts).tally()
+        numbers = self.hashes.get_indexer(terms.values) % len(self.idf)
+        factors = self.idf[numbers] * self.emphasis[numbers]
+        return _unit_vectors(terms.holding(numbers), counts, factors)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The labelled examples behind their index, and how their votes become a probability."""
 
-    vocabulary: Vocabulary
-    idf: np.ndarray
+    weights: TermWeights
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
+    toxic_odds: float
     calibration: Calibration = Calibration()
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The score of each text, and the examples that voted."""
-        vectors = tf_idf(*self.vocabulary.count(texts), self.idf)
-        rows, cosines, _ = self.index.search(vectors, self.neighbours)
+        rows, cosines, _ = self.index.search(self.weights.vectors(texts), self.neighbours)
         found = rows != NO_NEIGHBOUR
         voters = as_struct(
             doc_id=self.doc_ids[rows[found]], toxic=self.labels[rows[found]], cosine=cosines[found]
@@ -98,10 +94,9 @@ class ToxicityModel:
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """Positive for toxic. A vote weighs one minus the voter's cosine distance.
 
-        Clean votes are scaled by the odds of a toxic example, so both classes weigh alike in all.
+        Clean votes are scaled by the odds of a toxic label, so both classes weigh alike in all.
         """
-        clean, toxic = np.bincount(self.labels, minlength=2) + 1
-        signs = np.append(np.where(self.labels, 1, -toxic / clean), 0)
+        signs = np.append(np.where(self.labels, 1, -self.toxic_odds), 0)
         return (signs[rows] * cosines).sum(axis=1) / self.neighbours
 
 
@@ -113,24 +108,29 @@ def fit_toxicity_model(
     Document frequencies are counted over all of ``docs``. Null labels are ignored. With only one
     class, or none, every text gets the smoothed base rate.
     """
-    sample = materialize(labelled_texts(docs, labels, "toxic", settings.max_examples))
-    terms = _telling_terms(sample, settings)
-    vocabulary = Vocabulary(pd.Index(np.asarray(terms["term"])))
-    idf = _inverse_document_frequencies(docs, vocabulary)
-
-    counted = materialize(sample.withColumn("bag", vocabulary.counted()).drop("text"))
-    rows, postings = counted.agg(F.count("*"), F.sum(F.size("bag.terms"))).first()
-    affordable = rows * settings.max_postings // max(postings or 0, settings.max_postings)
-    examples = fetch_examples(counted, F.col("bag"), min(affordable, settings.max_examples))
-    numbers, counts = map(Ragged.from_arrow, examples["features"].flatten())
-    index = BlockMaxIndex.build(tf_idf(numbers, counts.values, idf), len(idf))
+    sample = materialize(labelled_texts(docs, labels, "toxic", settings.max_labels))
+    sizes = np.array(sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    examples = _examples(sample, settings)
     doc_ids, classes = np.asarray(examples["doc_id"]), np.asarray(examples["label"])
-    model = ToxicityModel(vocabulary, idf, index, doc_ids, classes, settings.neighbours)
-
-    still_telling = np.column_stack([terms["without_a_clean"], terms["without_a_toxic"]])
-    usable = still_telling[numbers.values, classes[numbers.owners]]
-    queries = tf_idf(numbers.where(usable), counts.values[usable], idf)
-    return replace(model, calibration=Calibration.fit(classes, _votes_of_others(model, queries)))
+    terms, counts = (Ragged.from_arrow(examples[name]) for name in ("terms", "counts"))
+    numbers, hashes = pd.factorize(pd.Series(terms.values))
+    terms, uses = terms.holding(numbers), counts.values
+
+    # Texts that use each term: the clean and the toxic of the sample, and all documents.
+    grouped = sample.select("label", "text").union(docs.select(F.lit(2), "text"))
+    labelled, (everywhere,) = np.split(_users_of_terms(grouped, 3, hashes), [2])
+    idf = 1 + np.log((docs.count() + 1) / (np.maximum(everywhere, 1) + 1))
+    weights = TermWeights(hashes, idf, _emphasis(labelled, sizes, settings))
+    vectors = _unit_vectors(terms, uses, (idf * weights.emphasis)[numbers])
+    index, odds = BlockMaxIndex.build(vectors, len(idf)), (sizes[1] + 1) / (sizes[0] + 1)
+    model = ToxicityModel(weights, index, doc_ids, classes, settings.neighbours, odds)
+
+    without_one = [_emphasis(labelled - one[:, None], sizes - one, settings) for one in np.eye(2)]
+    unseen = (idf * without_one)[classes[terms.owners], numbers]
+    fitted = Calibration.fit(classes, _votes_of_others(model, _unit_vectors(terms, uses, unseen)))
+    # The examples hold more than their share of the rarer class.
+    shift = np.log(odds * (np.sum(classes == 0) + 1) / (np.sum(classes == 1) + 1))
+    return replace(model, calibration=fitted._replace(intercept=fitted.intercept + shift))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,7 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``evidence`` lists the voting examples, nearest first; equally near ones come in the index's
     fixed order. A text that shares no term with an example, as a null or empty one, has no
-    evidence and the score of an even vote. Every row is returned, repeated or not.
+    evidence and the score of an even vote. Every row is returned, repeated or not, so an empty
+    table gives an empty table.
     """
     return annotate(docs, model.predict, SCORE_FIELDS)
 
@@ -151,64 +152,64 @@ def term_hashes(texts: pa.Array) -> Ragged:
     return hashes.holding(hashes.values.view(np.int64))
 
 
-def tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> SparseVectors:
-    """Vectors of ``(1 + ln count) * idf``, scaled to length 1."""
-    weights = (1 + np.log(counts)) * idf[terms.values]
+def _unit_vectors(terms: Ragged, counts: np.ndarray, factors: np.ndarray) -> SparseVectors:
+    weights = (1 + np.log(counts)) * factors
     lengths = np.sqrt(terms.holding(weights**2).reduce())
     return SparseVectors(terms, weights / lengths.repeat(terms.sizes))
 
 
-def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """The terms most tied to a label, and whether each would pass with one user of it fewer."""
-    n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    partial = sample.select("label", "text").mapInArrow(
-        _count_users, "term BIGINT, toxic BIGINT, clean BIGINT"
-    )
-    users = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    toxic, clean, least = F.col("toxic"), F.col("clean"), settings.min_association
-    shares = toxic * n_clean, clean * n_toxic
-    tested = users.where(F.greatest(*shares) >= settings.min_ratio * F.least(*shares)).select(
-        "term",
-        _g_statistic(toxic, clean, n_toxic, n_clean).alias("association"),
-        (_g_statistic(toxic - 1, clean, n_toxic - 1, n_clean) >= least).alias("without_a_toxic"),
-        (_g_statistic(toxic, clean - 1, n_toxic, n_clean - 1) >= least).alias("without_a_clean"),
-    )
-    telling = tested.where(F.col("association") >= least)
-    return telling.orderBy(F.desc("association"), "term").limit(settings.max_terms).toArrow()
-
-
-def _count_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and label, how many texts use each term."""
-    for labels, texts in (batch.columns for batch in batches):
-        for label in pc.unique(labels).to_pylist():
-            parts = in_slices(texts.filter(pc.equal(labels, label)))
-            used = np.concatenate([term_hashes(part).tally()[0].values for part in parts])
-            terms, users = np.unique(used, return_counts=True)
-            yield pa.record_batch(
-                {"term": terms, "toxic": users * label, "clean": users * (1 - label)}
-            )
-
-
-def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
-    """The likelihood-ratio statistic of the table of label against use of a term."""
-
-    def x_log_x(*counts: Column | int) -> Column:
-        return sum(count * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
-
-    total = n_toxic + n_clean
-    cells = x_log_x(toxic, clean, n_toxic - toxic, n_clean - clean, total)
-    margins = x_log_x(toxic + clean, total - toxic - clean, n_toxic, n_clean)
-    return F.greatest(2 * (cells - margins), F.lit(0.0))
-
-
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Smoothed ``1 + ln(documents / users)``. An extra last term in every text counts the texts."""
-    everywhere = len(vocabulary.hashes)
-    used = F.explode(F.array_append(vocabulary.counted()["terms"], everywhere))
-    terms, counts = docs.select(used.alias("term")).groupBy("term").count().toArrow().columns
-    users = np.ones(everywhere + 1)
-    users[np.asarray(terms)] += np.asarray(counts)
-    return 1 + np.log(users[-1] / users[:-1])
+def _examples(sample: DataFrame, settings: ToxicitySettings) -> pa.Table:
+    """``doc_id, label, terms, counts`` of texts of either class in turn, until a limit is met."""
+
+    def count_terms(texts: pa.Array) -> pa.Array:
+        terms, counts = term_hashes(texts).tally()
+        return as_struct(terms=terms.to_arrow(), counts=terms.holding(counts).to_arrow())
+
+    bag = F.inline(F.array(over_texts(count_terms, _TERM_COUNTS)))
+    bags = materialize(sample.select("doc_id", "label", "text_hash", bag))
+    offers = bags.selectExpr("label", "text_hash", "size(terms) AS postings").toArrow().to_pandas()
+    offers = offers.assign(turn=offers.groupby("label").text_hash.rank())
+    offers = offers.sort_values(["turn", "label"]).head(settings.max_examples)
+    affordable = offers[offers.postings.cumsum() <= settings.max_postings]
+    is_chosen = F.lit(False)
+    for label, last in affordable.groupby("label").text_hash.max().items():
+        is_chosen |= (F.col("label") == label) & (F.col("text_hash") <= last)
+    return bags.where(is_chosen).toArrow().sort_by("text_hash")
+
+
+def _users_of_terms(grouped: DataFrame, n_groups: int, hashes: pd.Index) -> np.ndarray:
+    """From rows of a group's number and a text, how many texts of each group use each term."""
+    known, width = share(grouped.sparkSession, hashes), len(hashes) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        users = np.zeros((n_groups, width), np.int64)
+        for groups, texts in (batch.columns for batch in batches):
+            for group in pc.unique(groups).to_pylist():
+                for part in in_slices(texts.filter(pc.equal(groups, group))):
+                    numbers = known.value.get_indexer(term_hashes(part).tally()[0].values)
+                    np.add.at(users[group], numbers[numbers >= 0], 1)
+        yield pa.record_batch({"cell": np.flatnonzero(users), "users": users[users > 0]})
+
+    partial = grouped.mapInArrow(count, "cell BIGINT, users BIGINT")
+    cells, users = partial.groupBy("cell").sum("users").toArrow().columns
+    return np.bincount(cells, users, n_groups * width).reshape(n_groups, width)
+
+
+def _emphasis(users: np.ndarray, sizes: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """Each term's factor, from how many of that many clean and toxic texts use it.
+
+    With many texts even a slight lean is significant, so the strength of the lean counts too.
+    """
+
+    def x_log_x(*counts: np.ndarray) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
+
+    others = sizes[:, None] - users
+    cells, margins = x_log_x(*users, *others, sizes.sum()), x_log_x(sum(users), sum(others), *sizes)
+    firmness = np.interp(2 * (cells - margins), ASSOCIATION, (0, 1))
+    clean, toxic = users * sizes[::-1, None]
+    lean = np.clip((toxic - clean) / np.maximum(toxic + clean, 1), 0, 1)
+    return 1 + settings.emphasis * firmness * lean**4
 
 
 def _votes_of_others(model: ToxicityModel, examples: SparseVectors) -> np.ndarray:

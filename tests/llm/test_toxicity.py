@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfrank.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
 from shelfrank.llm.ragged import Ragged
 from shelfrank.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity
 from shelfrank.llm.training import Calibration, labelled_texts, sigmoid
-from tests.llm.made_up import documents, in_order, labels, odd_rows, prose, with_clashes
+from tests.llm.made_up import documents, in_order, labels, odd_rows, prose, with_clashes, words_of
 
 INSULTS = ["Grumblewit,", "snorkfool!", "BLÄTHERSKITE", "dingbrain"]
 
@@ -46,29 +49,55 @@ def test_the_search_is_exact_and_skips_blocks(indexed, k):
     assert indexed < 1000 or found.blocks_opened.mean() < 0.7 * len(index.rows)
 
 
-def test_evidence_holds_the_true_cosines_with_frequencies_from_all_documents(spark):
-    texts = [prose(number, 30) for number in range(40)]
-    docs, known = documents(spark, enumerate(texts)), [(n, None, n % 2) for n in range(25)]
-    settings = ToxicitySettings(neighbours=3, min_association=0, min_ratio=1)
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, known), settings))
-
-    vocabulary = {word for text in texts[:25] for word in text.split()}
-    users = Counter(word for text in texts for word in set(text.split()))
-
-    def vector(text: str) -> np.ndarray:
-        counts = Counter(text.split())
-        weights = [
-            counts[w] and (1 + math.log(counts[w])) * (1 + math.log(41 / (users[w] + 1)))
-            for w in vocabulary
-        ]
-        return weights / np.linalg.norm(weights)
-
-    vectors = np.array([vector(text) for text in texts])
-    for row in scored.collect():
-        cosines = vectors[:25] @ vectors[row.doc_id]
-        assert [voter.cosine for voter in row.evidence] == pytest.approx(-np.sort(-cosines)[:3])
-        for doc_id, toxic, cosine in row.evidence:
-            assert (toxic, cosine) == (doc_id % 2, pytest.approx(cosines[doc_id]))
+def emphasis(clean: int, toxic: int, n_clean: int, n_toxic: int) -> float:
+    observed = np.array([[clean, toxic], [n_clean - clean, n_toxic - toxic]])
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    g = 2 * sum(o * math.log(o / e) for o, e in zip(observed.flat, expected.flat) if o)
+    shares = clean / n_clean, toxic / n_toxic
+    lean = max(shares[1] - shares[0], 0) / (sum(shares) or 1)
+    return 1 + 200 * min(max(g / 11 - 1, 0), 1) * lean**4
+
+
+def test_neighbours_and_scores_equal_a_dense_version_over_all_terms(spark):
+    texts, classes = [text_of(number) for number in range(260)], np.arange(200) % 5 == 0
+    docs = documents(spark, enumerate(texts))
+    known = labels(spark, [(n, None, int(toxic)) for n, toxic in enumerate(classes)])
+    scored = score_toxicity(docs, fit_toxicity_model(docs, known)).orderBy("doc_id").collect()
+
+    bags = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    counts = pd.DataFrame(bags).fillna(0).to_numpy()
+    users = np.array([(counts[:200][classes == toxic] > 0).sum(axis=0) for toxic in (0, 1)])
+    idf = 1 + np.log(261 / (np.where(users.any(axis=0), (counts > 0).sum(axis=0), 1) + 1))
+    plain, emphasis_of = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf, cache(emphasis)
+
+    def vectors(less: tuple[int, int]) -> np.ndarray:
+        others = np.maximum(users.T - less, 0).tolist()
+        weights = plain * [emphasis_of(*pair, 160 - less[0], 40 - less[1]) for pair in others]
+        return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+
+    def votes(cosines: np.ndarray) -> np.ndarray:
+        is_near = cosines >= np.sort(cosines)[:, [-16]]
+        return cosines * is_near @ np.where(classes, 1, -41 / 161) / 16
+
+    examples = vectors((0, 0))[:200]
+    unseen = np.where(classes[:, None], vectors((0, 1))[:200], vectors((1, 0))[:200])
+    calibration = Calibration.fit(classes, votes(unseen @ examples.T * (1 - np.eye(200))))
+    cosines = vectors((0, 0)) @ examples.T
+    assert [row.score for row in scored] == pytest.approx(calibration.probability(votes(cosines)))
+    for row, own in zip(scored, cosines):
+        nearest = np.argsort(-own)[:16]
+        assert row.evidence == [(n, classes[n], pytest.approx(own[n])) for n in nearest]
+
+
+@pytest.mark.parametrize("limit", [{"max_examples": 30}, {"max_postings": 2000}])
+def test_a_bounded_index_holds_whole_examples_of_both_classes_alike(spark, limit):
+    docs = documents(spark, [(n, text_of(n)) for n in range(200)])
+    known = labels(spark, [(n, None, int(n % 5 == 0)) for n in range(200)])
+    small = fit_toxicity_model(docs, known, ToxicitySettings(**limit))
+    assert 28 <= len(small.labels) <= 34 and abs(2 * small.labels.sum() - len(small.labels)) <= 1
+    for rank, row in enumerate(score_toxicity(docs, small).orderBy("score").collect()):
+        assert (rank >= 160) == (row.doc_id % 5 == 0)
+        assert (row.evidence[0].cosine > 1 - 1e-9) == (row.doc_id in small.doc_ids)
 
 
 @pytest.fixture(scope="module")
@@ -85,16 +114,19 @@ def test_unseen_insults_are_caught_wherever_they_stand(spark, model):
         assert (row.score >= 0.5) == (row.doc_id % 5 == 0)
 
 
-def test_odd_rows_score_low_without_evidence(spark, model):
+def test_odd_rows_score_low_and_have_evidence_if_they_share_a_word(spark, model):
     found = score_toxicity(with_clashes(documents(spark, odd_rows())), model).collect()
     assert len(found) == len(odd_rows())
-    assert all(0 <= row.score < 0.1 and row.evidence == [] and row.col == "mine" for row in found)
+    assert all(0 <= row.score < 0.1 and row.col == "mine" for row in found)
+    known_words = {word for number in range(200) for word in words_of(text_of(number))}
+    assert all(known_words.isdisjoint(words_of(row.text)) == (not row.evidence) for row in found)
 
 
-def test_a_common_word_with_a_slight_but_significant_lean_is_no_term(spark):
+def test_a_common_word_with_a_slight_but_significant_lean_gets_hardly_any_emphasis(spark):
     rows = [(n, f"the w{n}" if n % 20 < 16 or n % 2 else f"w{n}") for n in range(2000)]
     docs, known = documents(spark, rows), labels(spark, [(n, None, n % 2) for n in range(2000)])
-    assert len(fit_toxicity_model(docs, known).vocabulary.hashes) == 0
+    weights = fit_toxicity_model(docs, known).weights
+    assert len(weights.hashes) == 2001 and 1 < weights.emphasis.max() < 1.1
 
 
 def test_nothing_to_learn_from_gives_one_half(spark):
