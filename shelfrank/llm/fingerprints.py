@@ -23,7 +23,7 @@ FINGERPRINT = "STRUCT<hashes ARRAY<BIGINT>, positions ARRAY<INT>>"
 _MATCHES = "ARRAY<STRUCT<position INT, other_position INT>>"
 _LOW_HALF = np.uint64(2**32 - 1)
 # Each code point becomes several 64-bit numbers here, so fewer of them fit the cache.
-_SLICE_BYTES = 1 << 15
+_SLICE_BYTES = _WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -51,21 +51,39 @@ class Winnowing:
         return over_texts(self._select, FINGERPRINT, text, _SLICE_BYTES)
 
     def _select(self, texts: pa.Array) -> pa.Array:
-        grams = rolling_hashes(code_points(texts), self.k)
-        minima = window_minima(grams, self.window)
-        chosen = grams.at(minima)
-        positions = minima - grams.starts.repeat(chosen.sizes)
+        points = code_points(texts)
+        is_long = len(points) == 1 and len(points.values) > _WINDOWS_AT_ONCE + self.guarantee
+        chosen, positions = self._winnow_long(points.values) if is_long else self._winnow(points)
         return as_struct(
             hashes=chosen.holding(chosen.values.view(np.int64)).to_arrow(),
             positions=chosen.holding(positions.astype(np.int32)).to_arrow(),
         )
 
+    def _winnow(self, points: Ragged) -> tuple[Ragged, np.ndarray]:
+        grams = rolling_hashes(points, self.k)
+        minima = window_minima(grams, self.window)
+        chosen = grams.at(minima)
+        return chosen, minima - grams.starts.repeat(chosen.sizes)
+
+    def _winnow_long(self, points: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """The same for one text, in stretches that overlap so that every window lies in one."""
+        hashes, positions, last = [], [], -1
+        for start in range(0, len(points) - self.guarantee + 1, _WINDOWS_AT_ONCE):
+            stretch = points[start : start + _WINDOWS_AT_ONCE + self.guarantee - 1]
+            chosen, places = self._winnow(Ragged.of_sizes(stretch, [len(stretch)]))
+            is_new, last = start + places > last, start + places[-1]
+            hashes.append(chosen.values[is_new])
+            positions.append(start + places[is_new])
+        hashes, positions = np.concatenate(hashes), np.concatenate(positions)
+        return Ragged.of_sizes(hashes, [len(hashes)]), positions
+
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """Add, or replace, the column ``fingerprint`` of each whole text, without a shuffle.
 
     Every row is returned, whatever its other columns hold and however often it repeats. A null or
-    empty text has an empty fingerprint, and an empty table gives an empty table.
+    empty text has an empty fingerprint, and an empty table gives an empty table. A very long text
+    is winnowed stretch by stretch, in about ten times its size of memory.
     """
     return docs.withColumn("fingerprint", winnowing.fingerprint("text"))
 

@@ -1,7 +1,8 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Spark counts the n-grams per language. The matrix of log-probabilities is broadcast, and each batch
-of texts is scored as the product of its sparse count matrix with it.
+of texts is scored as the product of its sparse count matrix with it. Many languages are fitted and
+scored in groups, which bounds each matrix and changes no result.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.numeric import constant
-from shelfrank.llm.columns import annotate, uniform
+from shelfrank.llm.columns import over_texts, share, uniform
 from shelfrank.llm.ragged import Ragged, as_struct
 from shelfrank.llm.texts import code_points, in_slices, is_letter
 
@@ -25,37 +28,47 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
-# Bounds the broadcast matrix at 256 MB. A column with more values than this holds no languages.
-MAX_LANGUAGES = 512
+# Bounds a matrix at 64 MB.
+LANGUAGES_PER_GROUP = 128
 
+_VERDICT = "STRUCT<shortfall DOUBLE, language STRING, total DOUBLE>"
+_SYMBOLS_AT_ONCE = 1 << 19
 _SPACE = np.uint32(0x20)
 # Knuth's multiplier for hashing 32-bit values.
 _MULTIPLIER = np.uint32(2654435761)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``log_probabilities`` has a row per n-gram bucket and a column per language."""
+class LanguageGroup:
+    """``log_probabilities`` has a row per language and a column per n-gram bucket."""
 
     languages: Sequence[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """The likeliest language of each text, and its posterior probability."""
-        names = pa.array([*self.languages, UNDETERMINED])
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            buckets, counts = gram_counts(texts)
-            likelihoods = np.zeros((len(texts), len(self.languages)))
-            for language, column in enumerate(self.log_probabilities.T):
-                likelihoods[:, language] = buckets.holding(column[buckets.values] * counts).reduce()
-            # Each letter is counted once per n-gram length, which would overstate the evidence.
-            logits = likelihoods / LONGEST_GRAM + self.log_priors
-            posterior = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-            lettered = buckets.sizes > 0
-            best[lettered], scores[lettered] = logits.argmax(axis=1)[lettered], posterior[lettered]
-        return as_struct(lang_pred=names.take(best), score=scores)
+    def judge(self, texts: pa.Array) -> pa.Array:
+        """Per text: minus the best logit, its language, and all the odds as multiples of its own.
+
+        The language is null if the text has no letter.
+        """
+        buckets, counts = gram_counts(texts)
+        terms = (buckets.holding(row[buckets.values] * counts) for row in self.log_probabilities)
+        # Each letter is counted once per n-gram length, which would overstate the evidence.
+        logits = np.column_stack([each.reduce() for each in terms]) / LONGEST_GRAM + self.log_priors
+        best = pa.array(logits.argmax(axis=1), mask=buckets.sizes == 0)
+        return as_struct(
+            shortfall=-logits.max(axis=1),
+            language=pa.array(self.languages).take(best),
+            total=np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1),
+        )
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """All learned languages in order, and the broadcast :class:`LanguageGroup` of each few."""
+
+    languages: Sequence[str]
+    groups: Sequence[Broadcast]
 
 
 def fit_language_model(
@@ -67,29 +80,54 @@ def fit_language_model(
     The priors count all rows. Without any row, the model calls every text undetermined.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} different values.")
-    languages = sorted(sizes)
-    counts = np.zeros((len(languages), BUCKETS), np.float32)
-    if languages:
-        number = F.array_position(constant(languages, "ARRAY<STRING>"), F.col("lang")) - 1
-        share = examples_per_language / constant(sizes, "MAP<STRING, DOUBLE>")[F.col("lang")]
-        examples = labelled.where(uniform("doc_id", "text") < share).select(number, "text")
-        partial = examples.mapInArrow(_count_grams, "cell BIGINT, occurrences BIGINT")
-        cells, totals = partial.groupBy("cell").sum("occurrences").toArrow().columns
-        counts.flat[np.asarray(cells)] = np.asarray(totals)
-    log_priors = np.log([sizes[language] for language in languages])
-    return LanguageModel(languages, log_priors, _log_probabilities(counts, smoothing).T)
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    if not (languages := sorted(sizes)):
+        return LanguageModel([], [])
+    number = F.array_position(constant(languages, "ARRAY<STRING>"), F.col("lang")) - 1
+    drawn = examples_per_language / constant(sizes, "MAP<STRING, DOUBLE>")[F.col("lang")]
+    examples = labelled.where(uniform("doc_id", "text") < drawn).select(number, "text")
+    partial = examples.mapInArrow(_count_grams, "number BIGINT, bucket BIGINT, uses BIGINT")
+    cells = materialize(partial.groupBy("number", "bucket").agg(F.sum("uses").alias("uses")))
+    seen = np.isin(np.arange(BUCKETS), cells.select("bucket").distinct().toArrow()["bucket"])
+
+    def fit_group(first: int) -> Broadcast:
+        names = languages[first : first + LANGUAGES_PER_GROUP]
+        own = cells.where(F.col("number").between(first, first + len(names) - 1))
+        numbers, buckets, uses = map(np.asarray, own.toArrow().columns)
+        counts = np.zeros((len(names), BUCKETS), np.float32)
+        counts[numbers - first, buckets] = uses
+        log_priors = np.log([sizes[name] for name in names])
+        group = LanguageGroup(names, log_priors, _log_probabilities(counts, seen, smoothing))
+        return share(docs.sparkSession, group)
+
+    firsts = range(0, len(languages), LANGUAGES_PER_GROUP)
+    return LanguageModel(languages, [fit_group(first) for first in firsts])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add, or replace, ``lang_pred`` and its probability ``score``, from the whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Tied languages go to the first
-    in alphabetical order. Every row is returned, repeated or not, and nothing is shuffled.
+    A text that is null or has no letter is ``und`` with score 0, and a very long one is counted
+    stretch by stretch. Tied languages go to the first in alphabetical order. Every row is returned,
+    repeated or not, so an empty table gives an empty table, and nothing is shuffled.
     """
-    return annotate(docs, model.predict, "lang_pred STRING, score DOUBLE")
+
+    def verdict_of(group: Broadcast) -> Column:
+        return over_texts(lambda texts: group.value.judge(texts), _VERDICT)
+
+    def overall(verdicts: Column) -> Column:
+        def add_odds(odds: Column, other: Column) -> Column:
+            return odds + other["total"] * F.exp(best["shortfall"] - other["shortfall"])
+
+        best = F.array_min(verdicts)
+        posterior = 1 / F.aggregate(verdicts, F.lit(0.0), add_odds)
+        score = F.when(best["language"].isNotNull(), posterior)
+        name = F.coalesce(best["language"], F.lit(UNDETERMINED))
+        return F.struct(name.alias("lang_pred"), score.otherwise(0.0).alias("score"))
+
+    by_group = F.array(*map(verdict_of, model.groups)).cast(f"ARRAY<{_VERDICT}>")
+    prediction = F.inline(F.transform(F.array(by_group), overall))
+    return docs.drop("lang_pred", "score").select("*", prediction)
 
 
 def keep_identified(
@@ -98,14 +136,16 @@ def keep_identified(
     min_score: float = 0.65,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with ``min_score`` and among ``languages``.
+    """The rows whose language is identified with ``min_score`` and is among ``languages``.
 
-    By default any learned language will do. Null texts and texts without a letter never pass.
+    By default any learned language will do. Null texts and texts without a letter never pass. A
+    null ``lang`` is filled with the prediction, and all else stays as it is.
     """
     predictions = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    return predictions.where(accepted).select("row.*")
+    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return predictions.where(accepted).select(row.alias("row")).select("row.*")
 
 
 def gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -115,6 +155,20 @@ def gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     length ends at every symbol; before a text's first symbol it reads spaces.
     """
     symbols = _letters_and_spaces(texts)
+    if len(symbols) > 1 or len(symbols.values) <= _SYMBOLS_AT_ONCE:
+        return Ragged(_buckets(symbols).ravel(), symbols.offsets * LONGEST_GRAM).tally()
+    counts = np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(symbols.values), _SYMBOLS_AT_ONCE):
+        lead = min(start, LONGEST_GRAM - 1)
+        stretch = symbols.values[start - lead : start + _SYMBOLS_AT_ONCE]
+        buckets = _buckets(Ragged.of_sizes(stretch, [len(stretch)]))[lead:]
+        counts += np.bincount(buckets.ravel(), minlength=BUCKETS)
+    hit = np.flatnonzero(counts)
+    return Ragged.of_sizes(hit, [len(hit)]), counts[hit]
+
+
+def _buckets(symbols: Ragged) -> np.ndarray:
+    """The buckets of the n-grams that end at each symbol."""
     place = np.arange(len(symbols.values)) - symbols.starts.repeat(symbols.sizes)
     buckets = np.empty((len(place), LONGEST_GRAM), np.uint32)
     state = np.zeros(len(place), np.uint32)
@@ -123,7 +177,7 @@ def gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         earlier[place < back] = _SPACE
         state = (state ^ (state >> 15) ^ earlier) * _MULTIPLIER
         buckets[:, back] = state >> (32 - BUCKET_BITS)
-    return Ragged(buckets.ravel(), symbols.offsets * LONGEST_GRAM).tally()
+    return buckets
 
 
 def _letters_and_spaces(texts: pa.Array) -> Ragged:
@@ -131,25 +185,35 @@ def _letters_and_spaces(texts: pa.Array) -> Ragged:
     letters = is_letter(points.values)
     follows_letter = np.concatenate([[False], letters])
     follows_letter[points.starts] = False
-    symbols = np.maximum(points.values * letters, _SPACE)
-    return points.holding(symbols).where(letters | follows_letter[:-1])
+    kept = letters | follows_letter[:-1]
+    symbols = points.values[kept]
+    symbols[~letters[kept]] = _SPACE
+    dropped = np.searchsorted(np.flatnonzero(~kept), points.offsets)
+    return Ragged(symbols, points.offsets - dropped)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts per language and bucket, so the shuffle doesn't grow with its texts."""
     totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+
+    def hand_over() -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, counts = totals.popitem()
+            hit = np.flatnonzero(counts)
+            columns = [np.full(len(hit), language), hit, counts[hit]]
+            yield pa.record_batch(columns, ["number", "bucket", "uses"])
+
     for numbers, texts in (batch.columns for batch in batches):
         for language in pc.unique(numbers).to_pylist():
             for part in in_slices(texts.filter(pc.equal(numbers, language))):
                 buckets, counts = gram_counts(part)
                 np.add.at(totals[language], buckets.values, counts)
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": language * BUCKETS + seen, "occurrences": counts[seen]})
+            if len(totals) >= LANGUAGES_PER_GROUP:
+                yield from hand_over()
+    yield from hand_over()
 
 
-def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    """Additive smoothing. A bucket that no language has seen is evidence for none of them."""
-    seen = counts.any(axis=0)
+def _log_probabilities(counts: np.ndarray, seen: np.ndarray, smoothing: float) -> np.ndarray:
+    """Additive smoothing. A bucket that no language has ``seen`` is evidence for none of them."""
     totals = counts.sum(axis=1, keepdims=True) + smoothing * max(int(seen.sum()), 1)
     return np.log((counts + smoothing) / totals) * seen

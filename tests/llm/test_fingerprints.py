@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfrank.llm import fingerprints
 from shelfrank.llm.fingerprints import (
     FINGERPRINT,
     Winnowing,
@@ -19,7 +20,15 @@ from shelfrank.llm.fingerprints import (
 from shelfrank.llm.hashing import rolling_hashes
 from shelfrank.llm.ragged import Ragged
 from shelfrank.llm.texts import code_points
-from tests.llm.made_up import as_batch, documents, odd_rows, prose, table, with_clashes
+from tests.llm.made_up import (
+    as_batch,
+    documents,
+    odd_rows,
+    peak_megabytes,
+    prose,
+    table,
+    with_clashes,
+)
 
 
 @settings(deadline=None)
@@ -89,3 +98,12 @@ def test_odd_rows_and_an_empty_table(spark):
         assert bool(hashes) == bool(text) and len(hashes) == len(positions)
         assert not text or len(text) - positions[-1] <= Winnowing().guarantee
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_a_long_text_has_the_same_fingerprint_in_bounded_memory(monkeypatch):
+    select, text = Winnowing()._select, prose(0, 900, "cc") + "y" * 200
+    assert peak_megabytes(select, as_batch([(prose(0, 3000) * 1200)[:20_000_000]])) < 250
+    whole = select(as_batch([text]))
+    for windows in (1, 7, 100):
+        monkeypatch.setattr(fingerprints, "_WINDOWS_AT_ONCE", windows)
+        assert select(as_batch([text])) == whole

@@ -8,8 +8,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelfrank.llm import language_id
 from shelfrank.llm.language_id import fit_language_model, identify_languages, keep_identified
-from tests.llm.made_up import SYLLABLES, documents, odd_rows, prose, with_clashes
+from tests.llm.made_up import (
+    SYLLABLES,
+    as_batch,
+    documents,
+    odd_rows,
+    peak_megabytes,
+    prose,
+    with_clashes,
+)
 
 LANGUAGES = sorted(SYLLABLES)
 
@@ -29,7 +38,9 @@ def model(spark):
     return fit_language_model(with_clashes(documents(spark, rows)), examples_per_language=20)
 
 
-def test_posteriors_equal_plain_naive_bayes(spark):
+@pytest.mark.parametrize("group_size", [1, 2])
+def test_posteriors_equal_plain_naive_bayes(spark, monkeypatch, group_size):
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_GROUP", group_size)
     training = [(0, "Tane, miro!", "x"), (1, "ro su", "x"), (2, "ta zwo 7 ärz", "y")]
     texts = ["ta", "RO-ärz", "q", " su  ta."]
     fitted = fit_language_model(documents(spark, training))
@@ -61,7 +72,7 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
         assert lettered or (row.lang_pred, row.score) == ("und", 0)
     kept = keep_identified(docs, model, languages=["aa"])
     wanted = [row.doc_id for row in found if row.lang_pred == "aa" and row.score >= 0.65]
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and {row.lang for row in kept.collect()} == {"aa"}
     assert [(row.doc_id, row.score) for row in kept.collect()] == [(n, "mine") for n in wanted]
 
 
@@ -77,3 +88,18 @@ def test_an_empty_table_teaches_no_language(spark):
     ignorant = fit_language_model(empty)
     assert identify_languages(documents(spark, [(1, "text")]), ignorant).first().lang_pred == "und"
     assert keep_identified(empty, ignorant).collect() == []
+
+
+def test_six_hundred_languages_train_and_score(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 9, f"language {n}") for n in range(600)])
+    found = identify_languages(docs.coalesce(1), fit_language_model(docs)).collect()
+    assert [row.lang_pred for row in found] == [row.lang for row in found]
+
+
+def test_a_long_text_has_the_same_counts_in_bounded_memory(monkeypatch):
+    text = prose(0, 3000, "bb")
+    assert peak_megabytes(language_id.gram_counts, as_batch([(text * 999)[:20_000_000]])) < 350
+    whole, counts = language_id.gram_counts(as_batch([text]))
+    monkeypatch.setattr(language_id, "_SYMBOLS_AT_ONCE", 1000)
+    in_stretches, their_counts = language_id.gram_counts(as_batch([text]))
+    assert [*zip(in_stretches.values, their_counts)] == [*zip(whole.values, counts)]
