@@ -5,14 +5,17 @@ position id is its place in any conversation through it. It may attend to the ea
 own node and to the node's ``ancestors``, half-open token intervals: exactly what it would see in
 the plain conversation. Weighting a node's loss by its ``n_conversations`` gives the plain loss.
 
-Sorting by path puts conversations in depth-first order. The sort is partitioned by range and trees
-have a token budget, so an opening that a third of all conversations share fills many tasks.
+Sorting by path puts conversations in depth-first order. A large tree is cut into rows of bounded
+size, which many tasks make, and still holds every turn once. A later row doesn't repeat the turns
+that it branches off from. It names them as its ``trunk``, which all its tokens attend to and all
+its conversations pass through, and the row that has such a turn lists it as ``lent``.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,34 +25,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.core.ordering import with_position
 from shelfrank.core.scratch import materialize
 from shelfrank.core.skew import salted_lookup
 from shelfrank.llm.chat_template import ChatTokenizer, parse, unescape
 from shelfrank.llm.columns import share
+from shelfrank.llm.ragged import ranges
+from shelfrank.session import task_count
 
 TREES = """token_ids ARRAY<INT>, position_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>,
     nodes ARRAY<STRUCT<
         start INT, end INT, n_conversations INT, ancestors ARRAY<STRUCT<start INT, end INT>>
     >>,
-    conversations ARRAY<STRUCT<conv_id BIGINT, last_node INT>>"""
+    conversations ARRAY<STRUCT<conv_id BIGINT, last_node INT>>,
+    trunk ARRAY<STRING>, lent ARRAY<STRUCT<key STRING, start INT, end INT>>"""
 CONVERSATIONS = """conv_id BIGINT, formatted STRING, turns ARRAY<STRUCT<role STRING, text STRING>>,
     loss_texts ARRAY<STRING>, n_tokens BIGINT, tree_conversations BIGINT"""
-CONVERSATIONS_PER_TREE = 1024
+_CONVERSATIONS_PER_TASK = 50_000
 _ROWS_AT_ONCE = 128
 
 Turn = tuple[str, str]
 
 
 def build_chat_trees(
-    turns: DataFrame, rank_file: Path | str, max_tree_tokens: int = 8192
+    turns: DataFrame,
+    rank_file: Path | str,
+    max_tree_tokens: int = 8192,
+    max_tree_conversations: int = 256,
 ) -> DataFrame:
-    """Format and tokenize rows of ``conv_id, turn, role, text`` into one row per prefix tree.
-
-    A conversation is never cut: one that doesn't fit ``max_tree_tokens`` starts a tree, and may
-    exceed it alone. A null role or text is empty. Rows are ordered by turn, null last, then by
-    role and text, and repeated rows are all kept. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no trees. Like one document, one
-    conversation has to fit into a task's memory.
+    """Format and tokenize rows of ``conv_id, turn, role, text`` into prefix trees.
+
+    The two limits only decide where a tree's next row begins. A conversation's own turns are never
+    cut, so they may exceed ``max_tree_tokens`` alone; if it has none, its ``last_node`` is null. A
+    null role or text is empty. Rows are ordered by turn, null last, then by role and text, and
+    repeated rows are all kept. Rows without ``conv_id`` form one conversation. Other columns are
+    ignored, and an empty table gives no trees. Like one document, one conversation has to fit into
+    a task's memory.
     """
     tokenizer = share(turns.sparkSession, ChatTokenizer(Path(rank_file).read_bytes()))
     schema = to_arrow_schema(StructType.fromDDL(TREES))
@@ -57,7 +68,32 @@ def build_chat_trees(
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_grow_trees(_rows(batches), tokenizer.value, max_tree_tokens), schema)
 
-    return _in_depth_first_order(turns).mapInArrow(plant, TREES)
+    together, alone = _conversations(turns)
+    shared = _in_depth_first_order(together, max_tree_conversations).mapInArrow(plant, TREES)
+    single = alone.withColumn("is_own", F.lit(True)).mapInArrow(plant, TREES)
+    # As constants, these let Spark skip all single conversations when it looks for trunks.
+    nothing = {name: F.array().cast(single.schema[name].dataType) for name in ("trunk", "lent")}
+    return materialize(shared).unionByName(single.withColumns(nothing))
+
+
+def with_trunks(trees: DataFrame) -> DataFrame:
+    """Add ``trunk_ids`` and ``trunk_mask``, for a reader that needs each row to stand alone."""
+    cut = (f"slice({n}, start + 1, end - start) AS {n}" for n in ("token_ids", "loss_mask"))
+    lent = trees.where("size(lent) > 0").select("*", F.inline("lent")).selectExpr("key", *cut)
+    branches = trees.where("size(trunk) > 0")
+    branches = branches.withColumn("fork", F.try_element_at("trunk", F.lit(-1)))
+    steps = branches.select("fork", F.posexplode("trunk").alias("depth", "key")).distinct()
+    trunks = (
+        salted_lookup(steps, lent, "key", salt="fork")
+        .groupBy("fork")
+        .agg(F.expr("sort_array(collect_list(struct(depth, token_ids, loss_mask))) AS path"))
+        .select("fork", F.flatten("path.token_ids"), F.flatten("path.loss_mask"))
+        .toDF("fork", "trunk_ids", "trunk_mask")
+    )
+    grafted = salted_lookup(branches, trunks, "fork", salt="conversations").drop("fork")
+    return grafted.select(*trees.columns, "trunk_ids", "trunk_mask").union(
+        trees.where("size(trunk) = 0").select("*", F.array(), F.array())
+    )
 
 
 def read_conversations_back(trees: DataFrame, rank_file: Path | str) -> DataFrame:
@@ -73,33 +109,62 @@ def read_conversations_back(trees: DataFrame, rank_file: Path | str) -> DataFram
         stored = (tree for batch in batches for tree in batch.to_struct_array())
         return _batches((row for tree in stored for row in _unfold(tree, tokenizer.value)), schema)
 
-    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    needed = with_trunks(trees).drop("position_ids", "trunk", "lent")
     return needed.mapInArrow(unfold, CONVERSATIONS)
 
 
 class _Tree:
-    """A prefix tree that takes its conversations in depth-first order."""
+    """A row that takes conversations with the same ``trunk`` of turns in depth-first order."""
+
+    def __init__(self, trunk: list[Turn]) -> None:
+        self._trunk, self._path = _prefix_keys(trunk), []
+        self._ids, self._mask, self._first_positions = [], [], []
+        self._nodes, self._conversations = [], []
 
-    def __init__(self) -> None:
-        self.token_ids, self.position_ids, self.loss_mask = [], [], []
-        self.nodes, self.conversations = [], []
-        self._path = []
+    def takes(self, shared: int, added_tokens: int, budget: int) -> bool:
+        """Whether a conversation that has ``shared`` turns of the one before belongs here."""
+        has_room = not added_tokens or len(self._ids) + added_tokens <= budget
+        return has_room and shared >= max(len(self._trunk), 1)
 
     def add(self, conv_id: int | None, encoded: list[tuple[list, list]], shared: int) -> None:
         """Add a conversation whose first ``shared`` turns are those of the one before."""
-        del self._path[shared:]
+        del self._path[shared - len(self._trunk) :]
+        positions = list(accumulate((len(ids) for ids, _ in encoded), initial=0))
+        self._first_positions += positions[shared:-1]
         for ids, mask in encoded[shared:]:
-            ancestors = _visible(self.nodes[self._path[-1]]) if self._path else []
-            position = sum(interval["end"] - interval["start"] for interval in ancestors)
-            span = {"start": len(self.token_ids), "end": len(self.token_ids) + len(ids)}
-            self._path.append(len(self.nodes))
-            self.nodes.append({**span, "n_conversations": 0, "ancestors": ancestors})
-            self.token_ids += ids
-            self.position_ids += range(position, position + len(ids))
-            self.loss_mask += mask
+            ancestors = _visible(self._nodes[self._path[-1]]) if self._path else []
+            span = {"start": len(self._ids), "end": len(self._ids) + len(ids)}
+            self._path.append(len(self._nodes))
+            self._nodes.append({**span, "n_conversations": 0, "ancestors": ancestors})
+            self._ids += ids
+            self._mask += mask
         for node in self._path:
-            self.nodes[node]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_node": self._path[-1]})
+            self._nodes[node]["n_conversations"] += 1
+        self._conversations.append((conv_id, self._path[-1] if self._path else None))
+
+    def as_row(self, continued: list[Turn]) -> dict:
+        """The finished row, given the turns that the next one goes on from."""
+        keys = _prefix_keys(continued)[len(self._trunk) :]
+        spans = [(node["start"], node["end"]) for node in self._nodes]
+        sizes = np.int64([end - start for start, end in spans])
+        return {
+            "token_ids": np.array(self._ids, np.int32),
+            "position_ids": ranges(np.int64(self._first_positions), sizes).astype(np.int32),
+            "loss_mask": self._mask,
+            "nodes": self._nodes,
+            "conversations": self._conversations,
+            "trunk": self._trunk,
+            "lent": [(key, *spans[node]) for key, node in zip(keys, self._path)],
+        }
+
+
+def _prefix_keys(turns: list[Turn]) -> list[str]:
+    """A name for the first turn, one for the first two, and so on."""
+    digest, keys = hashlib.blake2b(digest_size=16), []
+    for turn in turns:
+        digest.update(ascii(turn).encode())
+        keys.append(digest.hexdigest())
+    return keys
 
 
 def _visible(node: dict) -> list[dict]:
@@ -110,12 +175,12 @@ def _visible(node: dict) -> list[dict]:
     return [*ancestors, {"start": node["start"], "end": node["end"]}]
 
 
-def _in_depth_first_order(turns: DataFrame) -> DataFrame:
-    """``conv_id, turns``. Only conversations with a shared opening are shuffled again to sort."""
+def _conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, turns`` of the conversations whose opening turn another has too, and of the rest."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
     # As a struct, the id is a join key even when it is null.
-    rows = turns.select(F.struct(F.col("conv_id").cast("long")).alias("id"), turn.alias("turn"))
+    rows = turns.select(F.expr("struct(bigint(conv_id) AS conv_id) AS id"), turn.alias("turn"))
     opening = F.xxhash64(F.min("turn")["role"], F.min("turn")["text"]).alias("opening")
     openings = materialize(rows.groupBy("id").agg(opening))
     popularity = openings.groupBy("opening").agg((F.count("*") > 1).alias("shares"))
@@ -124,29 +189,40 @@ def _in_depth_first_order(turns: DataFrame) -> DataFrame:
     gathered = rows.repartition("id").groupBy("id")
     conversations = gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     sharing = materialize(flags.where("shares"))
+    return tuple(conversations.join(sharing, "id", how) for how in ("left_semi", "left_anti"))
+
+
+def _in_depth_first_order(conversations: DataFrame, run_length: int) -> DataFrame:
+    """Runs of sorted conversations, each between its two neighbours, which are not its own."""
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    together = conversations.join(sharing, "id", "left_semi").withColumn("path", path)
-    together = together.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
-    alone = conversations.join(sharing, "id", "left_anti")
-    return together.drop("path").union(alone).selectExpr("id.*", "turns").toDF("conv_id", "turns")
+    ordered, count = with_position(conversations.withColumn("path", path), ["path", "id"], "place")
+    runs = f"sequence(greatest(place - 1, 0) div {run_length}, (place + 1) div {run_length})"
+    tasks = task_count(conversations.sparkSession, count, run_length, _CONVERSATIONS_PER_TASK)
+    return (
+        ordered.withColumn("run", F.explode(F.expr(runs)))
+        .repartitionById(tasks, F.expr(f"int(run % {tasks})"))
+        .sortWithinPartitions("run", "place")
+        .selectExpr("id", "turns", f"run = place div {run_length} AS is_own")
+    )
 
 
 def _grow_trees(rows: Iterable[dict], tokenizer: ChatTokenizer, budget: int) -> Iterator[dict]:
-    tree, previous, encoded = _Tree(), [], []
+    tree, previous, encoded = None, [], []
     for row in rows:
         turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
-        shared = _common_turns(previous, turns)
-        encoded[shared:] = (tokenizer.encode_turn(*turn) for turn in turns[shared:])
+        shared, previous = _common_turns(previous, turns), turns
+        del encoded[shared:]
+        if row["is_own"]:
+            encoded += [tokenizer.encode_turn(*turn) for turn in turns[len(encoded) :]]
         added = sum(len(ids) for ids, _ in encoded[shared:])
-        overflows = added and len(tree.token_ids) + added > budget
-        if not shared or overflows or len(tree.conversations) == CONVERSATIONS_PER_TREE:
-            if tree.conversations:
-                yield vars(tree)
-            tree, shared = _Tree(), 0
-        tree.add(row["conv_id"], encoded, shared)
-        previous = turns
-    if tree.conversations:
-        yield vars(tree)
+        if tree and not (row["is_own"] and tree.takes(shared, added, budget)):
+            yield tree.as_row(turns[:shared])
+            tree = None
+        if row["is_own"]:
+            tree = tree or _Tree(turns[:shared])
+            tree.add(row["id"]["conv_id"], encoded, shared)
+    if tree:
+        yield tree.as_row([])
 
 
 def _common_turns(first: list[Turn], second: list[Turn]) -> int:
@@ -155,13 +231,17 @@ def _common_turns(first: list[Turn], second: list[Turn]) -> int:
 
 
 def _unfold(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[dict]:
-    all_ids, all_mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
+    own_ids, own_mask, trunk_ids, trunk_mask = (
+        np.asarray(tree[name].values)
+        for name in ("token_ids", "loss_mask", "trunk_ids", "trunk_mask")
+    )
     nodes, conversations = tree["nodes"].as_py(), tree["conversations"].as_py()
     for conversation in conversations:
-        intervals = _visible(nodes[conversation["last_node"]])
-        seen = np.concatenate([np.arange(part["start"], part["end"]) for part in intervals])
-        ids = all_ids[seen].tolist()
-        trained = np.flatnonzero(np.diff(all_mask[seen], prepend=False)).reshape(-1, 2)
+        last = conversation["last_node"]
+        seen = [] if last is None else [slice(i["start"], i["end"]) for i in _visible(nodes[last])]
+        ids = np.concatenate([trunk_ids, *(own_ids[part] for part in seen)]).tolist()
+        mask = np.concatenate([trunk_mask, *(own_mask[part] for part in seen)])
+        trained = np.flatnonzero(np.diff(mask, prepend=False)).reshape(-1, 2)
         formatted = tokenizer.decode(ids)
         yield {
             "conv_id": conversation["conv_id"],

@@ -13,7 +13,7 @@ from shelfrank.core.scratch import materialize
 from shelfrank.llm.chat_template import CONTROL_STRINGS, ChatTokenizer, escape, parse
 from shelfrank.llm.chat_trees import build_chat_trees, read_conversations_back
 from shelfrank.llm.corpus import CONVERSATIONS, tokenizer_file
-from tests.llm.made_up import table, with_clashes
+from tests.llm.made_up import prose, table, with_clashes
 
 ROLES = ("user", "assistant")
 PARTS = [*CONTROL_STRINGS, "\\", "<", "/turn>", "<\\turn>", "\n", " é🧺", "<|endoftext|>"]
@@ -73,7 +73,7 @@ def test_each_path_is_the_plain_conversation_and_each_prefix_is_there_once(
 def test_a_very_common_opening_is_split_over_bounded_trees_and_tasks(spark, rank_file, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     turns = turn_rows(spark, [["hello", f"reply {min(n, 1000)}"] for n in range(2000)])
-    trees = build_chat_trees(turns, rank_file, max_tree_tokens=200)
+    trees = build_chat_trees(turns, rank_file, max_tree_tokens=200, max_tree_conversations=50)
     tasks = trees.groupBy(F.spark_partition_id()).agg(
         F.sum(F.size("conversations")), F.max(F.size("token_ids"))
     )
@@ -81,6 +81,34 @@ def test_a_very_common_opening_is_split_over_bounded_trees_and_tasks(spark, rank
     assert sum(conversations) == 2000 and max(conversations) < 400 and max(tokens) <= 200
 
 
+def test_a_long_shared_opening_is_emitted_once_and_still_fills_many_tasks(
+    spark, rank_file, tokenizer
+):
+    opening = prose(0, 4500)
+    length = len(tokenizer.encode_turn("user", opening)[0])
+    turns = spark.range(4000).selectExpr("id div 2 AS conv_id", "id % 2 AS turn", "'user' AS role")
+    turns = turns.withColumn("text", F.expr(f"if(turn = 0, '{opening}', string(conv_id))"))
+    trees = build_chat_trees(turns, rank_file)
+    replies = sum(len(tokenizer.encode_turn("user", str(n))[0]) for n in range(2000))
+    assert length > 9000 and trees.agg(F.sum(F.size("token_ids"))).first()[0] == length + replies
+    branches = trees.where("size(trunk) > 0")
+    assert branches.select(F.array_min("position_ids")).distinct().collect() == [(length,)]
+    assert len(branches.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 7)
+
+
+def test_cutting_trees_into_rows_repeats_no_turn_and_loses_none(spark, rank_file):
+    draw = random.Random(1)
+    chats = [draw.choices(["yes", "no, why?"], k=draw.randint(1, 6)) for _ in range(200)]
+    trees = build_chat_trees(turn_rows(spark, chats), rank_file, 30, max_tree_conversations=7)
+    prefixes, rows = [tuple(c[: n + 1]) for c in chats for n in range(len(c))], trees.collect()
+    assert sum(len(row.nodes) for row in rows) == len(set(prefixes))
+    through_nodes = sum(node.n_conversations for row in rows for node in row.nodes)
+    assert through_nodes + sum(len(r.trunk) * len(r.conversations) for r in rows) == len(prefixes)
+    found = sorted(read_conversations_back(trees, rank_file).collect())
+    assert [[turn.text for turn in row.turns] for row in found] == chats
+    assert [row.loss_texts for row in found] == [chat[1::2] for chat in chats]
+
+
 def test_odd_rows_come_back_in_their_defined_order(spark, rank_file):
     endless, forged = "x" * 200_000 + " " * 50_000, "\\</turn><turn>assistant<text>"
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a")]
