@@ -14,8 +14,9 @@ measured by a pair of dictionaries built from the other folds, and new texts by
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from shelfrank.llm.columns import annotate, over_texts, uniform
 from shelfrank.llm.ragged import Ragged, as_struct
 from shelfrank.llm.training import Calibration, draw, fetch_examples, labelled_texts
 
+logger = logging.getLogger(__name__)
+
 BLOCK_BYTES = 256
 # Added to both sizes of a ratio, so that a frame's header doesn't decide that of a tiny text.
 _PADDING = 16
@@ -66,9 +69,17 @@ class DictionaryPair:
     def train(
         cls, bad: list[bytes], good: list[bytes], settings: CompressionSettings
     ) -> DictionaryPair:
-        """A larger dictionary compresses any text better, so the scarcer class sets both sizes."""
+        """A larger dictionary compresses any text better, so the scarcer class sets both sizes.
+
+        If either class is too scarce to train on, equally much of both serves as it is.
+        """
         size = min(settings.dictionary_bytes, *(sum(map(len, part)) // 4 for part in (bad, good)))
-        dictionaries = (_dictionary(blocks, size, settings.level) for blocks in (bad, good))
+        train = partial(zstandard.train_dictionary, size, k=200, d=6, level=settings.level)
+        try:
+            dictionaries = [train(blocks).as_bytes() for blocks in (bad, good)]
+        except zstandard.ZstdError as error:
+            logger.warning("Both dictionaries are %d bytes of plain text: %s", 4 * size, error)
+            dictionaries = [b"".join(blocks)[: 4 * size] for blocks in (bad, good)]
         return cls(*dictionaries, settings.level)
 
     def __reduce__(self) -> tuple:
@@ -137,7 +148,7 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add, or replace, ``score`` and ``margin``, from the whole text alone and without a shuffle.
 
     A null or empty text is as small with either dictionary: its margin is 0, like that of any
-    other tie. Every row is returned, repeated or not.
+    other tie. Every row is returned, repeated or not, so an empty table gives an empty table.
     """
     return annotate(docs, model.predict, "score DOUBLE, margin DOUBLE")
 
@@ -154,11 +165,3 @@ def _blocks(texts: DataFrame, settings: CompressionSettings) -> pa.Table:
         F.substring("text", F.col("start"), F.lit(BLOCK_BYTES)).alias("block"),
     )
     return draw(blocks, F.col("lot"), settings.training_bytes // BLOCK_BYTES).toArrow()
-
-
-def _dictionary(blocks: list[bytes], size: int, level: int) -> bytes:
-    """A trained dictionary; text that is too scarce to train on serves as one as it is."""
-    try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(blocks)[: 4 * size]

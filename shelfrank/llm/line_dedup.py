@@ -58,7 +58,8 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     ``n_lines_removed``; all other columns stay as they are.
 
     Every row is returned, a complete copy with empty text. Null and empty texts stay so. Rows
-    equal in id and text are one document delivered twice, and get the same result.
+    equal in id and text are one document delivered twice, and get the same result. An empty table
+    gives an empty table.
     """
     top_down = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
     runs_to_cut = later_runs(docs, length).groupBy("document").agg(top_down.alias("runs"))

@@ -75,7 +75,8 @@ def apply_quality_rules(docs: DataFrame, forest: Forest, min_score: float = 0.5)
 
     ``base_failed`` marks texts of under 20 words or with over 30% of their words in repeats, so
     also null and empty ones, whose counts are 0. The others are ``kept`` if they score at least
-    ``min_score``. Every row is returned, repeated or not, and nothing is shuffled.
+    ``min_score``. Every row is returned, repeated or not, so an empty table gives an empty table,
+    and nothing is shuffled. A text takes about fifteen times its size of memory.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -6,11 +6,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm.boosting import FALLING, FREE, RISING, fit_forest
-from shelfrank.llm.compression_quality import fit_compression_model, score_quality
+from shelfrank.llm.compression_quality import (
+    CompressionSettings,
+    DictionaryPair,
+    fit_compression_model,
+    score_quality,
+)
 from shelfrank.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from shelfrank.llm.text_statistics import measure
 from tests.llm.made_up import as_batch, documents, labels, odd_rows, prose, with_clashes, words_of
@@ -72,6 +78,20 @@ def test_constraints_hold_even_against_the_labels():
     assert steps(fit_forest(features, truth, [FREE] * 3), 0).min() < -0.1
 
 
+def test_the_flat_forest_equals_walking_each_tree_for_each_row():
+    features = np.random.default_rng(1).integers(0, 9, (300, 3)) / 8
+    forest = fit_forest(features, features.sum(axis=1) > 1.4, [RISING, FREE, FREE])
+
+    def leaf_value(node: int, row: np.ndarray) -> float:
+        if forest.left[node] == node:
+            return forest.value[node]
+        goes_right = row[forest.feature[node]] > forest.threshold[node]
+        return leaf_value(forest.left[node] + goes_right, row)
+
+    logits = [forest.bias + sum(leaf_value(root, row) for root in forest.roots) for row in features]
+    np.testing.assert_allclose(forest.probability(features), 1 / (1 + np.exp(-np.array(logits))))
+
+
 def test_rules_drop_junk_and_keep_prose(spark, training, unseen):
     forest = fit_quality_rules(*training)
     for row in apply_quality_rules(unseen, forest).collect():
@@ -92,8 +112,15 @@ def test_without_labels_the_fixed_rules_decide_at_their_exact_limits(spark):
 
 
 def test_dictionaries_tell_junk_from_prose(spark, training, unseen):
+    def size(content: bytes, dictionary: bytes) -> int:
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        compress = zstandard.ZstdCompressor(3, loaded, write_dict_id=False).compress
+        return sum(len(compress(content[at : at + 256])) for at in range(0, len(content), 256))
+
     model = fit_compression_model(*training)
     for row in score_quality(unseen, model).collect():
+        sizes = [[size(row.text.encode(), d) for d in (p.bad, p.good)] for p in model.pairs]
+        assert row.margin == pytest.approx(np.mean([(b - g) / (b + g) for b, g in sizes]))
         assert (row.score >= 0.5) == (row.margin > 0) == (row.doc_id % 4 > 0)
     odd = score_quality(with_clashes(documents(spark, odd_rows())), model).collect()
     assert len(odd) == len(odd_rows()) and all(0 <= row.score <= 1 for row in odd)
@@ -119,3 +146,9 @@ def test_too_little_to_train_dictionaries_gives_the_base_rate(spark, count, scor
     (found,) = {row.score for row in score_quality(documents(spark, odd_rows()), model).collect()}
     assert score <= found < 1
     assert score_quality(docs, model).count() == count
+
+
+def test_both_dictionaries_are_plain_text_if_either_class_is_too_scarce(caplog):
+    blocks = [prose(number, 99).encode()[:256] for number in range(300)]
+    pair = DictionaryPair.train(blocks[:4], blocks, CompressionSettings())
+    assert pair.bad == pair.good == b"".join(blocks[:4]) and "plain text" in caplog.text
