@@ -2,8 +2,9 @@
 
 Pieces are dealt at random into shards of bounded size, each a bin packing problem of its own. A
 shard is searched by several islands of a grouping genetic algorithm, in separate Spark groups.
-After each epoch a shuffle passes every island's best packing to the next in a ring. Only lengths
-take part in the search; token ids and other columns move once, when the places are joined back.
+After each epoch a shuffle passes every island's best packing to the next in a ring. The roomiest
+bins of many shards are then pooled and searched again, until one pool is left. Only lengths take
+part in the search; token ids and other columns move once, when the places are joined back.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.arrays import as_blobs, flat, places
+from shelfrank.core.ordering import rank_within
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import share
 from shelfrank.llm.grouping_genetic import Island
@@ -37,17 +40,23 @@ class PackingSettings:
     """Sequences hold ``capacity`` tokens, and about ``shard_pieces`` pieces are packed together.
 
     A shard's ``islands`` each breed ``children`` packings per epoch from a ``population``, and
-    stop as soon as they have one that is provably optimal.
+    stop as soon as they have one that is provably optimal. A pool takes the roomiest bins of
+    ``shards_per_pool`` shards, from each its share of ``shard_pieces``.
     """
 
     capacity: int = SEQUENCE_TOKENS
     shard_pieces: int = 16_384
+    shards_per_pool: int = 32
     islands: int = 4
     epochs: int = 3
     population: int = 8
     children: int = 40
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.shards_per_pool < 2:
+            raise ValueError("A pool takes at least two shards.")
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: Path | str, end_id: int, capacity: int = SEQUENCE_TOKENS
@@ -75,7 +84,8 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     """Add, or replace, each row's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Only ``length`` is read, which must be 1 to ``capacity``; other columns are passed on. Every
-    row is placed exactly once, also repeated ones, and an empty table gives an empty table.
+    row is placed exactly once, also repeated ones, and an empty table gives an empty table. Equal
+    lengths go by a hash of the row, so the result doesn't depend on how rows are partitioned.
     """
     capacity = settings.capacity
     complaint = F.raise_error(F.lit(f"A piece must have 1 to {capacity} tokens."))
@@ -85,23 +95,14 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
             F.monotonically_increasing_id().alias("item"),
             length.cast("long").alias("length"),
             F.struct("*").alias("row"),
+            F.xxhash64(F.struct("*").cast("string")).alias("content"),
         )
     )
-    n_shards = max(math.ceil(stored.count() / settings.shard_pieces), 1)
-    by_shard = stored.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_shards)).alias("shard"))
-    longest_first = F.sort_array(F.collect_list(F.struct("length", "item")), asc=False)
-    shards = materialize(by_shard.agg(longest_first.alias("items")))
-
-    solved = shards.join(_best_packings(shards, n_shards, settings), "shard")
-    binned = solved.selectExpr("shard", "inline(arrays_zip(items, bin))").select("*", "items.*")
-    so_far = F.sum("length").over(Window.partitionBy("shard", "bin").orderBy("item"))
-    placed = binned.select(
-        "item",
-        (F.col("bin").cast("long") * n_shards + F.col("shard")).alias("sequence_id"),
-        (so_far - F.col("length")).alias("offset"),
-    )
+    copies = rank_within(stored.drop("row"), "content", ["item"], "copy")
+    items = copies.selectExpr("item", "length", "xxhash64(content, copy) AS lot")
+    placed = _places(items, max(math.ceil(stored.count() / settings.shard_pieces), 1), settings)
     # The places grow with the corpus, so they are never broadcast; hashing spares sorting the ids.
-    joined = stored.join(materialize(placed).hint("shuffle_hash"), "item")
+    joined = stored.join(placed.hint("shuffle_hash"), "item")
     return joined.select("row.*", "sequence_id", "offset")
 
 
@@ -132,13 +133,53 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
+def _places(items: DataFrame, n_shards: int, settings: PackingSettings) -> DataFrame:
+    """``item, sequence_id, offset``, from packing the shards and then pools of their worst bins."""
+    items = items.selectExpr("*", f"pmod(lot, {n_shards}) AS shard", "int(NULL) AS old_bin")
+    settled, first_shard, all_shards = [], 0, 3 * n_shards
+    while True:
+        number = F.col("bin").cast("long") * all_shards + first_shard + F.col("shard")
+        packed = _pack_shards(items, n_shards, settings)
+        placed = materialize(packed.withColumn("sequence_id", number))
+        settled.append(placed.where(~F.col("is_roomy") | (n_shards == 1)))
+        if n_shards == 1:
+            return reduce(DataFrame.union, settled).select("item", "sequence_id", "offset")
+        first_shard, n_shards = first_shard + n_shards, -(-n_shards // settings.shards_per_pool)
+        pool = F.expr(f"shard div {settings.shards_per_pool}")
+        old_bin = F.dense_rank().over(Window.partitionBy("shard").orderBy("sequence_id")) - 1
+        items = placed.where("is_roomy").withColumn("shard", pool).withColumn("old_bin", old_bin)
+
+
+def _pack_shards(items: DataFrame, n_shards: int, settings: PackingSettings) -> DataFrame:
+    """Each item's ``bin`` and ``offset`` in its shard, and whether that bin is among the worst."""
+    entry = F.struct("length", "lot", "item", "old_bin")
+    longest_first = F.sort_array(F.collect_list(entry), asc=False)
+    shards = materialize(items.groupBy("shard").agg(longest_first.alias("items")))
+    solved = shards.join(_best_packings(shards, n_shards, settings), "shard")
+    binned = solved.selectExpr("shard", "inline(arrays_zip(items, bin))")
+
+    in_bin = Window.partitionBy("shard", "bin")
+    pieces_ahead = F.rank().over(Window.partitionBy("shard").orderBy("load", "bin")) - 1
+    fits_pool = pieces_ahead * settings.shards_per_pool < settings.shard_pieces
+    return (
+        binned.select("shard", "bin", "items.*")
+        .repartition("shard")
+        .withColumn("offset", F.sum("length").over(in_bin.orderBy("lot", "item")) - F.col("length"))
+        .withColumn("load", F.sum("length").over(in_bin))
+        .withColumn("is_roomy", (F.col("load") < settings.capacity) & fits_pool)
+    )
+
+
 def _best_packings(shards: DataFrame, n_shards: int, settings: PackingSettings) -> DataFrame:
-    """``shard, bin``: the bin of each of a shard's items, from its fittest island."""
+    """``shard, bin``: the bin of each of a shard's items, from its fittest island.
+
+    The bins that a pool came in are one of its first packings, so pooling never adds a sequence.
+    """
     islands = shards.select(
         "shard",
         F.explode(F.sequence(F.lit(0), F.lit(settings.islands - 1))).alias("island"),
         F.col("items.length").alias("lengths"),
-        F.array().cast("ARRAY<ARRAY<INT>>").alias("packings"),
+        F.array(F.array_compact("items.old_bin")).alias("packings"),
     )
     tasks = min(n_shards * settings.islands, shuffle_partitions(shards.sparkSession))
     for epoch in range(settings.epochs):
@@ -156,7 +197,7 @@ def _epoch(number: int, settings: PackingSettings) -> Callable[[pa.Table], pa.Ta
         lengths = flat(arrivals["lengths"])
         island = Island(lengths, settings.capacity, (settings.seed, shard, home, number))
         packings = flat(arrivals["packings"].combine_chunks().flatten()).reshape(-1, len(lengths))
-        packings = sorted(packings, key=np.ndarray.tobytes) or [island.founder()]
+        packings = sorted(packings, key=np.ndarray.tobytes) + ([] if number else [island.founder()])
         population = island.evolve(packings, settings.population, settings.children)
         cost = dict(zip(("bins", "evenness"), island.cost(population[0])))
         return pa.table(

@@ -5,17 +5,28 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfrank.llm import packing
 from shelfrank.llm.corpus import tokenizer_file
 from shelfrank.llm.grouping_genetic import Island
 from shelfrank.llm.jobs import PACKING_TOKENIZER
 from shelfrank.llm.packing import PackingSettings, assemble_sequences, cut_into_pieces, pack_pieces
 from shelfrank.llm.tokenization import TextEncoder, WordCache
-from tests.llm.made_up import as_batch, documents, in_order, odd_rows, prose, table, with_clashes
+from tests.llm.made_up import (
+    LENGTH_TWINS,
+    as_batch,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    table,
+    with_clashes,
+)
 
 PARTS = [*"aZ .,'\n7İΣßé\u0301\u00a0\x1f", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
@@ -28,7 +39,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def tiny_cache(tokenizer):
-    return WordCache(tokenizer, bits=4, ids=50)
+    return WordCache(tokenizer, bits=4, pool=50)
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -50,6 +61,13 @@ def test_an_overflowing_cache_still_gives_the_tokenizers_ids(tokenizer, tiny_cac
     assert found == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_words_with_one_hash_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.hashing.scramble", np.zeros_like)
+    cache, words = WordCache(tokenizer, bits=4), [*LENGTH_TWINS, "interesting", "interestinq", "in"]
+    for text in (" ".join(words), *words):
+        assert cache.encode(as_batch([text])).values.tolist() == ids_of(tokenizer, text)
+
+
 def test_a_tokenizer_that_sees_spaces_and_case_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  Spaces,\nand a line."
     found = TextEncoder(path.read_text("utf-8")).encode(as_batch([text]))
@@ -80,6 +98,43 @@ def test_islands_beat_best_fit_decreasing(spark):
     assert len({row.sequence_id for row in packed}) < Island(sizes, 1000, [0]).founder().max() + 1
 
 
+def fewest_bins(sizes: list[int], loads: tuple[int, ...] = ()) -> int:
+    if not sizes:
+        return len(loads)
+    joined = ((*loads[:n], load + sizes[0], *loads[n + 1 :]) for n, load in enumerate([*loads, 0]))
+    return min(fewest_bins(sizes[1:], option) for option in joined if max(option) <= 100)
+
+
+def test_small_cases_reach_the_exhaustive_optimum():
+    cases, improved = -np.sort(-np.random.default_rng(0).integers(22, 43, (25, 9))), 0
+    for sizes in cases:
+        island = Island(sizes, 100, [0])
+        best = island.evolve([island.founder()], size=8, children=480)[0]
+        assert best.max() + 1 == fewest_bins(sizes.tolist())
+        improved += best.max() < island.founder().max()
+    assert improved
+
+
+def test_an_elite_migrates_to_the_next_island_and_takes_over():
+    def arrivals(island: int, *packings: list[int]) -> pa.Table:
+        row = {"shard": 0, "island": island, "lengths": [6, 6, 4, 4], "packings": packings}
+        return pa.Table.from_pylist([row])
+
+    without_breeding = packing._epoch(1, PackingSettings(capacity=10, children=0))
+    _, migrant = without_breeding(arrivals(3, [0, 1, 2, 2], [0, 1, 0, 1])).to_pylist()
+    assert (migrant["island"], migrant["packings"]) == (0, [[0, 1, 0, 1]])
+    host, _ = without_breeding(arrivals(0, [0, 1, 2, 3], *migrant["packings"])).to_pylist()
+    assert host["cost"]["bins"] == 2
+
+
+def test_pooling_wins_back_what_shards_waste_whatever_the_partitioning(spark):
+    pieces = spark.range(1200).selectExpr("id % 700 AS name", "1 + pmod(hash(name), 40) AS length")
+    small_shards = PackingSettings(capacity=100, shard_pieces=100, shards_per_pool=12, children=5)
+    packed = in_order(pack_pieces(pieces, small_shards).collect())
+    assert packed == in_order(pack_pieces(pieces.repartition(5), small_shards).collect())
+    assert len({row[2] for row in packed}) <= -(-sum(row[1] for row in packed) // 100) + 1
+
+
 def test_every_document_comes_back_from_the_sequences(spark, tokenizer):
     rows = [*((n, prose(n, 1 + 37 * n % 300)) for n in range(200)), *odd_rows()]
     rows += [(300, "a " * 511), (301, "a " * 512)]
