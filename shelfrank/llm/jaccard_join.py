@@ -6,6 +6,8 @@
    cut into tiles. The grouping only saves traffic: any two groups with a common signature meet.
 4. Each pair of tiles runs the size-aware join, and reports link counts and a spanning forest
    instead of pairs. The forests are merged into components.
+5. If links need not be counted, a tile of a large group first meets only a few others. That joins
+   nearly all of a loose group, such as templated pages, and only the stragglers then meet all.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -13,7 +15,7 @@ Shingles and sets are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -33,6 +35,7 @@ from shelfrank.session import shuffle_partitions
 
 # The consensus of a large group is what most of this many members hold.
 PANEL = 15
+NEARBY_TILES = 3
 _SHINGLES_AT_ONCE = 1 << 18
 _LANE_PAIR = ["signature", "group_lane", "other_lane"]
 _LINKED = "set_key BIGINT, root BIGINT, links BIGINT"
@@ -42,12 +45,15 @@ _LINKED = "set_key BIGINT, root BIGINT, links BIGINT"
 class JaccardSettings:
     """Sets of ``shingle_words``-word shingles link from a Jaccard index of ``percent``.
 
+    ``count_links`` takes every pair of a large, loose group, while its components don't.
+
     The rest never changes the result: ``boundary`` overrides the size, chosen by cost, from which
     a set is heavy, and a tile holds about ``tile_sets`` sets or ``tile_tokens`` tokens at most.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    count_links: bool = True
     boundary: int | None = None
     tile_sets: int = 512
     tile_tokens: int = 250_000
@@ -60,16 +66,17 @@ class JaccardSettings:
 def link_documents(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, n_links``.
 
-    ``component_id`` is the least id reachable by links, and ``n_links`` counts the other rows that
-    a row links with directly. A pair exactly at the threshold links. A null or wordless text has
-    no shingles and no links. Repeated rows and ids are separate documents, a null id counts as the
-    greatest, other columns are ignored, and an empty table gives an empty table.
+    ``component_id`` is the least id reachable by links. ``n_links``, if the settings ask for it,
+    counts the other rows that a row links with directly. A pair exactly at the threshold links. A
+    null or wordless text has no shingles and no links. Repeated rows and ids are separate
+    documents, a null id counts as the greatest, other columns are ignored, and an empty table gives
+    an empty table.
     """
     return _memberships(docs, settings).select(
         "document.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if settings.count_links else []),
     )
 
 
@@ -78,9 +85,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component, that with the least id, with all its columns.
 
-    Texts without words link with nothing and so all stay. Of rows equal in id and text one stays.
+    Texts without words link with nothing and so all stay. Of rows equal in id and text one stays,
+    and an empty table gives an empty table.
     """
-    memberships = _memberships(docs, settings)
+    memberships = _memberships(docs, replace(settings, count_links=False))
     followers = materialize(memberships.where("document != leader").select("document").distinct())
     rows = first_per_key(keyed_rows(docs), ["document"], [F.xxhash64(F.col("row").cast("string"))])
     return rows.join(followers, "document", "left_anti").select("row.*")
@@ -163,31 +171,72 @@ def _link_sets(contenders: DataFrame, settings: JaccardSettings) -> DataFrame:
     if boundary is None:
         boundary = choose_boundary(contenders, settings.percent, settings.tile_sets)
     join = SizeAwareJoin(settings.percent, boundary)
-    sets = _with_cliques(contenders, settings)
-    fill = F.greatest(
-        F.count("*") / settings.tile_sets, F.sum(F.size("tokens")) / settings.tile_tokens
-    )
-    groups = materialize(
-        sets.groupBy("group").agg(
-            F.ceil(fill).alias("parts"),
-            F.min("set_key").alias("root"),
-            F.sum("copies").alias("documents"),
+    tiling = _Tiling(_with_cliques(contenders, settings), join, settings)
+    large_pairs = tiling.group_pairs.where(F.col("other_parts") > NEARBY_TILES)
+    if settings.count_links or large_pairs.isEmpty():
+        return tiling.links(_meetings(tiling.group_pairs))
+
+    nearby = materialize(tiling.links(_meetings(tiling.group_pairs, NEARBY_TILES)))
+    large = large_pairs.selectExpr("explode(array(group, other)) AS group").distinct()
+    unfinished = salted_lookup(tiling.sets, large, "group", "left_semi", salt="set_key")
+    rest = _Tiling(_with_connected_cores(unfinished, nearby, settings), join, settings)
+    return nearby.union(rest.links(_meetings(rest.group_pairs)))
+
+
+class _Tiling:
+    """Sets in groups, each cut into ``parts`` tiles. Those of a negative group are connected.
+
+    ``group_pairs`` are the groups that have to meet, the one with fewer parts as ``other``.
+    """
+
+    def __init__(self, sets: DataFrame, join: SizeAwareJoin, settings: JaccardSettings) -> None:
+        fill = F.greatest(
+            F.count("*") / settings.tile_sets, F.sum(F.size("tokens")) / settings.tile_tokens
         )
-    )
-    grouped = salted_lookup(sets, groups, "group", "inner", salt="set_key")
-    member = F.struct("set_key", "size", "copies", "tokens")
-    tiles = (
-        grouped.withColumn("tile", F.xxhash64("group", F.pmod("set_key", "parts")))
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list(member).alias("sets"))
-    )
-    meetings = _meetings(_neighbouring_groups(sets, join, settings.tile_sets), groups)
-    meetings = lookup(meetings, tiles.toDF("guest", "guests"), "guest")
-    meetings = lookup(meetings, tiles.toDF("host", "hosts"), "host", "inner")
-    joined = meetings.where("alone OR guests IS NOT NULL").select("hosts", "guests")
-    in_cliques = grouped.where("group < 0").selectExpr("set_key", "root", "documents - copies")
-    return joined.mapInArrow(partial(_join_tiles, join), _LINKED).union(in_cliques)
+        self.sets, self._join = sets, join
+        self._groups = materialize(
+            sets.groupBy("group").agg(
+                F.ceil(fill).alias("parts"),
+                F.min("set_key").alias("root"),
+                F.sum("copies").alias("documents"),
+            )
+        )
+        parts, unconnected = self._groups.select("group", "parts"), self._groups.where("group >= 0")
+        pairs = _neighbouring_groups(sets, join, settings.tile_sets)
+        pairs = lookup(pairs.union(unconnected.select("group", "group")), parts, "group")
+        pairs = lookup(pairs, parts.toDF("other", "other_parts"), "other")
+        both = "sort_array(array(array(parts, group), array(other_parts, other)), false)"
+        names = ("parts", "group", "other_parts", "other")
+        ordered = (f"flatten({both})[{place}] AS {name}" for place, name in enumerate(names))
+        self.group_pairs = materialize(pairs.selectExpr(*ordered))
+
+    def links(self, meetings: DataFrame) -> DataFrame:
+        """What these pairs of tiles find, and the ties within the connected groups."""
+        grouped = salted_lookup(self.sets, self._groups, "group", "inner", salt="set_key")
+        member = F.struct("set_key", "size", "copies", "tokens")
+        tiles = (
+            grouped.withColumn("tile", F.xxhash64("group", F.pmod("set_key", "parts")))
+            .repartition("tile")
+            .groupBy("tile")
+            .agg(F.collect_list(member).alias("sets"))
+        )
+        meetings = lookup(meetings, tiles.toDF("guest", "guests"), "guest")
+        meetings = lookup(meetings, tiles.toDF("host", "hosts"), "host", "inner")
+        joined = meetings.where("alone OR guests IS NOT NULL").select("hosts", "guests")
+        connected = grouped.where("group < 0").selectExpr("set_key", "root", "documents - copies")
+        return joined.mapInArrow(partial(_join_tiles, self._join), _LINKED).union(connected)
+
+
+def _with_connected_cores(
+    sets: DataFrame, links: DataFrame, settings: JaccardSettings
+) -> DataFrame:
+    """Move each component that ``links`` make larger than a tile to a negative group."""
+    components = connected_components(links.selectExpr("set_key AS a", "root AS b"))
+    large = components.groupBy("component").count().where(F.col("count") > settings.tile_sets)
+    cores = salted_lookup(components, large, "component", "left_semi", salt="node")
+    placed = sets.join(cores.withColumnRenamed("node", "set_key"), "set_key", "left")
+    group = F.coalesce(-1 - F.shiftrightunsigned("component", 1), "group")
+    return materialize(placed.withColumn("group", group).drop("component"))
 
 
 def _with_cliques(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -222,13 +271,18 @@ def _neighbouring_groups(sets: DataFrame, join: SizeAwareJoin, lane_size: int) -
     return pairs.toDF("group", "other").distinct()
 
 
-def _meetings(neighbours: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs of tiles ``host, guest`` to join. A host that is ``alone`` joins itself."""
-    parts = groups.select("group", "parts")
-    pairs = neighbours.union(groups.where("group >= 0").select("group", "group"))
-    pairs = lookup(lookup(pairs, parts, "group"), parts.toDF("other", "other_parts"), "other")
-    hosts = pairs.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-    guests = "explode(sequence(if(group = other, part, 0L), other_parts - 1)) AS other_part"
+def _meetings(group_pairs: DataFrame, reach: int | None = None) -> DataFrame:
+    """The pairs of tiles ``host, guest`` to join: all, or ``reach`` for each host.
+
+    A host that is ``alone`` joins itself.
+    """
+    hosts = group_pairs.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+    hosts = hosts.repartition(shuffle_partitions(hosts.sparkSession), "group", "other", "part")
+    met = "sequence(if(group = other, part, 0L), other_parts - 1)"
+    if reach:
+        following = f"transform(sequence(0, {reach - 1}), step -> (part + step) % other_parts)"
+        met = f"if(other_parts > {reach}, {following}, {met})"
+    guests = f"explode({met}) AS other_part"
     # A lone host names a guest that doesn't exist, rather than null, which would be a hot key.
     return hosts.selectExpr("*", guests).selectExpr(
         "group = other AND part = other_part AS alone",

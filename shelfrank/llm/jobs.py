@@ -17,10 +17,10 @@ from shelfrank.llm.corpus import (
 )
 from shelfrank.llm.filter_audit import audit_standard_filters
 from shelfrank.llm.fingerprints import fingerprint_documents
-from shelfrank.llm.jaccard_join import link_documents
+from shelfrank.llm.jaccard_join import JaccardSettings, link_documents
 from shelfrank.llm.language_id import fit_language_model, identify_languages
 from shelfrank.llm.line_dedup import remove_repeated_runs
-from shelfrank.llm.mixing import mix_sources
+from shelfrank.llm.mixing import Mixture, mix_sources
 from shelfrank.llm.packing import cut_into_pieces, pack_pieces
 from shelfrank.llm.pii import find_personal_data, fit_pii_model, redact_personal_data
 from shelfrank.llm.pii_examples import starter_examples
@@ -34,38 +34,8 @@ END_OF_DOCUMENT = 1
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
-
-# What ``near_duplicate_components`` returns, stated for DuckDB by counting every pair's overlap.
-NEAR_DUPLICATE_COMPONENTS_SQL = r"""
-WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
-), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles
-    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
-), links AS (
-    SELECT a.doc_id, b.doc_id AS partner
-    FROM (shingles JOIN sizes USING (doc_id)) a JOIN (shingles JOIN sizes USING (doc_id)) b
-        ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
-    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
-    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
-), reachable(doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM documents
-    UNION
-    SELECT reachable.doc_id, partner FROM reachable JOIN links ON links.doc_id = reached
-)
-SELECT doc_id, n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
-"""
+# The training mix: four favoured sources, and one part for every other.
+TARGET_MIX = Mixture({"src0": 8, "src1": 6, "src2": 4, "src3": 3}, other_weight=1)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard index of 0.8 or more."""
-    return link_documents(read_documents(spark, data_dir))
+    return link_documents(read_documents(spark, data_dir), JaccardSettings(count_links=False))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +70,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source weighs the square root of its size."""
-    return mix_sources(read_documents(spark, data_dir))
+def mixed_corpus(spark: SparkSession, data_dir: str, mixture: Mixture = TARGET_MIX) -> DataFrame:
+    """Draw one shuffled epoch in which the sources have their target weights."""
+    return mix_sources(read_documents(spark, data_dir), mixture)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,18 +32,20 @@ CHARS_PER_PARTITION = 128 << 20
 class Mixture:
     """The share of the output's characters that each source should make up.
 
-    ``weights`` need not add up to 1; a source that it doesn't name gets 0, and the key ``None``
-    names the rows without a source. Without ``weights``, a source weighs its size to the power
-    ``temperature``, which tames the largest. The output is ``epochs`` times the input's size.
+    ``weights`` need not add up to 1; each source that it doesn't name gets ``other_weight``, and
+    the key ``None`` names the rows without a source. Without ``weights``, a source weighs its size
+    to the power ``temperature``, which tames the largest. The output is ``epochs`` times the
+    input's size.
     """
 
     weights: Mapping[str | None, float] | None = None
+    other_weight: float = 0.0
     temperature: float = 0.5
     epochs: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        amounts = (self.epochs, *(self.weights or {}).values())
+        amounts = (self.epochs, self.other_weight, *(self.weights or {}).values())
         if not all(0 <= amount < math.inf for amount in amounts):
             raise ValueError("Weights and epochs must be finite and not negative.")
 
@@ -115,8 +117,8 @@ def _weight(mixture: Mixture) -> Column:
         return F.pow("size", F.lit(mixture.temperature))
     named = {name: weight for name, weight in mixture.weights.items() if name is not None}
     listed = F.try_element_at(constant(named, "MAP<STRING, DOUBLE>"), F.col("source"))
-    unnamed = F.when(F.isnull("source"), float(mixture.weights.get(None, 0)))
-    return F.coalesce(unnamed, listed, F.lit(0.0))
+    unnamed = F.when(F.isnull("source"), mixture.weights.get(None))
+    return F.coalesce(unnamed, listed, F.lit(float(mixture.other_weight)))
 
 
 def _replicate(drawn: DataFrame, highest_rate: float) -> DataFrame:

@@ -1,5 +1,36 @@
 """What some corpus jobs return, stated plainly for DuckDB as a second, independent definition."""
 
+# Counts every pair's overlap.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM (shingles JOIN sizes USING (doc_id)) a JOIN (shingles JOIN sizes USING (doc_id)) b
+        ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reachable.doc_id, partner FROM reachable JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles,
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id
+FROM sizes
+"""
+
 LETTER_RUNS_SQL = r"""
 SELECT doc_id, translate(
     unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]{7,}')),

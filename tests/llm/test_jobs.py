@@ -29,7 +29,7 @@ def held_out_rows(result, data_dir: str, table: str) -> pd.DataFrame:
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (jobs.near_duplicate_components, jobs.NEAR_DUPLICATE_COMPONENTS_SQL),
+        (jobs.near_duplicate_components, sql.NEAR_DUPLICATE_COMPONENTS_SQL),
         (jobs.spelling_variants, sql.SPELLING_VARIANTS_SQL),
         (jobs.filter_interactions, sql.FILTER_INTERACTIONS_SQL),
     ],
@@ -69,6 +69,15 @@ def test_held_out_quality(spark, medium_shop, large_shop):
     assert (verdicts.kept == ((verdicts.quality == 1) & ~verdicts.base_failed)).mean() > 0.98
 
 
+def test_the_mix_reaches_its_unequal_weights(spark, large_shop):
+    mixed = jobs.mixed_corpus(spark, large_shop).selectExpr("source", "rate", "length(text) size")
+    sources = mixed.toPandas().groupby("source").agg({"size": "sum", "rate": "first"})
+    weights = sources.index.map(lambda name: jobs.TARGET_MIX.weights.get(name, 1)).to_numpy()
+    shares = sources["size"].to_numpy() / sources["size"].sum()
+    assert shares == pytest.approx(weights / weights.sum(), abs=0.03)
+    assert sources.rate.min() < 0.6 and sources.rate.max() > 3.5
+
+
 def test_the_packing_plan_is_tight_and_its_checksums_are_right(spark, small_shop):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(jobs.PACKING_TOKENIZER)))
     texts = pd.read_parquet(f"{small_shop}/documents.parquet").set_index("doc_id").text
@@ -102,7 +111,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in results[-1] if row.piece == 0) == mixed
 
 
+def test_without_any_language_label_only_letterless_texts_go(spark):
+    docs = documents(spark, [(1, "no language is known"), (2, "12 !"), (3, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_the_pipeline_carries_an_empty_table_to_its_end(spark, tmp_path):
-    documents(spark, [(1, "no language is known")]).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns

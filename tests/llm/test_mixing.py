@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfrank.llm.columns import uniform
 from shelfrank.llm.mixing import Mixture, mix_sources, poisson_table, repetition_rates
 from tests.llm.made_up import documents, in_order, odd_rows, with_clashes
 
@@ -52,6 +55,18 @@ def test_copies_are_poisson_distributed_and_meet_the_weights(docs):
     assert mix_sources(docs.repartition(3), mixture).collect() == rows
 
 
+def test_every_count_is_the_poisson_quantile_of_the_documents_hash(docs):
+    def quantile(rate: float, lot: float) -> int:
+        masses = (math.exp(-rate) * rate**k / math.factorial(k) for k in range(100))
+        return next(k for k, mass in enumerate(accumulate(masses)) if mass > lot)
+
+    rates = {name: 8400 * share / SIZES[name] for name, share in zip(SIZES, (0.2, 0.6, 0.2))}
+    lots = docs.select("doc_id", "source", uniform(F.lit(3), "doc_id", "text")).collect()
+    expected = Counter({doc_id: quantile(rates[source], lot) for doc_id, source, lot in lots})
+    mixed = mix_sources(docs, Mixture({"small": 3}, other_weight=1, seed=3))
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+
+
 def test_a_tiny_source_can_fill_the_mix_and_the_seed_changes_the_draw(spark):
     docs = documents(spark, [(1, "", None, "tiny"), (2, "x" * 4998, None, "unwanted")])
     first, second = (mix_sources(docs, Mixture({"tiny": 1}, seed=n)).collect() for n in (0, 1))

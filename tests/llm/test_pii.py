@@ -155,14 +155,14 @@ def test_redaction_masks_what_patterns_miss_too(spark, model):
 
 def test_a_table_of_ones_own_teaches_a_new_kind(spark):
     def example(number: int) -> tuple:
-        cue, before = ("badge", "aisle")[number % 2], prose(number, 3)
+        cue, before = ("badge", "aisle")[number % 2], prose(number, 1 + number % 7)
         spans = [("badge", len(before) + 7, len(before) + 12)] * (cue == "badge")
-        return f"{before} {cue} {10_000 + number} {prose(-number, 2)}", spans
+        return f"{before} {cue} {10_000 + number} {prose(-number, number % 5)}", spans
 
     odd = [(None, None), ("", []), (" ", None), ("x", [(None, 0, 1), ("a", 0, None)])]
     labelled = with_clashes(table(spark, [*map(example, range(300)), *odd, *odd], LABELLED_SPANS))
     docs = documents(spark, [(1, "mi aisle 77123 ro badge 55123 ka")])
-    found = find_personal_data(docs, fit_pii_model(labelled, max_chars=8000)).first()
+    found = find_personal_data(docs, fit_pii_model(labelled, max_chars=12_000)).first()
     assert found.spans == [("badge", 24, 29, False)]
 
 
