@@ -7,29 +7,38 @@ turns an empty table into an empty table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import LoopState, scratch_scope
 from shelfrank.llm.corpus import read_documents, tokenizer_file
 from shelfrank.llm.jaccard_join import drop_near_duplicates
-from shelfrank.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER
+from shelfrank.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, TARGET_MIX
 from shelfrank.llm.language_id import fit_language_model, keep_identified
 from shelfrank.llm.line_dedup import remove_repeated_runs
 from shelfrank.llm.mixing import mix_sources
 from shelfrank.llm.packing import cut_into_pieces, pack_pieces
 
+logger = logging.getLogger(__name__)
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model of the corpus's own labels can't tell.
 
-    Null and letterless texts go. A null or wrong ``lang`` is no reason to go, but if no row has a
-    ``lang``, no language is known and all go. Repeated rows share their fate.
+    Null and letterless texts go. A wrong ``lang`` is no reason to go, and a null one is filled with
+    the prediction. If no row has a ``lang``, nothing can be learned, and with a warning every text
+    that has a letter stays. Repeated rows share their fate.
     """
     docs = docs.select(*COLUMNS)
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        logger.warning("No document names its language, so only letterless ones are dropped.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +63,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the large sources, repeat the small ones and shuffle; copies keep their ``doc_id``.
+    """Thin or repeat each source to its target weight and shuffle; copies keep their ``doc_id``.
 
     Null is a source of its own, and null and empty texts are drawn like any other.
     """
-    return mix_sources(docs.select(*COLUMNS)).select(*COLUMNS)
+    return mix_sources(docs.select(*COLUMNS), TARGET_MIX).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
