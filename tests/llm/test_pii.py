@@ -21,7 +21,16 @@ from shelfrank.llm.pii import find_personal_data, fit_pii_model, redact_personal
 from shelfrank.llm.pii_examples import LABELLED_SPANS, starter_examples
 from shelfrank.llm.pii_patterns import PATTERNS
 from shelfrank.llm.ragged import Ragged
-from tests.llm.made_up import as_batch, documents, in_order, odd_rows, prose, table, with_clashes
+from tests.llm.made_up import (
+    as_batch,
+    documents,
+    in_order,
+    odd_rows,
+    peak_megabytes,
+    prose,
+    table,
+    with_clashes,
+)
 
 
 def digits(match: str) -> list[int]:
@@ -196,3 +205,11 @@ def test_the_report_keeps_every_match_and_adds_only_what_was_planted(spark, medi
     secrets = re.findall('(?i)token = "([0-9a-f]{40})"', " ".join(filter(None, texts.values())))
     assert secrets and set(secrets) <= set(added)
     assert all(re.search(r"\d", span) for span in added)
+
+
+def test_a_very_long_text_is_read_to_its_end_in_thirty_times_its_size(model):
+    filler, address, found = (prose(0, 3000) * 1200)[:20_000_000], "ana@example.org", []
+    batch = as_batch([f"{filler} {address}"])
+    assert peak_megabytes(lambda: found.extend(model.find(batch).to_pylist())) < 30 * 20
+    matched = [(s["kind"], s["start"], s["end"]) for s in found[0]["spans"] if s["by_pattern"]]
+    assert matched == [("email", len(filler) + 1, len(filler) + 1 + len(address))]

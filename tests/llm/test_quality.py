@@ -19,7 +19,16 @@ from shelfrank.llm.compression_quality import (
 )
 from shelfrank.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from shelfrank.llm.text_statistics import measure
-from tests.llm.made_up import as_batch, documents, labels, odd_rows, prose, with_clashes, words_of
+from tests.llm.made_up import (
+    as_batch,
+    documents,
+    labels,
+    odd_rows,
+    peak_megabytes,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 PARTS = [*["a "] * 3, "b\n", "a a a a b ", "\n", "\r\n", " \x0b", "é#|", "\u00a0", "longer-word"]
 
@@ -152,3 +161,7 @@ def test_both_dictionaries_are_plain_text_if_either_class_is_too_scarce(caplog):
     blocks = [prose(number, 99).encode()[:256] for number in range(300)]
     pair = DictionaryPair.train(blocks[:4], blocks, CompressionSettings())
     assert pair.bad == pair.good == b"".join(blocks[:4]) and "plain text" in caplog.text
+
+
+def test_a_very_long_text_is_measured_in_fifteen_times_its_size():
+    assert peak_megabytes(measure, as_batch([(prose(0, 3000) * 1200)[:20_000_000]])) < 15 * 20
