@@ -6,7 +6,7 @@
    cut into tiles. The grouping only saves traffic: any two groups with a common signature meet.
 4. Each pair of tiles runs the size-aware join, and reports link counts and a spanning forest
    instead of pairs. The forests are merged into components.
-5. If links need not be counted, a tile of a large group first meets only a few others. That joins
+5. If links need not be counted, a tile first meets only a few tiles of a large group. That joins
    nearly all of a loose group, such as templated pages, and only the stragglers then meet all.
 
 Shingles and sets are compared by 64-bit hashes.
@@ -177,8 +177,10 @@ def _link_sets(contenders: DataFrame, settings: JaccardSettings) -> DataFrame:
         return tiling.links(_meetings(tiling.group_pairs))
 
     nearby = materialize(tiling.links(_meetings(tiling.group_pairs, NEARBY_TILES)))
-    large = large_pairs.selectExpr("explode(array(group, other)) AS group").distinct()
-    unfinished = salted_lookup(tiling.sets, large, "group", "left_semi", salt="set_key")
+    cut_short = tiling.group_pairs.where(F.col("parts") > NEARBY_TILES)
+    ends = cut_short.selectExpr("explode(array(group, other)) AS group", "parts", "group AS large")
+    anchors = ends.groupBy("group").agg(F.expr("max(struct(parts, large)).large AS anchor"))
+    unfinished = salted_lookup(tiling.sets, anchors, "group", "inner", salt="set_key")
     rest = _Tiling(_with_connected_cores(unfinished, nearby, settings), join, settings)
     return nearby.union(rest.links(_meetings(rest.group_pairs)))
 
@@ -190,13 +192,10 @@ class _Tiling:
     """
 
     def __init__(self, sets: DataFrame, join: SizeAwareJoin, settings: JaccardSettings) -> None:
-        fill = F.greatest(
-            F.count("*") / settings.tile_sets, F.sum(F.size("tokens")) / settings.tile_tokens
-        )
         self.sets, self._join = sets, join
         self._groups = materialize(
             sets.groupBy("group").agg(
-                F.ceil(fill).alias("parts"),
+                _tiles_needed(settings).alias("parts"),
                 F.min("set_key").alias("root"),
                 F.sum("copies").alias("documents"),
             )
@@ -227,16 +226,30 @@ class _Tiling:
         return joined.mapInArrow(partial(_join_tiles, self._join), _LINKED).union(connected)
 
 
+def _tiles_needed(settings: JaccardSettings) -> Column:
+    by_tokens = F.sum(F.size("tokens")) / settings.tile_tokens
+    return F.ceil(F.greatest(F.count("*") / settings.tile_sets, by_tokens))
+
+
 def _with_connected_cores(
     sets: DataFrame, links: DataFrame, settings: JaccardSettings
 ) -> DataFrame:
-    """Move each component that ``links`` make larger than a tile to a negative group."""
+    """Move each component that ``links`` make larger than a tile to a negative group.
+
+    What remains of the groups next to one large ``anchor`` group is pooled into groups of about a
+    tile, so that a core meets a few full tiles instead of many nearly empty ones.
+    """
     components = connected_components(links.selectExpr("set_key AS a", "root AS b"))
     large = components.groupBy("component").count().where(F.col("count") > settings.tile_sets)
     cores = salted_lookup(components, large, "component", "left_semi", salt="node")
-    placed = sets.join(cores.withColumnRenamed("node", "set_key"), "set_key", "left")
-    group = F.coalesce(-1 - F.shiftrightunsigned("component", 1), "group")
-    return materialize(placed.withColumn("group", group).drop("component"))
+    placed = sets.join(materialize(cores.withColumnRenamed("node", "set_key")), "set_key", "left")
+    is_straggler = F.isnull("component") & (F.col("group") >= 0)
+    pools = placed.where(is_straggler).groupBy("anchor").agg(_tiles_needed(settings).alias("pools"))
+    pool = F.shiftrightunsigned(F.xxhash64("anchor", F.pmod(F.xxhash64("group"), "pools")), 1)
+    core = -1 - F.shiftrightunsigned("component", 1)
+    group = F.coalesce(core, F.when(is_straggler, pool), "group")
+    pooled = salted_lookup(placed, pools, "anchor", salt="set_key", probe=sets)
+    return materialize(pooled.withColumn("group", group).drop("component", "anchor", "pools"))
 
 
 def _with_cliques(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -272,19 +285,22 @@ def _neighbouring_groups(sets: DataFrame, join: SizeAwareJoin, lane_size: int) -
 
 
 def _meetings(group_pairs: DataFrame, reach: int | None = None) -> DataFrame:
-    """The pairs of tiles ``host, guest`` to join: all, or ``reach`` for each host.
+    """The pairs of tiles ``host, guest`` to join: all, or ``reach`` for each guest.
 
-    A host that is ``alone`` joins itself.
+    Guests are the tiles of the smaller group, so a few sets next to a huge group cost a few pairs.
+    Each group starts at a host of its own. A host that is ``alone`` joins itself.
     """
-    hosts = group_pairs.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-    hosts = hosts.repartition(shuffle_partitions(hosts.sparkSession), "group", "other", "part")
-    met = "sequence(if(group = other, part, 0L), other_parts - 1)"
+    guests = group_pairs.selectExpr("*", "explode(sequence(0L, other_parts - 1)) AS other_part")
+    tasks = shuffle_partitions(guests.sparkSession)
+    guests = guests.repartition(tasks, "group", "other", "other_part")
+    met = "sequence(if(group = other, other_part, 0L), parts - 1)"
     if reach:
-        following = f"transform(sequence(0, {reach - 1}), step -> (part + step) % other_parts)"
-        met = f"if(other_parts > {reach}, {following}, {met})"
-    guests = f"explode({met}) AS other_part"
+        start = "other_part + if(group = other, 0L, pmod(xxhash64(other), parts))"
+        following = f"transform(sequence(0, {reach - 1}), step -> ({start} + step) % parts)"
+        met = f"if(parts > {reach}, {following}, {met})"
+    hosts = f"explode({met}) AS part"
     # A lone host names a guest that doesn't exist, rather than null, which would be a hot key.
-    return hosts.selectExpr("*", guests).selectExpr(
+    return guests.selectExpr("*", hosts).selectExpr(
         "group = other AND part = other_part AS alone",
         "xxhash64(group, part) AS host",
         "xxhash64(other, if(alone, -1 - part, other_part)) AS guest",
