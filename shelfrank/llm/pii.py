@@ -128,7 +128,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     They are ordered by start, and in a tie by the model's order of kinds. Every valid match of a
     pattern stays, whatever else overlaps it. A text of any length is read whole, and a null or
     empty one has no spans. Every row is returned, repeated or not, so an empty table stays empty.
-    Prose takes up to thirty times its size of memory.
+    Prose takes up to twelve times its size of memory.
     """
     return annotate(docs, model.find, SPANS)
 

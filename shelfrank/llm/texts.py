@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from shelfrank.llm.ragged import Ragged, portions
 # Text is processed this many bytes at a time, so that the arrays made from it fit the CPU's cache.
 SLICE_BYTES = 1 << 18
 _ROW_BYTES = 64
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def in_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -24,6 +26,22 @@ def in_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[rows]
 
 
+def stretches(texts: pa.LargeStringArray) -> Ragged:
+    """Each text as a row of strings of about ``SLICE_BYTES``, without copying it.
+
+    Every cut is made just before a blank, so a word of any length stays whole.
+    """
+    content, cuts = utf8_bytes(texts), []
+    for row in np.flatnonzero(content.sizes > SLICE_BYTES):
+        cut, end = content.offsets[row : row + 2]
+        while blank := _BLANK.search(content.values.data, cut + SLICE_BYTES, end):
+            cuts.append(cut := blank.start())
+    borders = np.sort(np.append(content.offsets, np.int64(cuts)))
+    buffers = map(pa.py_buffer, (borders, content.values))
+    strings = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers)
+    return Ragged(strings, np.arange(len(texts) + 1) + np.searchsorted(cuts, content.offsets))
+
+
 def utf8_bytes(texts: pa.LargeStringArray) -> Ragged:
     """The bytes of each text, without copying them."""
     _, offsets, content = texts.buffers()

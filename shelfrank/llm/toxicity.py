@@ -23,7 +23,7 @@ from shelfrank.core.scratch import materialize
 from shelfrank.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
 from shelfrank.llm.columns import annotate, over_texts, share
 from shelfrank.llm.ragged import Ragged, as_struct
-from shelfrank.llm.texts import Spans, code_points, in_slices, is_letter
+from shelfrank.llm.texts import Spans, code_points, in_slices, is_letter, stretches
 from shelfrank.llm.training import Calibration, labelled_texts
 
 SCORE_FIELDS = "score DOUBLE, evidence ARRAY<STRUCT<doc_id BIGINT, toxic INT, cosine DOUBLE>>"
@@ -139,13 +139,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``evidence`` lists the voting examples, nearest first; equally near ones come in the index's
     fixed order. A text that shares no term with an example, as a null or empty one, has no
     evidence and the score of an even vote. Every row is returned, repeated or not, so an empty
-    table gives an empty table.
+    table gives an empty table. A very long text is read in stretches, to its end, and prose takes
+    up to five times its size of memory.
     """
     return annotate(docs, model.predict, SCORE_FIELDS)
 
 
 def term_hashes(texts: pa.Array) -> Ragged:
     """A hash of every term: a lower-cased run of letters and ASCII digits."""
+    cut, hashes, sizes = stretches(texts), [np.int64([])], [[0]]
+    for terms in map(_hashed_terms, in_slices(cut.values)):
+        hashes.append(terms.values)
+        sizes.append(terms.sizes)
+    return Ragged(np.concatenate(hashes), np.concatenate(sizes).cumsum()[cut.offsets])
+
+
+def _hashed_terms(texts: pa.Array) -> Ragged:
     points = code_points(pc.utf8_lower(texts))
     digits = (points.values >= ord("0")) & (points.values <= ord("9"))
     hashes = Spans.marked(points, is_letter(points.values) | digits).hashes()

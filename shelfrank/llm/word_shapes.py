@@ -13,10 +13,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfrank.llm.hashing import GOLDEN, scramble, span_hashes
-from shelfrank.llm.ragged import Ragged
-from shelfrank.llm.texts import code_points
+from shelfrank.llm.ragged import Ragged, run_starts
+from shelfrank.llm.texts import code_points, in_slices, stretches
 
 # Kinds of characters; a blank is 0.
 _SMALL, _CAPITAL, _DIGIT, _MARK = 1, 2, 4, 8
@@ -45,8 +46,18 @@ class Tokenizer:
         return Tokenizer, ()
 
     def __call__(self, texts: pa.LargeStringArray) -> Tokens:
-        points = code_points(texts)
-        return Tokens(points, self._kinds.take(points.values))
+        """Code points are held for one stretch at a time, and only the tokens for all."""
+        found, done = [np.zeros((4, 0), np.int64)], 0
+        for points in map(code_points, in_slices(stretches(texts).values)):
+            first, *traits = _cut_into_tokens(points, self._kinds.take(points.values))
+            found.append(np.stack([first + done, *traits]))
+            done += len(points.values)
+        first, *traits = np.hstack(found)
+        found.clear()
+        borders = np.cumulative_sum(np.asarray(pc.utf8_length(texts)), include_initial=True)
+        starts = Ragged(first, np.searchsorted(first, borders))
+        first -= borders[:-1].repeat(starts.sizes)
+        return Tokens(starts, *traits)
 
     @cached_property
     def _kinds(self) -> np.ndarray:
@@ -59,37 +70,18 @@ class Tokenizer:
 class Tokens:
     """``starts`` has a row per text, and counts code points within it, as do the ``sizes``."""
 
-    def __init__(self, points: Ragged, kinds: np.ndarray) -> None:
-        in_word = (kinds > 0) & (kinds < _MARK)
-        continues = np.zeros(len(kinds) + 1, bool)
-        continues[1:-1] = in_word[1:] & in_word[:-1]
-        continues[points.offsets] = False
-        first = np.flatnonzero((kinds > 0) & ~continues[:-1])
-        by_text = Ragged(first, np.searchsorted(first, points.offsets))
-        self.starts = by_text.holding(first - points.starts.repeat(by_text.sizes))
-        self.sizes = np.flatnonzero((kinds > 0) & ~continues[1:]) - first + 1
-
-        head, tail = kinds[first], np.bitwise_or.reduceat(kinds * continues[:-1], first)
-        opens_line = (self.starts.values == 0) | (points.values[first - 1] == ord("\n"))
-        spacing = np.where(opens_line, 2, kinds[first - 1] == 0)
-        shapes = np.int64(points.values[first]) * (head == _MARK)
-        for trait in (head, tail, _length_classes(head | tail, self.sizes), spacing):
-            shapes = shapes << 8 | trait
-        caseless = points.values.astype(np.uint8) | 0x20
-
-        # Blank places around each text keep every feature from reading into the next one.
-        self._places = np.arange(len(first)) + _REACH * (by_text.owners + 1)
-        n_places = len(first) + _REACH * (len(points) + 1)
-        self._words, self._shapes = np.zeros((2, n_places), np.uint64)
-        self._words[self._places] = span_hashes(caseless, first, self.sizes)
-        self._shapes[self._places] = scramble(shapes.view(np.uint64))
+    def __init__(
+        self, starts: Ragged, sizes: np.ndarray, words: np.ndarray, shapes: np.ndarray
+    ) -> None:
+        self.starts, self.sizes = starts, sizes
+        self._traits = words.view(np.uint64), shapes.view(np.uint64)
 
     def features(self) -> Iterator[np.ndarray]:
         """A row of feature hashes for each token, in one or more blocks of bounded size."""
-        for places in np.array_split(self._places, len(self._places) // _TOKENS_AT_ONCE + 1):
-            around = places + np.arange(-_REACH, _REACH + 1)[:, None]
-            traits = self._words.take(around), self._shapes.take(around)
-            hashes = np.empty((len(_TEMPLATES), len(places)), np.uint64)
+        for first in range(0, max(len(self.sizes), 1), _TOKENS_AT_ONCE):
+            count = min(len(self.sizes) - first, _TOKENS_AT_ONCE)
+            traits = self._around(first, count)
+            hashes = np.empty((len(_TEMPLATES), count), np.uint64)
             for number, (feature, template) in enumerate(zip(hashes, _TEMPLATES)):
                 feature[:] = number
                 for trait, offsets in zip(traits, template):
@@ -98,6 +90,38 @@ class Tokens:
                         feature += trait[_REACH + offset]
             yield hashes.T
 
+    def _around(self, first: int, count: int) -> list[np.ndarray]:
+        """The words and the shapes near these tokens, by offset and token."""
+        near = np.arange(max(first - _REACH, 0), min(first + count + _REACH, len(self.sizes)))
+        texts = np.searchsorted(self.starts.offsets, near, "right")
+        # Blank places around each text keep every feature from reading into the next one.
+        places = np.cumsum(1 + _REACH * run_starts(texts))
+        spaced = np.zeros((2, places.max(initial=0) + _REACH + 1), np.uint64)
+        for row, trait in zip(spaced, self._traits):
+            row[places] = trait[near]
+        around = places[min(first, _REACH) :][:count] + np.arange(-_REACH, _REACH + 1)[:, None]
+        return [row.take(around) for row in spaced]
+
+
+def _cut_into_tokens(points: Ragged, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each token's place among all ``points``, its size, and the hashes of its word and shape."""
+    in_word = (kinds > 0) & (kinds < _MARK)
+    continues = np.zeros(len(kinds) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[points.offsets] = False
+    first = np.flatnonzero((kinds > 0) & ~continues[:-1])
+    sizes = np.flatnonzero((kinds > 0) & ~continues[1:]) - first + 1
+
+    opens_line = np.append(True, points.values == ord("\n"))
+    opens_line[points.offsets] = True
+    head, tail = kinds[first], np.bitwise_or.reduceat(kinds * continues[:-1], first)
+    spacing = np.where(opens_line[first], 2, kinds[first - 1] == 0)
+    shapes = np.int64(points.values[first]) * (head == _MARK)
+    for trait in (head, tail, _length_classes(head | tail, sizes), spacing):
+        shapes = shapes << 8 | trait
+    words = span_hashes(points.values.astype(np.uint8) | 0x20, first, sizes)
+    return first, sizes, words.view(np.int64), scramble(shapes.view(np.uint64)).view(np.int64)
+
 
 def _length_classes(kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The length of a number matters exactly, that of a code roughly, that of a word hardly."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 import time
+from functools import partial
 from hashlib import sha256
 from itertools import product
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shelfrank.llm import jobs
+from shelfrank.llm import jobs, word_shapes
 from shelfrank.llm.chain_crf import OUTSIDE, ChainCrf
 from shelfrank.llm.pii import find_personal_data, fit_pii_model, redact_personal_data
 from shelfrank.llm.pii_examples import LABELLED_SPANS, starter_examples
@@ -207,9 +208,26 @@ def test_the_report_keeps_every_match_and_adds_only_what_was_planted(spark, medi
     assert all(re.search(r"\d", span) for span in added)
 
 
-def test_a_very_long_text_is_read_to_its_end_in_thirty_times_its_size(model):
+def test_a_very_long_text_is_read_to_its_end_in_twelve_times_its_size(model):
     filler, address, found = (prose(0, 3000) * 1200)[:20_000_000], "ana@example.org", []
     batch = as_batch([f"{filler} {address}"])
-    assert peak_megabytes(lambda: found.extend(model.find(batch).to_pylist())) < 30 * 20
+    assert peak_megabytes(lambda: found.extend(model.find(batch).to_pylist())) < 12 * 20
     matched = [(s["kind"], s["start"], s["end"]) for s in found[0]["spans"] if s["by_pattern"]]
     assert matched == [("email", len(filler) + 1, len(filler) + 1 + len(address))]
+
+
+def test_stretches_and_blocks_change_no_token_and_no_feature(monkeypatch):
+    def tokenized() -> list[np.ndarray]:
+        tokens = tokenizer(batch)
+        features = np.concatenate(list(tokens.features()))
+        return [tokens.starts.values, tokens.starts.offsets, tokens.sizes, features]
+
+    draw, pieces = random.Random(0), [*"aZé9.@買 \n\t\u00a0", "Ana", "555", "  "]
+    batch = as_batch(["".join(draw.choices(pieces, k=n)) for n in (0, 1, 300, 0, 0, 7, 2000, 0)])
+    tokenizer = word_shapes.Tokenizer()
+    whole = tokenized()
+    monkeypatch.setattr("shelfrank.llm.texts.SLICE_BYTES", 5)
+    monkeypatch.setattr(word_shapes, "in_slices", partial(word_shapes.in_slices, budget=200))
+    monkeypatch.setattr(word_shapes, "_TOKENS_AT_ONCE", 3)
+    for found, expected in zip(tokenized(), whole):
+        np.testing.assert_array_equal(found, expected)

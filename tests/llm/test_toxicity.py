@@ -14,9 +14,19 @@ import pytest
 
 from shelfrank.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
 from shelfrank.llm.ragged import Ragged
-from shelfrank.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity
+from shelfrank.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity, term_hashes
 from shelfrank.llm.training import Calibration, labelled_texts, sigmoid
-from tests.llm.made_up import documents, in_order, labels, odd_rows, prose, with_clashes, words_of
+from tests.llm.made_up import (
+    as_batch,
+    documents,
+    in_order,
+    labels,
+    odd_rows,
+    peak_megabytes,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 INSULTS = ["Grumblewit,", "snorkfool!", "BLÄTHERSKITE", "dingbrain"]
 
@@ -152,3 +162,20 @@ def test_calibration_recovers_true_probabilities():
     np.testing.assert_allclose(fitted.probability(margins), truth, atol=0.02)
     constant = Calibration.fit(np.arange(1000) < 250, np.zeros(1000))
     assert constant.probability(np.zeros(1)) == pytest.approx(0.25, abs=0.01)
+
+
+def test_long_texts_have_the_terms_of_their_words():
+    texts = ["", prose(0, 90_000, "cc"), "Ta ne", "", f"{'y' * 600_000} ta", prose(1, 90_000), ""]
+    found, words = term_hashes(as_batch(texts)), [words_of(text) for text in texts]
+    distinct = sorted({word for some in words for word in some})
+    hashes = {word: term_hashes(as_batch([word])).values.item() for word in distinct}
+    assert found.to_arrow().to_pylist() == [[hashes[word] for word in some] for some in words]
+    assert len(term_hashes(as_batch([]))) == 0
+
+
+def test_a_very_long_text_is_read_to_its_end_in_five_times_its_size(model):
+    filler, found = (prose(0, 3000) * 1200)[:20_000_000], []
+    for batch in (as_batch([filler]), as_batch([" ".join([filler, *INSULTS * 3])])):
+        assert peak_megabytes(lambda texts: found.extend(model.predict(texts)), batch) < 5 * 20
+    clean, insulting = (row["score"].as_py() for row in found)
+    assert clean < insulting
