@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +24,7 @@ TINY_JOB_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    scratch["spark.local.dir"] = str(tmp_path_factory.mktemp("local"))
     session = build_session("local[*]", TINY_JOB_SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -42,6 +46,29 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def new_shuffles(spark):
+    """Tells the bytes on disk of each shuffle that began in this test and has not been freed."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir")
+
+    def on_disk() -> dict[int, int]:
+        sizes = {}
+        for folder in folders.split(","):
+            for path in Path(folder).glob("blockmgr-*/*/shuffle_*.data"):
+                number = int(path.name.split("_")[1])
+                with suppress(FileNotFoundError):
+                    sizes[number] = sizes.get(number, 0) + path.stat().st_size
+        return sizes
+
+    def since_the_start() -> list[int]:
+        # Spark removes the files in the background.
+        time.sleep(0.5)
+        return [size for number, size in on_disk().items() if number not in earlier]
+
+    earlier = on_disk()
+    return since_the_start
+
+
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -180,6 +182,25 @@ def test_a_fit_is_repeatable_and_reloads_unchanged(spark, pairs, tmp_path):
     assert tuples(again.items) == tuples(model.items)
 
 
+def test_a_fit_frees_the_messages_of_each_iteration(pairs, new_shuffles, monkeypatch):
+    settings, advance, kept = replace(SETTINGS, iterations=5), factors.LoopState.advance, []
+
+    def advance_and_count(state, rows):
+        stored = advance(state, rows)
+        kept.append(len(new_shuffles()))
+        return stored
+
+    with monkeypatch.context() as patched:
+        patched.setattr(factors, "MESSAGE_BYTES_PER_JOB", 1)
+        patched.setattr(factors.LoopState, "advance", advance_and_count)
+        model, losses = fit_factors(pairs, settings)
+    _, after_the_first, *later = kept
+    assert len(later) == settings.iterations - 1 and max(later) <= after_the_first
+    in_one_job, its_losses = fit_factors(pairs, settings)
+    assert tuples(model.users) == tuples(in_one_job.users)
+    assert tuples(losses) == tuples(its_losses)
+
+
 def share_above_median(model: FactorModel, liked) -> float:
     users = {user: row for row, (user,) in enumerate(tuples(model.users, "user_id"))}
     items = {item: row for row, (item,) in enumerate(tuples(model.items, "item_id"))}
