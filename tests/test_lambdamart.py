@@ -197,6 +197,20 @@ def test_a_pass_over_sliced_lists_is_one_job(spark, judged, monkeypatch):
     assert len(jobs_so_far) > 3 and set(np.diff(jobs_so_far)) == {1}
 
 
+def test_one_tree_at_a_time_works_out_each_gradient_once_per_tree(spark, judged, monkeypatch):
+    weighed, lambda_weights = spark.sparkContext.accumulator(0), ranking_objective.lambda_weights
+
+    def count_and_weigh(lists):
+        weighed.add(len(lists.labels) if lists.given_weights is None else 0)
+        return lambda_weights(lists)
+
+    for module in (lambdamart, ranking_objective):
+        monkeypatch.setattr(module, "lambda_weights", count_and_weigh)
+    fit(judged, replace(SETTINGS, max_trees=2, trees_at_once=1))
+    # The last pass validates the second tree.
+    assert weighed.value == 3 * judged.where(f"NOT ({HELD_OUT})").count()
+
+
 def test_the_trained_ranker_beats_the_retrieval_order(spark, large_shop):
     by_user = ranking.train_and_evaluate_ranker(spark, large_shop)
     validation = by_user.where("split = 'validation'").dropna().toPandas()
