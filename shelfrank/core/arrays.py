@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 PARTIAL = "partial BINARY"
 FAN_IN = 64
+# Partial results that are larger than this together reach the driver only as their sum.
+MAX_COLLECTED_BYTES = 1 << 19
 
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -78,7 +81,7 @@ def as_partial(values: np.ndarray) -> pa.RecordBatch:
 
 def sum_partials(partials: DataFrame, count: int, length: int) -> np.ndarray:
     """Add up about ``count`` arrays in a tree of stages; no task receives more than a few dozen."""
-    while count > FAN_IN:
+    while count > FAN_IN or (count > 1 and count * length * 8 > MAX_COLLECTED_BYTES):
         count = math.ceil(count / FAN_IN)
         partials = partials.repartition(count).mapInArrow(_add_partials, PARTIAL)
     return sum(_arrays(partials.toArrow()), np.zeros(length))
@@ -87,7 +90,8 @@ def sum_partials(partials: DataFrame, count: int, length: int) -> np.ndarray:
 def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrays = [array for batch in batches for array in _arrays(batch)]
     if arrays:
-        yield as_partial(sum(arrays))
+        # A shuffle delivers them in any order, which must not change the rounding.
+        yield as_partial(sum(sorted(arrays, key=zlib.crc32)))
 
 
 def _arrays(partials: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:

@@ -211,6 +211,21 @@ def test_one_tree_at_a_time_works_out_each_gradient_once_per_tree(spark, judged,
     assert weighed.value == 3 * judged.where(f"NOT ({HELD_OUT})").count()
 
 
+@pytest.mark.parametrize("tasks", [3, 12])
+def test_large_histograms_reach_the_driver_as_one_sum(spark, monkeypatch, tasks):
+    ones, frame, collected = np.ones(50_000), type(spark.range(0)), []
+    partials = spark.range(0, tasks, 1, tasks).select(F.lit(ones.tobytes()).alias("partial"))
+    to_arrow = frame.toArrow
+
+    def collect_and_keep(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "toArrow", collect_and_keep)
+    assert (arrays.sum_partials(partials, tasks, len(ones)) == tasks).all()
+    assert [len(table) for table in collected] == [1]
+
+
 def test_the_trained_ranker_beats_the_retrieval_order(spark, large_shop):
     by_user = ranking.train_and_evaluate_ranker(spark, large_shop)
     validation = by_user.where("split = 'validation'").dropna().toPandas()
