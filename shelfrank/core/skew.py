@@ -13,6 +13,7 @@ from shelfrank.session import shuffle_partitions
 MIN_HOT_ROWS = 5_000
 PROBE_FRACTION = 0.02
 LANES_PER_SHARE = 16
+MAX_PARTITION_ROWS = 500_000
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -26,6 +27,16 @@ def hot_keys(rows: DataFrame, key: str, parts: int | None = None) -> list:
     return sorted(_shares_held(rows, key, parts or shuffle_partitions(rows.sparkSession)))
 
 
+def in_bounded_partitions(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Prepare up to ``size`` rows without hot ``keys`` for a grouping or a window by those.
+
+    The session's number of partitions is fixed, so what a task holds would grow with the table. A
+    table too large for that number gets as many partitions as its size calls for.
+    """
+    parts = math.ceil(size / MAX_PARTITION_ROWS)
+    return rows.repartition(parts, *keys) if parts > shuffle_partitions(rows.sparkSession) else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.ordering import first_per_key
 from shelfrank.core.quantiles import order_statistic
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import hot_keys, salted_lookup
+from shelfrank.core.skew import hot_keys, in_bounded_partitions, salted_lookup
 from shelfrank.functions.events import EVENT_WEIGHTS, event_weight
 from shelfrank.functions.times import instant
 from shelfrank.settings import CleaningSettings
@@ -66,7 +66,8 @@ def active_events(events: DataFrame, min_events: int, max_events: int) -> DataFr
     One shuffle by user serves all three steps. The result is that of :func:`dedup_events` and
     :func:`filter_user_activity`, which on their own would take a shuffle each.
     """
-    events = _without_hot_users(complete_events(events), max_events)
+    ordinary = _without_hot_users(complete_events(events), max_events)
+    events = in_bounded_partitions(ordinary, events.count(), "user_id")
     user = "PARTITION BY user_id"
     history = f"{user} ORDER BY timestamp_ms, item_id, seq"
     same_as_before = (f"{name} <=> lag({name}) OVER ({history})" for name in EVENT_KEY[1:])

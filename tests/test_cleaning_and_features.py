@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfrank.core import skew
 from shelfrank.functions.catalog import parse_category
 from shelfrank.operators import cleaning, features, labels, popularity, support
 from shelfrank.operators.profiling import cleaning_audit
@@ -148,3 +150,26 @@ def test_validation_split_lists_every_user_with_their_group(spark, awkward_shop)
     assert rows.group_size.sum() == pool.count()
     assert (rows.random_split == "validation").sum() == len(rows) // 5
     assert (rows.ordered_split == "train").sum() == len(rows) * 4 // 5
+
+
+@pytest.fixture
+def long_log(spark):
+    """One event is a tenth of the rows, and all others come twice."""
+    return spark.range(8000).selectExpr(
+        "id AS seq",
+        "if(id < 800, 0, id div 2) AS timestamp_ms",
+        "nullif(timestamp_ms div 4, 500) AS user_id",
+        "timestamp_ms % 50 AS item_id",
+    )
+
+
+def largest_task(rows) -> int:
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).toPandas().task
+    return tasks.value_counts().max()
+
+
+def test_a_long_log_is_cleaned_in_tasks_of_bounded_size(long_log, monkeypatch):
+    expected = tuples(cleaning.active_events(long_log, 2, 500))
+    monkeypatch.setattr(skew, "MAX_PARTITION_ROWS", 250)
+    active = cleaning.active_events(long_log, 2, 500)
+    assert tuples(active) == expected and largest_task(active) <= 250
