@@ -173,3 +173,13 @@ def test_a_long_log_is_cleaned_in_tasks_of_bounded_size(long_log, monkeypatch):
     monkeypatch.setattr(skew, "MAX_PARTITION_ROWS", 250)
     active = cleaning.active_events(long_log, 2, 500)
     assert tuples(active) == expected and largest_task(active) <= 250
+
+
+def test_a_long_log_is_audited_in_tasks_of_bounded_size(long_log, monkeypatch):
+    split = cleaning.chronological_split(long_log, CleaningSettings())
+    expected = tuples(cleaning_audit(long_log, split))
+    monkeypatch.setattr(skew, "MAX_PARTITION_ROWS", 250)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    audit = cleaning_audit(long_log, split)
+    assert tuples(audit) == expected and ", 32), REPARTITION_BY_NUM" in executed_plan(audit)
+    assert largest_task(skew.count_copies(long_log.select(*cleaning.EVENT_KEY))) <= 250
