@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import arrays
 from shelfrank.core.scratch import materialize
-from shelfrank.models import lambdamart, query_lists, ranking_objective
+from shelfrank.models import lambdamart, query_lists, ranking_objective, tree_growth
 from shelfrank.models.lambdamart import fit_ranker
 from shelfrank.models.rank_summaries import RankSummary, ranked_pulls
-from shelfrank.models.trees import LEAF, Ranker, leaf_values, reached_nodes, score_candidates
+from shelfrank.models.trees import LEAF, Node, Ranker, leaf_values, reached_nodes, score_candidates
 from shelfrank.operators import evaluation
 from shelfrank.operators.gradients import lambda_gradients
 from shelfrank.plans import ranking
@@ -226,6 +226,34 @@ def test_large_histograms_reach_the_driver_as_one_sum(spark, monkeypatch, tasks)
     assert [len(table) for table in collected] == [1]
 
 
+def test_the_trees_of_a_pass_share_one_visit_to_their_largest_leaves(monkeypatch):
+    draw, histogram, visits = np.random.default_rng(0), tree_growth._histogram, []
+    binned = draw.choice(np.uint8([*range(9), 255]), (2, 5000))
+    weights = tree_growth.Weights(draw.normal(size=5000), draw.random(5000), np.ones(5000))
+
+    def count_and_sum(cells, *rest):
+        visits.append(len(cells))
+        return histogram(cells, *rest)
+
+    monkeypatch.setattr(tree_growth, "_histogram", count_and_sum)
+    rows = tree_growth.WeightedRows(binned, weights)
+    tree = [Node(0, 0, 1, 2), Node(), Node(1, 0, 3, 4), Node(), Node()]
+    for leaves in ([1, 3, 4], [3, 4], [4], [1]):
+        question = tree_growth.Question(tree, leaves, [1], [10])
+        for leaf, sums in zip(leaves, question.unpack(question.answer(rows))):
+            at = reached_nodes(tree, binned) == leaf
+            expected = [np.bincount(binned[1, at].clip(max=9), each[at], 10) for each in weights]
+            np.testing.assert_allclose(sums[:, 0], expected, 1e-10)
+    assert sum(visits) < 2 * 5000
+
+
+def test_lists_of_any_sizes_are_ordered_with_ties_by_position():
+    sizes = np.array([1, 7, 4, 300, 2, 5, 290])
+    keys = np.random.default_rng(0).integers(-3, 3, sizes.sum()) / 2
+    expected = np.lexsort((keys, np.arange(len(sizes)).repeat(sizes)))
+    assert arrays.order_within(keys, sizes).tolist() == expected.tolist()
+
+
 def test_the_trained_ranker_beats_the_retrieval_order(spark, large_shop):
     by_user = ranking.train_and_evaluate_ranker(spark, large_shop)
     validation = by_user.where("split = 'validation'").dropna().toPandas()
