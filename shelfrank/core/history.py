@@ -8,10 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import lookup
+from shelfrank.core.skew import hot_keys, in_bounded_partitions, lookup
 from shelfrank.functions.numeric import floor_div
 
 
+def with_totals_before(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    sums: Sequence[str],
+    maxima: Sequence[str],
+    period: int,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Give stored ``rows`` the :func:`totals_before` their ``time``, for their non-null ``key``.
+
+    An ordinary key's rows and history meet in one shuffle and one window. Only the few hot keys are
+    cut into stretches. They are found by a scan of ``history``, or of a cheaper ``probe`` with the
+    same keys.
+    """
+    keys = rows.select(key).union((history if probe is None else probe).select(key))
+    hot = hot_keys(keys, key)
+    is_hot = F.col(key).isin(hot)
+    asking = rows.select(key, "time", F.struct(*rows.drop(key, "time").columns).alias("asking"))
+    both = history.select(key, "time", *sums, *maxima).unionByName(asking, allowMissingColumns=True)
+    in_order = Window.partitionBy(key).orderBy("time", F.isnull("asking"))
+    so_far, is_timed = in_order.rowsBetween(Window.unboundedPreceding, 0), F.isnotnull("time")
+    totals = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in sums}
+    totals |= {name: F.max(name).over(so_far) for name in maxima}
+    ordinary = (
+        in_bounded_partitions(both.where(~is_hot), keys.count(), key)
+        .withColumns({name: F.when(is_timed, total) for name, total in totals.items()})
+        .where("asking IS NOT NULL")
+        .select(key, "time", "asking.*", *totals)
+    )
+    if not hot:
+        return ordinary
+    of_hot = totals_before(rows.where(is_hot), history.where(is_hot), key, sums, maxima, period)
+    return ordinary.unionByName(lookup(rows.where(is_hot), of_hot, [key, "time"]))
+
+
 def totals_before(
     moments: DataFrame,
     history: DataFrame,

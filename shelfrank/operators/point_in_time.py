@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.history import totals_before
+from shelfrank.core.history import with_totals_before
 from shelfrank.core.scratch import materialize
-from shelfrank.core.skew import lookup
 from shelfrank.functions.catalog import NO_CATEGORY, parse_category
 from shelfrank.functions.events import CART, PURCHASE, VIEW, per_view
 from shelfrank.functions.numeric import constant, floor_div
@@ -32,17 +31,13 @@ def point_in_time_dataset(
     and the category is that of the latest snapshot before it. Nothing later can leak into a row.
     """
     history = dedup_events(complete_events(events)).withColumnRenamed("timestamp_ms", "time")
-    shown, history = side_by_side(
+    lists, history = side_by_side(
         events.sparkSession,
-        lambda: materialize(_shown_items(impressions, actions)),
+        lambda: materialize(_shown_lists(impressions, actions)),
         lambda: materialize(history.select("user_id", "item_id", "time", "event")),
     )
-    users, items = side_by_side(
-        events.sparkSession,
-        lambda: _user_totals(shown, history),
-        lambda: _item_totals(shown, history, properties),
-    )
-    rows = lookup(lookup(shown, users, ["user_id", "time"]), items, ["item_id", "time"])
+    shown = _shown_items(materialize(_with_user_totals(lists, history)))
+    rows = _with_item_totals(shown, history, properties)
     derived = {
         "user_days_since_last_event": _days_since("user_last_ms"),
         "item_days_since_last_event": _days_since("item_last_ms"),
@@ -54,19 +49,32 @@ def point_in_time_dataset(
     return rows.withColumns(derived).select(*identity, *features)
 
 
-def _shown_items(impressions: DataFrame, actions: DataFrame) -> DataFrame:
-    """``time`` is the first whole millisecond that is not before the list was shown."""
+def _shown_lists(impressions: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each list's ``items``, and the ``grades`` of those among them that met a reaction.
+
+    ``time`` is the first whole millisecond that is not before the list was shown.
+    """
     served = impressions.where("http_status = 200 AND user_id IS NOT NULL")
     listed = F.col("recommendations.item_id").alias("items")
-    elements = once(served, "impression_id", "user_id", "shown_at", listed).select(
-        "impression_id", "user_id", "shown_at", F.posexplode("items").alias("place", "item_id")
-    )
+    lists = once(served, "impression_id", "user_id", "shown_at", listed)
     grade = F.try_element_at(constant(ACTION_GRADES, "MAP<STRING, INT>"), F.col("action_type"))
-    grades = actions.groupBy("impression_id", "item_id").agg(F.max(grade).alias("relevance"))
-    graded = elements.dropna(subset="item_id").join(grades, ["impression_id", "item_id"], "left")
-    time = -floor_div(-F.unix_micros("shown_at"), 1000)
-    placed = graded.withColumns({"list_position": F.expr("place + 1"), "time": time})
-    return placed.fillna(0, "relevance")
+    reactions = actions.groupBy(F.col("impression_id").alias("reacted_to"), "item_id")
+    grades = reactions.agg(F.max(grade).alias("relevance"))
+    entry = F.when(F.isnotnull("item_id"), F.struct("item_id", "relevance"))
+    is_on_list = F.expr("impression_id = reacted_to AND array_contains(items, item_id)")
+    return (
+        lists.join(grades, is_on_list, "left")
+        .groupBy(lists.columns)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("grades"))
+        .withColumn("time", -floor_div(-F.unix_micros("shown_at"), 1000))
+    )
+
+
+def _shown_items(lists: DataFrame) -> DataFrame:
+    elements = lists.select("*", F.posexplode("items").alias("place", "item_id"))
+    relevance = F.expr("coalesce(try_element_at(grades, item_id), 0)")
+    placed = elements.withColumns({"list_position": F.expr("place + 1"), "relevance": relevance})
+    return placed.dropna(subset="item_id").drop("items", "grades", "place")
 
 
 def _contributions(kind: str) -> dict[str, Column]:
@@ -76,13 +84,13 @@ def _contributions(kind: str) -> dict[str, Column]:
     return {f"{kind}_{name}": condition.cast("long") for name, condition in counted.items()}
 
 
-def _user_totals(shown: DataFrame, history: DataFrame) -> DataFrame:
+def _with_user_totals(lists: DataFrame, history: DataFrame) -> DataFrame:
     counts = _contributions("user")
     changes = history.withColumns(counts | {"user_last_ms": F.col("time")})
-    return totals_before(shown, changes, "user_id", [*counts], ["user_last_ms"], _STRETCH_MS)
+    return with_totals_before(lists, changes, "user_id", [*counts], ["user_last_ms"], _STRETCH_MS)
 
 
-def _item_totals(shown: DataFrame, history: DataFrame, properties: DataFrame) -> DataFrame:
+def _with_item_totals(shown: DataFrame, history: DataFrame, properties: DataFrame) -> DataFrame:
     """Distinct users become a sum, by counting each at their first event with the item."""
     counts = _contributions("item")
     first_visits = history.groupBy("item_id", "user_id").agg(
@@ -99,7 +107,7 @@ def _item_totals(shown: DataFrame, history: DataFrame, properties: DataFrame) ->
     for more in (first_visits, snapshots):
         changes = changes.unionByName(more, allowMissingColumns=True)
     sums, maxima = [*counts, "item_unique_users"], ["item_last_ms", "snapshot"]
-    return totals_before(shown, changes, "item_id", sums, maxima, _STRETCH_MS)
+    return with_totals_before(shown, changes, "item_id", sums, maxima, _STRETCH_MS, probe=history)
 
 
 def _days_since(last_ms: str) -> Column:

@@ -8,10 +8,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.core.history import totals_before
+from shelfrank.core.history import totals_before, with_totals_before
 from shelfrank.functions.times import DAY_MS, MINUTE_MS
 from shelfrank.operators import experiments, guardrails, popularity, profiling, sessions, support
-from tests.comparison import tuples
+from tests.comparison import executed_plan, tuples
 
 EVENTS = "user_id BIGINT, item_id BIGINT, timestamp_ms BIGINT, event STRING"
 
@@ -112,6 +112,25 @@ def test_history_ends_strictly_before_each_moment_across_stretches(spark):
     ]
 
 
+@pytest.mark.parametrize("hot", [[], [1]])
+def test_rows_get_their_totals_in_one_shuffle_unless_their_key_is_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr("shelfrank.core.history.hot_keys", lambda rows, key: hot)
+    changes = [(1, -3, 1, 5), (1, 10, 2, 9), (1, 10, 4, 7), (3, 0, 1, 1)]
+    history = spark.createDataFrame(changes, ["key", "time", "n", "top"])
+    asked = [(1, -3, "a"), (1, 10, "b"), (1, 10, "b"), (1, 11, "c"), (2, 95, "d"), (1, None, "e")]
+    rows = spark.createDataFrame(asked, ["key", "time", "name"])
+    found = with_totals_before(rows, history, "key", ["n"], ["top"], period=10)
+    assert tuples(found, "name", "n", "top") == [
+        ("a", 0, None),
+        ("b", 1, 5),
+        ("b", 1, 5),
+        ("c", 7, 9),
+        ("d", 0, None),
+        ("e", None, None),
+    ]
+    assert hot or executed_plan(found).partition("Initial Plan")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("small_frontier", "rounds"), [(1000, 2), (0, 9)])
 def test_a_followed_chain_peels_off_in_one_round(spark, monkeypatch, small_frontier, rounds):
     cycle = [(0, 0), (0, 100), (100, 0), (100, 100)]
