@@ -6,7 +6,9 @@ import os
 import time
 from contextlib import suppress
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.session import build_session
@@ -69,6 +71,20 @@ def new_shuffles(spark):
     return since_the_start
 
 
+@pytest.fixture
+def leftovers(spark, new_shuffles):
+    """Tells what this test left on disk: intermediate tables' columns, and how many shuffles."""
+
+    def stored() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-scratch-*/*.parquet"))
+
+    def columns() -> set[str]:
+        return {name for path in stored() - earlier for name in pq.read_schema(path).names}
+
+    earlier = stored()
+    return SimpleNamespace(columns=columns, shuffles=lambda: len(new_shuffles()))
+
+
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)

@@ -97,6 +97,50 @@ def test_every_layout_matches_the_dense_solver(spark, weights, pairs, layout):
     np.testing.assert_allclose(vectors(model.items), items, atol=1e-6)
 
 
+def test_large_fits_match_the_dense_solver_too(spark, weights, pairs, layout, monkeypatch):
+    monkeypatch.setattr(factors, "LARGE_FIT_LINKS", 0)
+    mostly_plain = pairs.replace([2.0, 3.0], 1.0, "weight")
+    weights = np.where(np.isin(weights, [2, 3]), 1, weights)
+    test_every_layout_matches_the_dense_solver(spark, weights, mostly_plain, layout)
+
+
+@pytest.mark.parametrize("grid", [Grid(1, 4), Grid(2, 2)])
+def test_single_views_travel_as_one_sum_per_item(grid):
+    random, users = np.random.default_rng(0), np.arange(2000)
+    start, items = random.normal(size=(2000, 8)), random.integers(20, size=2000)
+    weight = random.choice([0.0, 1, 3], 2000, p=[0.05, 0.9, 0.05])
+
+    def links(entity: np.ndarray, partner: np.ndarray, block: int) -> pa.Table:
+        own = np.argsort(entity)[np.sort(entity) % 4 == block]
+        columns = [[column[own]] for column in (entity, partner, np.int32(partner % 4), weight)]
+        return pa.table(columns, ["entity", "partner", "partner_block", "weight"])
+
+    def exchanged(outboxes: list[pa.Table]) -> list[pa.Table]:
+        sent = pa.concat_tables(outboxes)
+        return [sent.filter(pc.equal(sent["block"], block)) for block in range(4)]
+
+    def bytes_and_items(summing: bool) -> tuple[int, np.ndarray]:
+        step = HalfStep("user", 1, False, 8, 0.05, "float64", grid, [], {}, summing)
+        given = [pa.table({"entity": users[b::4], "factors": list(start[b::4])}) for b in range(4)]
+        mail = exchanged([step.start(b, links(users, items, b), given[b]) for b in range(4)])
+        if grid.hops == 2:
+            mail = exchanged([step.relay(b, mail[b]) for b in range(4)])
+        step = replace(step, side="item")
+        solved = pa.concat_tables(step.solve(b, links(items, users, b), mail[b]) for b in range(4))
+        return sum(inbox.nbytes for inbox in mail), Inbox(solved).take("item", 8)[1]
+
+    (one_by_one, expected), (summed, found) = map(bytes_and_items, (False, True))
+    assert summed < one_by_one / 5
+    np.testing.assert_allclose(found, expected, atol=1e-14)
+
+
+def test_a_refit_frees_its_cleaned_log_and_its_shuffles(spark, small_shop, leftovers, monkeypatch):
+    monkeypatch.setattr(candidates, "RetrievalSettings", lambda: SETTINGS)
+    assert len(candidates.refit_stored_factors(spark, small_shop).collect()) == SETTINGS.iterations
+    assert not {"user_id", "partner"} & leftovers.columns()
+    assert leftovers.shuffles() <= 2, "Only those of the two sides' cached links may stay."
+
+
 def half_step_by_hand(grid: Grid) -> tuple[pa.Table, np.ndarray]:
     """All messages and the user vectors of a half-step in which every block needs every other.
 
