@@ -141,6 +141,16 @@ def test_a_refit_frees_its_cleaned_log_and_its_shuffles(spark, small_shop, lefto
     assert leftovers.shuffles() <= 2, "Only those of the two sides' cached links may stay."
 
 
+def test_unseen_retrieval_frees_its_training_first(spark, awkward_shop, leftovers, monkeypatch):
+    def instead_of_searching(*_, **__):
+        return leftovers.columns(), leftovers.shuffles()
+
+    monkeypatch.setattr(candidates, "RetrievalSettings", lambda: SETTINGS)
+    monkeypatch.setattr(candidates.retrieval, "retrieve_candidates", instead_of_searching)
+    columns, shuffles = candidates.train_unseen_retrieval(spark, awkward_shop)
+    assert columns == {"user_id", "item_id", "weight"} and shuffles <= 2
+
+
 def half_step_by_hand(grid: Grid) -> tuple[pa.Table, np.ndarray]:
     """All messages and the user vectors of a half-step in which every block needs every other.
 
