@@ -147,6 +147,13 @@ def test_one_command_publishes_the_build_and_answers_with_its_ranker(spark, conf
     assert tuples(rows.where("NOT fallback_used"), *traced) == tuples(best, *traced)[3:-3]
 
 
+def test_a_stage_leaves_nothing_on_disk_but_its_outputs(spark, small_shop, tmp_path, leftovers):
+    fresh = BuildConfig(Inputs(f"{small_shop}/shop_events.parquet"), Outputs.under(str(tmp_path)))
+    run_build(spark, fresh, "clean_and_split")
+    assert (leftovers.columns(), leftovers.shuffles()) == (set(), 0)
+    assert status(fresh)["stages"]["clean_and_split"]["output_rows"] > 0
+
+
 def test_the_example_configuration_spells_out_the_defaults():
     example = parse_config((Path(__file__).parents[1] / "build.example.yaml").read_text())
     inputs = Inputs("data/shop_events.parquet", "data/item_properties.parquet")
