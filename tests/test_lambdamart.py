@@ -290,6 +290,11 @@ def test_training_survives_losing_its_cache_after_every_pass(spark, judged, trai
     assert_same_trees(fit(judged).ranker, trained.ranker)
 
 
+def test_training_frees_its_stored_lists(judged, leftovers):
+    assert fit(judged, replace(SETTINGS, max_trees=1, max_leaves=2)).ranker.trees
+    assert not leftovers.columns()
+
+
 def test_validation_labels_only_choose_where_to_stop(judged, trained):
     reversed_labels = F.expr(f"if({HELD_OUT}, 3 - relevance, relevance)")
     misled = fit(judged.withColumn("relevance", reversed_labels), replace(SETTINGS, patience=1))
