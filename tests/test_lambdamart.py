@@ -247,6 +247,27 @@ def test_the_trees_of_a_pass_share_one_visit_to_their_largest_leaves(monkeypatch
     assert sum(visits) < 2 * 5000
 
 
+def test_features_of_whole_lists_share_one_visit_to_the_rows(monkeypatch):
+    draw, histogram, visits = np.random.default_rng(0), tree_growth._histogram, []
+    sizes, values = draw.integers(1, 200, 50), np.uint8([*range(9), 255])
+    binned, count = draw.choice(values, (7, 50)).repeat(sizes, 1), sizes.sum()
+    binned[0] = draw.choice(values, count)
+    weights = tree_growth.Weights(draw.normal(size=count), draw.random(count), np.ones(count))
+    tree = [Node(0, 2, 1, 2), Node(), Node(1, 4, 3, 4), Node(), Node()]
+    question = tree_growth.Question(tree, [1, 3, 4], range(7), [10] * 7)
+    rows = tree_growth.WeightedRows(binned, weights, sizes)
+    row_by_row = question.answer(tree_growth.WeightedRows(binned, weights))
+    np.testing.assert_allclose(question.answer(rows), row_by_row, atol=1e-10)
+
+    def count_and_sum(cells, *rest):
+        visits.append(len(cells))
+        return histogram(cells, *rest)
+
+    monkeypatch.setattr(tree_growth, "_histogram", count_and_sum)
+    question.answer(rows)
+    assert len(visits) == 2
+
+
 def test_lists_of_any_sizes_are_ordered_with_ties_by_position():
     sizes = np.array([1, 7, 4, 300, 2, 5, 290])
     keys = np.random.default_rng(0).integers(-3, 3, sizes.sum()) / 2
