@@ -268,6 +268,25 @@ def test_features_of_whole_lists_share_one_visit_to_the_rows(monkeypatch):
     assert len(visits) == 2
 
 
+def test_the_trees_of_a_pass_try_each_split_once(monkeypatch):
+    binned = np.random.default_rng(0).choice(np.uint8([*range(200), 255]), (2, 1001))
+    splits = [Node(n % 2, n, 2 * n + 1, 2 * n + 2, null_left=n == 99) for n in range(150)]
+    tree = [node for split in splits for node in (split, Node())] + [Node()]
+    reached, goes_left, tried = reached_nodes(tree, binned), Node.goes_left, []
+
+    def count_and_try(node, columns):
+        tried.append(node)
+        return goes_left(node, columns)
+
+    monkeypatch.setattr(Node, "goes_left", count_and_try)
+    rows = tree_growth.WeightedRows(binned, tree_growth.Weights(*np.ones((3, 1001))))
+    for leaf in (1, 199, 299, 300):
+        *_, count = tree_growth.Question(tree, [leaf], [0], [1]).answer(rows)
+        assert count == (reached == leaf).sum()
+    assert tried == splits
+    assert rows.walker.reached_nodes(tree).tolist() == reached.tolist()
+
+
 def test_lists_of_any_sizes_are_ordered_with_ties_by_position():
     sizes = np.array([1, 7, 4, 300, 2, 5, 290])
     keys = np.random.default_rng(0).integers(-3, 3, sizes.sum()) / 2
