@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.ordering import best_first, top_k
 from shelfrank.core.scratch import materialize, scratch_scope
-from shelfrank.core.skew import salted_lookup
+from shelfrank.core.skew import MAX_PARTITION_ROWS, salted_lookup
 from shelfrank.functions.events import event_weight, funnel_counts, per_view
 from shelfrank.functions.times import DAY_MS
 from shelfrank.operators import popularity
 from shelfrank.operators.features import ITEM_FEATURES, USER_FEATURES, attach_categories
-from shelfrank.session import side_by_side
+from shelfrank.session import side_by_side, task_count
 from shelfrank.settings import CleaningSettings
 from shelfrank.sources.keyed_table import KeyedTable
+from shelfrank.sources.sharded_table import hash_range
 
 WITNESSES = 8
 
+_MIN_TASK_EVENTS = 10_000
 _PAIR = ["user_id", "item_id"]
 _FUNNEL = ("total_events", "views", "cart_adds", "transactions")
 _SUMS = (*_FUNNEL, "event_weight")
@@ -38,6 +40,9 @@ _USERS = f"user_id BIGINT, activity BIGINT, {_TALLY}, pairs ARRAY<STRUCT<item_id
 # No user of an item who isn't among its witnesses has an event on it after ``unlisted_ms``.
 _ITEMS = f"""item_id BIGINT, {_TALLY}, unique_users BIGINT, unlisted_ms BIGINT,
     witnesses ARRAY<STRUCT<user_id BIGINT, last_ms BIGINT>>"""
+# The SQL for each number of an ``old`` and a ``new`` tally together; either may be missing.
+_ADDED_UP = {name: f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0)" for name in _SUMS}
+_ADDED_UP["last_ms"] = "greatest(old.last_ms, new.last_ms)"
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class FeatureLedger:
             users = materialize(self._touched_users(events, step))
             _, items = side_by_side(
                 self._spark,
-                lambda: self._users.upsert(users, step, users.count()),
+                lambda: self._users.upsert(users, step, users.count(), in_ranges=step == 0),
                 lambda: materialize(self._touched_items(users, step)),
             )
             in_doubt = F.expr("unique_users > 0 AND (last_ms IS NULL OR last_ms < unlisted_ms)")
@@ -101,53 +106,79 @@ class FeatureLedger:
         return Totals(self._plausible_users(step), in_use)
 
     def _touched_users(self, events: DataFrame, step: int) -> DataFrame:
-        """Their new rows, with the ``old_pairs`` that counted so far. A robot keeps no pairs."""
+        """Their new rows. A robot keeps no pairs.
+
+        Those who counted so far also have the items ``touched`` now, and the pairs ``retracted``.
+        """
         arrivals = materialize(events.groupBy("user_id").count())
-        known = arrivals.join(self._users.read(step, among=arrivals), "user_id", "left")
-        known = materialize(
-            known.select(
-                "user_id",
-                (F.zeroifnull("activity") + F.col("count")).alias("activity"),
-                self._is_plausible().alias("counted"),
-                "pairs",
-            )
+        tally = F.struct(*_SUMS, "last_ms").alias("old")
+        known = self._users.read(step, among=arrivals).select(
+            "user_id", "activity", self._is_plausible().alias("counted"), tally, "pairs"
+        )
+        users = self._new_pairs(events, arrivals).join(known, "user_id", "left")
+        users = users.withColumn("activity", F.zeroifnull("activity") + F.col("count"))
+        is_human, counted = F.col("activity") <= self._settings.max_events, F.col("counted")
+        replaced = F.expr("filter(pairs, pair -> array_contains(added.item_id, pair.item_id))")
+        return users.select(
+            "user_id",
+            "activity",
+            F.when(is_human, _merged_pairs()).alias("pairs"),
+            F.when(counted, F.col("added.item_id")).alias("touched"),
+            F.when(counted & is_human, replaced).when(counted, F.col("pairs")).alias("retracted"),
+            *(F.when(is_human, F.expr(sql)).alias(name) for name, sql in _ADDED_UP.items()),
         )
-        humans = known.where(F.col("activity") <= self._settings.max_events)
-        added = events.groupBy(_PAIR).agg(
-            F.count("event").alias(_FUNNEL[0]),
-            *funnel_counts(*_FUNNEL[1:]),
-            F.sum(event_weight(self._settings.event_weights, 0.0)).alias("event_weight"),
-            F.max("timestamp_ms").alias("last_ms"),
+
+    def _new_pairs(self, events: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Each user's ``count`` of events, their ``new`` tally, and one per item as ``added``.
+
+        Users with too many are only counted. The others' events cross one shuffle, which also lays
+        them out as the ledger does.
+        """
+        floods = materialize(arrivals.where(F.col("count") > self._settings.max_events))
+        moment = F.struct("item_id", "timestamp_ms")
+        tasks = task_count(self._spark, events.count(), _MIN_TASK_EVENTS, MAX_PARTITION_ROWS)
+        return (
+            salted_lookup(events, floods, "user_id", "left_anti", salt=moment)
+            .withColumn("hash_range", hash_range(["user_id"], tasks))
+            .repartitionById(tasks, "hash_range")
+            .groupBy("hash_range", *_PAIR)
+            .agg(
+                F.count("*").alias("count"),
+                F.count("event").alias(_FUNNEL[0]),
+                *funnel_counts(*_FUNNEL[1:]),
+                F.sum(event_weight(self._settings.event_weights, 0.0)).alias("event_weight"),
+                F.max("timestamp_ms").alias("last_ms"),
+            )
+            .groupBy("user_id", "hash_range")
+            .agg(
+                F.sum("count").alias("count"),
+                F.struct(*_tallies()).alias("new"),
+                F.collect_list(F.struct("item_id", *_SUMS, "last_ms")).alias("added"),
+            )
+            .unionByName(floods, allowMissingColumns=True)
         )
-        added = salted_lookup(added, humans, "user_id", "left_semi", salt="item_id", probe=events)
-        both = added.unionByName(humans.select("user_id", F.inline("pairs")))
-        pairs = both.repartition("user_id").groupBy(_PAIR).agg(*_tallies())
-        listed = F.collect_list(F.struct("item_id", *_SUMS, "last_ms")).alias("pairs")
-        renewed = pairs.groupBy("user_id").agg(*_tallies(), listed)
-        before = known.selectExpr("user_id", "activity", "if(counted, pairs, NULL) AS old_pairs")
-        return before.join(renewed, "user_id", "left")
 
     def _touched_items(self, users: DataFrame, step: int) -> DataFrame:
         """The new rows of the items for which any of these users' pairs has changed."""
-        old = users.select("user_id", F.lit(-1).alias("sign"), F.inline("old_pairs"))
-        new = users.where(self._is_plausible()).select("user_id", F.lit(1), F.inline("pairs"))
-        differences = old.union(new).groupBy(_PAIR).agg(
-            *(F.expr(f"sum(sign * {name}) AS {name}") for name in _SUMS),
-            F.expr("sum(sign) AS unique_users"),
-            F.expr("max(if(sign > 0, last_ms, NULL)) AS last_ms"),
-            F.expr("max(last_ms) > min(last_ms) AS is_later"),
+        leaving = users.select("user_id", F.inline("retracted"), F.lit(1).alias("unique_users"))
+        entering = (
+            users.where(self._is_plausible())
+            .select("user_id", F.inline("pairs"), F.lit(1).alias("unique_users"), "touched")
+            .where("touched IS NULL OR array_contains(touched, item_id)")
         )
-        has_changed = "is_later OR unique_users != 0 OR total_events > 0"
-        changed = materialize(differences.where(has_changed))
+        summed = [*_SUMS, "unique_users"]
+        negated = leaving.select("item_id", *(-F.col(name) for name in summed))
+        changed = entering.select("item_id", *summed).union(negated)
 
         stored = materialize(self._items.read(step, among=changed.select("item_id").distinct()))
-        summed = [*_SUMS, "unique_users"]
-        terms = changed.select("item_id", *summed).union(stored.select("item_id", *summed))
+        terms = changed.union(stored.select("item_id", *summed))
         totals = terms.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in summed))
-        standing = stored.select("item_id", F.inline("witnesses")).join(changed, _PAIR, "left_anti")
-        entering = changed.where("last_ms IS NOT NULL").select(standing.columns)
+        latest = entering.select(*_PAIR, "last_ms")
+        if step > 0:
+            listed = stored.select("item_id", F.inline("witnesses"))
+            latest = latest.unionByName(listed.join(leaving, _PAIR, "left_anti"))
         return (
-            totals.join(_witnesses(standing.union(entering)), "item_id", "left")
+            totals.join(_witnesses(latest), "item_id", "left")
             .join(stored.selectExpr("item_id", "unlisted_ms AS earlier_ms"), "item_id", "left")
             .withColumn("unlisted_ms", F.greatest("unlisted_ms", "earlier_ms"))
             .drop("earlier_ms")
@@ -171,6 +202,14 @@ def _tallies() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in _SUMS), F.max("last_ms").alias("last_ms")]
 
 
+def _merged_pairs() -> Column:
+    """A user's stored ``pairs`` and the ``added`` ones, with one tally per item."""
+    old, new = (f"map_from_arrays({name}.item_id, {name})" for name in ("pairs", "added"))
+    tally = ", ".join(f"{sql} AS {name}" for name, sql in _ADDED_UP.items())
+    merged = f"map_zip_with({old}, {new}, (item, old, new) -> struct(item AS item_id, {tally}))"
+    return F.expr(f"if(pairs IS NULL, added, map_values({merged}))")
+
+
 def _witnesses(pairs: DataFrame) -> DataFrame:
     """Each item's latest users, its latest time, and the latest time of its other users."""
     narrow = pairs.select(*_PAIR, "last_ms")

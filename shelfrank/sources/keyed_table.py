@@ -50,12 +50,18 @@ class KeyedTable:
     _last_use: dict[str, int] = field(default_factory=dict, init=False, compare=False)
 
     def upsert(
-        self, changes: DataFrame, batch_id: int, size: int | None = None, horizon: int | None = None
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        size: int | None = None,
+        horizon: int | None = None,
+        in_ranges: bool = False,
     ) -> None:
         """Replace or add the rows of ``changes``, which holds each key at most once.
 
         Giving an upper bound on their number as ``size`` spares storing them to count them. The
-        horizon moves to ``horizon`` if that is later.
+        horizon moves to ``horizon`` if that is later. ``in_ranges`` is as for
+        :meth:`~shelfrank.sources.sharded_table.ShardedTable.appended`.
         """
         if size is None:
             changes = materialize(changes)
@@ -70,8 +76,8 @@ class KeyedTable:
         table = self._merged(table, f"merged-{attempt}", MERGE_ALLOWANCE * size, horizon)
         if size:
             versioned = changes.withColumn("version", F.lit(batch_id).cast("long"))
-            level = levels_for(size, SHARD_ROWS)
-            table = table.appended(versioned, f"changes-{attempt}", level, self.expires_by)
+            folder, level = f"changes-{attempt}", levels_for(size, SHARD_ROWS)
+            table = table.appended(versioned, folder, level, self.expires_by, in_ranges)
         listing, contents = f"parts-{batch_id}.json", {"parts": table.parts, "horizon": horizon}
         made = _paths(set(table.parts) - inherited)
         if not files.exists(self.spark, f"{self.path}/{listing}"):

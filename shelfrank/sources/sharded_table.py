@@ -56,11 +56,17 @@ class ShardedTable:
     parts: Sequence[Part] = ()
 
     def appended(
-        self, rows: DataFrame, folder: str, level: Column | int, time: str | None = None
+        self,
+        rows: DataFrame,
+        folder: str,
+        level: Column | int,
+        time: str | None = None,
+        in_ranges: bool = False,
     ) -> ShardedTable:
         """Write ``rows`` to a new folder, in shards of a level, and return the table with them.
 
-        Each part records the latest value of the SQL expression ``time``.
+        Each part records the latest value of the SQL expression ``time``. Rows that are already
+        partitioned by :func:`hash_range` are ``in_ranges``, and need no shuffle.
         """
         layout = {
             "parquet.block.size": ROW_GROUP_BYTES,
@@ -71,7 +77,8 @@ class ShardedTable:
         coarser_by = (LEVELS - F.lit(level)) * _LEVEL_BITS
         shard = F.call_function("shiftright", self._key_hash(), coarser_by).alias("shard")
         placed = rows.select(*self._fields.names, self._key_hash().alias("key_hash"), shard)
-        ordered = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "key_hash")
+        gathered = placed if in_ranges else placed.hint("rebalance", "shard")
+        ordered = gathered.sortWithinPartitions("shard", "key_hash")
         ordered.write.options(**layout).partitionBy("shard").parquet(f"{self.path}/{folder}")
 
         stored = self.spark.read.schema(placed.schema).parquet(f"{self.path}/{folder}")
@@ -114,6 +121,11 @@ class ShardedTable:
         return F.shiftrightunsigned(F.xxhash64(*typed), 64 - bits) + (1 << bits)
 
 
+def hash_range(keys: Sequence[str], ranges: int) -> Column:
+    """Which of that many equal ranges holds the hash of the ``keys``. Each meets few shards."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(*keys), 32) * ranges, 32).cast("int")
+
+
 def levels_for(rows: int, shard_rows: int) -> int:
     """How often ``rows`` have to be cut in eight until each share is at most ``shard_rows``."""
     shares = -(-rows // shard_rows)
