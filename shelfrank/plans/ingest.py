@@ -50,7 +50,7 @@ def stored_log(shop: Shop, out: Outputs) -> Journal:
     if not files.exists(shop.spark, started):
         complete = shop.table("shop_events").dropna(subset=KEY_FIELDS)
         logged = complete.selectExpr(*FIELDS, "'log' AS origin", "seq AS source_id")
-        log.append(logged, batch_id=0, first_by="source_id")
+        log.start(logged, first_by="source_id")
         files.write_text(shop.spark, started, "")
     return log
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import files
 from shelfrank.core.ordering import first_per_key
+from shelfrank.core.skew import MAX_PARTITION_ROWS, hot_keys
 from shelfrank.functions.times import DAY_MS
+from shelfrank.session import task_count
 from shelfrank.sources.tables import empty_table
 
 # The first and the last millisecond of interest within each period.
@@ -23,6 +25,9 @@ Spans = dict[int, tuple[int, int]]
 # Implausible times share the first and the last period, which bounds the number of folders.
 _LAST_MS = 100 * 365 * DAY_MS
 _MAX_PUSHED_SPANS = 32
+_MIN_TASK_ROWS = 50_000
+# The second version of Parquet stores sorted times as their small differences.
+_COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
 
 
 class _Folder(NamedTuple):
@@ -71,6 +76,19 @@ class Journal:
         numbered = new.withColumn("journal_batch", F.lit(batch_id).cast("long"))
         return self._scan(self._write(numbered, str(batch_id)))
 
+    def start(self, rows: DataFrame, first_by: str) -> None:
+        """:meth:`append` a large, stored table as batch 0.
+
+        One shuffle into ranges of time brings repeats together and lays the rows out by period.
+        """
+        keys, key_hash = [F.expr(self.time_ms), *self.keys], F.xxhash64(*self.keys)
+        tasks = task_count(self.spark, rows.count(), _MIN_TASK_ROWS, MAX_PARTITION_ROWS)
+        if hot := hot_keys(rows.select(key_hash.alias("hash")), "hash", tasks):
+            thinned = first_per_key(rows.where(key_hash.isin(hot)), keys, [first_by])
+            rows = rows.where(~key_hash.isin(hot)).union(thinned)
+        new = first_per_key(rows.repartitionByRange(tasks, *keys), keys, [first_by])
+        self._write(new.withColumn("journal_batch", F.lit(0).cast("long")), "0", in_ranges=True)
+
     def read(
         self, spans: Spans | None = None, before: float = math.inf, since: int = 0
     ) -> DataFrame:
@@ -102,13 +120,13 @@ class Journal:
     def _period(self) -> Column:
         return F.expr(f"least(greatest(journal_ms, 0), {_LAST_MS}) div {self.period_days * DAY_MS}")
 
-    def _write(self, rows: DataFrame, batches: str) -> list[str]:
+    def _write(self, rows: DataFrame, batches: str, in_ranges: bool = False) -> list[str]:
+        timed = rows.withColumn("journal_ms", F.expr(self.time_ms))
+        placed = timed.withColumns({"period": self._period(), "batch": F.lit(batches)})
         (
-            rows.withColumn("journal_ms", F.expr(self.time_ms))
-            .withColumns({"period": self._period(), "batch": F.lit(batches)})
-            .hint("rebalance", "period")
+            (placed if in_ranges else placed.hint("rebalance", "period"))
             .sortWithinPartitions("period", "batch", "journal_ms")
-            .write.option("partitionOverwriteMode", "dynamic")
+            .write.options(partitionOverwriteMode="dynamic", **(_COMPACT if in_ranges else {}))
             .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
         )
         paths = files.matching(self.spark, f"{self.path}/period=*/batch={batches}")
