@@ -45,12 +45,13 @@ def merge_event_deliveries(
 
 def stored_log(shop: Shop, out: Outputs) -> Journal:
     """The deduplicated click log among the outputs; on first use it starts from ``shop_events``."""
-    log = Journal(shop.spark, f"{out.tables}/event_log", _MERGED_LOG, KEY_FIELDS, "timestamp_ms")
+    path = f"{out.tables}/event_log"
+    log = Journal(shop.spark, path, _MERGED_LOG, KEY_FIELDS, "timestamp_ms", starts_large=True)
     started = f"{log.path}/_STARTED"
     if not files.exists(shop.spark, started):
         complete = shop.table("shop_events").dropna(subset=KEY_FIELDS)
         logged = complete.selectExpr(*FIELDS, "'log' AS origin", "seq AS source_id")
-        log.start(logged, first_by="source_id")
+        log.append(logged, batch_id=0, first_by="source_id")
         files.write_text(shop.spark, started, "")
     return log
 

@@ -52,6 +52,8 @@ class Journal:
     ``merge_every`` of those, and so on. Both the folders per period and the times that a row is
     rewritten grow with the logarithm of the batches. Merged folders that this run wrote are
     removed one merge later; the few that earlier runs left are ignored and may be expired.
+
+    With ``starts_large``, batch 0 is a large, stored table and is appended in a single shuffle.
     """
 
     spark: SparkSession
@@ -61,10 +63,13 @@ class Journal:
     time_ms: str
     period_days: int = 7
     merge_every: int = 8
+    starts_large: bool = False
     _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def append(self, rows: DataFrame, batch_id: int, first_by: str | None = None) -> DataFrame:
         """Store the rows with new keys and return them; ``first_by`` decides among unequal ones."""
+        if self.starts_large and batch_id == 0 and first_by:
+            return self._scan(self._start(rows, first_by))
         keys = list(self.keys)
         new = first_per_key(rows, keys, [first_by]) if first_by else rows.distinct()
         if batch_id > 0:
@@ -76,7 +81,7 @@ class Journal:
         numbered = new.withColumn("journal_batch", F.lit(batch_id).cast("long"))
         return self._scan(self._write(numbered, str(batch_id)))
 
-    def start(self, rows: DataFrame, first_by: str) -> None:
+    def _start(self, rows: DataFrame, first_by: str) -> list[str]:
         """:meth:`append` a large, stored table as batch 0.
 
         One shuffle into ranges of time brings repeats together and lays the rows out by period.
@@ -87,7 +92,8 @@ class Journal:
             thinned = first_per_key(rows.where(key_hash.isin(hot)), keys, [first_by])
             rows = rows.where(~key_hash.isin(hot)).union(thinned)
         new = first_per_key(rows.repartitionByRange(tasks, *keys), keys, [first_by])
-        self._write(new.withColumn("journal_batch", F.lit(0).cast("long")), "0", in_ranges=True)
+        numbered = new.withColumn("journal_batch", F.lit(0).cast("long"))
+        return self._write(numbered, "0", in_ranges=True)
 
     def read(
         self, spans: Spans | None = None, before: float = math.inf, since: int = 0
